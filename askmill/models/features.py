@@ -121,8 +121,8 @@ def tf_idf(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _hashing_stages(stop_words: Sequence[str], buckets: int) -> list[Transformer]:
-    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets)
+def _hashing_stages(stop_words: Sequence[str], buckets: int, output: str) -> list[Transformer]:
+    hashing = HashingTF(inputCol="terms", outputCol=output, numFeatures=buckets)
     return [TermExtractor(stop_words), hashing]
 
 
@@ -130,7 +130,7 @@ def hashed_term_counts(
     documents: DataFrame, stop_words: Sequence[str], buckets: int = REGRESSION_BUCKETS
 ) -> DataFrame:
     """``(id, bucket, count)``: term occurrences by MurmurHash3 bucket. Needs no shuffle."""
-    hashed = PipelineModel(_hashing_stages(stop_words, buckets)).transform(documents)
+    hashed = PipelineModel(_hashing_stages(stop_words, buckets, "counts")).transform(documents)
     counts = hashed.select("id", vector_entries(F.col("counts")).alias("bucket", "count"))
     return counts.withColumn("count", F.col("count").cast("int"))
 
@@ -146,15 +146,17 @@ def _learning_rows(examples: DataFrame) -> DataFrame:
     return training_rows(examples) if "split" in examples.columns else examples
 
 
-def _weighting(rarity: Sequence[float], output: str) -> Transformer:
-    return ElementwiseProduct(scalingVec=DenseVector(rarity), inputCol="counts", outputCol=output)
+def _stored_counts(stages: list[Transformer], examples: DataFrame) -> Fitted:
+    """Apply ``stages`` and store the result, with ``counts`` in place of the text."""
+    model = PipelineModel(stages)
+    rows = model.transform(examples).select(*examples.drop("text").columns, "counts")
+    # An assembled vector's metadata names every feature, and would travel with every later task.
+    return Fitted(model, materialize(rows.withMetadata("counts", {}), "counts"))
 
 
-def _stored(stages: list[Transformer], examples: DataFrame, vector: str) -> Fitted:
-    """Apply ``stages`` and store the result, with ``vector`` in place of the text."""
-    model = PipelineModel(stages)
-    rows = model.transform(examples).select(*examples.drop("text").columns, vector)
-    return Fitted(model, materialize(rows, vector))
+def _weighting(factors: Sequence[float]) -> Transformer:
+    scaling = DenseVector(factors)
+    return ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features")
 
 
 def fit_vocabulary_features(
@@ -164,8 +166,8 @@ def fit_vocabulary_features(
 ) -> Fitted:
     """TF-IDF ``features`` over a vocabulary. Held-out rows play no part in the fit."""
     vocabulary = Vocabulary.fit(_learning_rows(examples), stop_words, limits)
-    weighting = _weighting(vocabulary.idf or [0.0], "features")
-    return _stored([*vocabulary.counting_stages(), weighting], examples, "features")
+    counted = _stored_counts(vocabulary.counting_stages(), examples)
+    return counted.then(_weighting(vocabulary.idf or [0.0]))
 
 
 def fit_hashed_features(
@@ -173,24 +175,27 @@ def fit_hashed_features(
     stop_words: Sequence[str],
     buckets: int,
     min_df: int = 3,
-    output: str = "features",
+    append: Sequence[str] = (),
 ) -> Fitted:
-    """TF-IDF features over hash buckets; those in fewer than ``min_df`` documents weigh 0."""
-    hashed = _stored(_hashing_stages(stop_words, buckets), examples, "counts")
-    learning_rows = _learning_rows(hashed.rows)
+    """TF-IDF ``features`` over hash buckets, followed by the ``append`` columns, unscaled.
+
+    A bucket found in fewer than ``min_df`` documents weighs 0. Held-out rows play no part.
+    """
+    stages = _hashing_stages(stop_words, buckets, "hashed" if append else "counts")
+    if append:
+        stages += [
+            VectorSizeHint(inputCol="hashed", size=buckets, handleInvalid="optimistic"),
+            VectorAssembler(inputCols=["hashed", *append], outputCol="counts"),
+        ]
+    counted = _stored_counts(stages, examples)
+    learning_rows = _learning_rows(counted.rows)
     if learning_rows.isEmpty():
         rarity = [0.0] * buckets
     else:
         rarity = IDF(minDocFreq=min_df, inputCol="counts").fit(learning_rows).idf.toArray()
-    return hashed.then(_weighting(rarity, output))
+    return counted.then(_weighting([*rarity[:buckets], *(1.0 for _ in append)]))
 
 
-def fit_regression_features(
-    examples: DataFrame, stop_words: Sequence[str], buckets: int = REGRESSION_BUCKETS
-) -> Fitted:
-    """The score model's ``features``: hashed TF-IDF weights, then the unscaled text length."""
-    weighted = fit_hashed_features(examples, stop_words, buckets, output="weights")
-    return weighted.then(
-        VectorSizeHint(inputCol="weights", size=buckets, handleInvalid="optimistic"),
-        VectorAssembler(inputCols=["weights", "text_length"], outputCol="features"),
-    )
+def fit_regression_features(examples: DataFrame, stop_words: Sequence[str]) -> Fitted:
+    """The score model's ``features``: 16,384 hashed TF-IDF weights, then the text's length."""
+    return fit_hashed_features(examples, stop_words, REGRESSION_BUCKETS, append=["text_length"])

@@ -10,8 +10,9 @@ integers, so the forest is the same under any partitioning and after any retry.
 """
 
 import math
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -22,17 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.vectors import argmax, vector_parts, vector_size
-from askmill.models.kernels.trees import NO_FEATURE, UNREACHABLE_BIN, Trees, split_evidence, vote
+from askmill.models.kernels.trees import (
+    NO_FEATURE,
+    UNREACHABLE_BIN,
+    Trees,
+    choose_splits,
+    split_evidence,
+    vote,
+)
 from askmill.settings import SEED
 
 _EVIDENCE_SCHEMA = "node int, feature int, bin int, label int, draws int"
+_SPLIT_SCHEMA = (
+    "node int, feature int, bin int, gain double, total array<double>, right array<double>"
+)
 
 # A smaller decrease in impurity per row is rounding noise.
 _MIN_GAIN = 1e-12
 
 
-@dataclass
-class Node:
+class Node(NamedTuple):
     """A node's class weights and, unless it is a leaf, its split and the impurity this removes."""
 
     class_weights: list[float]
@@ -57,7 +67,7 @@ class SparseForestModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
     def of(cls, n_trees: int, nodes: list[Node]) -> "SparseForestModel":
         model = cls()
         model.set(model.numTrees, n_trees)
-        model.set(model.nodeFields, [astuple(node) for node in nodes])
+        model.set(model.nodeFields, nodes)
         return model
 
     @property
@@ -86,45 +96,11 @@ class SparseForestModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         )
 
 
-def best_splits(evidence: DataFrame, class_weights: list[float]) -> DataFrame:
-    """Per node: the ``feature`` and ``bin`` that remove the most Gini impurity, as ``gain``.
-
-    ``total`` and ``right`` are the class weights of the node and of its rows from that bin up.
-    Rows without the feature need no evidence: they are what is left of the total.
-    """
-    classes = range(len(class_weights))
-
-    def each_class(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(c=c, w=f"{class_weights[c]!r}D") for c in classes)
-
-    def purity(weight: str) -> str:
-        """A side's weight times one minus its Gini impurity."""
-        squares = each_class(f"({weight}) * ({weight})", " + ")
-        return f"coalesce(try_divide({squares}, {each_class(f'({weight})', ' + ')}), 0)"
-
-    cells = evidence.groupBy("node", "feature", "bin").agg(
-        *(F.expr(f"sum(if(label = {c}, draws, 0)) AS n{c}") for c in classes)
-    )
-    # The row of a node's totals sorts first. A node has one cell per bin of its few features.
-    of_node = "PARTITION BY node ORDER BY feature, bin DESC ROWS UNBOUNDED PRECEDING"
-    of_feature = "PARTITION BY node, feature ORDER BY bin DESC ROWS UNBOUNDED PRECEDING"
-    sides = cells.repartition("node").selectExpr(
-        "node",
-        "feature",
-        "bin",
-        *(f"{w!r}D * first(n{c}) OVER ({of_node}) AS t{c}" for c, w in enumerate(class_weights)),
-        *(f"{w!r}D * sum(n{c}) OVER ({of_feature}) AS r{c}" for c, w in enumerate(class_weights)),
-    )
-    scored = sides.selectExpr(
-        "node",
-        "feature",
-        "bin",
-        f"array({each_class('t{c}')}) AS total",
-        f"array({each_class('r{c}')}) AS right",
-        f"{purity('r{c}')} + {purity('t{c} - r{c}')} - {purity('t{c}')} AS gain",
-    )
-    place = F.expr("row_number() OVER (PARTITION BY node ORDER BY gain DESC, feature, bin)")
-    return scored.withColumn("place", place).where("place = 1").drop("place")
+def _best_splits(evidence: DataFrame, class_weights: list[float]) -> DataFrame:
+    """Sum the evidence, which leaves a node no more cells than it has bins, and pick its split."""
+    cells = evidence.groupBy("node", "feature", "bin", "label").agg(F.sum("draws").alias("draws"))
+    choose = partial(choose_splits, np.array(class_weights))
+    return cells.repartition("node").mapInArrow(choose, _SPLIT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -166,7 +142,7 @@ class SparseForest:
                 len(class_weights),
                 self.subsample,
             )
-            splits = best_splits(rows.mapInArrow(gather, _EVIDENCE_SCHEMA), class_weights)
+            splits = _best_splits(rows.mapInArrow(gather, _EVIDENCE_SCHEMA), class_weights)
             growing = self._apply(sorted(splits.collect()), nodes)
             if not growing:
                 break
@@ -188,14 +164,14 @@ class SparseForest:
     def _apply(splits: list, nodes: list[Node]) -> list[int]:
         """Add the children of all worthwhile splits to ``nodes``, and return the impure ones."""
         impure = []
-        for split in splits:
-            if split.gain <= _MIN_GAIN * sum(split.total):
-                nodes[split.node].class_weights = split.total
+        for node, feature, min_bin, gain, total, right in splits:
+            if gain <= _MIN_GAIN * sum(total):
+                nodes[node] = Node(total, left=node)
                 continue
-            nodes[split.node] = Node(split.total, len(nodes), split.feature, split.bin, split.gain)
-            left = [total - right for total, right in zip(split.total, split.right, strict=True)]
-            for class_weights in (left, split.right):
-                if np.count_nonzero(class_weights) > 1:
+            nodes[node] = Node(total, len(nodes), feature, min_bin, gain)
+            left = [whole - part for whole, part in zip(total, right, strict=True)]
+            for class_weights in (left, right):
+                if max(class_weights) < sum(class_weights):
                     impure.append(len(nodes))
                 nodes.append(Node(class_weights, left=len(nodes)))
         return impure

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from askmill.models.kernels.sparse import padded_groups, sparse_rows
+from askmill.models.kernels.sparse import list_array, padded_groups, sparse_rows
 
 # A document's variational parameters are settled once they move less than this on average.
 _SETTLED = 1e-3
@@ -139,4 +139,4 @@ def most_probable_shares(
     shares = np.empty((len(vectors), topics.shape[1]))
     for members, terms, counts in padded_groups(sparse_rows(vectors)):
         shares[members] = _newton_shares(topics[terms], counts, tolerance)
-    return pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[1], shares.ravel())
+    return list_array(shares)

@@ -25,6 +25,11 @@ def sparse_rows(vectors: pa.StructArray) -> SparseRows:
     )
 
 
+def list_array(matrix: np.ndarray) -> pa.ListArray:
+    """The lines of a matrix as an Arrow column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def padded_groups(
     rows: SparseRows, cells: int = 1 << 16
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,4 +1,4 @@
-"""Sending a batch of sparse, non-negative rows down the trees of a forest."""
+"""Sending sparse, non-negative rows down the trees of a forest, and choosing splits."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from askmill.models.kernels.sparse import SparseRows, sparse_rows
+from askmill.models.kernels.sparse import SparseRows, list_array, sparse_rows
 
 BINS_PER_DOUBLING = 4
 NO_FEATURE = -1
@@ -73,7 +73,7 @@ def vote(trees: Trees, class_shares: np.ndarray, vectors: pa.StructArray) -> pa.
     for start in range(0, len(vectors), _ROWS_PER_BLOCK):
         leaves = route(trees, sparse_rows(vectors.slice(start, _ROWS_PER_BLOCK)))
         votes[start : start + _ROWS_PER_BLOCK] = class_shares[leaves].mean(axis=1)
-    return pa.ListArray.from_arrays(np.arange(len(votes) + 1) * votes.shape[1], votes.ravel())
+    return list_array(votes)
 
 
 def split_evidence(
@@ -113,3 +113,44 @@ def split_evidence(
             row = np.repeat(np.arange(len(block)), rows.lengths)[entry]
             bins = bin_values(rows.values[entry])
             yield evidence(node[row, tree], rows.indices[entry], bins, label[row], draws[row, tree])
+
+
+def _purity(class_weights: np.ndarray) -> np.ndarray:
+    """Per line: its weight times one minus its Gini impurity."""
+    return (class_weights**2).sum(axis=1) / np.maximum(class_weights.sum(axis=1), 1e-300)
+
+
+def _run_starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """For each place: the first place with the same values."""
+    changes = np.any([np.diff(column, prepend=column[0]) for column in sorted_columns], axis=0)
+    return np.maximum.accumulate(np.arange(len(changes)) * changes)
+
+
+def choose_splits(
+    class_weights: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From all the summed evidence of some nodes to each one's best split by Gini ``gain``.
+
+    ``total`` and ``right`` are the class weights of the node and of its rows from ``bin`` up. Rows
+    without the feature need no evidence: they are what is left of the total.
+    """
+    if not (batches := list(batches)):
+        return
+    order = [("node", "ascending"), ("feature", "ascending"), ("bin", "descending")]
+    columns = pa.Table.from_batches(batches).sort_by(order).columns
+    node, feature, bins, label, draws = (column.to_numpy() for column in columns)
+    first_rows, cell = np.unique(_run_starts(node, feature, bins), return_inverse=True)
+    node, feature, bins = node[first_rows], feature[first_rows], bins[first_rows]
+    counts = np.zeros((len(node), len(class_weights)), dtype=np.int64)
+    counts[cell, label] = draws
+
+    running = counts.cumsum(axis=0)
+    right = (running - (running - counts)[_run_starts(node, feature)]) * class_weights
+    node_starts = _run_starts(node)
+    total = counts[node_starts] * class_weights
+    gain = _purity(right) + _purity(total - right) - _purity(total)
+
+    best = np.lexsort((-gain, node))[np.unique(node_starts)]
+    split = {"node": node[best], "feature": feature[best], "bin": bins[best], "gain": gain[best]}
+    sides = {"total": list_array(total[best]), "right": list_array(right[best])}
+    yield pa.record_batch(split | sides)
