@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Markup is whatever matches <[^>]+>. The second branch matches a tail in which no "<" is ever
-# closed, and the replacement puts it back. Without it every "<" of that tail would scan to the
-# end of the text, which takes quadratic time.
-_MARKUP_OR_UNCLOSED_TAIL = r"<[^>]++>|(<[^>]*+\z)"
+# Markup is whatever matches <[^>]+>. The second branch takes a "<" that is never closed together
+# with the rest of the text, and the replacement puts both back. Without it every later "<" would
+# scan to the end as well, which takes quadratic time.
+_MARKUP_OR_UNCLOSED_TAIL = r"<(?:[^>]++>|(?<=(<))([^>]*+))"
 
 # Tab, line feed, vertical tab, form feed and carriage return.
 _CONTROL_WHITE_SPACE = r"[\t-\r]"
@@ -16,7 +16,7 @@ _CONTROL_WHITE_SPACE = r"[\t-\r]"
 
 def strip_html(html: Column) -> Column:
     """Delete markup. Nothing replaces it; entities and the text of scripts and code stay."""
-    return F.regexp_replace(html, _MARKUP_OR_UNCLOSED_TAIL, "$1")
+    return F.regexp_replace(html, _MARKUP_OR_UNCLOSED_TAIL, "$1$2")
 
 
 def concat_text(*parts: Column, sep: str = " ") -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.numeric import cast_numeric, sum_or_zero
 from askmill.functions.text import concat_text, strip_html, text_length
-from askmill.operators.partitioning import salted_join
+from askmill.operators.partitioning import ROWS_PER_SALT, salted_join
 from askmill.operators.selection import REQUIRED_COLUMNS, drop_incomplete
 
 
@@ -90,12 +90,26 @@ def distinct_tags(tags: DataFrame) -> DataFrame:
     return tags.where(F.col("tag").isNotNull()).select("id", "tag").distinct()
 
 
-def tag_question_pairs(tags: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Every tag row, repeats included, with the columns of its question."""
-    # Copies of a row are alike, so only a number given at the scan can spread them over tasks.
-    numbered = tags.withColumn("_row", F.monotonically_increasing_id())
-    sizes = tags.groupBy("id").count()
-    return salted_join(numbered, corpus, "id", "_row", key_sizes=sizes).drop("_row")
+def tag_question_pairs(
+    tags: DataFrame, corpus: DataFrame, run_length: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Every tag row, repeats included, with the columns of its question.
+
+    Copies of a row pass the join as runs of at most ``run_length``, which different tasks unfold.
+    """
+    first_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(run_length)))
+    runs = fold_tag_copies(tags).withColumn("first_copy", first_copy)
+    joined = salted_join(
+        runs,
+        corpus,
+        "id",
+        spread_by=F.struct("tag_pos", "first_copy"),
+        key_sizes=tags.groupBy("id").count(),
+        rows_per_salt=run_length,
+    )
+    in_run = F.least(F.col("copies") - F.col("first_copy"), F.lit(run_length))
+    unfolded = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), in_run)))
+    return unfolded.drop("copies", "first_copy", "copy")
 
 
 def missing_column() -> Column:

@@ -78,13 +78,11 @@ def approx_frequent_terms(
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that no terms give no row rather than a merge of no sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
-    return (
-        merged.where(F.col("total") > 0)
-        .select(F.inline(leaders).alias("term", "estimated_count"), "total")
-        .where(F.col("estimated_count") * one_in >= F.col("total"))
-    )
+    estimates = merged.select(F.inline(leaders).alias("term", "estimated_count"), "total")
+    return estimates.where(F.col("estimated_count") * one_in >= F.col("total"))

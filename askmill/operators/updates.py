@@ -28,10 +28,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def unapplied_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The winning updates that are newer than their ``stored`` row, which is added as a struct."""
-    known = stored.select("id", F.struct(*stored.drop("id").columns).alias("stored"))
+    latest = latest_updates(updates)
+    # The left join cannot broadcast a small batch; this semi join can, sparing the stored rows.
+    touched = stored.join(latest, "id", "left_semi")
+    known = touched.select("id", F.struct(*stored.drop("id").columns).alias("stored"))
     applied = F.struct(*(F.col("stored")[name].alias(name) for name in _RECENCY))
     # Null sorts first within a struct, so any update is newer than none.
-    return latest_updates(updates).join(known, "id", "left").where(F.struct(*_RECENCY) > applied)
+    return latest.join(known, "id", "left").where(F.struct(*_RECENCY) > applied)
 
 
 def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags: DataFrame) -> None:

@@ -13,9 +13,10 @@ from askmill.plans.forum import Forum
 from askmill.runtime import concurrently, report
 from askmill.sources import csv_files, folders
 from askmill.sources.corpus import read_corpus, write_corpus
+from askmill.sources.csv_files import QUESTION_HEADER, RECORD_END, TAG_HEADER
 from askmill.sources.scratch import scratch_folder
 
-_RECORD_TABLES = {"question_csv": csv_files.QUESTION_HEADER, "tag_csv": csv_files.TAG_HEADER}
+_RECORD_TABLES = {"question_csv": QUESTION_HEADER, "tag_csv": TAG_HEADER}
 
 _FLAT_CORPUS_COLUMNS = (
     "id",
@@ -60,12 +61,13 @@ def _record_files(forum: Forum, table: str) -> str:
 
 def read_question_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions of the CSV delivery as typed rows, one per record."""
-    return csv_files.read_questions(spark, _record_files(Forum(spark, data_dir), "question_csv"))
+    files = _record_files(Forum(spark, data_dir), "question_csv")
+    return csv_files.read_questions(spark, files, RECORD_END)
 
 
 def read_tag_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags of the CSV delivery, numbered per question in the order of their lines."""
-    return csv_files.read_tags(spark, _record_files(Forum(spark, data_dir), "tag_csv"))
+    return csv_files.read_tags(spark, _record_files(Forum(spark, data_dir), "tag_csv"), RECORD_END)
 
 
 def ingest_csv_corpus(
@@ -77,7 +79,7 @@ def ingest_csv_corpus(
         spark,
         [partial(_record_files, forum, "question_csv"), partial(read_tag_files, spark, data_dir)],
     )
-    questions = csv_files.read_questions(spark, question_files, parse_score=False)
+    questions = csv_files.read_questions(spark, question_files, RECORD_END, parse_score=False)
     return build_corpus(questions, tags, forum.corpus_path)
 
 

@@ -1,7 +1,8 @@
 """Raw question and tag deliveries in CSV.
 
 Files are UTF-8 with a header line. A field that holds a comma, quote or line feed is enclosed in
-quotes, with inner quotes doubled; a backslash is an ordinary character.
+quotes, with inner quotes doubled; a backslash is an ordinary character. The readers detect the kind
+of line end unless they are given a ``line_end``; then other kinds are ordinary characters too.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ from askmill.sources.scratch import materialize
 QUESTION_HEADER = ("Id", "OwnerUserId", "CreationDate", "ClosedDate", "Score", "Title", "Body")
 TAG_HEADER = ("Id", "Tag")
 
+# How the files of write_record_files end their lines.
+RECORD_END = "\n"
+
 _QUOTING = {"quote": '"', "escape": '"'}
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
@@ -30,8 +34,7 @@ def _text_schema(header: Sequence[str]) -> str:
 
 
 def _scan(spark: SparkSession, path: str, header: Sequence[str], **options) -> DataFrame:
-    reader = spark.read.options(header=True, encoding="UTF-8", **_QUOTING, **options)
-    return reader.schema(_text_schema(header)).csv(path)
+    return spark.read.csv(path, _text_schema(header), header=True, **_QUOTING, **options)
 
 
 def split_record(record: Column, header: Sequence[str]) -> Column:
@@ -40,7 +43,7 @@ def split_record(record: Column, header: Sequence[str]) -> Column:
 
 
 def read_questions(
-    spark: SparkSession, path: str, line_end: str = "\n", parse_score: bool = True
+    spark: SparkSession, path: str, line_end: str | None = None, parse_score: bool = True
 ) -> DataFrame:
     """Read question files into typed rows, one per record.
 
@@ -61,7 +64,7 @@ def read_questions(
     )
 
 
-def read_tags(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_tags(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read tag files into ``(id, tag_pos, tag)``, leaving out records without a readable id.
 
     The files have no position field, yet a question's first tag becomes its class. So ``tag_pos``
@@ -92,6 +95,6 @@ def write_record_files(records: DataFrame, header: Sequence[str], path: str) ->
     file is neither written nor later read by a single task.
     """
     opens_file = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
-    line = F.concat(F.when(opens_file, ",".join(header) + "\n").otherwise(""), "record")
+    line = F.concat(F.when(opens_file, ",".join(header) + RECORD_END).otherwise(""), "record")
     lines = records.orderBy("file_name", "record_no").select(line)
-    folders.replacing(lines).options(lineSep="\n", maxRecordsPerFile=0).text(path)
+    folders.replacing(lines).options(lineSep=RECORD_END, maxRecordsPerFile=0).text(path)

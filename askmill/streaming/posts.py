@@ -84,11 +84,8 @@ class TagPredictions:
     def add(self, version: int, updates: DataFrame) -> None:
         """Append predictions for those updates that have none yet."""
         texts = cleaning.add_text(drop_incomplete(updates, ["title", "body"]))
-        unseen = (
-            texts.select("update_id", "id", "text")
-            .dropDuplicates(["update_id"])
-            .join(self._table.read(before=version), "update_id", "left_anti")
-        )
+        arrived = texts.select("update_id", "id", "text").dropDuplicates(["update_id"])
+        unseen = arrived.join(self._table.lookup(arrived, before=version), "update_id", "left_anti")
         self._table.upsert(version, predict_tags(self.model, unseen))
 
     def read(self) -> DataFrame:

@@ -1,13 +1,67 @@
-"""Helpers that compare results."""
+"""Helpers that build small inputs and compare results."""
 
+import csv
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from askmill.sources.tables import SCHEMAS
+from askmill.runtime import concurrently
+from askmill.sources.tables import SCHEMAS, small_table
+from askmill.sources.versioned import VersionedTable
+
+
+def forum_table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows with the schema of one of the forum's tables."""
+    return small_table(spark, rows, SCHEMAS[name])
+
+
+def texts(spark: SparkSession, *contents: str) -> DataFrame:
+    """Documents with ids from 0."""
+    return small_table(spark, enumerate(contents), "id bigint, text string")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_after_write(table_name: str = "") -> Iterator[None]:
+    """Expect the block to die right after it has stored a version of the named table, or of any."""
+    write = VersionedTable._write
+
+    def write_and_stop(table: VersionedTable, *args: object) -> None:
+        write(table, *args)
+        if table.path.endswith(table_name):
+            raise OSError("made-up failure")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(VersionedTable, "_write", write_and_stop)
+        yield
+
+
+def read_csv_export(output_dir: str | Path, name: str) -> list[dict[str, str]]:
+    """An export's records, read without Spark."""
+    records = []
+    for part in sorted(Path(output_dir, f"{name}.csv").glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -44,3 +98,14 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
+
+
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable, statement: str, data_dirs: list[str]
+) -> None:
+    """The query and the statement give the same table in each of the data folders."""
+
+    def check(data_dir: str) -> None:
+        assert_same_table(query(spark, data_dir), run_sql(statement, data_dir))
+
+    concurrently(spark, [partial(check, data_dir) for data_dir in data_dirs])
