@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from askmill.plans.forum import Forum
 from askmill.plans.phases import JOBS, output_manifest, run_jobs
+from askmill.plans.reporting import export_report
 from askmill.runtime import log, report
 
 
@@ -22,6 +23,9 @@ def _parser() -> argparse.ArgumentParser:
         "--sample", type=int, metavar="N", help="fit the models to about N questions, not to all"
     )
     parser.add_argument("--redo", action="store_true", help="run jobs even if they are done")
+    parser.add_argument(
+        "--report", action="store_true", help="then export the tables behind the report's charts"
+    )
     return parser
 
 
@@ -34,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     forum = Forum(spark, options.input, options.output)
     try:
         run_jobs(forum, options.job or JOBS, options.sample, options.redo)
+        if options.report:
+            export_report(forum)
     except FileNotFoundError as error:
         log.error("%s", error)
         return 1

@@ -1,7 +1,7 @@
 """Complete queries and jobs: each takes a session and a data folder and returns a DataFrame.
 
-Those that store or export something also take an ``output_dir``. Without one they write to a
-scratch folder under ``spark.checkpoint.dir`` that lasts as long as the Spark application.
+Batch jobs that store or export something also take an ``output_dir``. Without one they write to
+a scratch folder under ``spark.checkpoint.dir`` that lasts as long as the Spark application.
 
 A module named ``<area>_sql`` restates the queries of ``<area>`` in plain DuckDB SQL. The tests
 hold each query to its statement.

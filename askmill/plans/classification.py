@@ -1,5 +1,6 @@
 """The classification job, and other uses of the classifier that predicts a primary tag."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -112,10 +113,13 @@ def compare_tag_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_classifier(forum: Forum) -> str:
-    """Train the forest, save it with its vocabulary, weights and labels, and return its path."""
+    """Train the forest, save it with its vocabulary, weights and labels, and return its path.
+
+    Each model gets a folder of its own, since running streams may still depend on earlier ones.
+    """
     model, _ = fit_tag_classifier(_features(forum, forum.text_corpus))
-    path = f"{forum.output_dir}/tag_classifier"
-    model.write().overwrite().save(path)
+    path = f"{forum.output_dir}/tag_classifier/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    model.save(path)
     return path
 
 

@@ -126,7 +126,7 @@ def answers_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
     forum = Forum(spark, data_dir, output_dir)
     answers = cleaning.answers_clean(forum.table("answers"), forum.corpus)
     path = f"{forum.output_dir}/answers_clean.parquet"
-    folders.replacing(answers).parquet(path)
+    folders.write_output(answers, path)
     return spark.read.schema(answers.schema).parquet(path)
 
 

@@ -108,7 +108,8 @@ def output_manifest(forum: Forum) -> DataFrame:
         start = progress.finished_by(job)
         for name in JOBS[job].outputs:
             is_there = start is not None and progress.has_output(name)
-            outputs.append((name, job, CONFIRMED, start) if is_there else (name, job, MISSING, None))
+            state = (CONFIRMED, start) if is_there else (MISSING, None)
+            outputs.append((name, job, *state))
     confirmed = [name for name, _, status, _ in outputs if status == CONFIRMED]
 
     corpus_rows = [(CORPUS_NAME, forum.stored_corpus().count())] if CORPUS_NAME in confirmed else []

@@ -16,7 +16,7 @@ EXPORTS = ("lda_k_selection", "lda_topics", "topic_distribution")
 
 DEFAULT_TOPICS = 10
 
-_DISTRIBUTION_SCHEMA = "dominant_topic int, topic_label string, count bigint"
+DISTRIBUTION_SCHEMA = "dominant_topic int, topic_label string, count bigint"
 
 
 def _vectorized(forum: Forum, corpus: DataFrame) -> TopicCorpus:
@@ -65,7 +65,7 @@ def read_headline(spark: SparkSession, output_dir: str) -> DataFrame:
     """The report's headline, from the exports that the topic job left in ``output_dir``."""
     return topics.topic_headline(
         read_export(spark, export_path(output_dir, "lda_k_selection"), SELECTION_SCHEMA),
-        read_export(spark, export_path(output_dir, "topic_distribution"), _DISTRIBUTION_SCHEMA),
+        read_export(spark, export_path(output_dir, "topic_distribution"), DISTRIBUTION_SCHEMA),
     )
 
 
@@ -116,3 +116,15 @@ def topic_trends(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) ->
     model = fit_topic_model(corpus, k)
     terms = topic_model.lda_topics(model, corpus.vocabulary)
     return topics.topic_trends(_assignments(model, corpus), terms, k)
+
+
+def lda_topic_coherence(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
+    """Fit ``k`` topics and rate each by how often its top words share a question.
+
+    Perplexity rates a model as a whole; this tells which of its topics are worth showing.
+    """
+    forum = Forum(spark, data_dir)
+    corpus = _vectorized(forum, forum.text_corpus)
+    terms = topic_model.lda_topics(fit_topic_model(corpus, k), corpus.vocabulary)
+    described = topics.describe_topics(terms).drop("words")
+    return described.join(topics.topic_coherence(forum.text_corpus, terms), "topic_number")

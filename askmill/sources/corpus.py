@@ -24,7 +24,7 @@ def corpus_path(output_dir: str) -> str:
 
 def write_corpus(corpus: DataFrame, path: str) -> None:
     """Store the corpus as Parquet, replacing any earlier one and the updates merged into it."""
-    folders.replacing(corpus).parquet(path)
+    folders.write_output(corpus, path)
 
 
 def corpus_table(spark: SparkSession, path: str) -> VersionedTable:

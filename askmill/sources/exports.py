@@ -37,7 +37,7 @@ def export_path(output_dir: str, name: str) -> str:
 
 def export_table(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write an export, replacing any earlier one. Ask for ``single_file`` only if it is small."""
-    folders.replacing(rows.coalesce(1) if single_file else rows).options(**_FORMAT).csv(path)
+    folders.write_output(rows.coalesce(1) if single_file else rows, path, "csv", **_FORMAT)
 
 
 def read_export(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file-system operations that Spark's readers and writers do not offer."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark adds this file to an output folder once every task's files are in place.
 _SUCCESS = "_SUCCESS"
@@ -60,10 +60,24 @@ def create_temporary(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces earlier output and marks its folder for :func:`is_complete`."""
-    writer = rows.write.mode("overwrite")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def _holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*}")
+    entries = file_system.listStatus(hadoop_path)
+    return len(entries) == len(file_system.listStatus(hadoop_path, written_by_spark))
+
+
+def write_output(rows: DataFrame, path: str, format: str = "parquet", **options) -> None:
+    """Write a folder and mark it for :func:`is_complete`.
+
+    An earlier output at ``path`` is replaced. Anything else that lies there is refused, so that a
+    mistaken path cannot destroy it.
+    """
+    spark = rows.sparkSession
+    if exists(spark, path) and not _holds_only_spark_output(spark, path):
+        raise FileExistsError(f"Will not replace {path}: it is not an earlier output")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(path, format, mode="overwrite", **options)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askmill.sources import folders
 from askmill.sources.tables import small_table
@@ -102,7 +103,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._scan(None).schema)
+        return rows.to(StructType.fromDDL(self.schema))
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        folders.replacing(self._conform(rows)).parquet(self._folder(version, kind))
+        folders.write_output(self._conform(rows), self._folder(version, kind))

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from askmill import cli
-from askmill.plans import phases
+from askmill.plans import phases, reporting
 from askmill.plans.forum import Forum
 from askmill.sources.csv_files import QUESTION_HEADER, TAG_HEADER
 from tests import brute_force, forums
@@ -18,17 +18,39 @@ def starts_by_job(forum):
     return {row.job: row.written_by_start for row in phases.output_manifest(forum).collect()}
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-def test_two_starts_confirm_all_nineteen_outputs(spark, request, tmp_path, folder):
-    data_dir = request.getfixturevalue(folder)
-    rows = phases.run_all_phases(spark, data_dir, str(tmp_path)).collect()
+@pytest.fixture(scope="module", params=["odd_dir", "empty_dir"])
+def finished(spark, request, tmp_path_factory):
+    """The data folder, output folder and manifest of a whole run."""
+    data_dir, output = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("run"))
+    return data_dir, output, phases.run_all_phases(spark, data_dir, output).collect()
+
+
+def test_two_starts_confirm_all_nineteen_outputs(finished):
+    data_dir, output, rows = finished
     assert len({row.name for row in rows}) == len(rows) == 19
     for name, job, status, start, row_count in rows:
         assert (status, start) == ("CONFIRMED", 1 if job in FIRST_TWO else 2)
-        stored = brute_force.corpus(data_dir) if name == job else read_csv_export(tmp_path, name)
+        stored = brute_force.corpus(data_dir) if name == job else read_csv_export(output, name)
         assert row_count == len(stored)
 
 
+def test_the_report_tables_agree_with_the_exports_that_they_come_from(spark, finished):
+    data_dir, output, _ = finished
+    for name, _, _, row_count in reporting.run_report(spark, data_dir, output).collect():
+        assert row_count == len(read_csv_export(f"{output}/report", name))
+
+    def column(name, field):
+        return [float(row[field]) for row in read_csv_export(output, name)]
+
+    tested = len(read_csv_export(output, "classification_results"))
+    assert sum(column("report/confusion_grid", "count")) == tested
+    assert column("report/tag_volume_ranking", "count") == sorted(column("top_tags", "count")[:20])
+    topic_sizes = sorted(column("topic_distribution", "count"))
+    assert column("report/topic_size_ranking", "count") == topic_sizes
+    assert sorted(column("report/topic_summary", "count")) == topic_sizes
+    assert set(column("report/topic_word_matrix", "weight")) <= {0, *column("lda_topics", "weight")}
+
+
 def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, odd_dir, tmp_path, monkeypatch):
     forum = Forum(spark, odd_dir, str(tmp_path))
 

@@ -92,6 +92,14 @@ def test_an_export_changes_no_value_and_replaces_the_earlier_one(spark, tmp_path
     assert counts.collect() == [("words", len(rows) + 1)]
 
 
+def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            exports.export_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_single_file_export_is_plain_csv(spark, tmp_path):
     table = small_table(spark, [("a,b", 1), ("", 2), (None, 3)], "tag string, n int")
     exports.export_table(table, str(tmp_path / "out"), single_file=True)

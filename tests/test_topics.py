@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -167,6 +168,21 @@ def test_mixtures_sum_to_one_and_trends_count_their_dominant_topics(spark, odd_d
         assert share == count / year_total
 
 
+def test_the_coherence_of_learnt_topics_equals_brute_force(spark, odd_dir):
+    documents = [set(row["terms"]) for row in brute_force.corpus(odd_dir)]
+
+    def containing(*words):
+        return sum(document.issuperset(words) for document in documents)
+
+    ranked = plans.lda_topics(spark, odd_dir, k=3).orderBy("rank").toPandas()
+    expected = {
+        number: sum(math.log((containing(a, b) + 1) / containing(a)) for a, b in combinations(w, 2))
+        for number, w in ranked.groupby("topic_number").word
+    }
+    rows = plans.lda_topic_coherence(spark, odd_dir, k=3).select("topic_number", "coherence")
+    assert dict(rows.collect()) == pytest.approx(expected)
+
+
 def test_a_corpus_without_vocabulary_has_no_topics(spark, tmp_path):
     tables = {"questions": [forums.question(1)], "question_tags": [(1, 1, "x")]}
     data_dir = forums.write_forum(tmp_path, tables)
