@@ -32,6 +32,7 @@ from askmill.models.kernels.trees import (
     vote,
 )
 from askmill.settings import SEED
+from askmill.sources.scratch import materialize
 
 _EVIDENCE_SCHEMA = "node int, feature int, bin int, label int, draws int"
 _SPLIT_SCHEMA = (
@@ -118,13 +119,18 @@ class SparseForest:
     seed: int = SEED
 
     def fit(self, train: DataFrame) -> SparseForestModel:
-        """Grow the forest. ``train`` is read once per level, so it should be a stored table."""
-        class_weights, n_features = self._measure(train)
-        rows = train.select(
-            F.xxhash64("id", F.lit(self.seed)).alias("key"),
-            F.col("label").cast("int"),
-            vector_parts(F.col("features")).alias("vector"),
+        """Grow the forest. ``train`` is computed once, into a table that every level scans."""
+        stored = materialize(
+            train.select(
+                F.xxhash64("id", F.lit(self.seed)).alias("key"),
+                F.col("label").cast("int"),
+                vector_parts(F.col("features")).alias("vector"),
+                vector_size(F.col("features")).alias("width"),
+            ),
+            "forest-rows",
         )
+        class_weights, n_features = self._measure(stored)
+        rows = stored.drop("width")
         random = np.random.default_rng(self.seed)
         n_subsets = max(1, math.isqrt(n_features))
         nodes = [Node([1.0] * len(class_weights), root) for root in range(self.n_trees)]
@@ -148,17 +154,16 @@ class SparseForest:
                 break
         return SparseForestModel.of(self.n_trees, nodes)
 
-    def _measure(self, train: DataFrame) -> tuple[list[float], int]:
+    def _measure(self, rows: DataFrame) -> tuple[list[float], int]:
         """The weight of one row of each class, and the number of features."""
-        sizes = dict(train.groupBy(F.col("label").cast("int")).count().collect())
-        if not sizes:
-            return [1.0], 1
+        classes = rows.groupBy("label").agg(F.count("*"), F.max("width")).collect()
+        sizes = {label: size for label, size, _ in classes} or {0: 1}
         largest = max(sizes.values())
         weights = [
             largest / sizes.get(label, largest) if self.balanced else 1.0
             for label in range(max(sizes) + 1)
         ]
-        return weights, train.select(vector_size(F.col("features"))).first()[0]
+        return weights, max((width for _, _, width in classes), default=1)
 
     @staticmethod
     def _apply(splits: list, nodes: list[Node]) -> list[int]:

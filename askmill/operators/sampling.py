@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from askmill.functions.numeric import uniform_draw
 from askmill.operators.partitioning import salted_join
 from askmill.settings import SEED
+from askmill.sources.scratch import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -29,7 +30,8 @@ def stratified_sample(
     key: str = "id",
 ) -> DataFrame:
     """About ``per_class`` rows of each non-null class. Smaller classes are kept whole."""
-    strata = stratum_fractions(rows, col, per_class)
+    # Stored, so that Spark knows their size and joins a few classes without shuffling the rows.
+    strata = materialize(stratum_fractions(rows, col, per_class), "strata")
     rates = strata.select(col, F.col("fraction").alias("_fraction"))
     rated = salted_join(rows, rates, col, spread_by=key, key_sizes=strata)
     chosen = uniform_draw(F.col(key), seed, "stratified") < F.col("_fraction")

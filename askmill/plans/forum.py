@@ -9,7 +9,7 @@ from askmill.operators.partitioning import spread
 from askmill.sources import csv_files, folders
 from askmill.sources.corpus import corpus_path, read_corpus, write_corpus
 from askmill.sources.exports import export_tables
-from askmill.sources.scratch import scratch_folder
+from askmill.sources.scratch import materialize, scratch_folder
 from askmill.sources.stop_words import StopWords
 from askmill.sources.tables import has_table, read_table
 
@@ -43,7 +43,7 @@ class Forum:
     @cached_property
     def tags(self) -> DataFrame:
         if path := self._csv_in_place_of("question_tags", "Tags.csv"):
-            return csv_files.read_tags(self.spark, path)
+            return materialize(csv_files.read_tags(self.spark, path), "tags")
         return self.table("question_tags")
 
     @cached_property

@@ -1,7 +1,5 @@
 """Loading and cleaning: from raw deliveries to the stored corpus, and audits of that step."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from askmill.runtime import concurrently, report
 from askmill.sources import csv_files, folders
 from askmill.sources.corpus import read_corpus, write_corpus
 from askmill.sources.csv_files import QUESTION_HEADER, RECORD_END, TAG_HEADER
-from askmill.sources.scratch import scratch_folder
+from askmill.sources.scratch import materialize, scratch_folder
 
 _RECORD_TABLES = {"question_csv": QUESTION_HEADER, "tag_csv": TAG_HEADER}
 
@@ -36,8 +34,17 @@ _FLAT_CORPUS_COLUMNS = (
 def build_corpus(questions: DataFrame, tags: DataFrame, path: str) -> DataFrame:
     """Clean and store the corpus, report what each stage kept, and read the corpus back."""
     spark = questions.sparkSession
-    store = partial(write_corpus, cleaning.questions_clean(spread(questions), tags), path)
-    audit = partial(report, "cleaning", cleaning.cleaning_funnel(questions, tags))
+
+    def store() -> None:
+        # A delivery may repeat one question any number of times. Spark splits such a skewed join
+        # only if its other side is a plain table.
+        collected = materialize(cleaning.collect_tags(tags), "tag-lists")
+        clean_posts = cleaning.clean_questions(spread(questions))
+        write_corpus(cleaning.attach_tags(clean_posts, collected), path)
+
+    def audit() -> None:
+        report("cleaning", cleaning.cleaning_funnel(questions, tags))
+
     concurrently(spark, [store, audit])
     return read_corpus(spark, path, _FLAT_CORPUS_COLUMNS)
 
@@ -52,22 +59,29 @@ def questions_clean(spark: SparkSession, data_dir: str, output_dir: str | None =
     return clean(Forum(spark, data_dir, output_dir))
 
 
-def _record_files(forum: Forum, table: str) -> str:
-    """Lay a table of unparsed records out as a folder of CSV files."""
-    path = f"{scratch_folder(forum.spark, 'delivery')}/{table}"
-    csv_files.write_record_files(forum.table(table), _RECORD_TABLES[table], path)
+def _question_files(forum: Forum) -> str:
+    """Lay the delivered question records out as a folder of CSV files."""
+    path = f"{scratch_folder(forum.spark, 'delivery')}/questions"
+    csv_files.write_record_files(forum.table("question_csv"), QUESTION_HEADER, path)
+    return path
+
+
+def _tag_files(forum: Forum) -> str:
+    """Lay the delivered tag records out as a folder of CSV files. Their order matters."""
+    path = f"{scratch_folder(forum.spark, 'delivery')}/tags"
+    records = forum.table("tag_csv").orderBy("file_name", "record_no")
+    csv_files.write_record_files(records, TAG_HEADER, path)
     return path
 
 
 def read_question_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions of the CSV delivery as typed rows, one per record."""
-    files = _record_files(Forum(spark, data_dir), "question_csv")
-    return csv_files.read_questions(spark, files, RECORD_END)
+    return csv_files.read_questions(spark, _question_files(Forum(spark, data_dir)), RECORD_END)
 
 
 def read_tag_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags of the CSV delivery, numbered per question in the order of their lines."""
-    return csv_files.read_tags(spark, _record_files(Forum(spark, data_dir), "tag_csv"), RECORD_END)
+    return csv_files.read_tags(spark, _tag_files(Forum(spark, data_dir)), RECORD_END)
 
 
 def ingest_csv_corpus(
@@ -77,7 +91,10 @@ def ingest_csv_corpus(
     forum = Forum(spark, data_dir, output_dir)
     question_files, tags = concurrently(
         spark,
-        [partial(_record_files, forum, "question_csv"), partial(read_tag_files, spark, data_dir)],
+        [
+            lambda: _question_files(forum),
+            lambda: materialize(read_tag_files(spark, data_dir), "tags"),
+        ],
     )
     questions = csv_files.read_questions(spark, question_files, RECORD_END, parse_score=False)
     return build_corpus(questions, tags, forum.corpus_path)

@@ -88,13 +88,12 @@ def read_tags(spark: SparkSession, path: str, line_end: str | None = None) -> Da
 
 
 def write_record_files(records: DataFrame, header: Sequence[str], path: str) -> None:
-    """Lay unparsed ``(file_name, record_no, record)`` rows out as a new folder of CSV files.
+    """Lay unparsed ``record`` rows out as a new folder of CSV files, each with a header line.
 
-    Read in name order, the files hold the records by file name and record number. They are cut
-    to even sizes rather than at the delivery's own file boundaries, so that a huge delivered
-    file is neither written nor later read by a single task.
+    Read in name order, the files hold the records in the order given. There is a file per
+    partition rather than per delivered file, so that a huge delivered file is neither written nor
+    later read by a single task.
     """
     opens_file = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
     line = F.concat(F.when(opens_file, ",".join(header) + RECORD_END).otherwise(""), "record")
-    lines = records.orderBy("file_name", "record_no").select(line)
-    lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(path)
+    records.select(line).write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(path)

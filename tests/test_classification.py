@@ -13,7 +13,7 @@ from askmill.plans.examples_sql import TRAIN_TEST_SPLIT_SQL
 from askmill.plans.forum import Forum
 from askmill.settings import CLASSES
 from tests import brute_force
-from tests.support import assert_same_table, read_csv_export, run_sql
+from tests.support import assert_same_table, read_csv_export, run_sql, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def recalls(rows):
 
 
 def test_every_class_question_is_split_labelled_and_predicted(predictions, members, sample_dir):
-    sides = {row["id"]: row["split"] for row in run_sql(TRAIN_TEST_SPLIT_SQL, sample_dir).to_pylist()}
+    sides = {id: side for id, _, side in sorted_rows(run_sql(TRAIN_TEST_SPLIT_SQL, sample_dir))}
     sizes = Counter(row.primary_tag for row in predictions if row.split == "train")
     labels = sorted(sizes, key=lambda tag: (-sizes[tag], tag))
     assert sorted(row.id for row in predictions) == sorted(members)
@@ -90,8 +90,8 @@ def test_the_most_important_words_are_typical_of_a_class(predictions, members, o
 
 
 def test_balancing_lifts_the_small_classes(spark, sample_dir, predictions):
-    balanced = recalls(held_out(classification.balanced_tag_classifier(spark, sample_dir).collect()))
-    plain = recalls(held_out(predictions))
+    rows = classification.balanced_tag_classifier(spark, sample_dir).collect()
+    balanced, plain = recalls(held_out(rows)), recalls(held_out(predictions))
     assert sum(balanced) > sum(plain) and min(balanced) > min(plain)
     assert sum(balanced) / len(balanced) >= 0.6
 
@@ -109,7 +109,8 @@ def test_the_loaded_model_predicts_as_trained_and_for_every_text(spark, sample_d
     with_text = run_sql("SELECT id FROM questions WHERE title || body IS NOT NULL", sample_dir)
     assert sorted(suggested) == sorted(with_text["id"].to_pylist())
     assert all(suggested[row.id].predicted_label == row.predicted_label for row in predictions)
-    assert all(r.predicted_label in CLASSES and 0.1 <= r.confidence <= 1 for r in suggested.values())
+    for row in suggested.values():
+        assert row.predicted_label in CLASSES and 0.1 <= row.confidence <= 1
 
 
 def test_arriving_updates_get_one_good_suggestion_each(spark, sample_dir):

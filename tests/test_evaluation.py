@@ -29,8 +29,8 @@ def classified(spark, guesses):
 
 
 def scored(spark, pairs):
-    targets = evaluation.regression_targets(small_table(spark, pairs, "score int, prediction double"))
-    return evaluation.with_predicted_score(targets)
+    rows = small_table(spark, pairs, "score int, prediction double")
+    return evaluation.with_predicted_score(evaluation.regression_targets(rows))
 
 
 def test_classification_metrics_equal_mllib(classified):

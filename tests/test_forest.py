@@ -59,8 +59,9 @@ def test_every_split_is_the_best_one_and_votes_come_from_the_leaves(spark, dense
 
     def check(node, inside, weights):
         def gain(goes_right):
-            sides = (impurity(labels, weights * inside * side) for side in (goes_right, ~goes_right))
-            return impurity(labels, weights * inside) - sum(sides)
+            whole, right = weights * inside, weights * inside * goes_right
+            remaining = impurity(labels, right) + impurity(labels, whole - right)
+            return impurity(labels, whole) - remaining
 
         np.testing.assert_allclose(node.class_weights, np.bincount(labels, weights * inside))
         if node.feature == NO_FEATURE:

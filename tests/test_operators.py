@@ -42,7 +42,8 @@ def test_salted_join_equals_a_plain_join_but_spreads_the_hot_key(spark, how):
 
 
 def test_copies_of_one_tag_row_are_paired_in_several_tasks(spark, forum):
-    tags = forum_table(spark, "question_tags", [(-2, 1, "a")] * 4001 + [(-2, 2, None), (5000, 1, "")])
+    rows = [(-2, 1, "a")] * 4001 + [(-2, 2, None), (5000, 1, "orphan")]
+    tags = forum_table(spark, "question_tags", rows)
     questions = forum.questions.select("id", "title")
     with session_settings(spark, ALWAYS_SHUFFLE):
         pairs = cleaning.tag_question_pairs(tags, questions, run_length=50)

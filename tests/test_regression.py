@@ -86,7 +86,7 @@ def test_equal_scores_give_zero_weights_and_exact_predictions(spark, tmp_path):
     questions = [forums.question(id, 3, body="word " * id, owner=None) for id in range(9)]
     tables = {"questions": questions, "question_tags": [(id, 1, None) for id in range(9)]}
     data_dir = forums.write_forum(tmp_path, tables)
-    assert [row.weight for row in regression.score_term_weights(spark, data_dir).collect()] == [0, 0]
+    assert list(regression.score_term_weights(spark, data_dir).toPandas().weight) == [0, 0]
     rows = regression.metadata_score_regression(spark, data_dir).toPandas()
     np.testing.assert_allclose(rows[["text_prediction", "full_prediction"]], math.log(4))
 

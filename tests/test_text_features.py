@@ -65,7 +65,7 @@ def test_term_weights_equal_mllib_and_ignore_held_out_rows(spark):
     ).fit(examples.where("split = 'train'"))
 
     def weights(rows, vocabulary):
-        return {(id, vocabulary[i]): value for id, i, value in features.feature_rows(rows).collect()}
+        return {(id, vocabulary[i]): x for id, i, x in features.feature_rows(rows).collect()}
 
     expected = weights(stock.transform(examples), stock.stages[2].vocabulary)
     assert weights(ours.rows, ours.model.stages[1].vocabulary) == pytest.approx(expected)
