@@ -32,7 +32,7 @@ from askmill.models.kernels.trees import (
     vote,
 )
 from askmill.settings import SEED
-from askmill.sources.scratch import materialize
+from askmill.sources.scratch import temporary_table
 
 _EVIDENCE_SCHEMA = "node int, feature int, bin int, label int, draws int"
 _SPLIT_SCHEMA = (
@@ -120,17 +120,17 @@ class SparseForest:
 
     def fit(self, train: DataFrame) -> SparseForestModel:
         """Grow the forest. ``train`` is computed once, into a table that every level scans."""
-        stored = materialize(
-            train.select(
-                F.xxhash64("id", F.lit(self.seed)).alias("key"),
-                F.col("label").cast("int"),
-                vector_parts(F.col("features")).alias("vector"),
-                vector_size(F.col("features")).alias("width"),
-            ),
-            "forest-rows",
+        rows = train.select(
+            F.xxhash64("id", F.lit(self.seed)).alias("key"),
+            F.col("label").cast("int"),
+            vector_parts(F.col("features")).alias("vector"),
+            vector_size(F.col("features")).alias("width"),
         )
-        class_weights, n_features = self._measure(stored)
-        rows = stored.drop("width")
+        with temporary_table(rows, "forest-rows") as stored:
+            nodes = self._grow(stored.drop("width"), *self._measure(stored))
+        return SparseForestModel.of(self.n_trees, nodes)
+
+    def _grow(self, rows: DataFrame, class_weights: list[float], n_features: int) -> list[Node]:
         random = np.random.default_rng(self.seed)
         n_subsets = max(1, math.isqrt(n_features))
         nodes = [Node([1.0] * len(class_weights), root) for root in range(self.n_trees)]
@@ -152,7 +152,7 @@ class SparseForest:
             growing = self._apply(sorted(splits.collect()), nodes)
             if not growing:
                 break
-        return SparseForestModel.of(self.n_trees, nodes)
+        return nodes
 
     def _measure(self, rows: DataFrame) -> tuple[list[float], int]:
         """The weight of one row of each class, and the number of features."""

@@ -80,6 +80,16 @@ def questions_clean(questions: DataFrame, tags: DataFrame) -> DataFrame:
     return attach_tags(clean_questions(questions), collect_tags(tags))
 
 
+def corpus_to_store(questions: DataFrame, collected_tags: DataFrame) -> DataFrame:
+    """:func:`questions_clean` for when all columns are kept.
+
+    Here text is derived after the join, so that a body is shuffled once and not in three forms.
+    """
+    corpus = clean_questions(attach_tags(questions, collected_tags))
+    tag_columns = collected_tags.drop("id").columns
+    return corpus.select(*corpus.drop(*tag_columns).columns, *tag_columns)
+
+
 def tagged_ids(tags: DataFrame) -> DataFrame:
     """The ids that have any tag row, each once."""
     return tags.select("id").distinct()

@@ -147,6 +147,7 @@ def class_vocabulary_overlap(
     )
     a, b = F.col("a"), F.col("b")
     cosine = F.try_divide(F.zeroifnull(F.sum(a * b)), F.sqrt(F.sum(a * a) * F.sum(b * b)))
+    cosine = F.when(cosine > 1, 1.0).otherwise(cosine)  # equal profiles may overshoot by a hair
     compared = weights.groupBy(
         F.col("pair")[0].alias("tag_a"), F.col("pair")[1].alias("tag_b")
     ).agg(F.count_if(a * b > 0).alias("shared_terms"), cosine.alias("cosine"))

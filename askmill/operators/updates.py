@@ -14,7 +14,7 @@ from askmill.functions.numeric import rounded_ratio
 from askmill.functions.posts import closed_status
 from askmill.operators.cleaning import missing_column, questions_clean
 from askmill.sources.corpus import corpus_table
-from askmill.sources.scratch import cached, materialize
+from askmill.sources.scratch import temporary_table
 from askmill.sources.versioned import VersionedTable
 
 _RECENCY = ("updated_at", "update_id")
@@ -44,15 +44,15 @@ def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags:
     """
     table = corpus_table(spark, path)
     applied = table.read().where(F.col("update_id").isNotNull()).select("id", *_RECENCY)
-    fresh = materialize(unapplied_updates(updates, applied).drop("stored"), "updates")
-    if fresh.isEmpty():
-        return
-    kept = questions_clean(fresh, tags.join(fresh, "id", "left_semi"))
-    removed = fresh.select("id", *_RECENCY).join(kept, "id", "left_anti")
-    changes = kept.withColumn("removed", F.lit(False)).unionByName(
-        removed.withColumn("removed", F.lit(True)), allowMissingColumns=True
-    )
-    table.upsert((table.latest_version() or 0) + 1, changes)
+    with temporary_table(unapplied_updates(updates, applied).drop("stored"), "updates") as fresh:
+        if fresh.isEmpty():
+            return
+        kept = questions_clean(fresh, tags.join(fresh, "id", "left_semi"))
+        removed = fresh.select("id", *_RECENCY).join(kept, "id", "left_anti")
+        changes = kept.withColumn("removed", F.lit(False)).unionByName(
+            removed.withColumn("removed", F.lit(True)), allowMissingColumns=True
+        )
+        table.upsert((table.latest_version() or 0) + 1, changes)
 
 
 @dataclass(frozen=True)
@@ -76,16 +76,18 @@ class ScoreTotals:
         if self._ledger.latest_version() is not None:
             return
         never_updated = questions.withColumns(dict.fromkeys(_RECENCY, F.lit(None)))
-        states = materialize(self._states(never_updated), "states")
-        self._totals.publish(0, self._sum(self._contributions(states.withColumn("sign", F.lit(1)))))
-        self._ledger.publish(0, states)
+        with temporary_table(self._states(never_updated), "states") as states:
+            contributions = self._contributions(states.withColumn("sign", F.lit(1)))
+            self._totals.publish(0, self._sum(contributions))
+            self._ledger.publish(0, states)
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the totals up to date with a batch of updates."""
         version = self._next_version()
         given = F.struct("status", "score", F.lit(1).alias("sign"))
         taken_back = F.struct("stored.status", "stored.score", F.lit(-1).alias("sign"))
-        with cached(unapplied_updates(self._states(updates), self._ledger.read())) as changes:
+        unapplied = unapplied_updates(self._states(updates), self._ledger.read())
+        with temporary_table(unapplied, "changes") as changes:
             moves = changes.select("id", F.inline(F.array(given, taken_back)))
             deltas = self._sum(self._contributions(moves))
             touched = self._totals.lookup(deltas, before=version)

@@ -4,16 +4,24 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.operators.cleaning import clean_questions, questions_clean
+from askmill.operators import cleaning
 from askmill.operators.partitioning import spread
 from askmill.sources import csv_files, folders
 from askmill.sources.corpus import corpus_path, read_corpus, write_corpus
 from askmill.sources.exports import export_tables
-from askmill.sources.scratch import materialize, scratch_folder
+from askmill.sources.scratch import materialize, scratch_folder, temporary_table
 from askmill.sources.stop_words import StopWords
 from askmill.sources.tables import has_table, read_table
 
 
+def store_corpus(questions: DataFrame, tags: DataFrame, path: str) -> None:
+    """Clean and tag the questions, and write them as the corpus."""
+    # A CSV delivery may repeat one question any number of times. Spark splits such a skewed join
+    # only if its other side is a plain table.
+    with temporary_table(cleaning.collect_tags(tags), "tag-lists") as collected:
+        write_corpus(cleaning.corpus_to_store(spread(questions), collected), path)
+
+
 class Forum:
     """A forum's tables in ``data_dir``, and the folder for the results made from them.
 
@@ -56,17 +64,17 @@ class Forum:
     @cached_property
     def complete_questions(self) -> DataFrame:
         """Serves as the corpus wherever a join to tag rows drops untagged questions anyway."""
-        return clean_questions(self.questions)
+        return cleaning.clean_questions(self.questions)
 
     @cached_property
     def corpus(self) -> DataFrame:
         """The corpus as a view of the raw tables. Spark derives only the columns that are used."""
-        return questions_clean(self.questions, self.tags)
+        return cleaning.questions_clean(self.questions, self.tags)
 
     @cached_property
     def text_corpus(self) -> DataFrame:
         """:attr:`corpus` for work on its text, which is worth spreading over all cores."""
-        return questions_clean(spread(self.questions), self.tags)
+        return cleaning.questions_clean(spread(self.questions), self.tags)
 
     @property
     def corpus_path(self) -> str:
@@ -74,7 +82,7 @@ class Forum:
 
     def store_corpus(self) -> "Forum":
         """Write the corpus to the output folder, where the jobs expect it."""
-        write_corpus(self.text_corpus, self.corpus_path)
+        store_corpus(self.questions, self.tags, self.corpus_path)
         return self
 
     def stored_corpus(self) -> DataFrame:

@@ -7,10 +7,10 @@ from askmill.operators import cleaning, summaries
 from askmill.operators.partitioning import spread
 from askmill.operators.profiling import infer_column_types
 from askmill.operators.selection import union_all
-from askmill.plans.forum import Forum
+from askmill.plans.forum import Forum, store_corpus
 from askmill.runtime import concurrently, report
 from askmill.sources import csv_files, folders
-from askmill.sources.corpus import read_corpus, write_corpus
+from askmill.sources.corpus import read_corpus
 from askmill.sources.csv_files import QUESTION_HEADER, RECORD_END, TAG_HEADER
 from askmill.sources.scratch import materialize, scratch_folder
 
@@ -34,18 +34,13 @@ _FLAT_CORPUS_COLUMNS = (
 def build_corpus(questions: DataFrame, tags: DataFrame, path: str) -> DataFrame:
     """Clean and store the corpus, report what each stage kept, and read the corpus back."""
     spark = questions.sparkSession
-
-    def store() -> None:
-        # A delivery may repeat one question any number of times. Spark splits such a skewed join
-        # only if its other side is a plain table.
-        collected = materialize(cleaning.collect_tags(tags), "tag-lists")
-        clean_posts = cleaning.clean_questions(spread(questions))
-        write_corpus(cleaning.attach_tags(clean_posts, collected), path)
-
-    def audit() -> None:
-        report("cleaning", cleaning.cleaning_funnel(questions, tags))
-
-    concurrently(spark, [store, audit])
+    concurrently(
+        spark,
+        [
+            lambda: store_corpus(questions, tags, path),
+            lambda: report("cleaning", cleaning.cleaning_funnel(questions, tags)),
+        ],
+    )
     return read_corpus(spark, path, _FLAT_CORPUS_COLUMNS)
 
 
@@ -69,7 +64,7 @@ def _question_files(forum: Forum) -> str:
 def _tag_files(forum: Forum) -> str:
     """Lay the delivered tag records out as a folder of CSV files. Their order matters."""
     path = f"{scratch_folder(forum.spark, 'delivery')}/tags"
-    records = forum.table("tag_csv").orderBy("file_name", "record_no")
+    records = forum.table("tag_csv").repartitionByRange("file_name", "record_no")
     csv_files.write_record_files(records, TAG_HEADER, path)
     return path
 

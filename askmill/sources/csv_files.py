@@ -88,12 +88,13 @@ def read_tags(spark: SparkSession, path: str, line_end: str | None = None) -> Da
 
 
 def write_record_files(records: DataFrame, header: Sequence[str], path: str) -> None:
-    """Lay unparsed ``record`` rows out as a new folder of CSV files, each with a header line.
+    """Lay unparsed ``(file_name, record_no, record)`` rows out as a new folder of CSV files.
 
-    Read in name order, the files hold the records in the order given. There is a file per
-    partition rather than per delivered file, so that a huge delivered file is neither written nor
-    later read by a single task.
+    There is a file, with a header line, per partition rather than per delivered file, so that a
+    huge delivered file is neither written nor later read by a single task. Each file is sorted by
+    file name and record number; partition by that range to keep the order across files too.
     """
     opens_file = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
     line = F.concat(F.when(opens_file, ",".join(header) + RECORD_END).otherwise(""), "record")
-    records.select(line).write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(path)
+    lines = records.sortWithinPartitions("file_name", "record_no").select(line)
+    lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(path)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 _SUCCESS = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
@@ -25,7 +26,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
@@ -33,35 +34,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and any missing folders above it."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, source_path = _locate(spark, source)
-    _, target_path = _locate(spark, target)
+    file_system, source_path = locate(spark, source)
+    _, target_path = locate(spark, target)
     if not file_system.rename(source_path, target_path):
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def create_temporary(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the Spark application ends."""
-    file_system, hadoop_path = _locate(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-
-
 def _holds_only_spark_output(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_*,.*}")
     entries = file_system.listStatus(hadoop_path)
     return len(entries) == len(file_system.listStatus(hadoop_path, written_by_spark))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.sources import folders
+from askmill.sources.folders import locate
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,27 +23,33 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     path = f"{_shared_root(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, path)
+    file_system, new_folder = locate(spark, path)
+    file_system.mkdirs(new_folder)
+    file_system.deleteOnExit(new_folder)
     return path
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and return a scan of that table.
 
     This is for rows that several later steps read. Unlike a cache, the table outlives lost
     executors, cuts the lineage, can be read column by column and has a known size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within a block. For the steps of a stream, which must leave nothing behind."""
-    rows.persist()
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the duration of a block; then the table is removed again."""
+    folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield rows
+        yield _store(rows, folder)
     finally:
-        rows.unpersist()
+        file_system, own_folder = locate(rows.sparkSession, folder)
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)

@@ -21,7 +21,7 @@ class VersionedTable:
 
     A version is either a snapshot of the whole table or just the rows that changed, so an upsert
     costs as much as its batch, not as much as the table. After ``max_change_sets`` upserts the
-    next one is stored as a snapshot, which keeps reads short.
+    next one is also stored as a snapshot, which keeps reads short.
 
     A stop in the middle of a write leaves the previous version readable. A job that computes
     version ``n`` from ``read(before=n)`` can be repeated safely, which makes a streaming batch
@@ -49,10 +49,10 @@ class VersionedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct keys, replacing stored rows with those keys."""
-        if sum(kind == _CHANGES for _, kind in self._layers(version)) < self.max_change_sets:
-            self._write(version, _CHANGES, rows)
-        else:
-            self.publish(version, self._overlay(self.read(before=version), self._conform(rows)))
+        self._write(version, _CHANGES, rows)
+        if sum(kind == _CHANGES for _, kind in self._layers(version)) >= self.max_change_sets:
+            changes = self._scan(self._folder(version, _CHANGES))
+            self.publish(version, self._overlay(self.read(before=version), changes))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version."""

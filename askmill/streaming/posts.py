@@ -26,7 +26,7 @@ class CleanQuestions:
     collected_tags: DataFrame
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        clean = cleaning.attach_tags(cleaning.clean_questions(feed), self.collected_tags)
+        clean = cleaning.corpus_to_store(feed, self.collected_tags)
         return checkpointed(clean, self.folder).format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:

@@ -17,7 +17,7 @@ from askmill.operators.ranking import rank_terms
 from askmill.operators.terms import select_vocabulary, term_frequencies
 from askmill.operators.topics import topic_labels
 from askmill.settings import CLASSIFIER_VOCABULARY, SEED, TOPIC_VOCABULARY, VocabularyLimits
-from askmill.sources.scratch import cached
+from askmill.sources.scratch import temporary_table
 from askmill.sources.tables import small_table
 from askmill.sources.versioned import VersionedTable
 from askmill.streaming.feeds import for_each_batch
@@ -45,7 +45,8 @@ class TermFrequencies:
 
     def add(self, version: int, questions: DataFrame) -> None:
         """Add a batch's counts to the stored counts of the terms that occur in it."""
-        with cached(term_frequencies(self.documents(questions), self.stop_words)) as arrived:
+        counts = term_frequencies(self.documents(questions), self.stop_words)
+        with temporary_table(counts, "frequencies") as arrived:
             totals = (
                 arrived.unionByName(self._table.lookup(arrived, before=version))
                 .groupBy("term")
@@ -103,7 +104,8 @@ class OnlineTopics:
 
         # The first guess is random, since equal topics would stay equal.
         added = np.random.default_rng([self.seed, version]).gamma(100, 0.01, kept.shape)
-        with cached(count_vectors(self.frequencies.documents(questions), vocabulary)) as documents:
+        vectors = count_vectors(self.frequencies.documents(questions), vocabulary)
+        with temporary_table(vectors, "counts") as documents:
             for _ in range(self.passes):
                 added = expected_term_counts(documents, self._prior + kept + added)
 

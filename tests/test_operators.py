@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,10 +12,11 @@ from askmill.operators.components import connected_components
 from askmill.operators.partitioning import salted_join
 from askmill.operators.running import totals_before
 from askmill.operators.tag_graph import tag_cooccurrence
-from askmill.plans.forum import Forum
+from askmill.plans.forum import Forum, store_corpus
 from askmill.settings import TRACKED_TAGS
 from askmill.sources.tables import small_table
 from tests import brute_force
+from tests.forums import question
 from tests.support import assert_same_table, forum_table, session_settings, sorted_rows
 
 ALWAYS_SHUFFLE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
@@ -51,6 +53,22 @@ def test_copies_of_one_tag_row_are_paired_in_several_tasks(spark, forum):
         assert largest_partition(pairs) < 1200
 
 
+def test_copies_of_one_question_are_stored_by_several_tasks(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [question(0 if n % 2 else n, body=rng.randbytes(99).hex()) for n in range(8000)]
+    questions = forum_table(spark, "questions", rows).repartition(16)
+    tags = forum_table(spark, "question_tags", [(id, 1, "a") for id in range(8000)])
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with session_settings(spark, small_partitions):
+        store_corpus(questions, tags, str(tmp_path))
+    files = [pq.read_table(part)["id"].to_pylist() for part in tmp_path.glob("part-*")]
+    assert sum(map(len, files)) == 8000 and max(ids.count(0) for ids in files) < 1000
+
+
 def test_totals_before_equals_a_running_sum(spark):
     rng = random.Random(2)
     rows = [(rng.choice("aaab"), time // 7, time, rng.randint(-5, 5)) for time in range(300)]

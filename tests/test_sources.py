@@ -9,9 +9,9 @@ import pytest
 
 from askmill.operators.cleaning import questions_clean
 from askmill.plans import ingest
-from askmill.sources import csv_files, exports
+from askmill.sources import csv_files, exports, folders
 from askmill.sources.corpus import read_corpus, write_corpus
-from askmill.sources.scratch import scratch_folder
+from askmill.sources.scratch import scratch_folder, temporary_table
 from askmill.sources.stop_words import StopWords
 from askmill.sources.tables import read_table, small_table
 from askmill.sources.versioned import VersionedTable
@@ -168,6 +168,13 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(root)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3), "test") as table:
+        assert table.count() == 3
+        files = table.inputFiles()
+    assert files and not any(folders.exists(spark, file) for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
