@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.posts import creation_year
+from askmill.operators.partitioning import salted_join
 from askmill.operators.running import totals_before
 from askmill.sources.scratch import materialize
 
@@ -41,16 +42,16 @@ def question_history_features(corpus: DataFrame) -> DataFrame:
         {"owner_prior_questions": F.lit(1), "owner_prior_score": F.col("score")},
     )
     by_tag = _history(asked, "primary_tag", {"tag_prior_questions": F.lit(1)})
-    return (
-        asked.join(by_owner, ["owneruserid", "creationdate"], "left")
-        .join(by_tag, ["primary_tag", "creationdate"], "left")
-        .select(
-            "id",
-            "owner_prior_questions",
-            "owner_prior_score",
-            "tag_prior_questions",
-            creation_year(created).alias("year"),
-            F.hour(created).alias("hour"),
-            (F.weekday(created) + 1).alias("weekday"),
-        )
+    rows = asked
+    for key, history in (("owneruserid", by_owner), ("primary_tag", by_tag)):
+        instant = [key, "creationdate"]
+        rows = salted_join(rows, history, instant, "id", "left", asked.groupBy(instant).count())
+    return rows.select(
+        "id",
+        "owner_prior_questions",
+        "owner_prior_score",
+        "tag_prior_questions",
+        creation_year(created).alias("year"),
+        F.hour(created).alias("hour"),
+        (F.weekday(created) + 1).alias("weekday"),
     )

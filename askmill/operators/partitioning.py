@@ -1,10 +1,12 @@
 """Keeping every core busy: with too few input splits, and with keys that hold many rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split over several tasks.
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 4_096
 
 # Only the largest keys are salted. This bounds the list that is broadcast, and any key that
@@ -21,7 +23,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: Column | str,
     how: str = "inner",
     key_sizes: DataFrame | None = None,
@@ -33,19 +35,24 @@ def salted_join(
     row is copied to each. Other keys join as usual. ``key_sizes`` has the key and a ``count`` of
     its rows, and is counted from ``rows`` if not given; it steers the work but not the result.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if key_sizes is None:
-        key_sizes = rows.groupBy(key).count()
+        key_sizes = rows.groupBy(keys).count()
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hot_keys = F.broadcast(
         key_sizes.where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_n"))
+        .select(*keys, needed.alias("_salts"))
     )
-    salts = F.coalesce("_n", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_n")
+        return side.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
+    # Null keys match nothing, so their rows may go anywhere.
+    is_null = F.array_contains(F.array([F.isnull(name) for name in keys]), True)
+    choices = F.when(is_null, MAX_SALTS).otherwise(salts)
+    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), choices))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

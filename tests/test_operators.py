@@ -34,7 +34,7 @@ def largest_partition(rows):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_but_spreads_the_hot_key(spark, how):
     rng = random.Random(1)
-    keys = [0] * 3000 + [rng.choice([None, *range(1, 40)]) for _ in range(1000)]
+    keys = [0] * 2000 + [None] * 2000 + [rng.randrange(1, 40) for _ in range(1000)]
     rows = small_table(spark, enumerate(keys), "id int, key int")
     lookup = small_table(spark, [(key, str(key)) for key in range(30)], "key int, name string")
     with session_settings(spark, ALWAYS_SHUFFLE):
