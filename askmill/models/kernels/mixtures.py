@@ -13,6 +13,10 @@ from askmill.models.kernels.sparse import list_array, padded_groups, sparse_rows
 # A document's variational parameters are settled once they move less than this on average.
 _SETTLED = 1e-3
 
+# Leaps save most of the work, but only plain steps are sure to converge, so the leaps are limited.
+_MAX_LEAPS = 100
+_MAX_REACH = 12
+
 # Both series below are applied to x + 6, where they are good to about ten digits.
 _SHIFT = 6
 
@@ -59,20 +63,50 @@ def _credit(term_topics: np.ndarray, counts: np.ndarray, shares: np.ndarray) ->
     return shares * ((counts / _mix(term_topics, shares))[:, None, :] @ term_topics)[:, 0]
 
 
+def _extrapolate(start: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Leap ahead along two steps of a slow iteration (Varadhan and Roland, "SQUAREM", 2008)."""
+    step = np.log(first / start)
+    bend = np.log(second / first) - step
+    ratio = (first * step**2).sum(axis=1) / ((first * bend**2).sum(axis=1) + 1e-100)
+    reach = np.sqrt(ratio).clip(1, _MAX_REACH)[:, None]
+    beyond_second = 2 * (reach - 1) * step + (reach**2 - 1) * bend
+    # A leap that did more than halve or double a weight could drop a topic for good.
+    return second * np.exp(beyond_second.clip(-np.log(2), np.log(2)))
+
+
 def _posteriors(term_topics: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Each document's Dirichlet posterior: the E step of Hoffman, Blei and Bach (2010)."""
+
+    def improve(guess: np.ndarray) -> np.ndarray:
+        return prior + _credit(term_topics, counts, np.exp(digamma(guess)))
+
     posteriors = np.ones((len(counts), len(prior)))
-    active = np.arange(len(counts))
+    active, guess, leaps = np.arange(len(counts)), posteriors.copy(), 0
     while len(active):
-        current = posteriors[active]
-        updated = prior + _credit(term_topics, counts, np.exp(digamma(current)))
-        posteriors[active] = updated
-        moving = np.abs(updated - current).mean(axis=1) > _SETTLED
+        start = improve(guess)
+        first = improve(start)
+        second = posteriors[active] = improve(first)
+        guess = _extrapolate(start, first, second) if leaps < _MAX_LEAPS else second
+        leaps += 1
+        moving = np.abs(second - first).mean(axis=1) > _SETTLED
         if moving.mean() < 0.75:  # dropping settled documents copies the rest, so it is done rarely
-            active, term_topics, counts = active[moving], term_topics[moving], counts[moving]
+            active, guess = active[moving], guess[moving]
+            term_topics, counts = term_topics[moving], counts[moving]
     return posteriors
 
 
+def posterior_shares(
+    topics: np.ndarray, prior: np.ndarray, vectors: pa.StructArray
+) -> pa.ListArray:
+    """Per document: its expected shares of ``topics``; zeros if it has no terms."""
+    shares = np.empty((len(vectors), len(prior)))
+    for members, terms, counts in padded_groups(sparse_rows(vectors)):
+        posteriors = _posteriors(topics[terms], counts, prior)
+        has_terms = counts.any(axis=1, keepdims=True)
+        shares[members] = has_terms * posteriors / posteriors.sum(axis=1, keepdims=True)
+    return list_array(shares)
+
+
 def document_bounds(
     models: Sequence[tuple[np.ndarray, np.ndarray]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,17 @@
-"""Latent Dirichlet allocation: fitting, choosing the number of topics, and applying topics."""
+"""Latent Dirichlet allocation: fitting, choosing the number of topics, and applying topics.
+
+MLlib fits the models. Scoring and applying them visits every document, where MLlib's own
+``logLikelihood`` and ``transform`` work on one document at a time and cost many times the fit. The
+same inference runs here on whole Arrow batches.
+"""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,29 +70,27 @@ def _geometric_means(term_weights: np.ndarray) -> np.ndarray:
     return np.exp(mixtures.expected_log(term_weights.T)).T.copy()
 
 
-def log_likelihoods(models: Sequence[LDAModel], documents: DataFrame) -> list[float]:
-    """Each model's variational lower bound on the log likelihood of ``documents``.
+def _fixed_topics(model: LDAModel) -> tuple[np.ndarray, np.ndarray]:
+    """What an E step needs of a model: term probabilities, and the documents' prior."""
+    term_weights = model.topicsMatrix().toArray()
+    return _geometric_means(term_weights), model.estimatedDocConcentration().toArray()
 
-    These are the values of ``LDAModel.logLikelihood``, but from one vectorized pass for all the
-    models. MLlib makes a pass per model that costs several times as much as fitting it.
-    """
-    weights = [model.topicsMatrix().toArray() for model in models]
-    priors = [model.estimatedDocConcentration().toArray() for model in models]
-    fixed = list(zip(map(_geometric_means, weights), priors, strict=True))
+
+def _topic_divergence(model: LDAModel) -> float:
+    """How far a model's topics have moved from their prior."""
+    is_set = model.isSet(model.topicConcentration)
+    prior = model.getTopicConcentration() if is_set else 1 / model.getK()
+    return mixtures.divergence(model.topicsMatrix().toArray().T, np.full(model.vocabSize(), prior))
+
+
+def log_likelihoods(models: Sequence[LDAModel], documents: DataFrame) -> list[float]:
+    """Each model's variational lower bound on the log likelihood of ``documents``, in one pass."""
+    fixed = [_fixed_topics(model) for model in models]
     parts = _vectors(documents).mapInArrow(
         partial(mixtures.document_bounds, fixed), "model bigint, bound double"
     )
     bounds = dict(parts.groupBy("model").agg(F.sum("bound")).collect())
-
-    def topic_divergence(model: LDAModel, term_weights: np.ndarray) -> float:
-        is_set = model.isSet(model.topicConcentration)
-        prior = model.getTopicConcentration() if is_set else 1 / model.getK()
-        return mixtures.divergence(term_weights.T, np.full(len(term_weights), prior))
-
-    return [
-        bounds.get(number, 0.0) - topic_divergence(model, weights[number])
-        for number, model in enumerate(models)
-    ]
+    return [bounds.get(n, 0.0) - _topic_divergence(model) for n, model in enumerate(models)]
 
 
 def lda_k_selection(corpus: TopicCorpus, ks: Sequence[int] = TOPIC_COUNTS) -> Selection:
@@ -122,16 +124,18 @@ def lda_topics(model: LDAModel, vocabulary: Vocabulary, n: int = 10) -> DataFram
     return topic_labels(terms).select("topic_number", "rank", "topic_label", "word", "weight")
 
 
+def _with_mixture(documents: DataFrame, solve: Callable) -> DataFrame:
+    shares = F.arrow_udf(lambda vectors: solve(vectors), "array<double>")
+    return documents.withColumn("mixture", shares(vector_parts(F.col("counts")))).drop("counts")
+
+
 def document_topics(model: LDAModel, documents: DataFrame) -> DataFrame:
     """Replace ``counts`` by their sum, ``term_count``, and the ``mixture`` of topics as an array.
 
     A document without vocabulary terms has a mixture of zeros.
     """
-    return model.transform(documents).select(
-        *documents.drop("counts").columns,
-        vector_sum(F.col("counts")).cast("bigint").alias("term_count"),
-        vector_to_array(F.col(model.getTopicDistributionCol())).alias("mixture"),
-    )
+    sized = documents.withColumn("term_count", vector_sum(F.col("counts")).cast("bigint"))
+    return _with_mixture(sized, partial(mixtures.posterior_shares, *_fixed_topics(model)))
 
 
 def infer_topic_mixtures(
@@ -143,8 +147,7 @@ def infer_topic_mixtures(
     to 1. Documents are independent, so all iterating happens inside one pass without a shuffle.
     """
     solve = partial(mixtures.most_probable_shares, term_weights / term_weights.sum(0), tolerance)
-    shares = F.arrow_udf(lambda vectors: solve(vectors), "array<double>")
-    return documents.withColumn("mixture", shares(vector_parts(F.col("counts")))).drop("counts")
+    return _with_mixture(documents, solve)
 
 
 def expected_term_counts(documents: DataFrame, term_weights: np.ndarray) -> np.ndarray:

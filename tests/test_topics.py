@@ -13,6 +13,7 @@ from askmill.models import topic_model
 from askmill.models.kernels import mixtures
 from askmill.operators import topics
 from askmill.plans import topics as plans
+from askmill.plans.forum import Forum
 from askmill.plans.text_sql import TOPIC_CORPUS_SQL
 from askmill.sources.tables import small_table
 from tests import brute_force, forums
@@ -54,6 +55,22 @@ def test_likelihoods_equal_mllib(two_subjects):
     assert topic_model.log_likelihoods(models, documents) == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_likelihood_of_many_similar_topics_equals_mllib(spark, large_dir):
+    forum = Forum(spark, large_dir)
+    corpus = topic_model.topic_corpus(forum.text_corpus.select("text"), forum.stop_words.for_topics)
+    model = topic_model.fit_topic_model(corpus, k=10)
+    expected = pytest.approx([model.logLikelihood(corpus.documents)], rel=1e-4)
+    assert topic_model.log_likelihoods([model], corpus.documents) == expected
+
+
+def test_mixtures_equal_mllib(two_subjects):
+    model = topic_model.fit_topic_model(two_subjects, k=2)
+    ours = topic_model.document_topics(model, two_subjects.documents).orderBy("id").collect()
+    stock = model.transform(two_subjects.documents).orderBy("id").collect()
+    expected = [row.topicDistribution.toArray() for row in stock]
+    np.testing.assert_allclose([row.mixture for row in ours], expected, atol=0.005)
+
+
 def test_two_vocabularies_become_two_topics(two_subjects):
     model = topic_model.fit_topic_model(two_subjects, k=2, max_iter=30)
     words = topics.describe_topics(topic_model.lda_topics(model, two_subjects.vocabulary)).collect()
