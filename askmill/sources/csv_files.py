@@ -22,7 +22,8 @@ TAG_HEADER = ("Id", "Tag")
 # How the files of write_record_files end their lines.
 RECORD_END = "\n"
 
-_QUOTING = {"quote": '"', "escape": '"'}
+# Inner quotes are doubled. Without the last option, NUL would act as an escape character too.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -34,12 +35,16 @@ def _text_schema(header: Sequence[str]) -> str:
 
 
 def _scan(spark: SparkSession, path: str, header: Sequence[str], **options) -> DataFrame:
-    return spark.read.csv(path, _text_schema(header), header=True, **_QUOTING, **options)
+    return spark.read.csv(path, _text_schema(header), header=True, **QUOTING, **options)
 
 
 def split_record(record: Column, header: Sequence[str]) -> Column:
-    """One record's fields as a struct of text. Empty and missing fields are null."""
-    return F.from_csv(record, _text_schema(header), _QUOTING)
+    """One record's fields as a struct of text. Empty and missing fields are null.
+
+    The non-character U+FFFF, which ``from_csv`` takes for a line end, becomes U+FFFD.
+    """
+    one_line = F.replace(record, F.lit("\uffff"), F.lit("\ufffd"))
+    return F.from_csv(one_line, _text_schema(header), QUOTING)
 
 
 def read_questions(

@@ -14,14 +14,15 @@ from pyspark.sql.types import StructType
 
 from askmill.runtime import concurrently, log
 from askmill.sources import folders
+from askmill.sources.csv_files import QUOTING
 from askmill.sources.tables import small_table
 
 CONFIRMED = "CONFIRMED"
 MISSING = "MISSING"
 
 _FORMAT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

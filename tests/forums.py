@@ -26,11 +26,11 @@ ODD_TEXTS = (
     "a<br>b &lt;x&gt; 1 < 2 > 0 <> <unclosed <again",
     '<a href="x"\n rel="y">Say, "hi"</a>\\ \\" ""',
     "  CRLF\r\nand\x0bmore\x0c  The the, ",
-    "no break İSTANBUL ÌX ΟΔΟΣ café 語 😀 ￮",
+    "no\u00a0break İSTANBUL ÌX ΟΔΟΣ cafe\u0301 語 😀 \uffee",
     "NA",
     "null",
 )
-ODD_TAGS = (None, "", " java", "Java", "java-ee", "null", "nan", "NA", "a,b", "😀", "￮")
+ODD_TAGS = (None, "", " java", "Java", "java-ee", "null", "nan", "NA", "a,b", "😀", "\uffee")
 ODD_TIMES = (
     None,
     datetime(2019, 12, 31, 23, 59, 59, 999_999),
@@ -100,6 +100,7 @@ def _csv_delivery(rng: random.Random, questions: list[tuple], tags: list[tuple])
         'NA,7,yesterday,"",+3,no id,body',
         '3,7,2021-04-21T05:06:18Z,NA,"",empty score,body',
         "4,7",
+        "5,7,,\uffff,1,title,body",
     ]
     tag_records = [csv_record(id, tag) for id, _, tag in tags] + [
         "NA,python",

@@ -36,7 +36,7 @@ CASES = {
             (None, None),
         ],
     ),
-    "text_length": (text.text_length, "string", [("", 0), ("é😀", 3), (None, None)]),
+    "text_length": (text.text_length, "string", [("", 0), ("e\u0301😀", 3), (None, None)]),
     "tokenize": (
         text.tokenize,
         "string",
@@ -161,7 +161,7 @@ def test_strip_html_takes_linear_time_on_unclosed_brackets(spark):
 
 
 def test_tokenize_equals_brute_force(spark):
-    documents = random_texts("aIÌİ,  \t\n\r\x0b\x0c\x1c\x85  😀")
+    documents = random_texts("aIÌİ,  \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003😀")
     expected = [brute_force.tokens(document) for document in documents]
     assert evaluate(spark, text.tokenize, "string", documents) == expected
 

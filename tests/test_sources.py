@@ -22,7 +22,7 @@ from tests.support import assert_same_table, forum_table, session_settings, sort
 def awkward_strings(count):
     """Made-up strings of the characters that CSV treats specially."""
     rng = random.Random(3)
-    pieces = [*'"",, \\\n\r\t#é😀a', "\r\n", "NA", "null", "\\N"]
+    pieces = [*'"",, \\\n\r\t\0\ufeff\uffff#é😀a', "\r\n", "NA", "null", "\\N"]
     return ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(count)]
 
 

@@ -44,9 +44,9 @@ def test_regression_features_equal_brute_force(spark, data_dir):
 
 
 def test_the_vocabulary_is_cut_by_occurrences_and_then_by_code_points(spark):
-    documents = texts(spark, "z z z rare rare rare rare rare 😀 ￮ the", "z 😀 ￮ the", "")
+    documents = texts(spark, "z z z rare rare rare rare rare 😀 \uffee the", "z 😀 \uffee the", "")
     vocabulary = terms.build_vocabulary(documents, ["the"], VocabularyLimits(size=2, min_df=2))
-    assert sorted_rows(vocabulary.drop("idf")) == [(0, "z", 4, 2), (1, "￮", 2, 2)]
+    assert sorted_rows(vocabulary.drop("idf")) == [(0, "z", 4, 2), (1, "\uffee", 2, 2)]
 
 
 def test_term_weights_equal_mllib_and_ignore_held_out_rows(spark):
