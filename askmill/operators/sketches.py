@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.text import is_stop_word, tokenize
 from askmill.operators.summaries import with_year
-from askmill.operators.terms import term_rows
+from askmill.operators.terms import term_occurrences
 
 # 2**14 registers give distinct counts a standard error below 1%.
 _HLL_PRECISION = 14
@@ -70,7 +70,7 @@ def approx_frequent_terms(
     """
     tracked = 10 * one_in
     sketches = (
-        term_rows(documents, stop_words)
+        term_occurrences(documents, stop_words)
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
         .agg(

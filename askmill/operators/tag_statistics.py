@@ -15,6 +15,7 @@ from askmill.operators.cleaning import distinct_tags
 from askmill.operators.ranking import top_k, top_k_per_group
 from askmill.operators.summaries import with_year
 from askmill.settings import TRACKED_TAGS
+from askmill.sources.scratch import materialize
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
@@ -78,6 +79,7 @@ def monthly_tag_scores(questions: DataFrame, question_tags: DataFrame) -> DataFr
 def tag_growth(corpus: DataFrame, tags: DataFrame, n: int = 10) -> DataFrame:
     """Each year's ``n`` leading tags, with their share of questions and growth over a year."""
     dated = with_year(corpus).where(F.col("creationdate").isNotNull()).select("id", "year")
+    dated = materialize(dated, "years")
     counts = dated.join(distinct_tags(tags), "id").groupBy("year", "tag").count()
     year_before = Window.partitionBy("tag").orderBy("year").rangeBetween(-1, -1)
     compared = counts.withColumn("previous_count", F.zeroifnull(F.sum("count").over(year_before)))

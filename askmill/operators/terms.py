@@ -2,6 +2,9 @@
 
 Each operator reads the text once. Tasks count terms locally, so what is shuffled is one row per
 distinct term and task, and the commonest term weighs no more on a shuffle than the rarest.
+
+Where an operator also needs totals over the documents, every document counts as holding the null
+term once. That term's row then gives the totals without a second pass.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from askmill.functions.text import is_stop_word, remove_stop_words, tokenize
 from askmill.operators.ranking import number_first, top_k_per_group
 from askmill.operators.selection import filter_classes
 from askmill.settings import CLASSES, CLASSIFIER_VOCABULARY, VocabularyLimits
+from askmill.sources.scratch import materialize
 from askmill.sources.stop_words import StopWords
 from askmill.sources.tables import small_table
 
@@ -37,36 +41,40 @@ def stop_word_levels(documents: DataFrame, stop_words: StopWords) -> DataFrame:
     return levels.select("id", *sizes, F.array_join("topic", " ").alias("topic_text"))
 
 
-def term_rows(
-    documents: DataFrame,
-    stop_words: Sequence[str],
-    keep: Sequence[str] = (),
-    distinct: bool = False,
-) -> DataFrame:
-    """The ``keep`` columns and a ``term`` per occurrence, or once per document if ``distinct``."""
-    tokens = tokenize(F.col("text"))
-    terms = F.explode(F.array_distinct(tokens) if distinct else tokens).alias("term")
-    return documents.select(*keep, terms).where(~is_stop_word(F.col("term"), stop_words))
+def _tokens_and_null(text: Column) -> Column:
+    return F.concat(F.array(F.lit(None).cast("string")), tokenize(text))
+
+
+def _without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    term = F.col("term")
+    return rows.where(term.isNull() | ~is_stop_word(term, stop_words))
+
+
+def _terms_found(documents: DataFrame, stop_words: Sequence[str], keep: str) -> DataFrame:
+    """A row with the column ``keep`` for each distinct ``term`` of a document, and for null."""
+    terms = F.explode(F.array_distinct(_tokens_and_null(F.col("text")))).alias("term")
+    return _without_stop_words(documents.select(keep, terms), stop_words)
+
+
+def term_occurrences(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """A row for each occurrence of a ``term``."""
+    terms = F.explode(tokenize(F.col("text"))).alias("term")
+    return _without_stop_words(documents.select(terms), stop_words)
 
 
 def term_frequencies(
     documents: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``by`` and ``term``: its occurrences, ``total_count``, and documents, ``doc_count``.
-
-    Every document also counts as holding the null term once. That row gives the number of
-    documents without a second pass.
-    """
-    tokens = F.concat(F.array(F.lit(None).cast("string")), tokenize(F.col("text")))
-    listed = documents.select(*by, tokens.alias("tokens"))
+    """Per ``by`` and ``term``, null included: its ``total_count`` and its ``doc_count``."""
+    listed = documents.select(*by, _tokens_and_null(F.col("text")).alias("tokens"))
     listed = listed.withColumn("once", F.array_distinct("tokens"))
     # One generator emits the distinct terms and then all occurrences; the place tells which.
     listed = listed.select(*by, F.size("once").alias("n"), F.concat("once", "tokens").alias("both"))
     # For a plain generator Spark would push down a filter that tokenizes every text again.
     emitted = listed.select(*by, "n", F.posexplode_outer("both").alias("place", "term"))
-    term, is_occurrence = F.col("term"), F.col("place") >= F.col("n")
+    is_occurrence = F.col("place") >= F.col("n")
     return (
-        emitted.where(term.isNull() | ~is_stop_word(term, stop_words))
+        _without_stop_words(emitted, stop_words)
         .groupBy(*by, "term")
         .agg(
             F.count_if(is_occurrence).alias("total_count"),
@@ -163,16 +171,17 @@ def distinctive_terms(
     min_df: int = 3,
 ) -> DataFrame:
     """Per class: the ``n`` terms whose share of its questions most exceeds that in the others."""
-    members = filter_classes(corpus, classes)
-    sizes = members.groupBy("primary_tag").agg(F.count("*").alias("class_size"))
+    found = _terms_found(filter_classes(corpus, classes), stop_words, keep="primary_tag")
+    counts = found.groupBy("primary_tag", "term").agg(F.count("*").alias("doc_count"))
+    counts = materialize(counts, "class-terms")
+
+    sizes = counts.where(F.isnull("term")).selectExpr("primary_tag", "doc_count AS class_size")
     all_classes = F.sum("class_size").over(Window.partitionBy())
     sizes = sizes.withColumn("other_size", F.greatest(all_classes - F.col("class_size"), F.lit(1)))
-
-    occurrences = term_rows(members, stop_words, keep=["primary_tag"], distinct=True)
-    counts = occurrences.groupBy("primary_tag", "term").agg(F.count("*").alias("doc_count"))
     elsewhere = F.sum("doc_count").over(Window.partitionBy("term")) - F.col("doc_count")
     candidates = (
-        counts.withColumn("other_count", elsewhere)
+        counts.where(F.isnotnull("term"))
+        .withColumn("other_count", elsewhere)
         .where(F.col("doc_count") >= min_df)
         .join(F.broadcast(sizes), "primary_tag")  # one row per listed class
     )
@@ -200,15 +209,19 @@ def term_score_correlation(
     With one side 0 or 1, r follows from the mean of the documents that contain the term and the
     overall mean and spread, so documents without the term are never visited for it.
     """
-    y = F.col("log_score")
-    overall = documents.agg(F.count(y), F.avg(y), F.when(varies(y), F.stddev_pop(y)))
-    n, mean, spread = overall.first()
+    y, is_total = F.col("log_score"), F.isnull("term")
+    every_y = F.when(is_total, y)
     per_term = (
-        term_rows(documents, stop_words, keep=["log_score"], distinct=True)
+        _terms_found(documents, stop_words, keep="log_score")
         .groupBy("term")
-        .agg(F.count(y).alias("doc_count"), F.avg(y).alias("mean_log_score"))
-        .where(F.col("doc_count") >= min_df)
+        .agg(
+            F.count(y).alias("doc_count"),
+            F.avg(y).alias("mean_log_score"),
+            F.when(varies(every_y), F.stddev_pop(every_y)).alias("spread"),
+        )
     )
+    common = materialize(per_term.where(F.col("doc_count") >= min_df), "term-scores")
+    _, n, mean, spread = common.where(is_total).first() or (None, 0, 0.0, None)
     odds = F.try_divide("doc_count", n - F.col("doc_count"))
-    correlation = (F.col("mean_log_score") - F.lit(mean)) * F.sqrt(odds) / F.lit(spread)
-    return per_term.withColumn("correlation", correlation)
+    correlation = (F.col("mean_log_score") - mean) * F.sqrt(odds) / F.lit(spread)
+    return common.where(~is_total).withColumn("correlation", correlation).drop("spread")

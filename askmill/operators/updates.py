@@ -63,7 +63,7 @@ class ScoreTotals:
     column of it, such as the tag, or ``status``.
 
     A ledger holds what each question contributes now. An update takes that contribution back and
-    adds its own, so the work follows the changed questions. The ledger is written last and decides
+    adds its own, so no other question is counted again. The ledger is written last and decides
     which version counts; after a stop the unfinished version is simply written again.
     """
 
@@ -89,9 +89,8 @@ class ScoreTotals:
         unapplied = unapplied_updates(self._states(updates), self._ledger.read())
         with temporary_table(unapplied, "changes") as changes:
             moves = changes.select("id", F.inline(F.array(given, taken_back)))
-            deltas = self._sum(self._contributions(moves))
-            touched = self._totals.lookup(deltas, before=version)
-            self._totals.upsert(version, self._sum(touched.unionByName(deltas)))
+            so_far = self._totals.read(before=version).drop("avg_score")
+            self._totals.publish(version, self._sum(so_far.unionByName(self._contributions(moves))))
             self._ledger.upsert(version, changes)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -107,7 +106,7 @@ class ScoreTotals:
     @property
     def _totals(self) -> VersionedTable:
         schema = f"{self.key} string, count bigint, score_sum bigint, avg_score double"
-        return VersionedTable(self.members.sparkSession, f"{self.path}/totals", schema, [self.key])
+        return VersionedTable(self.members.sparkSession, f"{self.path}/totals", schema)
 
     def _next_version(self) -> int:
         latest = self._ledger.latest_version()

@@ -7,20 +7,32 @@ import pytest
 from askmill.operators.summaries import question_metadata
 from askmill.plans import examples, exploration, ingest, tags, text
 from askmill.plans.forum import Forum
+from askmill.sources import scratch
 from tests.support import session_settings
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """Gives the plan of a result, preceded by those of the scratch tables made since last asked."""
+    store = scratch._store
+
+    def explain_and_store(rows, folder):
+        rows.explain("formatted")
+        return store(rows, folder)
+
     def explain(rows):
-        capsys.readouterr()
         rows.explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(scratch, "_store", explain_and_store)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield explain
 
 
+def body_scans(plan):
+    return len(re.findall("ReadSchema: .*body:string", plan))
+
+
 def shuffled_columns(plan):
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
@@ -32,15 +44,18 @@ def shuffled_columns(plan):
         exploration.length_score_density,
         exploration.approx_quantiles_by_class,
         examples.class_distribution,
+        examples.index_labels,
+        examples.question_history_features,
         ingest.cleaning_funnel,
         ingest.rejected_questions,
         tags.answer_stats_by_tag,
+        tags.tag_cooccurrence,
         tags.tag_growth,
     ],
 )
 def test_summaries_shuffle_no_text_and_build_no_tag_lists(spark, odd_dir, plan_of, query):
     plan = plan_of(query(spark, odd_dir))
-    assert "id" in shuffled_columns(plan)
+    assert body_scans(plan) == 1 and "id" in shuffled_columns(plan)
     assert not shuffled_columns(plan) & {"title", "body", "body_clean", "text"}
     assert not re.search("collect_list|Python|CartesianProduct|NestedLoop", plan)
 
@@ -62,15 +77,15 @@ def test_summaries_shuffle_no_text_and_build_no_tag_lists(spark, odd_dir, plan_o
 )
 def test_text_is_tokenized_once_and_in_the_jvm(spark, odd_dir, plan_of, query):
     plan = plan_of(query(spark, odd_dir))
-    assert plan.count("split(") == 1
+    assert body_scans(plan) == plan.count("split(") == 1
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, odd_dir, plan_of):
+    stored = Forum(spark, odd_dir).store_corpus().stored_corpus()
     plan = plan_of(tags.questions_with_tag(spark, odd_dir))
     assert "EqualTo(tag,java)" in plan and "IsNotNull(body)" in plan
 
-    stored = Forum(spark, odd_dir).store_corpus().stored_corpus()
     (read_schema,) = re.findall("ReadSchema: .*", plan_of(question_metadata(stored)))
     assert not re.search(r"\b(title|body|body_clean|text):", read_schema)
 
