@@ -91,6 +91,7 @@ def select_vocabulary(frequencies: DataFrame, limits: VocabularyLimits) -> DataF
     """
     term = F.col("term")
     eligible = frequencies.where(term.isNull() | (F.col("doc_count") >= limits.min_df))
+    # The null term takes position 1, where it tells the chosen terms the number of documents.
     order = [term.isNotNull(), F.desc("total_count"), term]
     chosen = number_first(eligible, order, limits.size + 1)
     documents = F.first("doc_count").over(Window.orderBy("position"))
@@ -141,7 +142,7 @@ def class_vocabulary_overlap(
     """For each two classes: the terms that they share and the cosine of their TF-IDF profiles.
 
     A profile is the sum of a class's weights, which is its occurrences times the term's rarity,
-    so no weights are needed per question.
+    so no weights are needed per question, and classes are compared on the vocabulary's rows alone.
     """
     pairs = list(combinations(sorted(classes), 2))
 

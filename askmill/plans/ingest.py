@@ -14,8 +14,6 @@ from askmill.sources.corpus import read_corpus
 from askmill.sources.csv_files import QUESTION_HEADER, RECORD_END, TAG_HEADER
 from askmill.sources.scratch import materialize, scratch_folder
 
-_RECORD_TABLES = {"question_csv": QUESTION_HEADER, "tag_csv": TAG_HEADER}
-
 _FLAT_CORPUS_COLUMNS = (
     "id",
     "owneruserid",
@@ -100,7 +98,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     return union_all(
         infer_column_types(forum.table(table), header).select(F.lit(table).alias("source"), "*")
-        for table, header in _RECORD_TABLES.items()
+        for table, header in (("question_csv", QUESTION_HEADER), ("tag_csv", TAG_HEADER))
     )
 
 
