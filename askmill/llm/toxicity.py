@@ -1,8 +1,8 @@
 """Toxic passages, found as the maximal scoring segments of a text.
 
 1. Each word gets its log-odds of toxic against clean text under an informative Dirichlet prior
-   (Monroe, Colaresi and Quinn, "Fightin' Words", 2008). Every word also pays a small toll, so that
-   ordinary text drifts downwards.
+   (Monroe, Colaresi and Quinn, "Fightin' Words", 2008), or those of its stem if they are stronger.
+   Every word also pays a small toll, so that ordinary text drifts downwards.
 2. One linear scan finds all maximal scoring segments (Ruzzo and Tompa, 1999).
 3. Segment scores follow an extreme-value law: a text of ``n`` words is expected to have
    ``K * n * exp(-slope * score)`` segments as good by chance (Karlin and Altschul, 1990). A passage
@@ -38,10 +38,13 @@ MAX_WORDS = 100_000
 _FOLDS = 4
 _PRIOR_COUNT = 1.0
 _PRIOR_SHARE_OF_TELLING_WORDS = 1e-3
-_MIN_LOG_ODDS = 0.1
+_STEM_LETTERS = 5
 _TOLL = 0.05
 _WRONG_LABEL_SHARE = 0.02
 
+# Weaker log-odds mostly tell a text's language or topic, and would add up over a long text.
+_MIN_LOG_ODDS = 1.0
+
 _RESULT = (
     "score double, n_words bigint,"
     " passages array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>"
@@ -104,19 +107,27 @@ class _Tokens:
         return tuple(self.folded.origin(text, ends).tolist())
 
 
+def _stems(words: pa.Array) -> pa.Array:
+    """Such as ``idiot*`` for ``idiotic``; null for words that are too short to have one."""
+    stems = pc.utf8_replace_slice(words, _STEM_LETTERS, 1 << 31, "*")
+    return pc.if_else(pc.greater(pc.utf8_length(words), _STEM_LETTERS), stems, None)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and their log-odds. Any other word has log-odds 0."""
+    """Words and stems with their log-odds. Any other has log-odds 0."""
 
     words: pa.Array
     log_odds: np.ndarray
 
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        return np.append(self.log_odds, 0.0)[places]
+
     def segments(self, tokens: _Tokens) -> list[list[Segment]]:
         """The maximal scoring segments of each text."""
-        places = pc.index_in(self.words, value_set=tokens.distinct).fill_null(-1).to_numpy()
-        by_word = np.full(len(tokens.distinct), -_TOLL)
-        by_word[places[places >= 0]] += self.log_odds[places >= 0]
-        scores = by_word[tokens.codes]
+        own, inherited = self._look_up(tokens.distinct), self._look_up(_stems(tokens.distinct))
+        scores = np.where(abs(own) >= abs(inherited), own, inherited)[tokens.codes] - _TOLL
         return [maximal_segments(scores[start:stop]) for start, stop in pairwise(tokens.offsets)]
 
 
@@ -161,7 +172,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
 
 
 def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word of the texts, with a hash of its two neighbours."""
+    """Every word and stem of the texts, with a hash of its two neighbours."""
     for batch in text_slices(batches):
         tokens = _Tokens(batch["text"])
         spellings = tokens.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -172,14 +183,15 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.arange(len(owners)) + owners + 1
         padded = np.zeros(len(owners) + len(batch) + 1, np.uint64)
         padded[places] = hashes[tokens.codes]
-        yield pa.record_batch(
+        uses = pa.record_batch(
             {
-                "word": tokens.distinct.cast(pa.string()).take(tokens.codes),
                 "context": (scramble(padded[places - 1]) + padded[places + 1]).astype(np.int32),
                 "toxic": batch["toxic"].take(owners),
                 "folds": (1 << batch["fold"].to_numpy())[owners],
             }
         )
+        for words in (tokens.distinct, _stems(tokens.distinct)):
+            yield uses.add_column(0, "word", words.cast(pa.string()).take(tokens.codes)).drop_null()
 
 
 def _use_counts(sample: DataFrame) -> DataFrame:
@@ -243,7 +255,8 @@ def _calibrate(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[float, float
             for left_out, lexicon in enumerate(lexicons):
                 unseen = batch.filter(pc.equal(batch["fold"], left_out))
                 tokens = _Tokens(unseen["text"])
-                best = [max((s.score for s in each), default=0) for each in lexicon.segments(tokens)]
+                found = lexicon.segments(tokens)
+                best = [max((segment.score for segment in each), default=0) for each in found]
                 columns = [unseen["toxic"], np.array(best, float), np.diff(tokens.offsets)]
                 yield pa.record_batch(columns, ["toxic", "best", "words"])
 
@@ -264,7 +277,8 @@ def _calibrate(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[float, float
         # True log-odds have slope 1, which decides where the labels leave a choice.
         return misfit + math.log(slope) ** 2 + log_k**2 / 10
 
-    return min(product(np.geomspace(0.25, 64, 49).tolist(), np.arange(0, 8, 0.25).tolist()), key=loss)
+    slopes, log_ks = np.geomspace(0.25, 64, 49).tolist(), np.arange(0, 8, 0.25).tolist()
+    return min(product(slopes, log_ks), key=loss)
 
 
 def fit_toxicity_model(
