@@ -67,9 +67,8 @@ def read_csv_export(output_dir: str | Path, name: str) -> list[dict[str, str]]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        if (path := Path(data_dir, f"{name}.parquet")).exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return pa.table(connection.sql(statement))
 
 
