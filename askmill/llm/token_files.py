@@ -12,6 +12,7 @@ names are the corpus in order of its ids. All numbers in a file are little-endia
 """
 
 import math
+import os
 import struct
 import zlib
 from array import array
@@ -21,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +46,8 @@ _MAGIC = b"TOKBITS1"
 _TRAILER = "<QQII8s"
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_LINE = 100
+_WORDS_AT_ONCE = 1_000
+_WORDS_PER_LINE = 50
 _SEPARATOR = "^"
 
 
@@ -138,47 +141,63 @@ def _write_file(
 
 
 class _Encoder:
-    """Turns texts into ``(lengths, ids)``, whole or one distinct word at a time."""
+    """Turns texts into ``(lengths, ids)``, whole or one distinct word at a time.
+
+    Known words and their ids are kept in flat arrays, which take a fifth of a dictionary's memory.
+    """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task on each core, so more threads would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        _, self.separator = self.whole([_SEPARATOR])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.lengths, self.ids = self.whole([])
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths, ids = [], array("I")
-        for some in batched(texts, 64):
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                lengths.append(len(encoding))
-                ids.fromlist(encoding.ids)
+        for text in texts:
+            (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            lengths.append(len(encoding))
+            ids.fromlist(encoding.ids)
         return np.array(lengths, np.int64), np.array(ids, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words to a line, which is twice as fast, and cut at a separator's id."""
-        _, separator = self.whole([_SEPARATOR])
-        for some in batched(words, 20 * _WORDS_PER_LINE):
-            lines = [f" {_SEPARATOR} ".join([*line, ""]) for line in batched(some, _WORDS_PER_LINE)]
-            _, ids = self.whole(lines)
-            ends = np.flatnonzero(np.isin(ids, separator))
-            if len(separator) == 1 and len(ends) == len(some):
-                lengths, ids = np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
-            else:
-                lengths, ids = self.whole(some)
-            raw, edges = ids.tobytes(), (offsets_of(lengths) * ids.itemsize).tolist()
-            self.known.update(zip(some, [raw[a:b] for a, b in pairwise(edges)], strict=True))
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words to a line, which is much faster, and cut at a separator's id."""
+        lines = [f" {_SEPARATOR} ".join([*line, ""]) for line in batched(words, _WORDS_PER_LINE)]
+        _, ids = self.whole(lines)
+        ends = np.flatnonzero(np.isin(ids, self.separator))
+        if len(self.separator) != 1 or len(ends) != len(words):
+            return self.whole(words)
+        return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where words stand among the known ones, once the new ones have been added."""
+        if len(self.known) > _MAX_REMEMBERED_WORDS:
+            self._forget()
+        distinct = distinct.cast(self.known.type)
+        matches = pc.index_in(self.known, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        encoded = [self._encode_words(some) for some in batched(strings(new), _WORDS_AT_ONCE)]
+        self.known = pa.concat_arrays([self.known, new])
+        self.lengths = np.concatenate([self.lengths, *(lengths for lengths, _ in encoded)])
+        self.ids = np.concatenate([self.ids, *(ids for _, ids in encoded)])
+        return places
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > _MAX_REMEMBERED_WORDS:
-            self.known.clear()
         words = split_words(texts)
-        distinct = strings(words.distinct)
-        self._learn([word for word in distinct if word not in self.known])
-        encoded = list(map(self.known.__getitem__, distinct))
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        lengths = np.fromiter(map(len, encoded), np.int64) // ids.itemsize
-        places = ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
-        return words.totals(lengths), ids[places]
+        places = self._places(words.distinct)
+        starts, lengths = offsets_of(self.lengths)[places], self.lengths[places]
+        return words.totals(lengths), self.ids[ranges(starts[words.codes], lengths[words.codes])]
 
 
 def write_token_files(
