@@ -1,49 +1,79 @@
-"""Dense word vectors."""
+"""Dense word vectors, learnt and kept in distributed tables.
+
+A word is described by its positive pointwise mutual information (PPMI) with the words around it,
+which is what skip-gram models factorise (Levy and Goldberg, 2014). Each context word has a random
+signature of plus and minus ones, taken from its hash, and a word's vector is the PPMI-weighted sum
+of its contexts' signatures. Such a projection keeps cosines, and it is one aggregate: no task and
+no driver ever holds the vocabulary, so there is no limit to its size.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.text import remove_stop_words, tokenize
-from askmill.operators.ranking import top_k
-from askmill.settings import CLASSIFIER_VOCABULARY, SEED
+from askmill.operators.partitioning import salted_join
+from askmill.settings import SEED
 from askmill.sources.scratch import materialize
-from askmill.sources.tables import small_table
+
+# A trace of its own signature gives a direction even to a word without a telling context.
+_OWN_WEIGHT = 1e-3
+
+
+def _neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
+    """``(word, context, together)`` for words at most ``window`` apart, in both directions."""
+    terms = F.col("terms")
+    shifted = [F.slice(terms, 1 + gap, F.size(terms)) for gap in range(window + 1)]
+    later = [f"after_{gap}" for gap in range(1, window + 1)]
+    pairs = (
+        sentences.select(F.inline(F.arrays_zip(*shifted)).alias("word", *later))
+        .select("word", F.explode(F.array(later)).alias("context"))
+        .dropna()
+        .groupBy(F.least("word", "context").alias("a"), F.greatest("word", "context").alias("b"))
+        .agg(F.count("*").alias("together"))
+    )
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (word, context)", "together")
+
+
+def _signature(dimension: int, seed: int) -> Column:
+    """Plus or minus one: a bit of the context word's hash."""
+    bits = F.xxhash64("context", F.lit(seed), F.lit(dimension // 64))
+    return F.bit_get(bits, F.lit(dimension % 64)) * 2 - 1
 
 
 def word_embeddings(
     documents: DataFrame,
     stop_words: Sequence[str],
     dimensions: int = 64,
-    max_words: int = CLASSIFIER_VOCABULARY.size,
     min_count: int = 5,
+    window: int = 3,
     seed: int = SEED,
 ) -> DataFrame:
-    """``(word, vector)``: skip-gram vectors learnt from the whole text of every document.
-
-    Every task holds the whole model, and MLlib limits its words only by a minimum count, which
-    more and more words reach as a corpus grows. So that minimum is raised as far as it takes to
-    leave at most ``max_words``.
-    """
+    """``(word, vector)``: a unit vector for every word that occurs ``min_count`` times or more."""
     terms = remove_stop_words(tokenize(F.col("text"), drop_empty=True), stop_words)
     sentences = materialize(documents.select(terms.alias("terms")), "sentences")
     counts = sentences.select(F.explode("terms").alias("word")).groupBy("word").count()
-    leaders = top_k(counts, "count", max_words + 1, "word")
-    found, rarest, commonest = leaders.agg(F.count("*"), F.min("count"), F.max("count")).first()
-    if found > max_words:
-        min_count = max(min_count, rarest + 1)
-    if not found or commonest < min_count:
-        return small_table(documents.sparkSession, [], "word string, vector array<float>")
-
-    learner = Word2Vec(
-        inputCol="terms",
-        vectorSize=dimensions,
-        minCount=min_count,
-        numPartitions=sentences.rdd.getNumPartitions(),
-        seed=seed,
+    counts = materialize(counts.where(F.col("count") >= min_count), "word-counts")
+    tokens = sentences.agg(F.sum(F.size("terms"))).first()[0] or 1
+
+    pairs = _neighbour_counts(sentences, window)
+    for side, other in (("context", "word"), ("word", "context")):
+        sizes = counts.withColumnRenamed("word", side)
+        lookup = sizes.withColumnRenamed("count", f"{side}_count")
+        pairs = salted_join(pairs, lookup, side, spread_by=other, key_sizes=sizes)
+    by_chance = F.col("word_count") / tokens * F.col("context_count") * 2 * window
+    weighted = pairs.select("word", "context", F.log(F.col("together") / by_chance).alias("weight"))
+    own = counts.select("word", F.col("word").alias("context"), F.lit(_OWN_WEIGHT).alias("weight"))
+
+    sums = [F.sum(F.col("weight") * _signature(each, seed)) for each in range(dimensions)]
+    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform("sums", lambda x: F.zeroifnull(F.try_divide(x, "length")).cast("float"))
+    return (
+        weighted.where(F.col("weight") > 0)
+        .union(own)
+        .groupBy("word")
+        .agg(F.array(sums).alias("sums"))
+        .withColumn("length", length)
+        .select("word", unit.alias("vector"))
     )
-    vectors = learner.fit(sentences).getVectors()
-    return vectors.withColumn("vector", vector_to_array(F.col("vector"), "float32"))

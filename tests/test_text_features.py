@@ -126,8 +126,8 @@ def test_word_vectors_put_words_of_one_subject_together(spark):
     rng = random.Random(3)
     subjects = [[f"{subject}{n}" for n in range(8)] for subject in "abc"]
     contents = [" ".join(["the", *rng.choices(rng.choice(subjects), k=30)]) for _ in range(1500)]
-    documents = texts(spark, *contents, "", "rarer " * 20).repartition(4)
-    rows = embeddings.word_embeddings(documents, ["the"], dimensions=16, max_words=24).collect()
+    documents = texts(spark, *contents, "", "rarer " * 4).repartition(4)
+    rows = embeddings.word_embeddings(documents, ["the"], dimensions=32).collect()
 
     words, vectors = [row.word for row in rows], np.array([row.vector for row in rows])
     assert sorted(words) == sorted(sum(subjects, []))
@@ -136,6 +136,11 @@ def test_word_vectors_put_words_of_one_subject_together(spark):
     assert all(word[0] == words[other][0] for word, other in zip(words, nearest, strict=True))
 
 
+def test_word_vectors_have_no_limit_on_the_vocabulary(spark):
+    lines = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 40_000, 100)]
+    assert embeddings.word_embeddings(texts(spark, *lines * 5), [], dimensions=4).count() == 40_000
+
+
 def test_word_vectors_cover_the_common_terms(spark, data_dir):
     questions = brute_force.corpus(data_dir, "english")
     counts = Counter(term for row in questions for term in row["terms"] if term)
