@@ -15,16 +15,17 @@ def _history(asked: DataFrame, key: str, amounts: Mapping[str, Column]) -> DataF
     """Per non-null ``key`` and instant: the sums of ``amounts`` over strictly earlier questions.
 
     Questions of one instant are merged first, so they do not see each other and a bulk import is
-    one row. A window then spans one day of one key, however busy that key is overall.
+    one row. A window then spans one minute of one key, however busy that key is overall.
     """
     instants = (
         asked.where(F.col(key).isNotNull())
         .groupBy(key, "creationdate")
         .agg(*(F.sum(amount).alias(f"now_{name}") for name, amount in amounts.items()))
         .withColumn("day", F.to_date("creationdate"))
+        .withColumn("minute", F.hour("creationdate") * 60 + F.minute("creationdate"))
     )
     per_instant = {name: F.col(f"now_{name}") for name in amounts}
-    history = totals_before(instants, per_instant, [key], block=["day"], order=["creationdate"])
+    history = totals_before(instants, per_instant, [key], ["day", "minute"], ["creationdate"])
     return history.select(key, "creationdate", *amounts)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.text import is_stop_word, tokenize
@@ -12,10 +12,14 @@ from askmill.operators.terms import term_occurrences
 # 2**14 registers give distinct counts a standard error below 1%.
 _HLL_PRECISION = 14
 
-# Sketches of frequent terms are large, so they are merged in this many groups before the last step.
+# Sketches of terms are large, so they are merged in this many groups before the last step.
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
+
+
 def approx_quantiles(
     rows: DataFrame,
     by: str,
@@ -44,12 +48,14 @@ def approx_vocabulary_size(corpus: DataFrame, stop_words: Sequence[str]) -> Data
     is_term = F.isnotnull("token") & ~is_stop_word(F.col("token"), stop_words)
     term = F.when(is_term, F.xxhash64("token"))  # hashed, as the sketch ignores empty strings
     yearly = (
-        tokens.select("year", term.alias("term"))
-        .groupBy("year")
+        tokens.select("year", term.alias("term"), _merge_group())
+        .groupBy("year", "merge_group")
         .agg(
             F.count("term").alias("occurrences"),
             F.hll_sketch_agg("term", _HLL_PRECISION).alias("sketch"),
         )
+        .groupBy("year")
+        .agg(F.sum("occurrences").alias("occurrences"), F.hll_union_agg("sketch").alias("sketch"))
     )
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("year"))
     return yearly.select(
@@ -71,7 +77,7 @@ def approx_frequent_terms(
     tracked = 10 * one_in
     sketches = (
         term_occurrences(documents, stop_words)
-        .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .select("term", _merge_group())
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmill.operators.cleaning import distinct_tags
 from askmill.operators.components import connected_components
 from askmill.operators.partitioning import salted_join
 from askmill.sources.scratch import materialize
@@ -76,8 +77,12 @@ def tag_families(
     Two tags are linked if they share at least ``min_together`` questions and more than
     ``min_share`` of the rarer one's. A family is all tags connected by chains of links.
     """
-    tag_sets = _tag_sets(corpus, tags)
-    counts = _question_counts(tag_sets)
+    corpus = materialize(corpus.select("id"), "corpus-ids")
+    held = materialize(distinct_tags(tags).join(corpus, "id"), "held-tags")
+    counts = materialize(held.groupBy("tag").count(), "tag-counts")
+    # A tag with too few questions can have no link, so it is left out before pairs are made.
+    common = counts.where(F.col("count") >= min_together)
+    tag_sets = _tag_sets(corpus, salted_join(held, common, "tag", "id", key_sizes=common))
     pairs = _pair_counts(tag_sets, TAGS_PER_STRIPE).where(F.col("together") >= min_together)
     links = (
         _with_question_counts(pairs, counts)

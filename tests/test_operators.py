@@ -7,11 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.operators import cleaning, labels, ranking, selection, summaries, tag_statistics
+from askmill.operators import (
+    cleaning,
+    history,
+    labels,
+    ranking,
+    selection,
+    summaries,
+    tag_statistics,
+)
 from askmill.operators.components import connected_components
 from askmill.operators.partitioning import salted_join
 from askmill.operators.running import totals_before
-from askmill.operators.tag_graph import tag_cooccurrence
+from askmill.operators.tag_graph import tag_cooccurrence, tag_families
 from askmill.plans.forum import Forum, store_corpus
 from askmill.settings import TRACKED_TAGS
 from askmill.sources.tables import small_table
@@ -114,6 +122,22 @@ def test_wide_questions_give_the_same_pairs_in_stripes(forum):
     assert_same_table(striped, tag_cooccurrence(forum.corpus, forum.tags))
 
 
+def test_once_used_tags_are_families_of_one_without_being_paired(spark):
+    tags = spark.range(50_000).selectExpr("0L AS id", "concat('t', id) AS tag")
+    sizes = tag_families(spark.range(1), tags).groupBy("family_size").count()
+    assert sizes.collect() == [(1, 50_000)]
+
+
+def test_one_askers_busy_day_is_spread_over_tasks(spark):
+    asked = spark.range(8_000).selectExpr(
+        "1 AS owner", "timestampadd(SECOND, id, TIMESTAMP_NTZ '2020-01-01') AS creationdate"
+    )
+    with session_settings(spark, ALWAYS_SHUFFLE):
+        earlier = history._history(asked, "owner", {"questions": F.lit(1)})
+        assert largest_partition(earlier) < 2_000
+        assert sorted(row.questions for row in earlier.collect()) == list(range(8_000))
+
+
 def test_unseen_labels_drop_out_and_unknown_labels_decode_as_unknown(spark):
     schema = "id int, primary_tag string"
     table = labels.label_table(small_table(spark, enumerate(["b", "b", "", "a", None]), schema))
