@@ -1,6 +1,5 @@
 """Working space on the cluster's shared file system."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,13 +14,17 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
+    if context.master.partition("[")[0] == "local" or not warehouse.startswith(("file:", "/")):
+        return f"{warehouse.rstrip('/')}/scratch"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder that lasts as long as the application.
+
+    It lies under ``spark.checkpoint.dir``, or in Spark's warehouse if that is not set.
+    """
     path = f"{_shared_root(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
     file_system, new_folder = locate(spark, path)
     file_system.mkdirs(new_folder)
