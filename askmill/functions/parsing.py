@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_UTC_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})Z\z"
+_UTC_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_FRACTION = r"(?:\.[0-9]{1,6})?"
 
 
 def parse_integer(field: Column, dtype: str = "bigint") -> Column:
@@ -12,6 +13,7 @@ def parse_integer(field: Column, dtype: str = "bigint") -> Column:
     return F.when(field.rlike(_INTEGER), field.try_cast(dtype))
 
 
-def parse_utc_time(field: Column) -> Column:
+def parse_utc_time(field: Column, fractions: bool = False) -> Column:
     """A real time written like ``2021-04-21T05:06:18Z``, whatever the session's time zone."""
-    return F.regexp_extract(field, _UTC_TIME, 1).try_cast("timestamp_ntz")
+    pattern = rf"\A({_UTC_TIME}{_FRACTION if fractions else ''})Z\z"
+    return F.regexp_extract(field, pattern, 1).try_cast("timestamp_ntz")

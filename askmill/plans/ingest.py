@@ -63,6 +63,8 @@ def _tag_files(forum: Forum) -> str:
     """Lay the delivered tag records out as a folder of CSV files. Their order matters."""
     path = f"{scratch_folder(forum.spark, 'delivery')}/tags"
     records = forum.table("tag_csv").repartitionByRange("file_name", "record_no")
+    if int(forum.spark.conf.get("spark.sql.shuffle.partitions")) > csv_files.MAX_ORDERED_FILES:
+        records = records.repartitionByRange(csv_files.MAX_ORDERED_FILES, "file_name", "record_no")
     csv_files.write_record_files(records, TAG_HEADER, path)
     return path
 
@@ -82,14 +84,15 @@ def ingest_csv_corpus(
 ) -> DataFrame:
     """Build and store the corpus from the CSV delivery of questions and tags."""
     forum = Forum(spark, data_dir, output_dir)
-    question_files, tags = concurrently(
-        spark,
-        [
-            lambda: _question_files(forum),
-            lambda: materialize(read_tag_files(spark, data_dir), "tags"),
-        ],
+
+    def parse_questions() -> DataFrame:
+        files = _question_files(forum)
+        parsed = csv_files.read_questions(spark, files, RECORD_END, parse_score=False)
+        return materialize(parsed, "questions")
+
+    questions, tags = concurrently(
+        spark, [parse_questions, lambda: materialize(read_tag_files(spark, data_dir), "tags")]
     )
-    questions = csv_files.read_questions(spark, question_files, RECORD_END, parse_score=False)
     return build_corpus(questions, tags, forum.corpus_path)
 
 

@@ -1,8 +1,11 @@
 """Raw question and tag deliveries in CSV.
 
 Files are UTF-8 with a header line. A field that holds a comma, quote or line feed is enclosed in
-quotes, with inner quotes doubled; a backslash is an ordinary character. The readers detect the kind
-of line end unless they are given a ``line_end``; then other kinds are ordinary characters too.
+quotes, with inner quotes doubled; a backslash is an ordinary character. The readers tell LF from
+CR LF unless they are given a ``line_end``; then other kinds are ordinary characters too.
+
+Columns are found by each file's own header, whatever their order and case. Unknown ones are ignored,
+and a missing one is an error that names the file, unless it is the asker.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from askmill.functions.parsing import parse_integer, parse_utc_time
 from askmill.operators.running import totals_before
 from askmill.sources import folders
-from askmill.sources.scratch import materialize
+from askmill.sources.csv_records import read_multi_line_records, read_single_line_records
 
 # The header lines of the two kinds of file.
 QUESTION_HEADER = ("Id", "OwnerUserId", "CreationDate", "ClosedDate", "Score", "Title", "Body")
@@ -22,6 +25,9 @@ TAG_HEADER = ("Id", "Tag")
 # How the files of write_record_files end their lines.
 RECORD_END = "\n"
 
+# Spark numbers its files with five digits, so the names of more would not sort in order.
+MAX_ORDERED_FILES = 100_000
+
 # Inner quotes are doubled. Without the last option, NUL would act as an escape character too.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -34,10 +40,6 @@ def _text_schema(header: Sequence[str]) -> str:
     return ", ".join(f"`{name.lower()}` string" for name in header)
 
 
-def _scan(spark: SparkSession, path: str, header: Sequence[str], **options) -> DataFrame:
-    return spark.read.csv(path, _text_schema(header), header=True, **QUOTING, **options)
-
-
 def split_record(record: Column, header: Sequence[str]) -> Column:
     """One record's fields as a struct of text. Empty and missing fields are null.
 
@@ -54,16 +56,14 @@ def read_questions(
 
     Empty, missing and unreadable fields are null. With ``parse_score=False`` the score stays
     text, so that cleaning can tell a missing score from an unreadable one.
-
-    Quoted fields span lines, so one task reads each file: deliver large exports as many files.
     """
     folders.require(spark, path, "the question files")
-    fields = _scan(spark, path, QUESTION_HEADER, multiLine=True, lineSep=line_end)
+    fields = read_multi_line_records(spark, path, QUESTION_HEADER, ["OwnerUserId"], line_end)
     return fields.withColumns(
         {
             "id": parse_integer(F.col("id")),
             "owneruserid": parse_integer(F.col("owneruserid")),
-            "creationdate": parse_utc_time(F.col("creationdate")),
+            "creationdate": parse_utc_time(F.col("creationdate"), fractions=True),
             "score": parse_integer(F.col("score"), "int") if parse_score else F.col("score"),
         }
     )
@@ -76,18 +76,10 @@ def read_tags(spark: SparkSession, path: str, line_end: str | None = None) -> Da
     numbers each question's records by file name and line, however the files are split.
     """
     folders.require(spark, path, "the tag files")
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = _scan(spark, path, TAG_HEADER, lineSep=line_end).select(
-        parse_integer(F.col("id")).alias("id"),
-        "tag",
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    # Stored once, because a second scan might cut the files into other splits.
-    lines = materialize(lines.where(F.col("id").isNotNull()), "tag-lines")
+    lines = read_single_line_records(spark, path, TAG_HEADER, line_end)
+    lines = lines.withColumn("id", parse_integer(F.col("id"))).where(F.col("id").isNotNull())
     numbered = totals_before(
-        lines, {"earlier": F.lit(1)}, key=["id"], block=["file_name", "split_start"], order=["line"]
+        lines, {"earlier": F.lit(1)}, key=["id"], block=["file", "split_start"], order=["line"]
     )
     return numbered.select("id", (F.col("earlier") + 1).cast("int").alias("tag_pos"), "tag")
 
