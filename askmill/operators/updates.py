@@ -14,10 +14,12 @@ from askmill.functions.numeric import rounded_ratio
 from askmill.functions.posts import closed_status
 from askmill.operators.cleaning import missing_column, questions_clean
 from askmill.sources.corpus import corpus_table
+from askmill.sources.key_ranges import key_ranges
 from askmill.sources.scratch import temporary_table
 from askmill.sources.versioned import VersionedTable
 
 _RECENCY = ("updated_at", "update_id")
+_STATE = ("owneruserid", "creationdate", "closeddate", "score", "title", "body")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -42,12 +44,12 @@ def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags:
 
     Only the changed questions are cleaned and written; the stored text is not even read.
     """
-    table = corpus_table(spark, path)
-    applied = table.read().where(F.col("update_id").isNotNull()).select("id", *_RECENCY)
+    table, nearby = corpus_table(spark, path), key_ranges(updates, "id")
+    applied = table.read().where(nearby & F.col("update_id").isNotNull()).select("id", *_RECENCY)
     with temporary_table(unapplied_updates(updates, applied).drop("stored"), "updates") as fresh:
         if fresh.isEmpty():
             return
-        kept = questions_clean(fresh, tags.join(fresh, "id", "left_semi"))
+        kept = questions_clean(fresh, tags.where(nearby).join(fresh, "id", "left_semi"))
         removed = fresh.select("id", *_RECENCY).join(kept, "id", "left_anti")
         changes = kept.withColumn("removed", F.lit(False)).unionByName(
             removed.withColumn("removed", F.lit(True)), allowMissingColumns=True
@@ -55,12 +57,34 @@ def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags:
         table.upsert((table.latest_version() or 0) + 1, changes)
 
 
+def corpus_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """For each id in either corpus: its ``change``, and its score and length before and after."""
+
+    def states(corpus: DataFrame, name: str) -> DataFrame:
+        return corpus.select("id", F.struct(*_STATE, "text_length").alias(name))
+
+    before, after = F.col("before"), F.col("after")
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(before.eqNullSafe(after), "unchanged")
+        .otherwise("changed")
+    )
+    measures = [
+        F.col(side)[name].alias(f"{name}_{side}")
+        for name in ("score", "text_length")
+        for side in ("before", "after")
+    ]
+    compared = states(earlier, "before").join(states(later, "after"), "id", "full")
+    return compared.select("id", change.alias("change"), *measures)
+
+
 @dataclass(frozen=True)
 class ScoreTotals:
     """Stored ``count`` and ``avg_score`` of complete questions per ``key``, kept up to date.
 
     ``members`` has ``(id, uses)``: the questions that count, and how often. ``key`` is a further
-    column of it, such as the tag, or ``status``.
+    column of it, such as the tag, or ``status``. Store it with ``store_by_key``.
 
     A ledger holds what each question contributes now. An update takes that contribution back and
     adds its own, so no other question is counted again. The ledger is written last and decides
@@ -77,7 +101,7 @@ class ScoreTotals:
             return
         never_updated = questions.withColumns(dict.fromkeys(_RECENCY, F.lit(None)))
         with temporary_table(self._states(never_updated), "states") as states:
-            contributions = self._contributions(states.withColumn("sign", F.lit(1)))
+            contributions = self._contributions(states.withColumn("sign", F.lit(1)), self.members)
             self._totals.publish(0, self._sum(contributions))
             self._ledger.publish(0, states)
 
@@ -86,11 +110,13 @@ class ScoreTotals:
         version = self._next_version()
         given = F.struct("status", "score", F.lit(1).alias("sign"))
         taken_back = F.struct("stored.status", "stored.score", F.lit(-1).alias("sign"))
-        unapplied = unapplied_updates(self._states(updates), self._ledger.read())
+        nearby = key_ranges(updates, "id")
+        unapplied = unapplied_updates(self._states(updates), self._ledger.read().where(nearby))
         with temporary_table(unapplied, "changes") as changes:
             moves = changes.select("id", F.inline(F.array(given, taken_back)))
             so_far = self._totals.read(before=version).drop("avg_score")
-            self._totals.publish(version, self._sum(so_far.unionByName(self._contributions(moves))))
+            moved = self._contributions(moves, self.members.where(nearby))
+            self._totals.publish(version, self._sum(so_far.unionByName(moved)))
             self._ledger.upsert(version, changes)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -124,9 +150,9 @@ class ScoreTotals:
             F.when(missing_column().isNull(), F.col("score")).alias("score"),
         )
 
-    def _contributions(self, signed_states: DataFrame) -> DataFrame:
+    def _contributions(self, signed_states: DataFrame, members: DataFrame) -> DataFrame:
         count = F.col("sign").cast("bigint") * F.col("uses")
-        counted = signed_states.where(F.col("score").isNotNull()).join(self.members, "id")
+        counted = signed_states.where(F.col("score").isNotNull()).join(members, "id")
         return counted.select(
             self.key, count.alias("count"), (count * F.col("score")).alias("score_sum")
         )

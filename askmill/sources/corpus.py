@@ -15,6 +15,7 @@ CORPUS_SCHEMA = (
     f"{SCHEMAS['questions']}, body_clean string, text string, text_length int,"
     " tag_list array<string>, tags_string string, primary_tag string"
 )
+CORPUS_COLUMNS = [field.split()[0] for field in CORPUS_SCHEMA.split(",")]
 
 
 def corpus_path(output_dir: str) -> str:
@@ -27,6 +28,18 @@ def write_corpus(corpus: DataFrame, path: str) -> None:
     folders.write_output(corpus, path)
 
 
+def append_to_corpus(rows: DataFrame, path: str, batch: int) -> None:
+    """Add a numbered batch to the stored corpus exactly once, however often this is called.
+
+    The batch is staged whole and its files are then moved in, so a repeat only moves what is left.
+    """
+    spark, staging = rows.sparkSession, f"{path}/_batches/{batch:012d}"
+    if not folders.is_complete(spark, staging):
+        folders.write_output(rows, staging)
+    folders.move_part_files(spark, staging, path)
+    folders.mark_complete(spark, path)
+
+
 def corpus_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored corpus together with the updates merged into it.
 

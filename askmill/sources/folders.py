@@ -1,10 +1,15 @@
 """The few file-system operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark adds this file to an output folder once every task's files are in place.
 _SUCCESS = "_SUCCESS"
 
+# The output folders that this application has created. No others are ever discarded.
+_own_folders: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
@@ -50,6 +55,43 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, target_path = locate(spark, target)
     if not file_system.rename(source_path, target_path):
         raise OSError(f"Cannot move {source} to {target}")
+    if source in _own_folders:
+        _own_folders.remove(source)
+        _own_folders.add(target)
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the data files that Spark has written to a folder."""
+    return [name for name in list_names(spark, folder) if name.startswith("part-")]
+
+
+def move_part_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder into another."""
+    for name in part_files(spark, source):
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target``, which may be a file but no folder, the content of a small file."""
+    file_system, target_path = locate(spark, target)
+    if file_system.isDirectory(target_path):
+        raise IsADirectoryError(f"Will not replace the folder {target} by a file")
+    settings = spark._jsc.hadoopConfiguration()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*locate(spark, source), file_system, target_path, False, settings)
+
+
+def discard_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of the folders that this application has created, and return the others."""
+    others = []
+    for path in paths:
+        if path in _own_folders:
+            file_system, own_folder = locate(spark, path)
+            file_system.delete(own_folder, True)
+            _own_folders.remove(path)
+        else:
+            others.append(path)
+    return others
 
 
 def _holds_only_spark_output(spark: SparkSession, path: str) -> bool:
@@ -66,12 +108,19 @@ def write_output(rows: DataFrame, path: str, format: str = "parquet", **options)
     mistaken path cannot destroy it.
     """
     spark = rows.sparkSession
-    if exists(spark, path) and not _holds_only_spark_output(spark, path):
+    if not exists(spark, path):
+        _own_folders.add(path)
+    elif not _holds_only_spark_output(spark, path):
         raise FileExistsError(f"Will not replace {path}: it is not an earlier output")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.save(path, format, mode="overwrite", **options)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder whose files were moved in, not written by Spark."""
+    touch(spark, f"{path}/{_SUCCESS}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{path}/{_SUCCESS}")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askmill.sources import folders
+from askmill.sources.key_ranges import key_ranges
 from askmill.sources.tables import small_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MERGED = "merged"
 
 
 @dataclass(frozen=True)
@@ -21,14 +23,14 @@ class VersionedTable:
 
     A version is either a snapshot of the whole table or just the rows that changed, so an upsert
     costs as much as its batch, not as much as the table. After ``max_change_sets`` upserts the
-    next one is also stored as a snapshot, which keeps reads short.
+    table is compacted, which keeps reads short. Compacted rows lie in order of the key, so a
+    lookup reads only the key ranges that it asks for.
 
     A stop in the middle of a write leaves the previous version readable. A job that computes
     version ``n`` from ``read(before=n)`` can be repeated safely, which makes a streaming batch
-    number a natural version. There is one writer at a time. Nothing is ever removed; versions
-    older than the last snapshot but one are not needed and may be expired.
+    number a natural version. There is one writer at a time.
 
-    ``initial`` names a plain Parquet folder that holds the rows from before the first version.
+    ``initial`` names a plain Parquet folder on which the changes lie. It may still grow.
     """
 
     spark: SparkSession
@@ -45,14 +47,42 @@ class VersionedTable:
 
     def publish(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(version, _SNAPSHOT, rows)
+        self._write(version, _SNAPSHOT, rows.orderBy(*self.key) if self.key else rows)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct keys, replacing stored rows with those keys."""
-        self._write(version, _CHANGES, rows)
-        if sum(kind == _CHANGES for _, kind in self._layers(version)) >= self.max_change_sets:
-            changes = self._scan(self._folder(version, _CHANGES))
-            self.publish(version, self._overlay(self.read(before=version), changes))
+        self._write(version, _CHANGES, rows.sortWithinPartitions(*self.key))
+        if sum(kind == _CHANGES for _, kind in self._layers()) > self.max_change_sets:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the sets of changes into one, or into a snapshot once they are half its size.
+
+        The whole table is thus rewritten only after changes of about its own size.
+        """
+        layers = self._layers()
+        changes = [layer for layer in layers if layer[1] != _SNAPSHOT]
+        if len(changes) < 2:
+            return
+        sizes = [folders.size_in_bytes(self.spark, self._folder(*layer)) for layer in layers]
+        version = layers[0][0]
+        if self.initial is None and 3 * sum(sizes[: len(changes)]) >= sum(sizes):
+            self.publish(version, self.read())
+        else:
+            self._write(version, _MERGED, self._newest_rows(changes).orderBy(*self.key))
+
+    def expire(self, keep_previous: bool = True) -> list[str]:
+        """Remove the superseded versions that this application wrote; return the other ones.
+
+        A job that may have to repeat its last batch must ``keep_previous``.
+        """
+        needed = self._layers()
+        if not needed:
+            return []
+        if keep_previous:
+            needed += self._layers(before=needed[0][0])
+        superseded = [each for each in self._versions(needed[0][0] + 1) if each not in needed]
+        return folders.discard_own(self.spark, [self._folder(*each) for each in superseded])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version."""
@@ -63,17 +93,22 @@ class VersionedTable:
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key occurs in ``keys``."""
-        return self._match(self.read(before), keys, "left_semi")
+        nearby = self.read(before).where(key_ranges(keys, self.key[0]))
+        return self._match(nearby, keys, "left_semi")
+
+    def _versions(self, before: int | None) -> list[tuple[int, str]]:
+        """The number and kind of every version's folder, newest first."""
+        names = (name.partition("-") for name in folders.list_names(self.spark, self.path))
+        found = [(int(n), kind) for n, _, kind in names if kind in (_CHANGES, _MERGED, _SNAPSHOT)]
+        return sorted((each for each in found if before is None or each[0] < before), reverse=True)
 
     def _layers(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The complete versions from the newest back to the last snapshot."""
+        """The complete versions that make up the table, from the newest back to a snapshot."""
         layers = []
-        for name in reversed(folders.list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            if kind not in (_SNAPSHOT, _CHANGES) or (before is not None and int(number) >= before):
-                continue
-            if folders.is_complete(self.spark, f"{self.path}/{name}"):
-                layers.append((int(number), kind))
+        for number, kind in self._versions(before):
+            is_merged_in = bool(layers) and layers[-1][1] == _MERGED and kind != _SNAPSHOT
+            if not is_merged_in and folders.is_complete(self.spark, self._folder(number, kind)):
+                layers.append((number, kind))
                 if kind == _SNAPSHOT:
                     break
         return layers

@@ -11,6 +11,7 @@ from askmill.operators.cleaning import questions_clean
 from askmill.plans import ingest
 from askmill.sources import csv_files, exports, folders
 from askmill.sources.corpus import read_corpus, write_corpus
+from askmill.sources.key_ranges import key_ranges, store_by_key
 from askmill.sources.scratch import scratch_folder, temporary_table
 from askmill.sources.stop_words import StopWords
 from askmill.sources.tables import read_table, small_table
@@ -45,6 +46,39 @@ def test_question_records_survive_layout_and_reading(spark, tmp_path):
     assert sorted_rows(read) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [997, 2**27])
+def test_one_file_gives_the_same_records_however_it_is_split(spark, tmp_path, split_bytes):
+    fields = awkward_strings(402)
+    rows = [question(n, 1, *fields[n : n + 3]) for n in range(400)]
+    rows[7] = question(7, body='1,"looks like",a record\n\n' * 700)
+    write_csv(tmp_path / "q.csv", csv_files.QUESTION_HEADER, [csv_record(*row) for row in rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = sorted_rows(csv_files.read_questions(spark, str(tmp_path / "q.csv")))
+    assert read == [tuple(None if value == "" else value for value in row) for row in rows]
+
+
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
+    row = question(1, title="a,b", closed="NA")
+    header = ["\ufeffBODY", "title", '"Score"', "Views", "ClosedDate", "CreationDate", " Id"]
+    write_csv(tmp_path / "q/a.csv", csv_files.QUESTION_HEADER, [csv_record(*row)])
+    write_csv(tmp_path / "q/b.csv", header, [csv_record("body", "a,b", 1, 7, "NA", NOON, 2)])
+    write_csv(tmp_path / "t.csv", ["tag", "id"], ["b,1", "a,1"])
+    read = csv_files.read_questions(spark, str(tmp_path / "q"))
+    assert sorted_rows(read) == [row, (2, None, *row[2:])]
+    tags = csv_files.read_tags(spark, str(tmp_path / "t.csv"))
+    assert sorted_rows(tags) == [(1, 1, "b"), (1, 2, "a")]
+
+
+def test_a_missing_column_and_an_open_quote_are_named(spark, tmp_path):
+    # Both files are damaged on purpose.
+    write_csv(tmp_path / "short one.csv", csv_files.QUESTION_HEADER[:3], ["1,2,3"])
+    write_csv(tmp_path / "open.csv", csv_files.QUESTION_HEADER, ['1,2,,NA,3,title,"body'])
+    with pytest.raises(ValueError, match="short one.csv has no column ClosedDate"):
+        csv_files.read_questions(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="open.csv has a quote that is never closed"):
+        csv_files.read_questions(spark, str(tmp_path / "open.csv"))
+
+
 def test_files_with_windows_line_ends(spark, tmp_path):
     row = question(1, title="two\nlines")
     write_csv(tmp_path / "q.csv", csv_files.QUESTION_HEADER, [csv_record(*row)] * 2, "\r\n")
@@ -150,6 +184,32 @@ def test_a_versioned_table_behaves_like_a_dictionary(spark, tmp_path):
     assert table.lookup(wanted).collect() == [(None, history[-1][None])]
 
 
+def test_small_changes_are_merged_and_only_own_versions_expire(spark, tmp_path):
+    schema = "key bigint, value bigint"
+    table = VersionedTable(spark, str(tmp_path), schema, ["key"], max_change_sets=1)
+    table.publish(1, spark.range(50_000).selectExpr("id AS key", "hash(id) AS value"))
+    for version in (2, 3, 4):
+        table.upsert(version, small_table(spark, [(0, version), (version, 0)], schema))
+    foreign = tmp_path / f"{0:012d}-snapshot"
+    foreign.mkdir()
+
+    assert table.expire() == [str(foreign)]
+    names = sorted(path.name.lstrip("0") for path in tmp_path.iterdir() if path != foreign)
+    assert foreign.exists() and names == ["1-snapshot", "3-merged", "4-changes"]
+    wanted = small_table(spark, [(0,), (2,), (4,)], "key bigint")
+    assert sorted_rows(table.lookup(wanted)) == [(0, 4), (2, 0), (4, 0)]
+    assert table.read().count() == 50_000
+
+
+def test_a_small_batch_reads_only_its_key_ranges(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        table = store_by_key(spark.range(80_000).repartition(4), "id", "test")
+        nearby = table.where(key_ranges(small_table(spark, [(5,), (79_000,)], "id bigint"), "id"))
+        assert sorted(nearby.collect()) == [(5,), (79_000,)]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
 def test_a_half_written_version_is_ignored_until_it_is_written_again(spark, tmp_path):
     schema = "key int, value string"
     table = VersionedTable(spark, str(tmp_path), schema, ["key"])
