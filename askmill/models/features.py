@@ -19,10 +19,10 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.text import remove_stop_words, tokenize
+from askmill.functions.text import remove_stop_words
 from askmill.functions.vectors import vector_entries
 from askmill.operators.sampling import training_rows
-from askmill.operators.terms import build_vocabulary
+from askmill.operators.terms import build_vocabulary, tokens_of
 from askmill.settings import CLASSIFIER_VOCABULARY, REGRESSION_BUCKETS, VocabularyLimits
 from askmill.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ class TermExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self.set(self.stopWords, list(stop_words))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = tokenize(F.col("text"))
+        terms = tokens_of(dataset)
         if stop_words := self.getOrDefault(self.stopWords):
             terms = remove_stop_words(terms, stop_words)
         return dataset.withColumn("terms", terms)
@@ -102,7 +102,8 @@ def known_terms(counter: CountVectorizerModel) -> list[str]:
 
 def count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``counts``, the sparse vector of its vocabulary terms' occurrences."""
-    return PipelineModel(vocabulary.counting_stages()).transform(documents).drop("text", "terms")
+    counted = PipelineModel(vocabulary.counting_stages()).transform(documents)
+    return counted.drop("text", "tokens", "terms")
 
 
 def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -149,7 +150,7 @@ def _learning_rows(examples: DataFrame) -> DataFrame:
 def _stored_counts(stages: list[Transformer], examples: DataFrame) -> Fitted:
     """Apply ``stages`` and store the result, with ``counts`` in place of the text."""
     model = PipelineModel(stages)
-    rows = model.transform(examples).select(*examples.drop("text").columns, "counts")
+    rows = model.transform(examples).select(*examples.drop("text", "tokens").columns, "counts")
     # An assembled vector's metadata names every feature, and would travel with every later task.
     return Fitted(model, materialize(rows.withMetadata("counts", {}), "counts"))
 
@@ -170,24 +171,19 @@ def fit_vocabulary_features(
     return counted.then(_weighting(vocabulary.idf or [0.0]))
 
 
-def fit_hashed_features(
-    examples: DataFrame,
-    stop_words: Sequence[str],
-    buckets: int,
-    min_df: int = 3,
-    append: Sequence[str] = (),
+def _hashed_counts(
+    examples: DataFrame, stop_words: Sequence[str], buckets: int, append: Sequence[str]
 ) -> Fitted:
-    """TF-IDF ``features`` over hash buckets, followed by the ``append`` columns, unscaled.
-
-    A bucket found in fewer than ``min_df`` documents weighs 0. Held-out rows play no part.
-    """
     stages = _hashing_stages(stop_words, buckets, "hashed" if append else "counts")
     if append:
         stages += [
             VectorSizeHint(inputCol="hashed", size=buckets, handleInvalid="optimistic"),
             VectorAssembler(inputCols=["hashed", *append], outputCol="counts"),
         ]
-    counted = _stored_counts(stages, examples)
+    return _stored_counts(stages, examples)
+
+
+def _fit_rarity(counted: Fitted, buckets: int, append: Sequence[str], min_df: int = 3) -> Fitted:
     learning_rows = _learning_rows(counted.rows)
     if learning_rows.isEmpty():
         rarity = [0.0] * buckets
@@ -196,6 +192,31 @@ def fit_hashed_features(
     return counted.then(_weighting([*rarity[:buckets], *(1.0 for _ in append)]))
 
 
+def fit_hashed_features(
+    examples: DataFrame,
+    stop_words: Sequence[str],
+    buckets: int,
+    min_df: int = 3,
+    append: Sequence[str] = (),
+) -> Fitted:
+    """TF-IDF ``features`` over hash buckets, followed by the ``append`` columns, unscaled.
+
+    A bucket found in fewer than ``min_df`` documents weighs 0. Held-out rows play no part.
+    """
+    counted = _hashed_counts(examples, stop_words, buckets, append)
+    return _fit_rarity(counted, buckets, append, min_df)
+
+
+def count_regression_terms(examples: DataFrame, stop_words: Sequence[str]) -> Fitted:
+    """The part of the score model's features that learns nothing, so that folds can share it."""
+    return _hashed_counts(examples, stop_words, REGRESSION_BUCKETS, ["text_length"])
+
+
+def weigh_regression_terms(counted: Fitted) -> Fitted:
+    """Complete :func:`count_regression_terms` with rarities learnt from the train rows."""
+    return _fit_rarity(counted, REGRESSION_BUCKETS, ["text_length"])
+
+
 def fit_regression_features(examples: DataFrame, stop_words: Sequence[str]) -> Fitted:
     """The score model's ``features``: 16,384 hashed TF-IDF weights, then the text's length."""
-    return fit_hashed_features(examples, stop_words, REGRESSION_BUCKETS, append=["text_length"])
+    return weigh_regression_terms(count_regression_terms(examples, stop_words))

@@ -23,6 +23,21 @@ from askmill.sources.stop_words import StopWords
 from askmill.sources.tables import small_table
 
 
+def tokenized(documents: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``tokens``. Vocabularies, features and topics take either."""
+    return documents.withColumn("tokens", tokenize(F.col("text"))).drop("text")
+
+
+def store_tokens(documents: DataFrame) -> DataFrame:
+    """Store :func:`tokenized` documents, so that several passes derive and split them only once."""
+    return materialize(tokenized(documents), "tokens")
+
+
+def tokens_of(documents: DataFrame) -> Column:
+    """The tokens of documents, whether they are :func:`tokenized` or still have their text."""
+    return tokenize(F.col("text")) if "text" in documents.columns else F.col("tokens")
+
+
 def token_rows(documents: DataFrame) -> DataFrame:
     """``(id, pos, token)`` for every token of every ``text``."""
     return documents.select("id", F.posexplode(tokenize(F.col("text"))).alias("pos", "token"))
@@ -41,8 +56,8 @@ def stop_word_levels(documents: DataFrame, stop_words: StopWords) -> DataFrame:
     return levels.select("id", *sizes, F.array_join("topic", " ").alias("topic_text"))
 
 
-def _tokens_and_null(text: Column) -> Column:
-    return F.concat(F.array(F.lit(None).cast("string")), tokenize(text))
+def _tokens_and_null(documents: DataFrame) -> Column:
+    return F.concat(F.array(F.lit(None).cast("string")), tokens_of(documents))
 
 
 def _without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -52,7 +67,7 @@ def _without_stop_words(rows: DataFrame, stop_words: Sequence[str]) -> DataFrame
 
 def _terms_found(documents: DataFrame, stop_words: Sequence[str], keep: str) -> DataFrame:
     """A row with the column ``keep`` for each distinct ``term`` of a document, and for null."""
-    terms = F.explode(F.array_distinct(_tokens_and_null(F.col("text")))).alias("term")
+    terms = F.explode(F.array_distinct(_tokens_and_null(documents))).alias("term")
     return _without_stop_words(documents.select(keep, terms), stop_words)
 
 
@@ -66,7 +81,7 @@ def term_frequencies(
     documents: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``by`` and ``term``, null included: its ``total_count`` and its ``doc_count``."""
-    listed = documents.select(*by, _tokens_and_null(F.col("text")).alias("tokens"))
+    listed = documents.select(*by, _tokens_and_null(documents).alias("tokens"))
     listed = listed.withColumn("once", F.array_distinct("tokens"))
     # One generator emits the distinct terms and then all occurrences; the place tells which.
     listed = listed.select(*by, F.size("once").alias("n"), F.concat("once", "tokens").alias("both"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from askmill.functions.labels import name_array, topic_label
 from askmill.functions.numeric import sum_or_zero
-from askmill.functions.text import tokenize
 from askmill.functions.vectors import argmax
 from askmill.operators.ranking import number_first
+from askmill.operators.terms import tokens_of
 from askmill.sources.tables import small_table
 
 
@@ -141,7 +141,7 @@ def assign_by_top_words(documents: DataFrame, terms: DataFrame) -> DataFrame:
     def among(tokens: Column, words: list[str]) -> Column:
         return F.filter(tokens, lambda token: token.isin(words))
 
-    hits = among(tokenize(F.col("text")), sorted(set(chain(*word_lists))))
+    hits = among(tokens_of(documents), sorted(set(chain(*word_lists))))
     strengths = F.array([F.size(among(F.col("hits"), words)) for words in word_lists])
     return (
         documents.select("id", hits.alias("hits"))
@@ -165,7 +165,7 @@ def topic_coherence(documents: DataFrame, terms: DataFrame) -> DataFrame:
     all_words = name_array(sorted(set(chain(*word_lists))))
     per_topic = F.array([F.array_intersect(name_array(words), "found") for words in word_lists])
     patterns = (
-        documents.select(F.array_intersect(tokenize(F.col("text")), all_words).alias("found"))
+        documents.select(F.array_intersect(tokens_of(documents), all_words).alias("found"))
         .select(F.posexplode(per_topic).alias("topic_number", "pattern"))
         .groupBy("topic_number", "pattern")
         .count()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.operators import cleaning
 from askmill.operators.partitioning import spread
+from askmill.operators.terms import store_tokens
+from askmill.plans.export_orders import SMALL_EXPORTS
 from askmill.sources import csv_files, folders
 from askmill.sources.corpus import corpus_path, read_corpus, write_corpus
 from askmill.sources.exports import export_tables
@@ -45,7 +47,8 @@ class Forum:
     @cached_property
     def questions(self) -> DataFrame:
         if path := self._csv_in_place_of("questions", "Questions.csv"):
-            return csv_files.read_questions(self.spark, path, parse_score=False)
+            parsed = csv_files.read_questions(self.spark, path, parse_score=False)
+            return materialize(parsed, "questions")
         return self.table("questions")
 
     @cached_property
@@ -76,6 +79,10 @@ class Forum:
         """:attr:`corpus` for work on its text, which is worth spreading over all cores."""
         return cleaning.questions_clean(spread(self.questions), self.tags)
 
+    def tokenized_corpus(self, *columns: str) -> DataFrame:
+        """The corpus's ``id``, ``tokens`` and ``columns``, stored for several passes over them."""
+        return store_tokens(self.text_corpus.select("id", "text", *columns))
+
     @property
     def corpus_path(self) -> str:
         return corpus_path(self.output_dir)
@@ -95,7 +102,7 @@ class Forum:
 
     def export_all(self, results: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`export` for several results at once."""
-        return export_tables(self.spark, results, self.output_dir)
+        return export_tables(self.spark, results, self.output_dir, SMALL_EXPORTS)
 
     def _csv_in_place_of(self, table: str, name: str) -> str | None:
         path = f"{self.data_dir}/{name}"

@@ -61,7 +61,12 @@ def report_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
 def export_report(forum: Forum) -> DataFrame:
     """Export :func:`report_tables` to the ``report`` subfolder, and list them with their sizes."""
     spark, folder = forum.spark, f"{forum.output_dir}/report"
-    names = list(exports.export_tables(spark, report_tables(spark, forum.output_dir), folder))
+    tables = report_tables(spark, forum.output_dir)
+    orders = {
+        name: sorted(rows.columns, key=lambda column: not column.endswith("position"))
+        for name, rows in tables.items()
+    }
+    names = list(exports.export_tables(spark, tables, folder, orders))
     row_counts = exports.export_row_counts(spark, folder, names)
     manifest = exports.export_manifest(spark, folder, names).join(row_counts, "name", "left")
     return manifest.fillna({"row_count": 0})

@@ -30,15 +30,16 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term counts that topic models train on, one row per question and vocabulary term."""
     forum = Forum(spark, data_dir)
-    vocabulary = Vocabulary.fit(forum.text_corpus, forum.stop_words.for_topics, TOPIC_VOCABULARY)
-    counts = features.term_counts(forum.text_corpus, vocabulary)
+    corpus = forum.tokenized_corpus()
+    vocabulary = Vocabulary.fit(corpus, forum.stop_words.for_topics, TOPIC_VOCABULARY)
+    counts = features.term_counts(corpus, vocabulary)
     return counts.select("id", "term_index", "term", "count")
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's features: each question's terms, weighted by frequency and rarity."""
     forum = Forum(spark, data_dir)
-    corpus, stop_words = forum.text_corpus, forum.stop_words.for_classifier
+    corpus, stop_words = forum.tokenized_corpus(), forum.stop_words.for_classifier
     return features.tf_idf(corpus, Vocabulary.fit(corpus, stop_words, CLASSIFIER_VOCABULARY))
 
 

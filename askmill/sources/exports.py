@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from askmill.runtime import concurrently, log
 from askmill.sources import folders
 from askmill.sources.csv_files import QUOTING
+from askmill.sources.scratch import scratch_folder
 from askmill.sources.tables import small_table
 
 CONFIRMED = "CONFIRMED"
@@ -36,9 +37,28 @@ def export_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/{name}.csv"
 
 
-def export_table(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write an export, replacing any earlier one. Ask for ``single_file`` only if it is small."""
-    folders.write_output(rows.coalesce(1) if single_file else rows, path, "csv", **_FORMAT)
+def in_one_partition(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Gather a small result, sorted by SQL expressions."""
+    if not order:
+        return rows.coalesce(1)
+    return rows.repartition(1).sortWithinPartitions(*map(F.expr, order))
+
+
+def export_table(
+    rows: DataFrame, path: str, single_file: bool = False, order: Sequence[str] = ()
+) -> None:
+    """Write an export, replacing any earlier one. A small one may be a ``single_file`` in order."""
+    rows = in_one_partition(rows, order) if single_file else rows
+    folders.write_output(rows, path, "csv", **_FORMAT)
+
+
+def export_file(gathered: DataFrame, path: str) -> None:
+    """Write the result of :func:`in_one_partition` as a bare CSV file, not as a folder."""
+    spark = gathered.sparkSession
+    staging = f"{scratch_folder(spark, 'export')}/rows"
+    gathered.write.options(**_FORMAT, maxRecordsPerFile=0).csv(staging)
+    (name,) = folders.part_files(spark, staging)
+    folders.copy_file(spark, f"{staging}/{name}", path)
 
 
 def read_export(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
@@ -73,11 +93,22 @@ def confirm_exports(spark: SparkSession, output_dir: str, expected: Sequence[str
 
 
 def export_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    orders: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Export and confirm several results, and return each as read back from its files."""
+    """Export and confirm several results, and return each as read back from its files.
+
+    Those that ``orders`` names are small, and become one file each in that order.
+    """
+    orders = orders or {}
     paths = {name: export_path(output_dir, name) for name in tables}
-    concurrently(spark, [partial(export_table, tables[name], paths[name]) for name in tables])
+
+    def export(name: str) -> None:
+        export_table(tables[name], paths[name], name in orders, orders.get(name, ()))
+
+    concurrently(spark, [partial(export, name) for name in tables])
     confirm_exports(spark, output_dir, list(tables))
     return {name: read_export(spark, paths[name], tables[name].schema) for name in tables}
 
