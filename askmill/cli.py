@@ -20,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
         "--job", action="append", choices=list(JOBS), help="run only this job; may be repeated"
     )
     parser.add_argument(
-        "--sample", type=int, metavar="N", help="fit the models to about N questions, not to all"
+        "--sample", type=int, metavar="N", help="fit the tag classifier to about N questions"
     )
     parser.add_argument("--redo", action="store_true", help="run jobs even if they are done")
     parser.add_argument(

@@ -13,7 +13,12 @@ from askmill.functions.labels import UNKNOWN_LABEL, encode_label
 from askmill.models.features import Fitted, known_terms
 from askmill.models.forest import SparseForest, SparseForestModel
 from askmill.operators.ranking import rank_terms, top_k
-from askmill.operators.sampling import stratified_sample, train_test_split, training_rows
+from askmill.operators.sampling import (
+    held_out_rows,
+    stratified_sample,
+    train_test_split,
+    training_rows,
+)
 from askmill.operators.selection import filter_classes
 from askmill.settings import CLASSES
 from askmill.sources.tables import small_table
@@ -24,11 +29,15 @@ MAX_CLASSES = 100
 def class_examples(
     corpus: DataFrame, classes: Sequence[str] = CLASSES, per_class: int | None = None
 ) -> DataFrame:
-    """The classes' questions, split into train and test: all, or about ``per_class`` of each."""
-    examples = filter_classes(corpus, classes).select("id", "primary_tag", "text")
-    if per_class is not None:
-        examples = stratified_sample(examples, per_class=per_class)
-    return train_test_split(examples)
+    """The classes' questions, split into train and test.
+
+    ``per_class`` bounds the train rows to about so many of each class. All test rows stay.
+    """
+    examples = train_test_split(filter_classes(corpus, classes).select("id", "primary_tag", "text"))
+    if per_class is None:
+        return examples
+    train = stratified_sample(training_rows(examples), per_class=per_class)
+    return train.unionByName(held_out_rows(examples))
 
 
 def logistic_learner() -> Estimator:
@@ -64,10 +73,15 @@ def predict_tags(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel, n: int = 20) -> DataFrame:
-    """The ``n`` words that remove the most impurity in a forest over a vocabulary."""
+    """The ``n`` words that remove the most impurity in a forest, ours or MLlib's."""
     stages = {type(stage): stage for stage in model.stages}
     words = known_terms(stages[CountVectorizerModel])
-    importances = stages[SparseForestModel].feature_importances(len(words))
+    if SparseForestModel in stages:
+        importances = stages[SparseForestModel].feature_importances(len(words))
+    elif trees := [stage for stage in model.stages if hasattr(stage, "featureImportances")]:
+        importances = trees[0].featureImportances.toArray()[: len(words)]
+    else:
+        raise ValueError("Only tree models have feature importances")
     table = small_table(
         spark,
         zip(range(len(words)), words, importances.tolist(), strict=True),

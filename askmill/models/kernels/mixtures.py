@@ -3,7 +3,7 @@
 ``topics`` is a matrix of terms by topics. Batches have a ``vector`` column of term counts.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +17,23 @@ _SETTLED = 1e-3
 _MAX_LEAPS = 100
 _MAX_REACH = 12
 
-# Both series below are applied to x + 6, where they are good to about ten digits.
+# The series below is applied to x + 6, where it is good to about ten digits.
 _SHIFT = 6
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """The derivative of :func:`log_gamma`, for positive ``x``."""
+    """The derivative of the gamma function's logarithm, for positive ``x``."""
     y = x + _SHIFT
     w = 1 / (y * y)
     series = np.log(y) - 0.5 / y - w * (1 / 12 - w * (1 / 120 - w * (1 / 252 - w / 240)))
     return series - sum(1 / (x + step) for step in range(_SHIFT))
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """The logarithm of the gamma function by Stirling's series, for positive ``x``."""
-    y = x + _SHIFT
-    w = 1 / (y * y)
-    correction = (1 / 12 - w * (1 / 360 - w * (1 / 1260 - w / 1680))) / y
-    series = (y - 0.5) * np.log(y) - y + np.log(2 * np.pi) / 2 + correction
-    return series - sum(np.log(x + step) for step in range(_SHIFT))
-
-
 def expected_log(dirichlet: np.ndarray) -> np.ndarray:
     """The expected log shares of Dirichlet distributions, one per line."""
     return digamma(dirichlet) - digamma(dirichlet.sum(axis=-1, keepdims=True))
 
 
-def divergence(dirichlet: np.ndarray, prior: np.ndarray) -> float:
-    """The summed Kullback-Leibler divergence of Dirichlet distributions from their prior."""
-
-    def log_normaliser(parameters: np.ndarray) -> np.ndarray:
-        return log_gamma(parameters).sum(axis=-1) - log_gamma(parameters.sum(axis=-1))
-
-    moved = ((dirichlet - prior) * expected_log(dirichlet)).sum(axis=-1)
-    return float((moved + log_normaliser(prior) - log_normaliser(dirichlet)).sum())
-
-
 def _mix(term_topics: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Per document and term: the share-weighted sum of the term's values in the topics."""
     return (term_topics @ shares[:, :, None])[:, :, 0] + 1e-100
@@ -98,30 +79,14 @@ def _posteriors(term_topics: np.ndarray, counts: np.ndarray, prior: np.ndarray)
 def posterior_shares(
     topics: np.ndarray, prior: np.ndarray, vectors: pa.StructArray
 ) -> pa.ListArray:
-    """Per document: its expected shares of ``topics``; zeros if it has no terms."""
+    """Per document: its expected shares of ``topics``; the prior's if it has no terms."""
     shares = np.empty((len(vectors), len(prior)))
     for members, terms, counts in padded_groups(sparse_rows(vectors)):
         posteriors = _posteriors(topics[terms], counts, prior)
-        has_terms = counts.any(axis=1, keepdims=True)
-        shares[members] = has_terms * posteriors / posteriors.sum(axis=1, keepdims=True)
+        shares[members] = posteriors / posteriors.sum(axis=1, keepdims=True)
     return list_array(shares)
 
 
-def document_bounds(
-    models: Sequence[tuple[np.ndarray, np.ndarray]], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """``(model, bound)``: the documents' part of the evidence bound of each ``(topics, prior)``."""
-    bounds = np.zeros(len(models))
-    for batch in batches:
-        for _, terms, counts in padded_groups(sparse_rows(batch["vector"])):
-            for number, (topics, prior) in enumerate(models):
-                term_topics = topics[terms]
-                posteriors = _posteriors(term_topics, counts, prior)
-                fit = counts * np.log(_mix(term_topics, np.exp(expected_log(posteriors))))
-                bounds[number] += fit.sum() - divergence(posteriors, prior)
-    yield pa.record_batch({"model": np.arange(len(models)), "bound": bounds})
-
-
 def expected_counts(
     topics: np.ndarray, prior: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

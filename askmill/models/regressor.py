@@ -1,6 +1,8 @@
 """Predicting a question's log score."""
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -9,9 +11,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.models.features import Fitted
+from askmill.functions.numeric import uniform_draw
+from askmill.models.features import Fitted, weigh_regression_terms
 from askmill.operators.evaluation import regression_targets
-from askmill.operators.sampling import capped_sample, training_rows
+from askmill.operators.sampling import TEST, TRAIN, held_out_rows, training_rows
+from askmill.operators.selection import union_all
+from askmill.runtime import concurrently
+from askmill.settings import SEED
 from askmill.sources.scratch import materialize
 from askmill.sources.tables import small_table
 
@@ -19,13 +25,14 @@ from askmill.sources.tables import small_table
 PENALTY = 0.1
 L1_SHARE = 0.5
 
+# The strengths among which cross-validation chooses.
+CANDIDATE_PENALTIES = (0.01, 0.03, 0.1, 0.3)
 
-def score_examples(corpus: DataFrame, cap: int | None = None) -> DataFrame:
-    """The questions with a non-negative score, and their targets: all, or at most ``cap``."""
-    examples = regression_targets(corpus).select(
-        "id", "actual_score", "log_score", "text", "text_length"
-    )
-    return examples if cap is None else capped_sample(examples, cap)
+
+def score_examples(corpus: DataFrame) -> DataFrame:
+    """The questions with a non-negative score, and their targets."""
+    targets = regression_targets(corpus)
+    return targets.select("id", "actual_score", "log_score", "text", "text_length")
 
 
 def _elastic_net(penalty: float, l1_share: float, **settings) -> LinearRegression:
@@ -49,6 +56,45 @@ def fit_score_regressor(
     return features.then(_fit_or_zero(learner, training_rows(features.rows)))
 
 
+def cross_validate(
+    counted: Fitted,
+    strengths: Sequence[float] = CANDIDATE_PENALTIES,
+    folds: int = 3,
+    seed: int = SEED,
+) -> DataFrame:
+    """Predict each train row at each ``strength`` from the rows outside its own ``fold``.
+
+    ``counted`` is the result of ``count_regression_terms``. Rarities are learnt anew for each fold.
+    """
+    spark = counted.rows.sparkSession
+    fold = F.floor(uniform_draw(F.col("id"), seed, "fold") * folds).cast("int")
+    train = training_rows(counted.rows).withColumn("fold", fold)
+
+    def features_without(left_out: int) -> Fitted:
+        side = F.when(F.col("fold") == left_out, TEST).otherwise(TRAIN)
+        return weigh_regression_terms(Fitted(counted.model, train.withColumn("split", side)))
+
+    def predict(features: Fitted, strength: float) -> DataFrame:
+        rows = held_out_rows(fit_score_regressor(features, penalty=strength).rows)
+        strengths = F.lit(float(strength)).alias("strength")
+        return rows.select("id", strengths, "fold", "log_score", "prediction")
+
+    per_fold = concurrently(spark, [partial(features_without, each) for each in range(folds)])
+    fits = [partial(predict, features, each) for features in per_fold for each in strengths]
+    return materialize(union_all(concurrently(spark, fits)), "cross-validation")
+
+
+def penalty_selection(validated: DataFrame) -> DataFrame:
+    """Each strength's ``cv_rmse``, and whether it ``is_best``. Ties go to the stronger penalty."""
+    error = F.sqrt(F.avg((F.col("prediction") - F.col("log_score")) ** 2))
+    errors = validated.groupBy("strength").agg(error).collect()
+    # Sums of equal errors can differ in their last bits, which must not decide a tie.
+    best = min(errors, key=lambda row: (round(row[1], 12), -row[0]), default=None)
+    rows = [(*row, row == best) for row in errors]
+    schema = "strength double, cv_rmse double, is_best boolean"
+    return small_table(validated.sparkSession, rows, schema)
+
+
 def score_term_weights(
     featurized: DataFrame, penalty: float = PENALTY, l1_share: float = L1_SHARE
 ) -> DataFrame:

@@ -1,17 +1,19 @@
 """Latent Dirichlet allocation: fitting, choosing the number of topics, and applying topics.
 
-MLlib fits the models. Scoring and applying them visits every document, where MLlib's own
-``logLikelihood`` and ``transform`` work on one document at a time and cost many times the fit. The
-same inference runs here on whole Arrow batches.
+MLlib fits, scores and applies the models. The last three functions work with given topics, which
+MLlib cannot take.
 """
 
+import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from askmill.functions.vectors import vector_parts, vector_sum
 from askmill.models.features import Vocabulary, count_vectors
 from askmill.models.kernels import mixtures
 from askmill.operators.topics import best_k, topic_labels
-from askmill.runtime import concurrently
 from askmill.settings import SEED, TOPIC_COUNTS, TOPIC_VOCABULARY, VocabularyLimits
 from askmill.sources.scratch import materialize
 from askmill.sources.tables import small_table
 
+DOCUMENTS_PER_PARTITION = 50_000
+MIN_PARTITIONS = 8
+
 SELECTION_SCHEMA = (
     "k int, log_perplexity double, log_likelihood double, training_time_seconds double"
 )
@@ -51,64 +55,58 @@ def topic_corpus(
     return TopicCorpus(vocabulary, materialize(count_vectors(documents, vocabulary), "counts"))
 
 
-def fit_topic_model(corpus: TopicCorpus, k: int, max_iter: int = 5, seed: int = SEED) -> LDAModel:
-    """Fit ``k`` topics by online variational Bayes; each iteration learns from a 5% mini-batch."""
-    learner = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="counts")
-    if corpus.vocabulary.terms:
-        return learner.fit(corpus.documents)
-    # There is nothing to learn, and perhaps no document at all, which MLlib does not accept.
-    blank = small_table(corpus.documents.sparkSession, [("",)], "text string")
-    return learner.fit(count_vectors(blank, corpus.vocabulary))
-
-
-def _vectors(documents: DataFrame) -> DataFrame:
-    return documents.select(vector_parts(F.col("counts")).alias("vector"))
+@contextmanager
+def _in_fixed_layout(documents: DataFrame) -> Iterator[DataFrame]:
+    """The documents' counts, cached in partitions and in an order that only their ids decide.
 
+    MLlib seeds its random numbers by partition and place, so any other layout would make the
+    topics depend on the cluster.
+    """
+    partitions = max(math.ceil(documents.count() / DOCUMENTS_PER_PARTITION), MIN_PARTITIONS)
+    laid_out = documents.repartition(partitions, "id").sortWithinPartitions("id")
+    cached = laid_out.select("counts").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
 
-def _geometric_means(term_weights: np.ndarray) -> np.ndarray:
-    """From Dirichlet parameters, terms by topics, to the term probabilities of an E step."""
-    return np.exp(mixtures.expected_log(term_weights.T)).T.copy()
 
+def _learner(k: int, max_iter: int = 5, seed: int = SEED) -> LDA:
+    settings = {"optimizer": "online", "subsamplingRate": 1.0, "featuresCol": "counts"}
+    return LDA(k=k, maxIter=max_iter, seed=seed, **settings)
 
-def _fixed_topics(model: LDAModel) -> tuple[np.ndarray, np.ndarray]:
-    """What an E step needs of a model: term probabilities, and the documents' prior."""
-    term_weights = model.topicsMatrix().toArray()
-    return _geometric_means(term_weights), model.estimatedDocConcentration().toArray()
 
+def fit_topic_model(corpus: TopicCorpus, k: int, max_iter: int = 5, seed: int = SEED) -> LDAModel:
+    """Fit ``k`` topics by online variational Bayes, with batches as large as the corpus."""
+    if not corpus.vocabulary.terms:
+        # There is nothing to learn, and perhaps no document at all, which MLlib does not accept.
+        blank = small_table(corpus.documents.sparkSession, [("",)], "text string")
+        return _learner(k, max_iter, seed).fit(count_vectors(blank, corpus.vocabulary))
+    with _in_fixed_layout(corpus.documents) as counts:
+        return _learner(k, max_iter, seed).fit(counts)
 
-def _topic_divergence(model: LDAModel) -> float:
-    """How far a model's topics have moved from their prior."""
-    is_set = model.isSet(model.topicConcentration)
-    prior = model.getTopicConcentration() if is_set else 1 / model.getK()
-    return mixtures.divergence(model.topicsMatrix().toArray().T, np.full(model.vocabSize(), prior))
 
-
-def log_likelihoods(models: Sequence[LDAModel], documents: DataFrame) -> list[float]:
-    """Each model's variational lower bound on the log likelihood of ``documents``, in one pass."""
-    fixed = [_fixed_topics(model) for model in models]
-    parts = _vectors(documents).mapInArrow(
-        partial(mixtures.document_bounds, fixed), "model bigint, bound double"
-    )
-    bounds = dict(parts.groupBy("model").agg(F.sum("bound")).collect())
-    return [bounds.get(n, 0.0) - _topic_divergence(model) for n, model in enumerate(models)]
+def topic_model_scores(model: LDAModel, counts: DataFrame, token_count: int) -> tuple[float, float]:
+    """The log perplexity and the variational bound on the log likelihood, from one pass."""
+    bound = model.logLikelihood(counts)
+    return -bound / token_count, bound
 
 
 def lda_k_selection(corpus: TopicCorpus, ks: Sequence[int] = TOPIC_COUNTS) -> Selection:
-    """Fit a model per k, score each on the same documents, and keep the least perplexed one."""
+    """Fit, score and time a model for each k in turn, and keep the least perplexed one."""
     spark = corpus.documents.sparkSession
     if not corpus.vocabulary.terms:  # perplexity is per term, so no model can be scored
         return Selection(small_table(spark, [], SELECTION_SCHEMA), fit_topic_model(corpus, min(ks)))
 
-    def timed_fit(k: int) -> tuple[LDAModel, float]:
-        started = time.monotonic()
-        return fit_topic_model(corpus, k), round(time.monotonic() - started, 2)
-
-    models, seconds = zip(*concurrently(spark, [partial(timed_fit, k) for k in ks]), strict=True)
-    bounds = log_likelihoods(models, corpus.documents)
-    perplexities = [-bound / corpus.vocabulary.token_count for bound in bounds]
-    rows = zip(ks, perplexities, bounds, seconds, strict=True)
+    models, rows = {}, []
+    with _in_fixed_layout(corpus.documents) as counts:
+        for k in ks:
+            started = time.monotonic()
+            models[k] = _learner(k).fit(counts)
+            fit = topic_model_scores(models[k], counts, corpus.vocabulary.token_count)
+            rows.append((k, *fit, round(time.monotonic() - started, 2)))
     scores = small_table(spark, rows, SELECTION_SCHEMA)
-    return Selection(scores, models[list(ks).index(best_k(scores).first()["k"])])
+    return Selection(scores, models[best_k(scores).first()["k"]])
 
 
 def lda_topics(model: LDAModel, vocabulary: Vocabulary, n: int = 10) -> DataFrame:
@@ -124,18 +122,26 @@ def lda_topics(model: LDAModel, vocabulary: Vocabulary, n: int = 10) -> DataFram
     return topic_labels(terms).select("topic_number", "rank", "topic_label", "word", "weight")
 
 
-def _with_mixture(documents: DataFrame, solve: Callable) -> DataFrame:
-    shares = F.arrow_udf(lambda vectors: solve(vectors), "array<double>")
-    return documents.withColumn("mixture", shares(vector_parts(F.col("counts")))).drop("counts")
-
-
 def document_topics(model: LDAModel, documents: DataFrame) -> DataFrame:
     """Replace ``counts`` by their sum, ``term_count``, and the ``mixture`` of topics as an array.
 
     A document without vocabulary terms has a mixture of zeros.
     """
     sized = documents.withColumn("term_count", vector_sum(F.col("counts")).cast("bigint"))
-    return _with_mixture(sized, partial(mixtures.posterior_shares, *_fixed_topics(model)))
+    mixture = model.getTopicDistributionCol()
+    assigned = model.transform(sized).withColumn("mixture", vector_to_array(F.col(mixture)))
+    return assigned.drop("counts", mixture)
+
+
+def _with_mixture(documents: DataFrame, solve: Callable) -> DataFrame:
+    shares = F.arrow_udf(lambda vectors: solve(vectors), "array<double>")
+    return documents.withColumn("mixture", shares(vector_parts(F.col("counts")))).drop("counts")
+
+
+def _fixed_topics(term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From Dirichlet parameters, terms by topics, to an E step's term probabilities and prior."""
+    k = term_weights.shape[1]
+    return np.exp(mixtures.expected_log(term_weights.T)).T.copy(), np.full(k, 1 / k)
 
 
 def infer_topic_mixtures(
@@ -150,17 +156,23 @@ def infer_topic_mixtures(
     return _with_mixture(documents, solve)
 
 
+def expected_mixtures(documents: DataFrame, term_weights: np.ndarray) -> DataFrame:
+    """Replace ``counts`` by the expected ``mixture`` of topics given as Dirichlet parameters."""
+    solve = partial(mixtures.posterior_shares, *_fixed_topics(term_weights))
+    return _with_mixture(documents, solve)
+
+
 def expected_term_counts(documents: DataFrame, term_weights: np.ndarray) -> np.ndarray:
     """How many occurrences of each term in ``documents`` each topic accounts for.
 
     ``term_weights`` holds the topics' Dirichlet parameters, and the result has its shape: terms by
     topics. Adding the result to a prior is one step of variational learning.
     """
-    k = term_weights.shape[1]
-    topics = [f"topic_{number}" for number in range(k)]
-    credit = partial(mixtures.expected_counts, _geometric_means(term_weights), np.full(k, 1 / k))
+    topics = [f"topic_{number}" for number in range(term_weights.shape[1])]
+    credit = partial(mixtures.expected_counts, *_fixed_topics(term_weights))
     schema = ", ".join(["term_index bigint", *(f"{name} double" for name in topics)])
-    parts = _vectors(documents).mapInArrow(credit, schema)
+    vectors = documents.select(vector_parts(F.col("counts")).alias("vector"))
+    parts = vectors.mapInArrow(credit, schema)
     index, *sums = parts.groupBy("term_index").sum(*topics).toArrow().columns
     counts = np.zeros_like(term_weights)
     counts[index.to_numpy()] = np.column_stack(sums)

@@ -15,6 +15,7 @@ from askmill.operators import cleaning, evaluation
 from askmill.operators.partitioning import spread
 from askmill.operators.sampling import held_out_rows
 from askmill.operators.selection import drop_incomplete
+from askmill.operators.terms import store_tokens
 from askmill.plans.forum import Forum
 from askmill.runtime import concurrently, report
 from askmill.settings import CLASSIFIER_VOCABULARY
@@ -31,17 +32,20 @@ EXPORTS = (
 _EXAMPLE_COLUMNS = ("id", "primary_tag", "split")
 
 
-def _features(forum: Forum, corpus: DataFrame, per_class: int | None = None) -> Fitted:
-    examples = class_examples(corpus, per_class=per_class)
+def _features(forum: Forum) -> Fitted:
+    """Features straight from the raw tables, which are joined and tokenized once."""
+    examples = store_tokens(class_examples(forum.text_corpus))
     return fit_vocabulary_features(examples, forum.stop_words.for_classifier)
 
 
 def classify(forum: Forum, per_class: int | None = None) -> DataFrame:
     """The classification job: train on the stored corpus, judge on test rows, export five results.
 
-    All questions of the classes are used, unless ``per_class`` asks for a sample.
+    The forest learns from all train rows, or from about ``per_class`` of each class.
     """
-    model, rows = fit_tag_classifier(_features(forum, forum.stored_corpus(), per_class))
+    examples = class_examples(forum.stored_corpus(), per_class=per_class)
+    features = fit_vocabulary_features(examples, forum.stop_words.for_classifier)
+    model, rows = fit_tag_classifier(features)
     columns = (*_EXAMPLE_COLUMNS, "label", "prediction", "predicted_label")
     predictions = materialize(rows.select(*columns), "predictions")
     test = held_out_rows(predictions)
@@ -68,7 +72,7 @@ def feature_importances(
 ) -> DataFrame:
     """Export the 20 words that matter most to the forest."""
     forum = Forum(spark, data_dir, output_dir)
-    model, _ = fit_tag_classifier(_features(forum, forum.text_corpus))
+    model, _ = fit_tag_classifier(_features(forum))
     return forum.export("feature_importances", classifier.feature_importances(spark, model))
 
 
@@ -78,7 +82,7 @@ def balanced_tag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Classes are weighted rather than sampled, so no training row is lost.
     """
     forum = Forum(spark, data_dir)
-    _, rows = fit_tag_classifier(_features(forum, forum.text_corpus), SparseForest(balanced=True))
+    _, rows = fit_tag_classifier(_features(forum), SparseForest(balanced=True))
     predictions = materialize(rows.select(*_EXAMPLE_COLUMNS, "predicted_label"), "predictions")
     report("balanced forest", evaluation.per_class_accuracy(held_out_rows(predictions)))
     return predictions
@@ -88,7 +92,7 @@ def compare_tag_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """On one split: the vocabulary forest, a forest on hashed terms and logistic regression."""
     forum = Forum(spark, data_dir)
     stop_words = forum.stop_words.for_classifier
-    examples = materialize(class_examples(forum.text_corpus), "examples")
+    examples = store_tokens(class_examples(forum.text_corpus))
     by_vocabulary, by_hash = concurrently(
         spark,
         [
@@ -117,7 +121,7 @@ def store_classifier(forum: Forum) -> str:
 
     Each model gets a folder of its own, since running streams may still depend on earlier ones.
     """
-    model, _ = fit_tag_classifier(_features(forum, forum.text_corpus))
+    model, _ = fit_tag_classifier(_features(forum))
     path = f"{forum.output_dir}/tag_classifier/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     model.save(path)
     return path

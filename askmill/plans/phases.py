@@ -17,7 +17,7 @@ from askmill.sources.tables import small_table
 
 
 class Job(NamedTuple):
-    """``run(forum, sample)`` writes ``outputs``; model jobs learn from about ``sample`` rows."""
+    """``run(forum, sample)`` writes ``outputs``; the classifier learns from ``sample`` rows."""
 
     run: Callable[[Forum, int | None], object]
     outputs: tuple[str, ...]
@@ -31,8 +31,8 @@ JOBS = {
     CORPUS_NAME: Job(lambda forum, _: ingest.clean(forum), (CORPUS_NAME,)),
     "run_exploration": Job(lambda forum, _: exploration.explore(forum), exploration.EXPORTS),
     "run_classification": Job(_classify, classification.EXPORTS),
-    "run_regression": Job(regression.regress, regression.EXPORTS),
-    "run_topics": Job(topics.discover_topics, topics.EXPORTS),
+    "run_regression": Job(lambda forum, _: regression.regress(forum), regression.EXPORTS),
+    "run_topics": Job(lambda forum, _: topics.discover_topics(forum), topics.EXPORTS),
 }
 
 _BEGUN = "begun"

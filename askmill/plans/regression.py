@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.models import regressor
-from askmill.models.features import fit_regression_features
+from askmill.models.features import (
+    count_regression_terms,
+    fit_regression_features,
+    weigh_regression_terms,
+)
 from askmill.models.regressor import fit_score_regressor, score_examples
 from askmill.operators import evaluation
 from askmill.operators.history import question_history_features
-from askmill.operators.sampling import held_out_rows, train_test_split
+from askmill.operators.sampling import TRAIN, held_out_rows, train_test_split
 from askmill.operators.summaries import describe_numeric
 from askmill.plans.forum import Forum
 from askmill.runtime import concurrently, report
@@ -26,12 +30,9 @@ def _text_predictions(forum: Forum, examples: DataFrame) -> DataFrame:
     return rows.select("id", "split", "actual_score", "log_score", "prediction")
 
 
-def regress(forum: Forum, cap: int | None = None) -> DataFrame:
-    """The regression job: train on the stored corpus, judge on test rows, export three results.
-
-    All questions with a non-negative score are used, unless ``cap`` asks for a sample.
-    """
-    predictions = _text_predictions(forum, score_examples(forum.stored_corpus(), cap))
+def regress(forum: Forum) -> DataFrame:
+    """The regression job: train on the stored corpus, judge on test rows, export three results."""
+    predictions = _text_predictions(forum, score_examples(forum.stored_corpus()))
     predictions = materialize(evaluation.with_predicted_score(predictions), "predictions")
     report("targets", describe_numeric(predictions, ["actual_score", "log_score"]))
     test = held_out_rows(predictions)
@@ -49,6 +50,35 @@ def run_regression(spark: SparkSession, data_dir: str, output_dir: str | None =
     return regress(Forum(spark, data_dir, output_dir).store_corpus())
 
 
+def tune_score_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Choose the score model's penalty by cross-validation, refit with it and judge on test rows.
+
+    This tells a weak signal from too strong a penalty. Returns each train question's prediction
+    at every strength, and each test question's at the best.
+    """
+    forum = Forum(spark, data_dir, output_dir)
+    examples = train_test_split(score_examples(forum.text_corpus))
+    counted = count_regression_terms(examples, forum.stop_words.for_regression)
+    validated = regressor.cross_validate(counted)
+    selection = regressor.penalty_selection(validated)
+    best = selection.where("is_best").first()
+    penalty = best.strength if best else regressor.PENALTY
+
+    refitted = fit_score_regressor(weigh_regression_terms(counted), penalty=penalty).rows
+    test = held_out_rows(refitted).select("id", "split", "actual_score", "log_score", "prediction")
+    test = materialize(test.withColumn("strength", F.lit(penalty)), "predictions")
+    metrics = evaluation.regression_metrics(evaluation.with_predicted_score(test))
+    forum.export_all({"penalty_selection": selection, "regression_metrics": metrics})
+    return (
+        validated.withColumn("split", F.lit(TRAIN))
+        .unionByName(test, allowMissingColumns=True)
+        .join(F.broadcast(selection), "strength")
+        .select("id", "strength", "split", "fold", "log_score", "prediction", "cv_rmse", "is_best")
+    )
+
+
 def score_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's weight in the score model, solved to convergence on all its questions."""
     forum = Forum(spark, data_dir)

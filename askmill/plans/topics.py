@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from askmill.models import topic_model
 from askmill.models.topic_model import SELECTION_SCHEMA, TopicCorpus, fit_topic_model
 from askmill.operators import topics
-from askmill.operators.sampling import capped_sample
 from askmill.operators.summaries import with_year
 from askmill.plans.forum import Forum
 from askmill.sources.exports import export_path, read_export
@@ -20,21 +19,16 @@ DISTRIBUTION_SCHEMA = "dominant_topic int, topic_label string, count bigint"
 
 
 def _vectorized(forum: Forum, corpus: DataFrame) -> TopicCorpus:
-    documents = with_year(corpus).select("id", "year", "text")
-    return topic_model.topic_corpus(documents, forum.stop_words.for_topics)
+    return topic_model.topic_corpus(corpus, forum.stop_words.for_topics)
 
 
 def _assignments(model: LDAModel, corpus: TopicCorpus) -> DataFrame:
     return topics.dominant_topic(topic_model.document_topics(model, corpus.documents))
 
 
-def discover_topics(forum: Forum, cap: int | None = None) -> dict[str, DataFrame]:
-    """The topic job: choose a model of the stored corpus, assign questions, export three results.
-
-    All questions are used, unless ``cap`` asks for a sample.
-    """
-    stored = forum.stored_corpus()
-    corpus = _vectorized(forum, stored if cap is None else capped_sample(stored, cap))
+def discover_topics(forum: Forum) -> dict[str, DataFrame]:
+    """The topic job: model the stored corpus, assign every question, export three results."""
+    corpus = _vectorized(forum, forum.stored_corpus().select("id", "text"))
     scores, model = topic_model.lda_k_selection(corpus)
     terms = topic_model.lda_topics(model, corpus.vocabulary)
     distribution = topics.topic_distribution(_assignments(model, corpus), terms)
@@ -79,7 +73,7 @@ def topic_headline(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lda_k_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, score and export models with 5, 8, 10 and 12 topics, and mark the best."""
     forum = Forum(spark, data_dir, output_dir)
-    corpus = _vectorized(forum, forum.text_corpus)
+    corpus = _vectorized(forum, forum.tokenized_corpus())
     scores, best = topic_model.lda_k_selection(corpus)
     return forum.export("lda_k_selection", scores).select(
         "k",
@@ -95,7 +89,7 @@ def lda_topics(
 ) -> DataFrame:
     """Fit ``k`` topics and export each one's ten heaviest words, with weights and a label."""
     forum = Forum(spark, data_dir, output_dir)
-    corpus = _vectorized(forum, forum.text_corpus)
+    corpus = _vectorized(forum, forum.tokenized_corpus())
     terms = topic_model.lda_topics(fit_topic_model(corpus, k), corpus.vocabulary)
     return forum.export("lda_topics", terms)
 
@@ -103,7 +97,7 @@ def lda_topics(
 def document_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Every question's mixture of ``k`` learnt topics, with its dominant topic marked."""
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, forum.text_corpus)
+    corpus = _vectorized(forum, forum.tokenized_corpus())
     mixtures = topic_model.document_topics(fit_topic_model(corpus, k), corpus.documents)
     rows = topics.mixture_rows(mixtures)
     return rows.select("id", "topic_number", "term_count", "weight", "is_dominant")
@@ -112,7 +106,7 @@ def document_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS)
 def topic_trends(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Each learnt topic's share of the questions of each year, under one model for all years."""
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, forum.text_corpus)
+    corpus = _vectorized(forum, with_year(forum.tokenized_corpus("creationdate")))
     model = fit_topic_model(corpus, k)
     terms = topic_model.lda_topics(model, corpus.vocabulary)
     return topics.topic_trends(_assignments(model, corpus), terms, k)
@@ -124,7 +118,8 @@ def lda_topic_coherence(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP
     Perplexity rates a model as a whole; this tells which of its topics are worth showing.
     """
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, forum.text_corpus)
+    tokens = forum.tokenized_corpus()
+    corpus = _vectorized(forum, tokens)
     terms = topic_model.lda_topics(fit_topic_model(corpus, k), corpus.vocabulary)
     described = topics.describe_topics(terms).drop("words")
-    return described.join(topics.topic_coherence(forum.text_corpus, terms), "topic_number")
+    return described.join(topics.topic_coherence(tokens, terms), "topic_number")

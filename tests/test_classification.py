@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 
 from askmill.models import classifier
 from askmill.models.features import fit_vocabulary_features
@@ -89,6 +90,22 @@ def test_the_most_important_words_are_typical_of_a_class(predictions, members, o
     assert sum(is_typical(row["word"]) for row in words) >= 15
 
 
+def test_importances_of_our_forest_and_of_mllib_name_class_words(spark, odd_dir):
+    features = fit_vocabulary_features(classifier.class_examples(Forum(spark, odd_dir).corpus), [])
+    stock, _ = classifier.fit_tag_classifier(features, RandomForestClassifier(seed=1))
+    for ranking in (
+        classification.feature_importances(spark, odd_dir),
+        classifier.feature_importances(spark, stock),
+    ):
+        words = [word for _, _, word, _ in sorted_rows(ranking)]
+        assert len(words) == 20 and all(word.startswith(CLASSES) for word in words[:5])
+
+
+def test_a_large_forum_gives_every_class_a_fair_recall(spark, large_dir):
+    found = recalls(held_out(classification.balanced_tag_classifier(spark, large_dir).collect()))
+    assert min(found) >= 0.6 and sum(found) / len(found) >= 0.75
+
+
 def test_balancing_lifts_the_small_classes(spark, sample_dir, predictions):
     rows = classification.balanced_tag_classifier(spark, sample_dir).collect()
     balanced, plain = recalls(held_out(rows)), recalls(held_out(predictions))

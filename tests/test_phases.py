@@ -1,11 +1,17 @@
 """Running all jobs in order, resuming, and the command line."""
 
 import logging
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from askmill import cli
+from askmill.models.classifier import class_examples
+from askmill.models.regressor import score_examples
+from askmill.operators.sampling import held_out_rows, train_test_split
 from askmill.plans import phases, reporting
+from askmill.plans.export_orders import SMALL_EXPORTS
 from askmill.plans.forum import Forum
 from askmill.sources.csv_files import QUESTION_HEADER, TAG_HEADER
 from tests import brute_force, forums
@@ -34,6 +40,14 @@ def test_two_starts_confirm_all_nineteen_outputs(finished):
         assert row_count == len(stored)
 
 
+def test_each_small_export_is_one_ordered_file(finished):
+    _, output, _ = finished
+    for folder in Path(output).glob("*.csv"):
+        assert folder.stem not in SMALL_EXPORTS or len(list(folder.glob("part-*"))) == 1
+    ks = [int(row["k"]) for row in read_csv_export(output, "lda_k_selection")]
+    assert ks in ([5, 8, 10, 12], [])
+
+
 def test_the_report_tables_agree_with_the_exports_that_they_come_from(spark, finished):
     data_dir, output, _ = finished
     for name, _, _, row_count in reporting.run_report(spark, data_dir, output).collect():
@@ -49,6 +63,20 @@ def test_the_report_tables_agree_with_the_exports_that_they_come_from(spark, fin
     assert column("report/topic_size_ranking", "count") == topic_sizes
     assert sorted(column("report/topic_summary", "count")) == topic_sizes
     assert set(column("report/topic_word_matrix", "weight")) <= {0, *column("lda_topics", "weight")}
+    for ranking, source, field in (
+        ("tag_score_ranking", "avg_score_by_tag", "avg_score"),
+        ("class_accuracy_ranking", "per_class_accuracy", "accuracy"),
+        ("word_importance_ranking", "feature_importances", "importance"),
+    ):
+        assert column(f"report/{ranking}", field) == sorted(column(source, field)[:20])
+    if tested:
+        points = [column("length_vs_score", field) for field in ("text_length", "score")]
+        correlation = pytest.approx(np.corrcoef(points)[0, 1])
+        assert column("report/scatter_correlation", "correlation") == [correlation]
+        logs = [column("regression_predictions", field) for field in ("log_score", "prediction")]
+        assert column("report/prediction_range", "min_value") == [np.min(logs)]
+        assert column("report/prediction_range", "max_value") == [np.max(logs)]
+        assert column("report/topic_headline", "total_documents") == [sum(topic_sizes)]
 
 
 def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, odd_dir, tmp_path, monkeypatch):
@@ -92,4 +120,12 @@ def test_the_command_line_runs_from_two_csv_files_on_a_sample(spark, tmp_path, c
         assert cli.main(["--input", str(tmp_path), "--output", str(output), "--sample", "90"]) == 0
     assert caplog.text.count("status=CONFIRMED") == 19
     assert "after_tag_join=" in caplog.text and "measure=log_score" in caplog.text
-    assert sum(int(row["count"]) for row in read_csv_export(output, "topic_distribution")) <= 90
+
+    corpus = Forum(spark, str(tmp_path), str(output)).stored_corpus()
+    assigned = sum(int(row["count"]) for row in read_csv_export(output, "topic_distribution"))
+    assert assigned == corpus.count() > 90
+    for name, examples in (
+        ("classification_results", class_examples(corpus)),
+        ("regression_predictions", train_test_split(score_examples(corpus))),
+    ):
+        assert len(read_csv_export(output, name)) == held_out_rows(examples).count()

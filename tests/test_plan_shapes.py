@@ -5,7 +5,7 @@ import re
 import pytest
 
 from askmill.operators.summaries import question_metadata
-from askmill.plans import examples, exploration, ingest, tags, text
+from askmill.plans import examples, exploration, ingest, tags, text, topics
 from askmill.plans.forum import Forum
 from askmill.sources import scratch
 from tests.support import session_settings
@@ -13,8 +13,14 @@ from tests.support import session_settings
 
 @pytest.fixture
 def plan_of(spark, capsys, monkeypatch):
-    """Gives the plan of a result, preceded by those of the scratch tables made since last asked."""
-    store = scratch._store
+    """Gives the plan of a result, preceded by those of all that was stored or fetched for it."""
+    store, frame = scratch._store, type(spark.range(0))
+
+    def explained(action):
+        return lambda rows: rows.explain("formatted") or action(rows)
+
+    for name in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(frame, name, explained(getattr(frame, name)))
 
     def explain_and_store(rows, folder):
         rows.explain("formatted")
@@ -67,6 +73,10 @@ def test_summaries_shuffle_no_text_and_build_no_tag_lists(spark, odd_dir, plan_o
         text.remove_stop_words,
         text.build_vocabulary,
         text.tf_idf,
+        text.topic_corpus,
+        text.word_embeddings,
+        topics.lda_topics,
+        topics.lda_topic_coherence,
         text.hashed_term_counts,
         text.distinctive_terms,
         text.class_vocabulary_overlap,

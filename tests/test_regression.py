@@ -42,6 +42,27 @@ def test_the_job_predicts_every_question_and_exports_the_test_rows(spark, sample
     assert sum(int(row["count"]) for row in buckets) == len(test)
 
 
+def test_cross_validation_finds_a_penalty_that_beats_the_mean(spark, sample_dir, tmp_path):
+    rows = regression.tune_score_regression(spark, sample_dir, str(tmp_path)).toPandas()
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert sorted(rows[rows.is_best].id) == sorted(row["id"] for row in eligible(sample_dir))
+    assert set(train.groupby("id").size()) == {4} and set(train.fold) == {0, 1, 2}
+    assert test.fold.isna().all() and test.is_best.all()
+
+    errors = {s: math.sqrt(squared_error(r, "prediction")) for s, r in train.groupby("strength")}
+    np.testing.assert_allclose(rows.cv_rmse, rows.strength.map(errors))
+    assert set(test.strength) == {min(errors, key=errors.get)}
+    assert min(errors.values()) < 0.98 * train.log_score.std()
+    exported = [float(row["cv_rmse"]) for row in read_csv_export(tmp_path, "penalty_selection")]
+    assert exported == pytest.approx(list(errors.values()))
+    rmse = float(read_csv_export(tmp_path, "regression_metrics")[0]["value"])
+    assert rmse == pytest.approx(math.sqrt(squared_error(test, "prediction")))
+
+
+def test_cross_validation_of_no_rows_gives_none(spark, empty_dir):
+    assert regression.tune_score_regression(spark, empty_dir).isEmpty()
+
+
 def test_a_planted_word_is_recovered_from_raw_text(spark):
     rng = random.Random(1)
     contents = [" ".join(rng.sample(["gold", *"abcdefgh"], 4)) for _ in range(300)]

@@ -7,13 +7,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LDA
 
 from askmill.models import topic_model
 from askmill.models.kernels import mixtures
 from askmill.operators import topics
 from askmill.plans import topics as plans
-from askmill.plans.forum import Forum
 from askmill.plans.text_sql import TOPIC_CORPUS_SQL
 from askmill.sources.tables import small_table
 from tests import brute_force, forums
@@ -37,30 +35,21 @@ def terms(spark):
     return small_table(spark, rows, "topic_number int, rank int, word string, weight double")
 
 
-def test_the_special_functions_match_the_standard_library():
+def test_digamma_matches_the_standard_library():
     x = np.geomspace(1e-3, 1e9, 60)
     log_gamma = np.vectorize(math.lgamma)
-    np.testing.assert_allclose(mixtures.log_gamma(x), log_gamma(x), rtol=1e-12, atol=1e-9)
     slope = (log_gamma(x * (1 + 1e-5)) - log_gamma(x * (1 - 1e-5))) / (2e-5 * x)
     np.testing.assert_allclose(mixtures.digamma(x), slope, rtol=1e-6)
 
 
-def test_likelihoods_equal_mllib(two_subjects):
-    documents = two_subjects.documents
-    models = [
-        topic_model.fit_topic_model(two_subjects, k=3),
-        LDA(k=2, maxIter=3, topicConcentration=0.9, seed=1, featuresCol="counts").fit(documents),
-    ]
-    expected = [model.logLikelihood(documents) for model in models]
-    assert topic_model.log_likelihoods(models, documents) == pytest.approx(expected, rel=1e-4)
-
+def test_scores_ignore_partitioning_and_equal_mllib(two_subjects):
+    def scores(corpus):
+        return topic_model.lda_k_selection(corpus, ks=[3]).scores.first()[:3]
 
-def test_the_likelihood_of_many_similar_topics_equals_mllib(spark, large_dir):
-    forum = Forum(spark, large_dir)
-    corpus = topic_model.topic_corpus(forum.text_corpus.select("text"), forum.stop_words.for_topics)
-    model = topic_model.fit_topic_model(corpus, k=10)
-    expected = pytest.approx([model.logLikelihood(corpus.documents)], rel=1e-4)
-    assert topic_model.log_likelihoods([model], corpus.documents) == expected
+    shuffled = two_subjects._replace(documents=two_subjects.documents.repartition(5))
+    assert scores(shuffled) == pytest.approx(scores(two_subjects), rel=1e-9)
+    model = topic_model.fit_topic_model(two_subjects, k=3)
+    assert scores(shuffled)[1] == pytest.approx(model.logPerplexity(shuffled.documents), rel=1e-3)
 
 
 def test_mixtures_equal_mllib(two_subjects):
@@ -154,6 +143,10 @@ def test_no_model_is_less_perplexed_than_the_counts_allow(spark, odd_dir):
         assert row.token_count == n.sum()
         assert entropy <= row.log_perplexity == pytest.approx(-row.log_likelihood / n.sum())
 
+    (headline,) = plans.topic_headline(spark, odd_dir).collect()
+    assert headline[:2] == (rows[0].k, pytest.approx(rows[0].log_perplexity, rel=1e-9))
+    assert headline.total_documents == len(brute_force.corpus(odd_dir))
+
 
 def test_topic_words_are_ranked_vocabulary_terms(spark, odd_dir):
     vocabulary = set(run_sql(TOPIC_CORPUS_SQL, odd_dir)["term"].to_pylist())
