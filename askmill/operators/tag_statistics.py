@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmill.functions.numeric import rounded_mean, rounded_ratio, sum_or_zero
+from askmill.functions.numeric import rounded_ratio, sum_or_zero
 from askmill.functions.posts import creation_month
 from askmill.operators.cleaning import distinct_tags
 from askmill.operators.ranking import top_k, top_k_per_group
@@ -63,16 +63,13 @@ def top_tags_over_time(
 
 
 def monthly_tag_scores(questions: DataFrame, question_tags: DataFrame) -> DataFrame:
-    """Questions and their mean score per tag and month, given distinct ``(id, tag)`` rows.
-
-    ``questions`` may be a stream.
-    """
+    """Questions and their summed scores per tag and month, given distinct ``(id, tag)`` rows."""
     month = creation_month(F.col("creationdate")).alias("month")
     dated = questions.where(F.col("creationdate").isNotNull()).select("id", month, "score")
     return (
         dated.join(question_tags, "id")
         .groupBy("tag", "month")
-        .agg(F.count("*").alias("count"), rounded_mean(F.col("score")).alias("avg_score"))
+        .agg(F.count("*").alias("count"), F.sum("score").alias("score_sum"))
     )
 
 

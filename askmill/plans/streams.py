@@ -11,7 +11,7 @@ from askmill.operators.updates import ScoreTotals
 from askmill.plans.classification import store_classifier
 from askmill.plans.forum import Forum
 from askmill.plans.ingest import flat_tag_lists
-from askmill.sources.scratch import materialize
+from askmill.sources.key_ranges import store_by_key
 from askmill.streaming.dashboards import CurrentScores, TagTrends, TopTags
 from askmill.streaming.feeds import replay
 from askmill.streaming.posts import CleanQuestions, TagLists, TagPredictions
@@ -21,8 +21,8 @@ from askmill.streaming.text import OnlineTopics, TermFrequencies
 def stream_clean_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean questions as they arrive, attach their known tags and append them to a corpus."""
     forum = Forum(spark, data_dir)
-    job = CleanQuestions(forum.output_dir, materialize(collect_tags(forum.tags), "tag-lists"))
-    corpus = replay(forum.questions, job)
+    tag_lists = store_by_key(collect_tags(forum.tags), "id", "tag-lists")
+    corpus = replay(forum.questions, CleanQuestions(forum.output_dir, tag_lists))
     return corpus.select("id", "creationdate", "score", "text", "text_length", "tags_string")
 
 
@@ -41,14 +41,14 @@ def stream_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tracked tags' monthly counts and mean scores current as questions arrive."""
     forum = Forum(spark, data_dir)
-    job = TagTrends(forum.output_dir, materialize(tracked_tags(forum.tags), "tracked-tags"))
+    job = TagTrends(forum.output_dir, store_by_key(tracked_tags(forum.tags), "id", "tracked-tags"))
     return replay(forum.questions, job)
 
 
 def stream_closed_vs_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the comparison of closed and open questions current as questions change."""
     forum = Forum(spark, data_dir)
-    members = materialize(tagged_ids(forum.tags), "tagged").withColumn("uses", F.lit(1))
+    members = store_by_key(tagged_ids(forum.tags), "id", "tagged").withColumn("uses", F.lit(1))
     totals = ScoreTotals(forum.output_dir, "status", members)
     totals.start(forum.questions)
     return replay(forum.table("question_updates"), CurrentScores(totals))
@@ -57,7 +57,7 @@ def stream_closed_vs_open(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep term and document frequencies, and with them rarities, current as questions arrive."""
     forum = Forum(spark, data_dir)
-    tagged = materialize(tagged_ids(forum.tags), "tagged")
+    tagged = store_by_key(tagged_ids(forum.tags), "id", "tagged")
     job = TermFrequencies(forum.output_dir, tagged, forum.stop_words.for_classifier)
     return replay(forum.questions, job)
 
@@ -74,7 +74,7 @@ def stream_tag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep ten topics learning from arriving questions. Returns their ten heaviest words each."""
     forum = Forum(spark, data_dir)
-    tagged = materialize(tagged_ids(forum.tags), "tagged")
+    tagged = store_by_key(tagged_ids(forum.tags), "id", "tagged")
     ignored = (*forum.stop_words.for_topics, "")  # the empty term would head every topic
     job = OnlineTopics(TermFrequencies(forum.output_dir, tagged, ignored))
     return replay(forum.questions, job)

@@ -5,6 +5,6 @@ trigger, and ``read()``, which gives the current result. It keeps its checkpoint
 one folder and resumes from there without losing or repeating rows.
 
 No row is ever too late, so there are no watermarks and state never expires. Spark's state store
-therefore holds only small key spaces, such as tags and months. State per question or per term
-lies in stored tables, of which each batch writes just the rows that it changes.
+therefore holds only the small key space of tags. State per question or per term
+lies in stored tables, of which a batch reads just its key ranges and writes just its own rows.
 """

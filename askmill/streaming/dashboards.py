@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from askmill.functions.numeric import rounded_ratio
 from askmill.operators.ranking import number_first
 from askmill.operators.selection import drop_incomplete
 from askmill.operators.tag_statistics import monthly_tag_scores, tag_counts
 from askmill.operators.updates import ScoreTotals
+from askmill.sources.key_ranges import key_ranges
 from askmill.sources.versioned import VersionedTable
 from askmill.streaming.feeds import for_each_batch
 
@@ -23,12 +25,15 @@ class TopTags:
     n: int = 50
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return for_each_batch(tag_counts(feed), self.folder, self._publish, mode="complete")
+        return for_each_batch(tag_counts(feed), self.folder, self._publish, mode="update")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _publish(self, version: int, counts: DataFrame) -> None:
+    def _publish(self, version: int, changed: DataFrame) -> None:
+        # Counts only grow, so a tag that did not change can lead only if it led before.
+        leaders = self._table.read(before=version).drop("rank")
+        counts = leaders.unionByName(changed).groupBy("tag").agg(F.max("count").alias("count"))
         self._table.publish(version, number_first(counts, [F.desc("count"), "tag"], self.n, "rank"))
 
     @property
@@ -41,24 +46,35 @@ class TopTags:
 class TagTrends:
     """Keeps monthly counts and mean scores per tag; a late question counts in its own month.
 
-    ``question_tags`` has distinct ``(id, tag)`` rows. Every batch reads it, so store it first.
+    ``question_tags`` has distinct ``(id, tag)`` rows. Store it with ``store_by_key``.
     """
 
     folder: str
     question_tags: DataFrame
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        months = monthly_tag_scores(drop_incomplete(feed), self.question_tags)
-        return for_each_batch(months, self.folder, self._table.upsert, mode="update")
+        return for_each_batch(feed, self.folder, self.add)
+
+    def add(self, version: int, questions: DataFrame) -> None:
+        """Add a batch to the totals, which have a row per tracked tag and month."""
+        tags = self.question_tags.where(key_ranges(questions, "id"))
+        totals = (
+            monthly_tag_scores(drop_incomplete(questions), tags)
+            .unionByName(self._table.read(before=version))
+            .groupBy("tag", "month")
+            .agg(*(F.sum(name).alias(name) for name in ("count", "score_sum")))
+        )
+        self._table.publish(version, totals)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        mean = rounded_ratio(F.col("score_sum"), F.col("count"))
+        return self._table.read().withColumn("avg_score", mean).drop("score_sum")
 
     @property
     def _table(self) -> VersionedTable:
         spark = self.question_tags.sparkSession
-        schema = "tag string, month string, count bigint, avg_score double"
-        return VersionedTable(spark, f"{self.folder}/months", schema, ["tag", "month"])
+        schema = "tag string, month string, count bigint, score_sum bigint"
+        return VersionedTable(spark, f"{self.folder}/months", schema)
 
 
 @dataclass(frozen=True)

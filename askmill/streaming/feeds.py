@@ -33,17 +33,12 @@ def read_feed(
     return reader.schema(schema).parquet(inbox)
 
 
-def checkpointed(rows: DataFrame, job_folder: str, mode: str = "append") -> DataStreamWriter:
-    """A writer that records its progress in a job's folder."""
-    writer = rows.writeStream.outputMode(mode)
-    return writer.option("checkpointLocation", f"{job_folder}/checkpoint")
-
-
 def for_each_batch(
     rows: DataFrame, job_folder: str, store: Callable[[int, DataFrame], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that calls ``store(version, batch)``, again with the same version after a stop."""
-    writer = checkpointed(rows, job_folder, mode)
+    checkpoint = f"{job_folder}/checkpoint"
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(lambda batch, number: store(number, batch))
 
 

@@ -10,31 +10,58 @@ from pyspark.sql.streaming import DataStreamWriter
 from askmill.models.classifier import predict_tags
 from askmill.operators import cleaning
 from askmill.operators.selection import drop_incomplete
-from askmill.sources.corpus import CORPUS_SCHEMA
+from askmill.operators.updates import merge_into_corpus
+from askmill.sources import folders
+from askmill.sources.corpus import CORPUS_COLUMNS, append_to_corpus, corpus_path, read_corpus
+from askmill.sources.key_ranges import key_ranges
 from askmill.sources.versioned import VersionedTable
-from askmill.streaming.feeds import checkpointed, for_each_batch
+from askmill.streaming.feeds import for_each_batch
 
 
 @dataclass(frozen=True)
 class CleanQuestions:
-    """Cleans arriving questions, attaches their tags and appends them to a Parquet corpus.
+    """Cleans arriving questions, attaches their tags and appends them to a folder's corpus.
 
-    ``collected_tags`` is the result of ``collect_tags``. Every batch reads it, so store it first.
+    ``collected_tags`` is the result of ``collect_tags``. Store it with ``store_by_key``, and a
+    batch reads only the ranges of its own ids.
     """
 
     folder: str
     collected_tags: DataFrame
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        clean = cleaning.corpus_to_store(feed, self.collected_tags)
-        return checkpointed(clean, self.folder).format("parquet").option("path", self._path)
+        # Until the first question arrives, the corpus is there but empty.
+        folders.mark_complete(self.collected_tags.sparkSession, corpus_path(self.folder))
+        return for_each_batch(feed, self.folder, self.add)
+
+    def add(self, version: int, questions: DataFrame) -> None:
+        """Append the clean rows of one batch."""
+        tags = self.collected_tags.where(key_ranges(questions, "id"))
+        clean = cleaning.corpus_to_store(questions, tags)
+        append_to_corpus(clean, corpus_path(self.folder), version)
 
     def read(self) -> DataFrame:
-        return self.collected_tags.sparkSession.read.schema(CORPUS_SCHEMA).parquet(self._path)
+        spark = self.collected_tags.sparkSession
+        return read_corpus(spark, corpus_path(self.folder), CORPUS_COLUMNS)
 
-    @property
-    def _path(self) -> str:
-        return f"{self.folder}/corpus"
+
+@dataclass(frozen=True)
+class MergedUpdates:
+    """Merges arriving question updates into a folder's corpus. Store ``tags`` by ``id`` first."""
+
+    folder: str
+    tags: DataFrame
+
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        # A merge ignores updates that it has seen, so a repeated batch needs no version.
+        return for_each_batch(feed, f"{self.folder}/merges", lambda _, batch: self.merge(batch))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Insert, replace and remove the rows that one batch changes."""
+        merge_into_corpus(self.tags.sparkSession, corpus_path(self.folder), updates, self.tags)
+
+    def read(self) -> DataFrame:
+        return read_corpus(self.tags.sparkSession, corpus_path(self.folder))
 
 
 @dataclass(frozen=True)

@@ -4,30 +4,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from askmill.functions.numeric import inverse_document_frequency
+from askmill.functions.text import remove_stop_words
 from askmill.models.features import Vocabulary, count_vectors
-from askmill.models.topic_model import expected_term_counts
+from askmill.models.topic_model import expected_mixtures, expected_term_counts
 from askmill.operators.cleaning import clean_questions
 from askmill.operators.partitioning import spread
 from askmill.operators.ranking import rank_terms
-from askmill.operators.terms import select_vocabulary, term_frequencies
+from askmill.operators.terms import select_vocabulary, term_frequencies, tokenized
 from askmill.operators.topics import topic_labels
 from askmill.settings import CLASSIFIER_VOCABULARY, SEED, TOPIC_VOCABULARY, VocabularyLimits
+from askmill.sources.key_ranges import key_ranges
 from askmill.sources.scratch import temporary_table
 from askmill.sources.tables import small_table
 from askmill.sources.versioned import VersionedTable
 from askmill.streaming.feeds import for_each_batch
 
+_WORD_COUNTS = "word string, counts array<double>"
+
 
 @dataclass(frozen=True)
 class TermFrequencies:
     """Keeps the occurrences and document counts of all terms, so that rare ones can catch up.
 
-    Only questions in ``tagged_ids`` count. Every batch reads that table, so store it first.
+    Only questions in ``tagged_ids`` count. Store that table with ``store_by_key``.
     """
 
     folder: str
@@ -41,11 +45,15 @@ class TermFrequencies:
     def documents(self, questions: DataFrame) -> DataFrame:
         """The ``text`` of those ``questions`` that belong to the corpus."""
         texts = clean_questions(spread(questions)).select("id", "text")
-        return texts.join(self.tagged_ids, "id", "left_semi")
+        return texts.join(self.tagged_ids.where(key_ranges(questions, "id")), "id", "left_semi")
 
     def add(self, version: int, questions: DataFrame) -> None:
         """Add a batch's counts to the stored counts of the terms that occur in it."""
-        counts = term_frequencies(self.documents(questions), self.stop_words)
+        self.add_documents(version, self.documents(questions))
+
+    def add_documents(self, version: int, documents: DataFrame) -> None:
+        """:meth:`add` for the result of :meth:`documents`, tokenized or not."""
+        counts = term_frequencies(documents, self.stop_words)
         with temporary_table(counts, "frequencies") as arrived:
             totals = (
                 arrived.unionByName(self._table.lookup(arrived, before=version))
@@ -78,7 +86,11 @@ class OnlineTopics:
     This is streaming variational Bayes (Broderick et al., 2013): the topics so far are the prior
     for the next batch, which adds the term occurrences that each topic accounts for. MLlib's LDA
     cannot continue from a model. With ``retention`` below 1 older batches fade, so topics can
-    drift. The vocabulary is chosen anew for each batch, so new terms can enter.
+    drift.
+
+    Every occurrence of every term is learnt, and kept in a stored table with a row per term. The
+    ``limits.size`` commonest terms so far tell what a question is about, and its other terms
+    follow its mixture. So a term loses nothing by entering the vocabulary late or by leaving it.
     """
 
     frequencies: TermFrequencies
@@ -94,38 +106,81 @@ class OnlineTopics:
 
     def learn(self, version: int, questions: DataFrame) -> None:
         """Store the model that results from the one before ``version`` and these questions."""
-        self.frequencies.add(version, questions)
-        vocabulary = self.frequencies.vocabulary(self.limits)
-        if not vocabulary.terms:
-            return
-        earlier = dict(self._table.read(before=version).select("word", "counts").collect())
-        kept = np.array([earlier.get(term, [0.0] * self.k) for term in vocabulary.terms])
-        kept *= self.retention
+        with temporary_table(tokenized(self.frequencies.documents(questions)), "tokens") as tokens:
+            self.frequencies.add_documents(version, tokens)
+            guides = self.frequencies.vocabulary(self.limits._replace(min_df=1))
+            terms = remove_stop_words(F.col("tokens"), self.frequencies.stop_words)
+            vectors = count_vectors(tokens.withColumn("words", terms), guides)
+            with temporary_table(vectors, "counts") as documents:
+                with temporary_table(self._credit(version, documents, guides), "learnt") as added:
+                    earlier = self._faded(self._counts.lookup(added, before=version), version)
+                    totals = self._sum_by_word(added.unionByName(earlier))
+                    self._counts.upsert(version, totals.withColumn("version", F.lit(version)))
+        self._publish(version)
+
+    def learnt_counts(self) -> DataFrame:
+        """``(word, counts)``: the occurrences of every term that each topic accounts for."""
+        return self._faded(self._counts.read(), self._counts.latest_version() or 0)
 
-        # The first guess is random, since equal topics would stay equal.
-        added = np.random.default_rng([self.seed, version]).gamma(100, 0.01, kept.shape)
-        vectors = count_vectors(self.frequencies.documents(questions), vocabulary)
-        with temporary_table(vectors, "counts") as documents:
-            for _ in range(self.passes):
-                added = expected_term_counts(documents, self._prior + kept + added)
+    def read(self) -> DataFrame:
+        return self._topics.read()
 
-        counts = kept + added
-        weights = (self._prior + counts) / (self._prior + counts).sum(axis=0)
-        rows = zip(vocabulary.terms, counts.tolist(), weights.tolist(), strict=True)
-        self._table.publish(version, small_table(questions.sparkSession, rows, self._table.schema))
+    def _credit(self, version: int, documents: DataFrame, guides: Vocabulary) -> DataFrame:
+        """``(word, counts)``: each term's occurrences in the batch, shared among the topics."""
+        if not guides.terms:  # no question so far has had any term
+            return small_table(documents.sparkSession, [], _WORD_COUNTS)
+        words = guides.table.select(F.col("term").alias("word"))
+        stored = self._counts.read(before=version).join(words, "word", "left_semi")
+        earlier = dict(self._faded(stored, version).collect())
+        prior = self._prior + np.array([earlier.get(term, [0.0] * self.k) for term in guides.terms])
 
-    def read(self) -> DataFrame:
-        entries = F.posexplode("weights").alias("topic_number", "weight")
-        weights = self._table.read().select("word", entries)
+        # The first guess is random, since equal topics would stay equal.
+        added = np.random.default_rng([self.seed, version]).gamma(100, 0.01, prior.shape)
+        for _ in range(self.passes):
+            added = expected_term_counts(documents, prior + added)
+
+        rows = zip(guides.terms, added.tolist(), strict=True)
+        others = (
+            expected_mixtures(documents, prior + added)
+            .select(F.explode("words").alias("word"), F.col("mixture").alias("counts"))
+            .join(words, "word", "left_anti")
+        )
+        return small_table(documents.sparkSession, rows, _WORD_COUNTS).unionByName(
+            self._sum_by_word(others)
+        )
+
+    def _publish(self, version: int) -> None:
+        """Store each topic's heaviest words. Only here are the limits of the vocabulary applied."""
+        words = self.frequencies.vocabulary(self.limits).table.select(F.col("term").alias("word"))
+        mass = F.col("count") + self._prior
+        weights = (
+            self.learnt_counts()
+            .join(words, "word", "left_semi")
+            .select("word", F.posexplode("counts").alias("topic_number", "count"))
+            .withColumn("weight", mass / F.sum(mass).over(Window.partitionBy("topic_number")))
+        )
         terms = rank_terms(weights, self.top_words, partition_by=["topic_number"])
-        return topic_labels(terms).select("topic_number", "rank", "topic_label", "word", "weight")
+        self._topics.publish(version, topic_labels(terms))
+
+    def _faded(self, stored: DataFrame, version: int) -> DataFrame:
+        kept = F.pow(F.lit(self.retention), version - F.col("version"))
+        return stored.select("word", F.transform("counts", lambda n: n * kept).alias("counts"))
+
+    def _sum_by_word(self, counts: DataFrame) -> DataFrame:
+        sums = [F.sum(F.col("counts")[topic]) for topic in range(self.k)]
+        return counts.groupBy("word").agg(F.array(sums).alias("counts"))
 
     @property
     def _prior(self) -> float:
         return 1 / self.k
 
     @property
-    def _table(self) -> VersionedTable:
-        spark = self.frequencies.tagged_ids.sparkSession
-        schema = "word string, counts array<double>, weights array<double>"
-        return VersionedTable(spark, f"{self.frequencies.folder}/topics", schema)
+    def _counts(self) -> VersionedTable:
+        spark, folder = self.frequencies.tagged_ids.sparkSession, self.frequencies.folder
+        return VersionedTable(spark, f"{folder}/learnt", f"{_WORD_COUNTS}, version bigint", ["word"])
+
+    @property
+    def _topics(self) -> VersionedTable:
+        spark, folder = self.frequencies.tagged_ids.sparkSession, self.frequencies.folder
+        schema = "topic_number int, rank int, topic_label string, word string, weight double"
+        return VersionedTable(spark, f"{folder}/topics", schema)

@@ -12,15 +12,16 @@ from askmill.models.forest import SparseForest
 from askmill.operators import cleaning
 from askmill.operators.tag_statistics import tracked_tags
 from askmill.operators.updates import ScoreTotals
-from askmill.plans import streams, streams_sql
+from askmill.plans import exploration, exploration_sql, streams, streams_sql
 from askmill.plans.forum import Forum
+from askmill.settings import VocabularyLimits
 from askmill.sources.tables import SCHEMAS
 from askmill.streaming.dashboards import CurrentScores, TagTrends, TopTags
 from askmill.streaming.feeds import catch_up, read_feed
 from askmill.streaming.posts import CleanQuestions, TagLists, TagPredictions
 from askmill.streaming.text import OnlineTopics, TermFrequencies
 from tests import forums
-from tests.support import assert_same_table, run_sql, sorted_rows, stop_after_write
+from tests.support import assert_same_table, forum_table, run_sql, sorted_rows, stop_after_write
 
 
 class Inbox:
@@ -107,6 +108,20 @@ def test_clean_questions_are_appended_once_when_a_batch_is_repeated(spark, forum
     inbox.deliver(rows[1::2])
     catch_up(job.writer(inbox.feed))
     assert sorted_rows(job.read()) == sorted_rows(forum.corpus)
+    statuses = exploration.explore(forum)["closed_vs_open"]
+    assert_same_table(statuses, run_sql(exploration_sql.CLOSED_VS_OPEN_SQL, forum.data_dir))
+
+
+def test_online_topics_learn_every_occurrence_however_batched(spark, tmp_path):
+    # With room for two terms, "old" leaves the vocabulary in the second batch and then returns.
+    bodies = ["old old kept kept kept", "new new new new kept rare", "old old old old old"]
+    frequencies = TermFrequencies(str(tmp_path), spark.range(3), [""])
+    job = OnlineTopics(frequencies, k=2, limits=VocabularyLimits(size=2, min_df=2), passes=2)
+    for id, body in enumerate(bodies):
+        job.learn(id, forum_table(spark, "questions", [forums.question(id, title="", body=body)]))
+    learnt = {word: sum(counts) for word, counts in job.learnt_counts().collect()}
+    assert learnt == pytest.approx({"old": 7, "kept": 4, "new": 4, "rare": 1})
+    assert {row.word for row in job.read().collect()} == {"old", "kept"}
 
 
 def test_online_topics_take_up_a_new_subject_and_keep_the_old_ones(spark, tmp_path):
