@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_query_matches_sql
 
-AREAS = ("ingest", "exploration", "tags", "examples", "text", "updates", "streams")
+AREAS = ("ingest", "exploration", "tags", "examples", "text", "updates", "streams", "publishing")
 
 
 def stated_queries():
