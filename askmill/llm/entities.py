@@ -34,11 +34,15 @@ _NAME = rf"(?:[OD]['’])?{_CAPITAL}[\p{{L}}\p{{M}}]{{1,30}}(?:-{_CAPITAL}\p{{L}
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _SECRET_NAME = r"(?i:token|secret|password|passwd|(?:api|access)[_-]?key)"
 
+# The published prefixes by which common services mark their access keys.
+_KEY_PREFIX = r"AKIA|ASIA|AIza|gh[oprsu]_|glpat-|[rs]k_live_|xox[abp]-"
+
 # Each pattern marks what is replaced with a group named after its kind. Earlier ones win.
 _IDENTIFIERS = (
     r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})",
     rf"{_SECRET_NAME}[\"']? ?[=:] ?[\"']?(?=[A-Za-z_+/-]{{0,64}}[0-9])"
     r"(?P<secret>[A-Za-z0-9_+/-]{12,})",
+    rf"(?<!\w)(?:{_KEY_PREFIX})(?P<secret>[A-Za-z0-9_-]{{16,}})",
     rf"(?<!\w|\d\.)(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
     r"(?<![\w+]|\d[.-])(?P<card>\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
@@ -51,7 +55,7 @@ _PERSON = (
 )
 
 # Texts that miss these need not be searched, and Arrow tells that much faster.
-_MAY_HOLD_IDENTIFIER = r"[\p{Nd}@]"
+_MAY_HOLD_IDENTIFIER = rf"[\p{{Nd}}@]|{_KEY_PREFIX}"
 _MAY_HOLD_PERSON = rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}"
 
 _NUMBER_KINDS = ("card", "ssn", "phone")

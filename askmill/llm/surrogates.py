@@ -1,7 +1,7 @@
 """Replacing personal data by keyed look-alikes, consistently across a whole corpus.
 
-Names, e-mail addresses, phone, card and social security numbers, IPv4 addresses and assigned
-secrets are replaced by values of the same kind, gender, script and format, so the text still reads
+Names, e-mail addresses, phone, card and social security numbers, IPv4 addresses and access
+keys are replaced by values of the same kind, gender, script and format, so the text still reads
 naturally. Two things hold over the corpus:
 
 * Coreference: all mentions of an entity get the same surrogate.

@@ -43,6 +43,7 @@ def one_of(script, gender):
         ("id 000-12-3456", r"id \d{3}-\d\d-\d{4}"),
         ("at 192.0.2.17.", r"at (\d{1,3}\.){4}"),
         ('TOKEN = "00AB12CD34EF56AB"', r'TOKEN = "(\d\d[A-F]{2}){4}"'),
+        ("key ASIAMADEUPFORTHETEST", r"key ASIA[A-Z]{16}"),
         ("Mary J. Quill", one_of("LATIN", "female") + r" J\. [A-Z][a-z]+"),
         ("Mr. Zebulon O'Hara", r"Mr\. " + one_of("LATIN", "male") + " [A-Z][a-z]+"),
         ("Ольга Петрова", one_of("CYRILLIC", "female") + r" \p{Cyrillic}+(ва|на|ая)"),
