@@ -2,8 +2,8 @@
 
 Each document gets a random key from a hash, and each source is read in the order of these keys,
 from the start again if need be, until its budget is spent. The running totals never gather a
-source in one task: the keys are cut into equal ranges, a window runs inside each range, and a second
-window over one row per range carries the totals forward.
+source in one task: the keys are cut into equal ranges, a window runs inside each range, and a
+second window over one row per range carries the totals forward.
 
 A token is a word here, that is, a run of anything but ASCII white space. Pass ``size`` to plan with
 other counts.

@@ -48,7 +48,9 @@ FAMILY_STEMS = {
     "GREEK": "Αλεξ Αντων Βασιλ Γεωργ Δημητρ Θεοδωρ Μαρκ Νικολ Πετρ Σταυρ".split(),
 }
 FAMILY_ENDINGS = {
-    "LATIN": "bury by combe croft den field ford ham ley low more ridge ton well wick worth".split(),
+    "LATIN": """
+        bury by combe croft den field ford ham ley low more ridge ton well wick worth
+    """.split(),
     "CYRILLIC": "аков анов ашин ин инский ов овский онов".split(),
     "GREEK": "άκης άκος άτος έλης ίδης όπουλος".split(),
 }

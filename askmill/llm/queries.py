@@ -1,7 +1,8 @@
 """Each corpus operator, applied with its production settings to the tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
+html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -20,7 +20,8 @@ shingles AS MATERIALIZED (
     QUALIFY place <= greatest(n - 4, 1)
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n

@@ -41,7 +41,7 @@ def read_word_pieces(path: str) -> list[str]:
         for each in range(model.vocab_size())
         if not (model.is_control(each) or model.is_unknown(each) or model.is_byte(each))
     ]
-    # SentencePiece marks the start of a word instead, and lets any single character follow the mark.
+    # SentencePiece marks the start of a word instead, and any one character may follow the mark.
     starts = [piece.removeprefix("▁") for piece in pieces if piece[0] == "▁" or len(piece) == 1]
     rest = [CONTINUES + piece for piece in pieces if piece[0] != "▁"]
     return sorted({*rest, *(p for p in starts if p and not p.startswith(CONTINUES))})

@@ -17,7 +17,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np

@@ -171,10 +171,11 @@ def _revisits(captures: DataFrame) -> DataFrame:
     originals = captures.groupBy("digest").agg(F.min(identity).alias("original"))
     counted = captures.groupBy(captures.columns).agg(F.count("*").alias("rows"))
     copies = F.col("rows") - (identity == F.col("original")).cast("int")
+    copy = F.explode(F.sequence(F.lit(1), copies))
     return (
         salted_join(counted, originals, "digest", spread_by=identity)
         .where(copies > 0)
-        .select(*captures.columns, "original", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+        .select(*captures.columns, "original", copy.alias("copy"))
     )
 
 

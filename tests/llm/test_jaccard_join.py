@@ -35,7 +35,8 @@ def brute_force(rows, rule):
 def rows():
     """Near copies around the threshold, a chain, shared passages, ties and odd texts."""
     rng = random.Random(1)
-    texts = [None, None, "", " \t\n", "One", "one ", "one two", "É", "é", "a b", "a b", "x " * 9]
+    texts = [None, None, "", " \t\n", "One", "one ", "one two"]
+    texts += ["É", "é", "a\u00a0b", "a b", "x " * 9]
     for size, copies in ((12, 8), (60, 70), (150, 30)):
         base = words(rng, size)
         for _ in range(copies):

@@ -51,7 +51,7 @@ def test_unknown_languages_are_rejected_but_short_texts_are_not(spark, model):
 def test_odd_texts(spark, model):
     rng = random.Random(3)
     long = prose(rng, 20, "aa") + " 1234" * 200_000 + prose(rng, 5_000, "cc")
-    found = verdicts(spark, model, [None, "", " 12 + ½ 😀 ́", long, "KUTA", "kuta"])
+    found = verdicts(spark, model, [None, "", " 12 + ½ 😀 \u0301", long, "KUTA", "kuta"])
     assert found[:3] == [("und", True, 0.0)] * 3
     assert found[3][:2] == ("two", False) and found[4] == found[5]
 
@@ -63,7 +63,7 @@ def test_the_model_ignores_partitioning(examples, model):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = small_table(spark, [("b", "same words"), ("a", "same words")], "lang string, text string")
+    twins = small_table(spark, [("b", "same text"), ("a", "same text")], "lang string, text string")
     assert verdicts(spark, fit_language_model(twins), ["same"])[0][:2] == ("a", False)
 
 

@@ -59,9 +59,10 @@ def assert_exact_plan(plan, rows, weights, budget=Budget()):
 def rows():
     """One hot source, small ones that fill up in turn, and one without words."""
     rng = random.Random(1)
-    sources = ["hot"] * 900 + ["b"] * 300 + ["B"] * 90 + [None] * 50 + ["", "￮", "😀"] * 20
+    sources = ["hot"] * 900 + ["b"] * 300 + ["B"] * 90 + [None] * 50 + ["", "\uffee", "😀"] * 20
     rows = [(id, prose(rng, rng.randrange(40)), source) for id, source in enumerate(sources)]
-    odd = [(-1, None, "blank"), (-2, " \n", "blank"), (-3, " a b\x0bc ", "b"), (None, "x y", "b")]
+    odd = [(-1, None, "blank"), (-2, " \n", "blank")]
+    odd += [(-3, " a\u00a0b\x0bc ", "b"), (None, "x y", "b")]
     return [*rows, *odd, *rows[:20], (-4, prose(rng, 20_000), "hot")]
 
 

@@ -63,7 +63,7 @@ def test_card_surrogates_pass_the_luhn_check():
 
 
 def test_ordinary_numbers_and_capitals_are_left_alone():
-    text = "The Apache License, Version 2.0 of 2004-01-15: 1.2.3.4.5, 999.1.1.1, 3.14159265358979323"
+    text = "Apache License, Version 2.0 of 2004-01-15: 1.2.3.4.5, 999.1.1.1, 3.14159265358979323"
     assert rewritten(text) == text
 
 
@@ -81,7 +81,8 @@ def test_mentions_corefer_across_spellings_rows_and_odd_input(spark):
     docs = documents(spark, rows)
     result = replace_personal_data(docs, KEY)
     assert result.columns == [*docs.columns, "n_entities", "entities"]
-    no_id, first, long, other, *copies, null, empty = result.orderBy("doc_id", "n_entities").collect()
+    ordered = result.orderBy("doc_id", "n_entities").collect()
+    no_id, first, long, other, *copies, null, empty = ordered
 
     name, address, phone, shouted, given = first.text.split("|")
     family, digits = name.split()[1], re.findall(r"\d+", phone)

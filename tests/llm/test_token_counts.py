@@ -37,7 +37,7 @@ def test_the_automaton_equals_greedy_matching(pieces, words):
 def test_odd_rows_and_their_totals(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("a\nabcdx\n##b\n##c\n##cdy\n##dz\n##a\n,\n#\n")
     pieces = read_word_pieces(str(tmp_path / "vocab.txt"))
-    texts = [None, "", " \n", "abcdz", "abcz, a", "##b", "a" * 1_000_000]
+    texts = [None, "", " \n", "abcdz", "abcz,\u00a0a", "##b", "a" * 1_000_000]
     counted = count_tokens(documents(spark, [*enumerate(texts), (3, "abcdz"), (None, "a")]), pieces)
     assert sorted_rows(counted.select("doc_id", "n_tokens", "n_words", "n_unknown")) == [
         (None, 1, 1, 0),

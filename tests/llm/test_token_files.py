@@ -48,7 +48,7 @@ def test_ids_are_packed_without_gaps(bits):
 )
 def test_odd_rows_survive_in_several_files(spark, tmp_path, name, by_word, end_id, bits):
     rng = random.Random(1)
-    pieces = [*" \t\n\x0b\x1c\x85 \0^'sΣİé😀7.", "<|endoftext|>", "Word", "語"]
+    pieces = [*" \t\n\x0b\x1c\x85\u00a0\0^'sΣİe\u0301😀7.", "<|endoftext|>", "Word", "語"]
     rows = [(None, "no id"), (-5, None), (0, ""), (1, " \n"), (2, "a"), (2, "a"), (2, "b")]
     rows += [(id, "".join(rng.choices(pieces, k=40))) for id in range(3, 300)]
     rows += [(300, prose(rng, 50_000)), *((id, prose(rng, 50)) for id in range(2**40, 2**40 + 99))]

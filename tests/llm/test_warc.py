@@ -60,7 +60,7 @@ def test_every_payload_comes_back(spark, tmp_path, least, empty_original):
 def test_each_record_is_one_frame_that_the_dictionary_shrinks(spark, tmp_path):
     rng = random.Random(2)
     menu = prose(rng, 300, "bb")
-    rows = [(id, f"http://a.example/{id}", f"<nav>{menu}</nav>{prose(rng, 9)}") for id in range(300)]
+    rows = [(id, f"http://a.example/{id}", f"<p>{menu}</p>{prose(rng, 9)}") for id in range(300)]
     index = write_warc(pages(spark, rows), str(tmp_path), datetime(2020, 1, 2, tzinfo=UTC))
 
     for page_id, name, offset, length in index.collect()[::30]:
