@@ -19,6 +19,8 @@ from askmill.llm.mixing import cyclic_weights, mix_sources
 from askmill.llm.queries import pack_and_verify, read
 from askmill.sources.scratch import materialize
 
+TOKEN_FOLDER_SETTING = "spark.askmill.corpus.outputDir"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them.
@@ -57,9 +59,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats too, to token files, and list what the files hold.
 
-    A null or empty text is just the end id.
+    The files go to the folder that ``TOKEN_FOLDER_SETTING`` names; without it they last only as
+    long as the application. A null or empty text is just the end id.
     """
-    return pack_and_verify(docs)
+    return pack_and_verify(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
