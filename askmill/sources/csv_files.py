@@ -4,8 +4,8 @@ Files are UTF-8 with a header line. A field that holds a comma, quote or line fe
 quotes, with inner quotes doubled; a backslash is an ordinary character. The readers tell LF from
 CR LF unless they are given a ``line_end``; then other kinds are ordinary characters too.
 
-Columns are found by each file's own header, whatever their order and case. Unknown ones are ignored,
-and a missing one is an error that names the file, unless it is the asker.
+Columns are found by each file's own header, whatever their order and case. Unknown ones are
+ignored, and a missing one is an error that names the file, unless it is the asker.
 """
 
 from collections.abc import Sequence

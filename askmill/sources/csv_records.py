@@ -49,7 +49,7 @@ def _lines(spark: SparkSession, path: str, end: str) -> DataFrame:
 def _layouts(
     parts: DataFrame, header: Sequence[str], optional: Collection[str], line_end: str | None
 ) -> DataFrame:
-    """Per file: the ``places`` of the wanted columns in its own header, and its kind of line end."""
+    """Per file: the ``places`` of the wanted columns in its header, and its kind of line end."""
     first_line = F.substring_index("text", (line_end or "\n")[-1], 1)
     files = parts.groupBy("file").agg(
         F.min_by(first_line, F.when(F.col("split_start") == 0, F.col("line"))).alias("header"),
@@ -96,7 +96,7 @@ def _named_fields(records: DataFrame, header: Sequence[str], *kept: Column | str
 def read_single_line_records(
     spark: SparkSession, path: str, header: Sequence[str], line_end: str | None = None
 ) -> DataFrame:
-    """Every line's fields as text, header lines too, with its ``file``, ``split_start``, ``line``."""
+    """All lines' fields as text, headers too, with ``file``, ``split_start`` and ``line``."""
     # Stored once, because a second scan might cut the files into other splits.
     lines = materialize(_lines(spark, path, (line_end or "\n")[-1]), "csv-lines")
     layouts = _layouts(lines, header, (), line_end)

@@ -177,7 +177,8 @@ class OnlineTopics:
     @property
     def _counts(self) -> VersionedTable:
         spark, folder = self.frequencies.tagged_ids.sparkSession, self.frequencies.folder
-        return VersionedTable(spark, f"{folder}/learnt", f"{_WORD_COUNTS}, version bigint", ["word"])
+        schema = f"{_WORD_COUNTS}, version bigint"
+        return VersionedTable(spark, f"{folder}/learnt", schema, ["word"])
 
     @property
     def _topics(self) -> VersionedTable:

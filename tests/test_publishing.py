@@ -1,4 +1,4 @@
-"""Publications are plain files that other tools can read, and a stop while publishing is harmless."""
+"""Publications are plain files that any tool can read, and a stop while publishing is harmless."""
 
 import pyarrow.parquet as pq
 import pytest

@@ -137,7 +137,7 @@ def test_word_vectors_put_words_of_one_subject_together(spark):
 
 
 def test_word_vectors_have_no_limit_on_the_vocabulary(spark):
-    lines = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 40_000, 100)]
+    lines = [" ".join(f"w{n}" for n in range(low, low + 100)) for low in range(0, 40_000, 100)]
     assert embeddings.word_embeddings(texts(spark, *lines * 5), [], dimensions=4).count() == 40_000
 
 
