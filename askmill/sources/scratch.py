@@ -14,16 +14,20 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
-    if context.master.partition("[")[0] == "local" or not warehouse.startswith(("file:", "/")):
-        return f"{warehouse.rstrip('/')}/scratch"
+    is_one_machine = context.master.partition("[")[0] == "local"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    for root in (f"{warehouse}/scratch", spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")):
+        file_system, folder = locate(spark, root)
+        if (is_one_machine or file_system.getScheme() != "file") and file_system.mkdirs(folder):
+            return root
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application.
 
-    It lies under ``spark.checkpoint.dir``, or in Spark's warehouse if that is not set.
+    It lies under ``spark.checkpoint.dir``, or else in Spark's warehouse, or, where that cannot be
+    made, in the working folder of the default file system. A cluster never gets a local folder.
     """
     path = f"{_shared_root(spark)}/askmill-{purpose}-{uuid.uuid4().hex}"
     file_system, new_folder = locate(spark, path)

@@ -235,10 +235,21 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert files and not any(folders.exists(spark, file) for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_checkpoints(spark, master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    settings = SimpleNamespace(get={"spark.sql.warehouse.dir": str(warehouse)}.get)
+    return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_scratch_space(spark, tmp_path, master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+        scratch_folder(session_without_checkpoints(spark, master, tmp_path), "test")
+
+
+def test_one_machine_falls_back_to_its_warehouse(spark, tmp_path):
+    folder = scratch_folder(session_without_checkpoints(spark, "local[2]", tmp_path), "test")
+    assert Path(folder).parent == tmp_path / "scratch"
 
 
 def test_the_built_in_stop_words_are_those_of_the_sample_forum(spark, sample_dir):
