@@ -17,7 +17,7 @@ import regex
 
 from askmill.llm.names import FAMILY_ENDINGS, FAMILY_STEMS, FEMININE_ENDINGS, GIVEN_NAMES, TITLES
 
-# After so many collisions, names and addresses are drawn one part longer.
+# After so many collisions, names, addresses and secrets are drawn one part longer.
 _ATTEMPTS_PER_LENGTH = 3
 
 _NAME_GENDERS = {
@@ -182,12 +182,13 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
             return f"{dice.look_alike(mailbox)}{dice.digits(longer)}@{host}.{top_level}"
         case "secret":
             is_hex = set(value) <= set(string.hexdigits + "-")
-            return dice.look_alike(value, "abcdef" if is_hex else string.ascii_lowercase)
+            letters = "abcdef" if is_hex else string.ascii_lowercase
+            return dice.look_alike(value, letters) + dice.digits(longer)
         case "ip":
             octets = [range(1, 224), range(256), range(256), range(1, 255)]
             return ".".join(str(dice.pick(each)) for each in octets)
         case "card":
-            digits = value[0] + dice.digits(len(value) - 2)
+            digits = value[:1] + dice.digits(len(value) - 2)
             return digits + _luhn_digit(digits)
         case "ssn" | "phone":
             return dice.pick("2345678") + dice.digits(len(value) - 1)

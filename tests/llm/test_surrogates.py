@@ -108,6 +108,10 @@ def test_colliding_draws_are_repeated_until_all_differ(spark):
     assert len({row.surrogate for row in rows} | {row.value for row in rows}) == 2 * len(entities)
 
 
+def test_a_secret_with_nothing_to_vary_grows_until_it_differs():
+    assert draw_surrogate(KEY, "secret", "-" * 16, 0) != draw_surrogate(KEY, "secret", "-" * 16, 3)
+
+
 def test_running_out_of_values_and_an_empty_key_are_errors(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "MAX_ATTEMPTS", 2)
     digits = small_table(spark, [("phone", str(n)) for n in range(10)], "kind string, value string")
