@@ -127,11 +127,11 @@ class LanguageModel:
     def classify(self, texts: pa.Array, min_closeness: float) -> dict[str, tuple]:
         """The result columns of :func:`identify_languages` for some texts."""
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
-        verdicts = [
+        guesses = [
             self._nearest(*vector, min_closeness) if lettered else (UNDETERMINED, 0.0, True)
             for vector, lettered in zip(_gram_counts(texts), has_letter, strict=True)
         ]
-        columns = zip(*verdicts, strict=True)
+        columns = zip(*guesses, strict=True)
         return dict(zip(("lang_pred", "score", "rejected"), columns, strict=True))
 
     def _nearest(self, features: np.ndarray, counts: np.ndarray, min_closeness: float) -> tuple:

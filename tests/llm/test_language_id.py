@@ -29,21 +29,21 @@ def model(examples):
     return fit_language_model(examples, per_language=80)
 
 
-def verdicts(spark, model, texts):
+def guesses(spark, model, texts):
     rows = identify_languages(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
     return rows.select("lang_pred", "rejected", "score").collect()
 
 
 def test_each_script_of_a_language_has_a_centroid_of_its_own(spark, model):
     rng = random.Random(2)
-    found = verdicts(spark, model, [prose(rng, 300, lang) for lang in ("aa", "bb", "cc")])
+    found = guesses(spark, model, [prose(rng, 300, lang) for lang in ("aa", "bb", "cc")])
     assert [row[:2] for row in found] == [("one", False), ("two", False), ("two", False)]
     assert all(0.9 < row.score <= 1 for row in found)
 
 
 def test_unknown_languages_are_rejected_but_short_texts_are_not(spark, model):
     unknown = ["the quick brown fox jumps over the lazy dog " * 9, "これは日本語の文章です"]
-    found = verdicts(spark, model, [*unknown, "Tuma!", "лядо"])
+    found = guesses(spark, model, [*unknown, "Tuma!", "лядо"])
     assert [row.rejected for row in found] == [True, True, False, False]
     assert {row.lang_pred for row in found} <= {"one", "two"}
 
@@ -51,7 +51,7 @@ def test_unknown_languages_are_rejected_but_short_texts_are_not(spark, model):
 def test_odd_texts(spark, model):
     rng = random.Random(3)
     long = prose(rng, 20, "aa") + " 1234" * 200_000 + prose(rng, 5_000, "cc")
-    found = verdicts(spark, model, [None, "", " 12 + ½ 😀 \u0301", long, "KUTA", "kuta"])
+    found = guesses(spark, model, [None, "", " 12 + ½ 😀 \u0301", long, "KUTA", "kuta"])
     assert found[:3] == [("und", True, 0.0)] * 3
     assert found[3][:2] == ("two", False) and found[4] == found[5]
 
@@ -64,12 +64,12 @@ def test_the_model_ignores_partitioning(examples, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = small_table(spark, [("b", "same text"), ("a", "same text")], "lang string, text string")
-    assert verdicts(spark, fit_language_model(twins), ["same"])[0][:2] == ("a", False)
+    assert guesses(spark, fit_language_model(twins), ["same"])[0][:2] == ("a", False)
 
 
 def test_a_model_without_languages_rejects_only_texts_without_letters(spark, examples):
     blank = fit_language_model(examples.where("lang IS NULL"))
-    assert verdicts(spark, blank, ["words", "42"]) == [("und", False, 0.0), ("und", True, 0.0)]
+    assert guesses(spark, blank, ["words", "42"]) == [("und", False, 0.0), ("und", True, 0.0)]
 
 
 def test_too_many_languages_are_refused(examples, monkeypatch):
