@@ -3,8 +3,8 @@
 A word is described by its positive pointwise mutual information (PPMI) with the words around it,
 which is what skip-gram models factorise (Levy and Goldberg, 2014). Each context word has a random
 signature of plus and minus ones, taken from its hash, and a word's vector is the PPMI-weighted sum
-of its contexts' signatures. Such a projection keeps cosines, and it is one aggregate: no task and
-no driver ever holds the vocabulary, so there is no limit to its size.
+of its contexts' signatures. Such a projection keeps cosines, and it is one aggregate: no one
+process ever holds the vocabulary, so there is no limit to its size.
 """
 
 from collections.abc import Sequence

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from askmill.settings import SEED
 from askmill.sources import folders
 from askmill.sources.scratch import scratch_folder
+from askmill.sources.versioned import VersionedTable
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -47,6 +48,15 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def expire_versions(spark: SparkSession, job_folder: str) -> list[str]:
+    """Remove the table versions that a job no longer needs, even to repeat its last batch.
+
+    Only versions that this application wrote are removed. The others are returned.
+    """
+    paths = [f"{job_folder}/{name}" for name in folders.list_names(spark, job_folder)]
+    return [left for path in paths for left in VersionedTable(spark, path, schema="").expire()]
+
+
 def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> DataFrame:
     """Backfill a job from a table at rest, and return the job's result.
 

@@ -121,6 +121,12 @@ def test_all_three_compared_models_learn(spark, sample_dir, predictions):
     assert forest_labels == sorted((row.id, row.predicted_label) for row in predictions)
 
 
+def test_all_three_compared_models_learn_from_a_large_forum(spark, large_dir):
+    test = held_out(classification.compare_tag_classifiers(spark, large_dir).collect())
+    for column in ("forest_label", "hashed_forest_label", "logistic_label"):
+        assert_beats_the_largest_class(test, column)
+
+
 def test_the_loaded_model_predicts_as_trained_and_for_every_text(spark, sample_dir, predictions):
     suggested = {row.id: row for row in classification.suggest_tags(spark, sample_dir).collect()}
     with_text = run_sql("SELECT id FROM questions WHERE title || body IS NOT NULL", sample_dir)

@@ -17,7 +17,7 @@ from askmill.plans.forum import Forum
 from askmill.settings import VocabularyLimits
 from askmill.sources.tables import SCHEMAS
 from askmill.streaming.dashboards import CurrentScores, TagTrends, TopTags
-from askmill.streaming.feeds import catch_up, read_feed
+from askmill.streaming.feeds import catch_up, expire_versions, read_feed
 from askmill.streaming.posts import CleanQuestions, TagLists, TagPredictions
 from askmill.streaming.text import OnlineTopics, TermFrequencies
 from tests import forums
@@ -65,6 +65,16 @@ def test_top_tags(spark, forum, run_with_failure):
     assert_same_table(result, run_sql(streams_sql.STREAM_TOP_TAGS_SQL, forum.data_dir))
 
 
+def test_a_returning_tag_has_its_full_count_after_old_versions_expire(spark, tmp_path):
+    job, inbox = TopTags(spark, str(tmp_path / "job"), n=1), Inbox(spark, tmp_path, "question_tags")
+    for tags, leader in (("aab", ("a", 2)), ("c", ("a", 2)), ("bb", ("b", 3))):
+        inbox.deliver([(1, 1, tag) for tag in tags])
+        catch_up(job.writer(inbox.feed))
+        assert expire_versions(spark, job.folder) == []
+        assert job.read().collect() == [(1, *leader)]
+    assert len(list(tmp_path.glob("job/top_tags/*"))) == 2
+
+
 def test_tag_lists(spark, forum, run_with_failure):
     result = run_with_failure(TagLists(spark, forum.output_dir), "question_tags")
     assert sorted_rows(result) == sorted_rows(cleaning.collect_tags(forum.tags))
