@@ -117,16 +117,17 @@ def publish_live_corpus(
     """Stream the questions in and publish them, then merge their updates and publish again.
 
     The exploration results are exported from the second publication. Returns, for each question in
-    either publication, whether it was added, removed or changed between them.
+    either publication, whether it was added, removed or changed between them. A rerun into the
+    same output folder resumes, and compares with the corpus as it finds it.
     """
     forum = Forum(spark, data_dir, output_dir)
-    folder = f"{forum.output_dir}/published_corpus"
+    folder, feeds = f"{forum.output_dir}/published_corpus", f"{forum.output_dir}/feeds"
     tag_lists = store_by_key(collect_tags(forum.tags), "id", "tag-lists")
-    replay(forum.questions, CleanQuestions(forum.output_dir, tag_lists))
+    replay(forum.questions, CleanQuestions(forum.output_dir, tag_lists), folder=f"{feeds}/new")
     publish_corpus(spark, forum.corpus_path, folder)
 
     merges = MergedUpdates(forum.output_dir, store_by_key(forum.tags, "id", "tags"))
-    replay(forum.table("question_updates"), merges, deliveries=2)
+    replay(forum.table("question_updates"), merges, deliveries=2, folder=f"{feeds}/updates")
     changes = publish_corpus(spark, forum.corpus_path, folder)
 
     published = spark.read.parquet(folder)

@@ -1,5 +1,6 @@
 """Feeds of arriving Parquet files, and ways to run a job over them."""
 
+import uuid
 from collections.abc import Callable
 from typing import Protocol
 
@@ -57,16 +58,24 @@ def expire_versions(spark: SparkSession, job_folder: str) -> list[str]:
     return [left for path in paths for left in VersionedTable(spark, path, schema="").expire()]
 
 
-def replay(table: DataFrame, job: StreamingJob, deliveries: int = 3) -> DataFrame:
+def replay(
+    table: DataFrame, job: StreamingJob, deliveries: int = 3, folder: str | None = None
+) -> DataFrame:
     """Backfill a job from a table at rest, and return the job's result.
 
     The table's rows arrive in several deliveries, in no particular order. The job resumes from
-    its checkpoint for each delivery and stops after it, as it would on a schedule.
+    its checkpoint for each delivery and stops after it, as it would on a schedule. If the
+    deliveries are kept in a ``folder``, a later call finishes the backfill and repeats no row.
     """
     spark = table.sparkSession
-    staging, inbox = f"{scratch_folder(spark, 'staging')}/rows", scratch_folder(spark, "inbox")
-    dealt = table.withColumn("delivery", F.floor(F.rand(SEED) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(staging)
+    folder = folder or scratch_folder(spark, "deliveries")
+    staging, inbox = f"{folder}/staging", f"{folder}/inbox"
+    if not folders.exists(spark, staging):
+        draft = f"{staging}-{uuid.uuid4().hex}"
+        dealt = table.withColumn("delivery", F.floor(F.rand(SEED) * deliveries))
+        dealt.write.partitionBy("delivery").parquet(draft)
+        folders.touch(spark, f"{inbox}/_OPEN")
+        folders.move(spark, draft, staging)
 
     writer = job.writer(read_feed(spark, inbox, table.schema))
     for number in range(deliveries):

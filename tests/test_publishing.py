@@ -35,6 +35,9 @@ def test_the_live_corpus_is_plain_parquet_without_superseded_data(spark, odd_dir
     counted = sum(int(row["count"]) for row in read_csv_export(tmp_path, "closed_vs_open"))
     assert counted == len(current)
 
+    again = publishing.publish_live_corpus(spark, odd_dir, str(tmp_path))
+    assert sorted_rows(again.select("id", "change")) == [(id, "unchanged") for id in current]
+
 
 @pytest.mark.parametrize("stop_at", ["published", "published.next"])
 def test_a_stop_during_the_swap_is_made_good(spark, tmp_path, monkeypatch, stop_at):
