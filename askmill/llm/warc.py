@@ -7,6 +7,9 @@ read alone, while the dictionary wins back most of what small frames would lose.
 Of pages with equal payloads, that with the smallest ``page_id`` is stored as a response and the
 others as revisits of it. Copies are folded before they are shuffled, and revisits are made from
 digests alone, so even a payload that a third of all pages have burdens no single task.
+
+A task sorts its records, so all its attempts write the same bytes. The index that one attempt has
+committed thus stays true if a slower attempt replaces the file.
 """
 
 import base64
@@ -35,7 +38,7 @@ from askmill.llm.files import (
     write_manifest,
 )
 from askmill.llm.frames import arrow_schema
-from askmill.operators.partitioning import salted_join
+from askmill.operators.partitioning import ROWS_PER_SALT, salted_join
 from askmill.sources.scratch import temporary_table
 
 DICTIONARY_BYTES = 112_640
@@ -54,6 +57,7 @@ _RECORD = (
     " refers_to_record string, payload_bytes bigint, payload_digest string, payload binary"
 )
 _INDEX = "page_id bigint, file string, offset bigint, length bigint"
+_RECORD_ORDER = ("digest", "page_id", "url")
 
 
 def _record_id(*identity: object) -> str:
@@ -165,17 +169,35 @@ def _build_dictionary(pages: DataFrame, date: str, records: int, level: int) ->
     ).as_bytes()
 
 
-def _revisits(captures: DataFrame) -> DataFrame:
-    """One row for each capture but the first of its payload, which it names as ``original``."""
+def _revisits(captures: DataFrame, run_length: int = ROWS_PER_SALT) -> DataFrame:
+    """One row for each capture but the first of its payload, which it names as ``original``.
+
+    Repeats of a row pass the join as runs of at most ``run_length``, which different tasks unfold.
+    """
     identity = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "url")
-    originals = captures.groupBy("digest").agg(F.min(identity).alias("original"))
-    counted = captures.groupBy(captures.columns).agg(F.count("*").alias("rows"))
-    copies = F.col("rows") - (identity == F.col("original")).cast("int")
-    copy = F.explode(F.sequence(F.lit(1), copies))
+    repeated = (
+        captures.groupBy("digest")
+        .agg(F.min(identity).alias("original"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    runs = (
+        captures.groupBy(captures.columns)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(run_length))))
+    )
+    joined = salted_join(
+        runs,
+        repeated,
+        "digest",
+        spread_by=F.struct(identity, "first"),
+        key_sizes=repeated,
+        rows_per_salt=run_length,
+    )
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + run_length, "rows") - 1))
     return (
-        salted_join(counted, originals, "digest", spread_by=identity)
-        .where(copies > 0)
-        .select(*captures.columns, "original", copy.alias("copy"))
+        joined.select(*captures.columns, "original", copy.alias("copy"))
+        .where((F.col("copy") > 0) | (identity != F.col("original")))
+        .sortWithinPartitions(*_RECORD_ORDER, "copy")
     )
 
 
@@ -225,7 +247,8 @@ def write_warc(
     ranked = foldable.withColumn("place", F.row_number().over(in_order))
     responses = ranked.where(F.col("place") == 1).drop("place")
     if min_revisit_bytes > 0:
-        responses = responses.union(captures.where(F.col("size") < min_revisit_bytes))
+        small = captures.where(F.col("size") < min_revisit_bytes)
+        responses = responses.union(small.sortWithinPartitions(*_RECORD_ORDER))
     with temporary_table(foldable.drop("payload"), "payload-digests") as digests:
         records = responses.unionByName(_revisits(digests), allowMissingColumns=True)
         write_manifest(records.mapInArrow(write, _INDEX), folder)

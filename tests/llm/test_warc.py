@@ -9,12 +9,13 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from askmill.llm import queries, queries_sql
+from askmill.llm import queries, queries_sql, warc
 from askmill.llm.warc import read_record, read_warc, write_warc
 from askmill.sources.tables import small_table
 from tests.llm.corpora import SCHEMAS, prose, with_clashes, write_tables
-from tests.support import assert_query_matches_sql, sorted_rows
+from tests.support import assert_query_matches_sql, session_settings, sorted_rows
 
 LONG = prose(random.Random(1), 900_000, "cc")
 
@@ -77,6 +78,28 @@ def test_each_record_is_one_frame_that_the_dictionary_shrinks(spark, tmp_path):
         assert alone["payload"] == rows[page_id][2].encode()
 
 
+def test_the_order_in_which_rows_arrive_changes_no_byte(spark, tmp_path):
+    rows = [(id, f"http://a.example/{id}", "x" * (id % 7)) for id in range(200)]
+
+    def archives(name, rows):
+        date = datetime(2020, 1, 2, tzinfo=UTC)
+        write_warc(pages(spark, rows).coalesce(1), str(tmp_path / name), date, min_revisit_bytes=2)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("*.warc.zst")}
+
+    assert archives("forwards", rows) == archives("backwards", rows[::-1]) != {}
+
+
+def test_repeats_of_one_row_are_unfolded_in_several_tasks(spark):
+    rows = [(None, None, None)] * 4_001 + [(1, "http://a.example/", "alone")]
+    captures = warc._with_payloads(pages(spark, rows)).drop("payload")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, settings):
+        revisits = warc._revisits(captures, run_length=50)
+        assert sorted_rows(revisits.select("copy")) == [(copy,) for copy in range(1, 4_001)]
+        tasks = revisits.groupBy(F.spark_partition_id()).count()
+        assert max(task["count"] for task in tasks.collect()) < 1_500
+
+
 def test_the_query_matches_its_statement(spark, tmp_path, sample_dir, empty_corpus_dir):
     folders = [sample_dir, write_tables(tmp_path, {"pages": PAGES}), empty_corpus_dir]
     assert_query_matches_sql(spark, queries.archived_pages, queries_sql.ARCHIVED_PAGES_SQL, folders)
