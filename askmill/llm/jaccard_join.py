@@ -258,10 +258,13 @@ def _meetings(records: DataFrame, members: DataFrame, rule: Similarity) -> DataF
     """
     labelled = records.drop("shingles").join(members.select("doc_id", "label", "block"), "doc_id")
     postings = _postings(labelled, rule, "label", "block")
-    by_shingle = postings.groupBy("shingle").agg(
-        F.mode("label").alias("commonest"),
-        (F.min("label") < F.max("label")).alias("contested"),
-        F.count("*").alias("count"),
+
+    # Counted in two steps, as ``mode`` would hold all labels of a shingle in one task's memory.
+    by_label = postings.groupBy("shingle", "label").count()
+    by_shingle = by_label.groupBy("shingle").agg(
+        F.max_by("label", "count").alias("commonest"),
+        (F.count("*") > 1).alias("contested"),
+        F.sum("count").alias("count"),
     )
     with temporary_table(by_shingle.where("contested"), "contested-shingles") as contested:
         rivals = materialize(
