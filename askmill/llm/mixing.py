@@ -84,14 +84,22 @@ def _targets(source_sizes: DataFrame, weights: DataFrame, budget: Budget) -> Dat
     )
 
 
-def _allot(docs: DataFrame, weights: DataFrame, budget: Budget, size: Column) -> DataFrame:
+def _draw(docs: DataFrame, budget: Budget) -> Column:
+    """A row's random key. Rows without an id draw by their texts, so they share no single range."""
+    fallback = [F.when(F.isnull("doc_id"), F.col("text"))] if "text" in docs.columns else []
+    return F.pmod(F.xxhash64(F.lit(budget.seed), "doc_id", *fallback), F.lit(_KEYS))
+
+
+def _allot(
+    docs: DataFrame, weights: DataFrame, budget: Budget, size: Column, draw: Column
+) -> DataFrame:
     """Each row as the struct ``row``, with its ``size`` and its part of its source's budget."""
     ranges = max(math.ceil(docs.count() / ROWS_PER_RANGE), _MIN_RANGES)
     keyed = docs.select(
         F.struct("*").alias("row"),
         _source_key().alias("key"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.pmod(F.xxhash64(F.lit(budget.seed), "doc_id"), F.lit(_KEYS)).alias("draw"),
+        draw.alias("draw"),
     ).withColumn("range", F.expr(f"draw div {_KEYS // ranges + 1}"))
 
     def size_before(window: Window) -> Column:
@@ -104,7 +112,8 @@ def _allot(docs: DataFrame, weights: DataFrame, budget: Budget, size: Column) ->
         starts = stored.select("key", "range", carried.alias("carried"))
         starts = materialize(starts.join(_targets(source_sizes, weights, budget), "key"), "ranges")
 
-    within = size_before(Window.partitionBy("key", "range").orderBy("draw", "row.doc_id", "size"))
+    order = ["draw", "row.doc_id", "size", *(["row.text"] if "text" in docs.columns else [])]
+    within = size_before(Window.partitionBy("key", "range").orderBy(*order))
     placed = (
         keyed.withColumn("within", within)
         .join(starts, ["key", "range"])
@@ -130,8 +139,9 @@ def plan_mix(
     depend on partitioning.
     """
     size = word_count(F.col("text")) if size is None else size
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
-    allotted = _allot(sizes, weights, budget, F.col("size"))
+    sizes = docs.select("doc_id", "source", size.alias("size"), _draw(docs, budget).alias("draw"))
+    stored = materialize(sizes, "document-sizes")
+    allotted = _allot(stored, weights, budget, F.col("size"), F.col("draw"))
     return allotted.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
 
 
@@ -142,9 +152,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget())
     cut after the last word taken. Documents without words add nothing and are left out.
     """
     size, text = F.col("size"), F.col("row.text")
-    allotted = _allot(docs, weights, budget, word_count(F.col("text"))).where(F.col("taken") > 0)
+    allotted = _allot(docs, weights, budget, word_count(F.col("text")), _draw(docs, budget))
     spent = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("taken") - 1, size))
-    epochs = allotted.select("row", "size", "taken", spent.alias("spent"))
+    epochs = allotted.where(F.col("taken") > 0).select("row", "size", "taken", spent.alias("spent"))
     words = F.col("taken") - F.col("spent")
     beginning = F.array_join(F.slice(F.split(text, _WORD_END), 1, words.cast("int")), "")
     row = F.col("row").withField("text", F.when(words < size, beginning).otherwise(text))

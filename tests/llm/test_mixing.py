@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from askmill.llm import queries
+from askmill.llm import mixing, queries
 from askmill.llm.mixing import Budget, cyclic_weights, mix_sources, plan_mix
 from askmill.sources.tables import small_table
 from tests.llm.corpora import prose, read_rows, with_clashes
@@ -110,3 +110,20 @@ def test_the_query_mixes_all_documents(spark, sample_dir, empty_corpus_dir):
     plan = queries.source_mix(spark, sample_dir).collect()
     assert_exact_plan(plan, rows, in_turn(source for *_, source in rows))
     assert queries.source_mix(spark, empty_corpus_dir).isEmpty()
+
+
+def test_rows_without_an_id_get_keys_of_their_own(spark):
+    docs = small_table(spark, [(None, f"text {n}") for n in range(99)], "doc_id int, text string")
+    assert docs.select(mixing._draw(docs, Budget())).distinct().count() == 99
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_of_one_id_and_size_are_mixed_alike_in_any_order(spark, doc_id):
+    rows = [(doc_id, f"text {number}", "web") for number in range(40)]
+
+    def mixed(rows):
+        docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+        return sorted_rows(mix_sources(docs, cyclic_weights(docs), Budget(share=0.5)))
+
+    forwards = mixed(rows)
+    assert len(forwards) == 20 and forwards == mixed(rows[::-1])
