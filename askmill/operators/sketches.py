@@ -1,9 +1,11 @@
 """Estimates from mergeable sketches: one pass, fixed memory, and no shuffle of the values."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from askmill.functions.text import is_stop_word, tokenize
 from askmill.operators.summaries import with_year
@@ -12,7 +14,7 @@ from askmill.operators.terms import term_occurrences
 # 2**14 registers give distinct counts a standard error below 1%.
 _HLL_PRECISION = 14
 
-# Sketches of terms are large, so they are merged in this many groups before the last step.
+# Every task makes sketches, so they are merged in this many groups before the last step.
 _MERGE_GROUPS = 256
 
 
@@ -27,11 +29,28 @@ def approx_quantiles(
     percents: Sequence[int] = (25, 50, 75, 90, 99),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Per group, measure and percent: a ``value`` that occurs, within ``rank_error`` in rank."""
-    shares, accuracy = [percent / 100 for percent in percents], round(1 / rank_error)
-    sketched = rows.groupBy(by).agg(
-        F.count("*").alias("n"),
-        *(F.percentile_approx(name, shares, accuracy).alias(name) for name in measures),
+    """Per group, measure and percent: a ``value`` that occurs, within ``rank_error`` in rank.
+
+    The values, as doubles, go into KLL sketches, which are exact for small groups and keep the
+    bound with a probability above 99% for large ones. A measure that is all null gives no rows.
+    """
+    shares, size = F.lit([percent / 100 for percent in percents]), math.ceil(4 / rank_error)
+
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.col(name).cast("double"), size).alias(name)
+
+    def values(name: str) -> Column:
+        merged = F.kll_merge_agg_double(name, size)
+        found = F.kll_sketch_get_quantile_double(merged, shares)
+        typed = found.cast(ArrayType(rows.schema[name].dataType))
+        return F.when(F.kll_sketch_get_n_double(merged) > 0, typed).alias(name)
+
+    sketched = (
+        rows.select(by, *measures, _merge_group())
+        .groupBy(by, "merge_group")
+        .agg(F.count("*").alias("n"), *map(sketch, measures))
+        .groupBy(by)
+        .agg(F.sum("n").alias("n"), *map(values, measures))
     )
     per_measure = sketched.unpivot([by, "n"], list(measures), "measure", "values")
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "values")).alias("percent", "value")

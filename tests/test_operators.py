@@ -13,6 +13,7 @@ from askmill.operators import (
     labels,
     ranking,
     selection,
+    sketches,
     summaries,
     tag_statistics,
 )
@@ -175,3 +176,18 @@ def test_one_pass_for_all_tracked_tags_equals_one_pass_per_tag(forum):
     )
     together = tag_statistics.top_tags_over_time(forum.corpus, forum.tags)
     assert_same_table(together, selection.union_all(per_tag).select(together.columns))
+
+
+def test_quantile_sketches_of_many_tasks_merge_within_the_rank_error(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_MERGE_GROUPS", 4)
+    rows = spark.range(0, 1_000_000, numPartitions=16).select(
+        F.lit(None).cast("string").alias("group"),
+        F.when(F.col("id") % 2 == 1, F.col("id")).cast("int").alias("odd"),
+        F.lit(None).cast("int").alias("missing"),
+    )
+    found = sketches.approx_quantiles(rows, "group", ["odd", "missing"])
+    assert dict(found.dtypes)["value"] == "int"
+    quantiles = sorted_rows(found)
+    assert [row[:4] for row in quantiles] == [(None, "odd", p, 10**6) for p in (25, 50, 75, 90, 99)]
+    for _, _, percent, _, value in quantiles:
+        assert value % 2 == 1 and value == pytest.approx(percent * 10_000, abs=500)
