@@ -229,6 +229,8 @@ def write_token_files(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = _Encoder(definition)
         for batch in text_slices(batches, 2 << 20):
+            # Arrow would keep what earlier slices, and this worker's earlier tasks, have freed.
+            pa.default_memory_pool().release_unused()
             texts = batch["text"]
             lengths, ids = encoder.by_word(texts) if by_word else encoder.whole(strings(texts))
             yield batch["doc_id"].to_pylist(), lengths + 1, np.insert(ids, lengths.cumsum(), end_id)
