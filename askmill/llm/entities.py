@@ -15,7 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from askmill.llm.names import FAMILY_ENDINGS, FAMILY_STEMS, FEMININE_ENDINGS, GIVEN_NAMES, TITLES
+from askmill.llm.names import (
+    FAMILY_ENDINGS,
+    FAMILY_STEMS,
+    FEMININE_ENDINGS,
+    GIVEN_NAMES,
+    PARTICLES,
+    TITLES,
+)
 
 # After so many collisions, names, addresses and secrets are drawn one part longer.
 _ATTEMPTS_PER_LENGTH = 3
@@ -27,7 +34,7 @@ _NAME_GENDERS = {
     for name in names
 }
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_GIVEN, _TITLE = "|".join(_NAME_GENDERS), "|".join(_TITLE_GENDERS)
+_GIVEN, _TITLE, _PARTICLE = map("|".join, (_NAME_GENDERS, _TITLE_GENDERS, PARTICLES))
 
 _CAPITAL = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])\p{Lu}"
 _NAME = rf"(?:[OD]['’])?{_CAPITAL}[\p{{L}}\p{{M}}]{{1,30}}(?:-{_CAPITAL}\p{{L}}{{1,30}}){{0,8}}\b"
@@ -37,29 +44,55 @@ _SECRET_NAME = r"(?i:token|secret|password|passwd|(?:api|access)[_-]?key)"
 # The published prefixes by which common services mark their access keys.
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[oprsu]_|glpat-|[rs]k_live_|xox[abp]-"
 
+# The lengths of international bank account numbers, and the countries that use each.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "TR",
+    27: "FR|GR|IT",
+    28: "HU|PL",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    rf"(?: ?[A-Z0-9]){{{length % 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_HEXTET = r"(?::[0-9A-Fa-f]{1,4})"
+_GLOBAL_IPV6 = rf"[23][0-9A-Fa-f]{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{1,5}}:{_HEXTET}{{1,5}})"
+
 # Each pattern marks what is replaced with a group named after its kind. Earlier ones win.
 _IDENTIFIERS = (
     r"(?<![\w.+-])(?P<email>[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})",
     rf"{_SECRET_NAME}[\"']? ?[=:] ?[\"']?(?=[A-Za-z_+/-]{{0,64}}[0-9])"
     r"(?P<secret>[A-Za-z0-9_+/-]{12,})",
     rf"(?<!\w)(?:{_KEY_PREFIX})(?P<secret>[A-Za-z0-9_-]{{16,}})",
+    rf"(?<!\w)(?=[A-Z]{{2}}[0-9])(?P<iban>{_IBAN})(?!\w)",
+    rf"(?<!\w)(?P<ipv6>{_GLOBAL_IPV6})(?!:?\w)",
     rf"(?<!\w|\d\.)(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\w|\.\d)",
     r"(?<![\w+]|\d[.-])(?P<card>\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?P<phone>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\d)",
     r"(?<![\w+])\+(?:[17]|\d{2,3}?)[ .-]?(?P<phone>\d(?:[ -]?\d){7,10})(?!\d)",
 )
+_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,2}}(?:(?:{_PARTICLE}) ){{0,2}}(?P<name>{_NAME})"
 _PERSON = (
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,2}}(?:(?P<given>{_NAME}) )?"
-    rf"|(?P<given>{_GIVEN}) )(?:\p{{Lu}}\. )?(?P<family>{_NAME})"
+    rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}(?:\p{{Lu}}\. ){{0,2}}(?P<name>{_NAME})"
+    rf"|(?P<name>{_GIVEN}) {_NAME_PART})(?: (?!(?:{_TITLE})\b){_NAME_PART}){{0,3}}"
 )
 
 # Texts that miss these need not be searched, and Arrow tells that much faster.
 _MAY_HOLD_IDENTIFIER = rf"[\p{{Nd}}@]|{_KEY_PREFIX}"
-_MAY_HOLD_PERSON = rf"(?:{_TITLE}|{_GIVEN})\.? \p{{Lu}}"
+_MAY_HOLD_PERSON = rf"(?:{_TITLE}|{_GIVEN})\.? (?:(?:{_PARTICLE}) )*\p{{Lu}}"
 
 _NUMBER_KINDS = ("card", "ssn", "phone")
 _GIVEN_KINDS = {"female": "female_name", "male": "male_name", "any": "given_name"}
+*GENDERED_KINDS, UNGENDERED_KIND = _GIVEN_KINDS.values()
 
 
 class Mention(NamedTuple):
@@ -76,10 +109,20 @@ def _swap_ending(name: str, endings: dict[str, str]) -> str:
     return name.removesuffix(found) + endings[found] if found else name
 
 
+def _all_hextets(address: str) -> str:
+    """An IPv6 address in lower case, with neither ``::`` nor leading zeros."""
+    written_out = address.replace("::", ":" + "0:" * (8 - address.count(":")))
+    return ":".join(f"{int(hextet, 16):x}" for hextet in written_out.split(":"))
+
+
 def _mention(kind: str, text: str, start: int, end: int) -> Mention:
     value = text[start:end]
     if kind in _NUMBER_KINDS:
         value = "".join(str(int(each)) for each in value if each.isdecimal())
+    elif kind == "iban":
+        value = value.replace(" ", "")
+    elif kind == "ipv6":
+        value = _all_hextets(value)
     elif kind == "family_name":
         value = _swap_ending(value.lower(), {f: m for m, f in FEMININE_ENDINGS.items()})
     elif kind != "secret":
@@ -87,19 +130,36 @@ def _mention(kind: str, text: str, start: int, end: int) -> Mention:
     return Mention(start, end, kind, value)
 
 
+def _name_kinds(titles: list[str], names: list[str]) -> Iterator[str]:
+    """The kind of each part of one person's name.
+
+    The first of several parts is a given name and the last a family name. Any other part is a
+    given name if it is a known one.
+    """
+    genders = [_TITLE_GENDERS[title] for title in titles]
+    shown = next((gender for gender in genders if gender != "any"), "any")
+    for place, name in enumerate(names):
+        known = _NAME_GENDERS.get(name.title())
+        if place == 0 < len(names) - 1:
+            yield _GIVEN_KINDS[known or shown]
+        elif known and not 0 < place == len(names) - 1:
+            yield _GIVEN_KINDS[known]
+        else:
+            yield "family_name"
+
+
 def _person_mentions(text: str) -> Iterator[Mention]:
     """Names after a title or a known given name, and every other use of them in the text."""
     kinds = {}
     for match in regex.finditer(_PERSON, text):
-        last = match["family"]
-        is_given = not match["given"] and last in _NAME_GENDERS
-        kinds.setdefault(last.lower(), _GIVEN_KINDS[_NAME_GENDERS[last]] if is_given else None)
-        if given := match["given"]:
-            gender = _NAME_GENDERS.get(given.title()) or _TITLE_GENDERS[match["title"]]
-            kinds.setdefault(given.lower(), _GIVEN_KINDS[gender])
+        names = match.captures("name")
+        for name, kind in zip(names, _name_kinds(match.captures("title"), names), strict=True):
+            earlier = kinds.setdefault(name.lower(), kind)
+            if earlier == UNGENDERED_KIND and kind in GENDERED_KINDS:
+                kinds[name.lower()] = kind
     for match in regex.finditer(rf"\b{_NAME}", text) if kinds else ():
         if match[0].lower() in kinds:
-            yield _mention(kinds[match[0].lower()] or "family_name", text, *match.span())
+            yield _mention(kinds[match[0].lower()], text, *match.span())
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
@@ -161,6 +221,24 @@ def _luhn_digit(digits: str) -> str:
     return str(-(sum(doubled) + sum(map(int, digits[-2::-2]))) % 10)
 
 
+def _draw_iban(dice: _Dice, value: str) -> str:
+    """An account of the same country, with check digits that hold modulo 97."""
+    country, account = value[:2], dice.look_alike(value[4:])
+    number = int("".join(str(int(each, 36)) for each in f"{account}{country}00"))
+    return f"{country}{98 - number % 97:02d}{account}"
+
+
+def _draw_ipv6(dice: _Dice, value: str, longer: int) -> str:
+    """The first hextet and those that are zero stay, so the address can be shortened alike."""
+
+    def other(hextet: str) -> str:
+        digits = min(len(hextet) + longer, 4)
+        return hextet if hextet == "0" else f"{dice.pick(range(16 ** (digits - 1), 16**digits)):x}"
+
+    first, *rest = value.split(":")
+    return ":".join([first, *map(other, rest)])
+
+
 def _draw_name(dice: _Dice, kind: str, value: str, parts: int) -> str:
     script = _script(value[0]) if _script(value[0]) in GIVEN_NAMES else "LATIN"
     if kind == "family_name":
@@ -187,6 +265,10 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         case "ip":
             octets = [range(1, 224), range(256), range(256), range(1, 255)]
             return ".".join(str(dice.pick(each)) for each in octets)
+        case "ipv6":
+            return _draw_ipv6(dice, value, longer)
+        case "iban":
+            return _draw_iban(dice, value)
         case "card":
             digits = value[:1] + dice.digits(len(value) - 2)
             return digits + _luhn_digit(digits)
@@ -203,6 +285,12 @@ def render(kind: str, surrogate: str, original: str) -> str:
             chr(ord(each) - int(each) + next(digits)) if each.isdecimal() else each
             for each in original
         )
+    if kind == "iban":
+        characters = iter(surrogate)
+        return "".join(each if each == " " else next(characters) for each in original)
+    if kind == "ipv6":
+        drawn = (hextet for hextet in surrogate.split(":") if hextet != "0")
+        surrogate = regex.sub(r"0*[^0:]\w*", lambda old: next(drawn).zfill(len(old[0])), original)
     if kind == "family_name" and original.lower().endswith(tuple(FEMININE_ENDINGS.values())):
         surrogate = "-".join(_swap_ending(part, FEMININE_ENDINGS) for part in surrogate.split("-"))
     if original.isupper():

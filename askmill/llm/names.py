@@ -71,3 +71,6 @@ TITLES = {
     "male": "Herr Monsieur Mr Señor Sir Sr господин κύριος".split(),
     "any": "Doctor Dr Prof Professor доктор".split(),
 }
+
+# Lower-case words that may stand between the parts of a name.
+PARTICLES = "bin da de del den der di dos du la le ten ter van von".split()

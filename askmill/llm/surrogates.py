@@ -1,8 +1,8 @@
 """Replacing personal data by keyed look-alikes, consistently across a whole corpus.
 
-Names, e-mail addresses, phone, card and social security numbers, IPv4 addresses and access
-keys are replaced by values of the same kind, gender, script and format, so the text still reads
-naturally. Two things hold over the corpus:
+Names, e-mail addresses, phone, card, bank account and social security numbers, IP addresses and
+access keys are replaced by values of the same kind, gender, script and format, so the text still
+reads naturally. Two things hold over the corpus:
 
 * Coreference: all mentions of an entity get the same surrogate.
 * Distinctness: no two entities get the same one, and none gets a real value of the corpus.
@@ -18,7 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.entities import draw_surrogate, find_mentions, render
+from askmill.llm.entities import (
+    GENDERED_KINDS,
+    UNGENDERED_KIND,
+    draw_surrogate,
+    find_mentions,
+    render,
+)
 from askmill.llm.frames import broadcast_if_small, private_name, with_text_results
 from askmill.operators.partitioning import salted_join
 from askmill.sources.scratch import materialize, temporary_table
@@ -63,6 +69,22 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"Too few free values to replace every {waiting.first().kind} distinctly")
 
 
+def _with_known_genders(mentions: DataFrame) -> DataFrame:
+    """A given name that shows no gender takes the one that it has elsewhere, if it has just one.
+
+    ``Dr. Robin Gray`` in one text is then the ``Ms. Robin Gray`` of another.
+    """
+    shown = (
+        mentions.where(F.col("kind").isin(GENDERED_KINDS))
+        .groupBy("value")
+        .agg(F.when(F.min("kind") == F.max("kind"), F.min("kind")).alias("shown"))
+    )
+    is_open = F.col("kind") == UNGENDERED_KIND
+    settled = salted_join(mentions.where(is_open), shown, "value", spread_by="row", how="left")
+    settled = settled.withColumn("kind", F.coalesce("shown", "kind")).drop("shown")
+    return mentions.where(~is_open).unionByName(materialize(settled, "given-names"))
+
+
 def _rewrite(texts: pa.Array, edits: pa.Array) -> dict[str, list]:
     rewritten, entities = texts.to_pylist(), [[] for _ in range(len(texts))]
     for row, changes in enumerate(edits.to_pylist()):
@@ -100,7 +122,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         slice_bytes=4 << 20,
     )
     row, edits = private_name("row"), private_name("edits")
-    with temporary_table(found.select("row", F.inline("mentions")), "mentions") as mentions:
+    with temporary_table(found.select("row", F.inline("mentions")), "mentions") as stored:
+        mentions = _with_known_genders(stored)
         surrogates = assign_surrogates(mentions, key)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate")))
         changes = materialize(

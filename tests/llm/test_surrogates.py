@@ -3,6 +3,7 @@
 All people, addresses, numbers, secrets and keys here are made up for the tests.
 """
 
+import ipaddress
 import random
 import re
 
@@ -44,6 +45,13 @@ def one_of(script, gender):
         ("at 192.0.2.17.", r"at (\d{1,3}\.){4}"),
         ('TOKEN = "00AB12CD34EF56AB"', r'TOKEN = "(\d\d[A-F]{2}){4}"'),
         ("key ASIAMADEUPFORTHETEST", r"key ASIA[A-Z]{16}"),
+        ("at 2001:db8::0a:1.", r"at 2001:[0-9a-f]{3}::0[1-9a-f]:[1-9a-f]\."),
+        ("2001:DB8:0:0:8:800:200C:417A", r"2001:[0-9A-F]{3}:0:0(:[0-9A-F]{1,4}){4}"),
+        ("ES00 0000 1111 2222 3333 4444 EUR", r"ES\d\d( \d{4}){5} EUR"),
+        ("GB00TEST11112222333344", r"GB\d\d[A-Z]{4}\d{14}"),
+        ("Frau Dr. Wiebke Quill", r"Frau Dr\. " + one_of("LATIN", "female") + " [A-Z][a-z]+"),
+        ("Anna van der Quill", one_of("LATIN", "female") + " van der [A-Z][a-z]+"),
+        ("John Paul Quill", 2 * (one_of("LATIN", "male") + " ") + "[A-Z][a-z]+"),
         ("Mary J. Quill", one_of("LATIN", "female") + r" J\. [A-Z][a-z]+"),
         ("Mr. Zebulon O'Hara", r"Mr\. " + one_of("LATIN", "male") + " [A-Z][a-z]+"),
         ("Ольга Петрова", one_of("CYRILLIC", "female") + r" \p{Cyrillic}+(ва|на|ая)"),
@@ -62,6 +70,44 @@ def test_card_surrogates_pass_the_luhn_check():
         assert sum(each // 10 + each % 10 for each in digits) % 10 == 0
 
 
+def test_account_surrogates_have_right_check_digits_in_any_spelling():
+    spaced, plain = rewritten("GB00 TEST 1111 2222 3333 44|GB00TEST11112222333344").split("|")
+    assert spaced.replace(" ", "") == plain
+    assert int("".join(str(int(each, 36)) for each in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_all_spellings_of_an_ipv6_address_get_one_surrogate():
+    spellings = "2001:db8::a:1 2001:DB8:0:0:0:0:A:1 2001:0db8:0000::000a:0001"
+    (surrogate,) = set(map(ipaddress.IPv6Address, rewritten(spellings).split()))
+    assert surrogate != ipaddress.IPv6Address("2001:db8::a:1")
+
+
+@pytest.mark.parametrize(
+    "name", ["Juan Carlos Quillo Zebra", "Иван Петрович Сидоров", "Dr. J. R. Quill"]
+)
+def test_no_part_of_a_long_name_is_left(name):
+    assert not set(regex.findall(r"\w{3,}", name)) & set(rewritten(name).split())
+
+
+def test_a_later_title_shows_the_gender_of_a_given_name():
+    mentions = find_mentions(pa.array(["Dr. Robin Quill, or Ms. Robin Quill"]))[0]
+    assert [each.kind for each in mentions] == ["female_name", "family_name"] * 2
+
+
+def test_a_gender_shown_in_one_text_holds_in_the_others(spark):
+    texts = ["Dr. Robin Quill", "Ms. Robin Quill", "Mr. Sasha Quill", "Ms. Sasha Quill"]
+    result = replace_personal_data(documents(spark, list(enumerate(texts))), KEY).orderBy("doc_id")
+    doctor, same_person, man, woman = (row.text.split()[1] for row in result.collect())
+    assert doctor == same_person != woman
+    assert {doctor, woman} <= set(GIVEN_NAMES["LATIN"]["female"])
+    assert man in GIVEN_NAMES["LATIN"]["male"]
+
+
+def test_times_code_and_headings_are_left_alone():
+    text = "2020:10:30:45, std::vector, 3a:4b:5c:6d:7e:8f, NO12 WAY OUT OF HERE, Maria de nuevo"
+    assert rewritten(text) == text
+
+
 def test_ordinary_numbers_and_capitals_are_left_alone():
     text = "Apache License, Version 2.0 of 2004-01-15: 1.2.3.4.5, 999.1.1.1, 3.14159265358979323"
     assert rewritten(text) == text
