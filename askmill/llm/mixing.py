@@ -3,7 +3,8 @@
 Each document gets a random key from a hash, and each source is read in the order of these keys,
 from the start again if need be, until its budget is spent. The running totals never gather a
 source in one task: the keys are cut into equal ranges, a window runs inside each range, and a
-second window over one row per range carries the totals forward.
+second window over one row per range carries the totals forward. Copies of a row share their key,
+so a range that they crowd is cut once more, into runs of copies.
 
 A token is a word here, that is, a run of anything but ASCII white space. Pass ``size`` to plan with
 other counts.
@@ -16,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from askmill.operators.partitioning import MAX_HOT_KEYS
+from askmill.operators.ranking import number_all, top_k
 from askmill.sources.scratch import materialize, temporary_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,6 +28,9 @@ ROWS_PER_RANGE = 20_000
 _MIN_RANGES = 1_024
 _KEYS = 1 << 62
 
+_RANGE = ["key", "range"]
+_RUN = ["draw", "size", "run"]
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -49,9 +55,11 @@ def word_count(text: Column) -> Column:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """``(source, weight)``: sources in order of code points, null last, take turns in ``cycle``."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(each) for each in cycle]), place % len(cycle))
-    return docs.select(F.col("source").cast("string")).distinct().withColumn("weight", weight)
+    sources = docs.select(F.col("source").cast("string")).distinct()
+    turn = (F.col("position") - 1) % len(cycle)
+    weight = F.get(F.lit([float(each) for each in cycle]), turn.cast("int"))
+    numbered = number_all(sources, [F.asc_nulls_last("source")])
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _source_key() -> Column:
@@ -62,32 +70,66 @@ def _source_key() -> Column:
 def _targets(source_sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
     """Share the budget by weight, and what a source cannot take among the others.
 
-    Sources fill up in order of capacity per weight. If those before a source are full, the rest
-    get a certain number of tokens per weight, and the true level is the highest of these numbers.
+    ``level`` is the number of tokens per weight. Each pass over the sources raises it by what the
+    full ones leave over, until no further source fills up.
     """
     weights = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
-    sources = source_sizes.join(weights, "key", "left").withColumn(
-        "weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    )
+    sources = materialize(source_sizes.join(weights, "key", "left"), "sources")
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     capacity = F.col("source_size") * budget.max_epochs
-    order = Window.orderBy(F.try_divide(capacity, F.col("weight")).asc_nulls_last(), "key")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-
-    tokens = F.sum("source_size").over(everything) * budget.share
-    tokens_left = tokens - F.zeroifnull(F.sum(capacity).over(earlier))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    level = F.when(F.col("weight") > 0, F.try_divide(tokens_left, weight_left))
-    fair = F.col("weight") * F.zeroifnull(F.max("level").over(everything))
-    return sources.withColumn("level", level).select(
-        "key", "source_size", F.least(capacity.cast("double"), fair).alias("target")
-    )
+
+    def reshared(level: float) -> float:
+        full = (weight > 0) & (capacity <= weight * level)
+        tokens = F.sum("source_size") * budget.share - F.zeroifnull(F.sum(F.when(full, capacity)))
+        # Unlike doubles, decimals add up to the same total in any order.
+        open_weight = F.sum(F.when(~full, weight).cast("decimal(38, 18)")).cast("double")
+        return sources.agg(F.try_divide(tokens, open_weight)).first()[0] or 0.0
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    target = F.least(capacity.cast("double"), weight * level)
+    return sources.select("key", "source_size", target.alias("target"))
 
 
 def _draw(docs: DataFrame, budget: Budget) -> Column:
-    """A row's random key. Rows without an id draw by their texts, so they share no single range."""
-    fallback = [F.when(F.isnull("doc_id"), F.col("text"))] if "text" in docs.columns else []
-    return F.pmod(F.xxhash64(F.lit(budget.seed), "doc_id", *fallback), F.lit(_KEYS))
+    """A row's random key. The text takes part, so rows that share an id share no single range."""
+    identity = [name for name in ("doc_id", "text") if name in docs.columns]
+    return F.pmod(F.xxhash64(F.lit(budget.seed), *identity), F.lit(_KEYS))
+
+
+def _sum_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier))
+
+
+def _with_tokens_before(keyed: DataFrame, starts: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Give each row its source's budget, and as ``before`` the tokens that come earlier in it."""
+
+    def place(rows: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
+        within = rows.withColumn("within", _sum_before("size", group, ["draw", "size", *ties]))
+        before = (F.col("carried") + F.col("within")).alias("before")
+        # The window has sorted the rows. Copies are small on disk, and must not be broadcast.
+        joined = within.join(starts.hint("merge"), group)
+        return joined.select("row", "size", "source_size", "target", before)
+
+    fullest = top_k(starts.where(F.col("rows") > 2 * ROWS_PER_RANGE), "rows", MAX_HOT_KEYS, "range")
+    crowded = [row.range for row in fullest.select("range").collect()]
+    if not crowded:
+        return place(keyed, starts, _RANGE)
+
+    # Any copy may stand in any run, but the runs are stored, so that all readers see the same.
+    is_crowded = F.col("range").isin(crowded)
+    run = F.expr(f"monotonically_increasing_id() div {ROWS_PER_RANGE}")
+    copies = materialize(keyed.where(is_crowded).withColumn("run", run), "crowded-ranges")
+    run_starts = (
+        copies.groupBy(*_RANGE, *_RUN)
+        .agg(F.sum("size").alias("tokens"))
+        .join(starts, _RANGE)
+        .withColumn("carried", F.col("carried") + _sum_before("tokens", _RANGE, _RUN))
+    )
+    others = place(keyed.where(~is_crowded), starts, _RANGE)
+    return others.union(place(copies, run_starts, _RANGE + _RUN))
 
 
 def _allot(
@@ -102,25 +144,20 @@ def _allot(
         draw.alias("draw"),
     ).withColumn("range", F.expr(f"draw div {_KEYS // ranges + 1}"))
 
-    def size_before(window: Window) -> Column:
-        return F.zeroifnull(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)))
-
-    range_sizes = keyed.groupBy("key", "range").agg(F.sum("size").alias("size"))
+    range_sizes = keyed.groupBy(_RANGE).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     with temporary_table(range_sizes, "range-sizes") as stored:
         source_sizes = stored.groupBy("key").agg(F.sum("size").alias("source_size"))
-        carried = size_before(Window.partitionBy("key").orderBy("range"))
-        starts = stored.select("key", "range", carried.alias("carried"))
+        carried = _sum_before("size", ["key"], ["range"])
+        starts = stored.select(*_RANGE, "rows", carried.alias("carried"))
         starts = materialize(starts.join(_targets(source_sizes, weights, budget), "key"), "ranges")
 
-    order = ["draw", "row.doc_id", "size", *(["row.text"] if "text" in docs.columns else [])]
-    within = size_before(Window.partitionBy("key", "range").orderBy(*order))
+    ties = [f"row.{name}" for name in ("doc_id", "text") if name in docs.columns]
     placed = (
-        keyed.withColumn("within", within)
-        .join(starts, ["key", "range"])
+        _with_tokens_before(keyed, starts, ties)
         .withColumn("tokens", F.round("target").cast("bigint"))
         .withColumn("epochs", F.expr("tokens div greatest(source_size, 1)"))
     )
-    left = F.expr("tokens - epochs * source_size - carried - within")
+    left = F.expr("tokens - epochs * source_size - before")
     taken = F.col("epochs") * F.col("size") + F.least(F.greatest(left, F.lit(0)), F.col("size"))
     return placed.select("row", "size", "source_size", "target", taken.alias("taken"))
 

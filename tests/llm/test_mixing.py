@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from askmill.llm import mixing, queries
 from askmill.llm.mixing import Budget, cyclic_weights, mix_sources, plan_mix
@@ -127,3 +128,28 @@ def test_rows_of_one_id_and_size_are_mixed_alike_in_any_order(spark, doc_id):
 
     forwards = mixed(rows)
     assert len(forwards) == 20 and forwards == mixed(rows[::-1])
+
+
+def test_copies_of_one_row_are_split_over_tasks_without_changing_the_mix(spark, monkeypatch):
+    rows = [(7, "the same row", "web")] * 600 + [(id, f"text {id}", "web") for id in range(100)]
+    docs = with_clashes(small_table(spark, rows, "doc_id bigint, text string, source string"))
+    weights, budget = cyclic_weights(docs), Budget(share=1.5)
+    unsplit = sorted_rows(mix_sources(docs, weights, budget))
+
+    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 10)
+    assert sorted_rows(mix_sources(docs.repartition(3), weights, budget)) == unsplit
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = small_table(session, rows, "doc_id bigint, text string, source string")
+    plan = plan_mix(docs, cyclic_weights(docs), budget)
+    plan = plan.withColumn("task", F.spark_partition_id()).collect()
+    assert_exact_plan(plan, rows, {"web": 1}, budget)
+    assert max(Counter(row.task for row in plan if row.doc_id == 7).values()) < 200
+
+
+def test_thousands_of_sources_fill_up_in_several_passes(spark):
+    rows = [(id, "word " * (1 + 5_000 // (id + 1)), f"site{id}") for id in range(3_000)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+    plan = plan_mix(docs, cyclic_weights(docs)).collect()
+    assert_exact_plan(plan, rows, in_turn(source for *_, source in rows))
