@@ -2,7 +2,8 @@
 
 Every id takes just the bits that the vocabulary needs. Documents are range-partitioned by
 ``doc_id``; each task encodes its range and streams it into one file, so the files in order of their
-names are the corpus in order of its ids. All numbers in a file are little-endian:
+names are the corpus in order of its ids. A range may end among the rows of one id, so no id makes a
+file grow. All numbers in a file are little-endian:
 
 * the blocks, each ``block_tokens`` ids of ``bits`` bits, lowest bit first (the last may be short);
 * the byte offset of each block and of the end of the last, then each block's CRC-32;
@@ -200,6 +201,19 @@ class _Encoder:
         return words.totals(lengths), self.ids[ranges(starts[words.codes], lengths[words.codes])]
 
 
+def _in_file_order(docs: DataFrame, text_bytes_per_file: int) -> DataFrame:
+    """One sorted partition for each file.
+
+    Spark samples the keys to find the ranges, so ties are broken by short keys, not whole texts.
+    Copies of a row may stand in any order, and are told apart by the partition that they come from.
+    """
+    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 1
+    files = math.ceil(size / text_bytes_per_file)
+    order = ["doc_id", F.left("text", F.lit(32)), F.octet_length("text"), F.xxhash64("text")]
+    ranged = docs.repartitionByRange(files, *order, F.spark_partition_id())
+    return ranged.sortWithinPartitions(*order)
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -216,8 +230,8 @@ def write_token_files(
     distinct word is encoded only once per task. ``folder`` must be new or empty.
 
     A null or empty text is just the end id. Every row is a document: rows with one ``doc_id`` lie
-    together in order of their texts, and null ids come first. An empty table gives no files.
-    Other columns are ignored.
+    together, ordered by how their texts open, then by length and hash, and null ids come first.
+    An empty table gives no files. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
@@ -244,12 +258,8 @@ def write_token_files(
             documents, tokens = _write_file(stream, encoded, bits, block_tokens)
         yield pa.record_batch({"file": [name], "documents": [documents], "tokens": [tokens]})
 
-    docs = identified_texts(docs)
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 1
-    ordered = docs.repartitionByRange(math.ceil(size / text_bytes_per_file), "doc_id")
-    written = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
-        write, "file string, documents bigint, tokens bigint"
-    )
+    ordered = _in_file_order(identified_texts(docs), text_bytes_per_file)
+    written = ordered.mapInArrow(write, "file string, documents bigint, tokens bigint")
     write_manifest(written, folder)
 
 

@@ -12,6 +12,7 @@ from askmill.llm import queries
 from askmill.llm.files import publishing, tokenizer_file
 from askmill.llm.token_files import (
     TokenFile,
+    list_token_files,
     pack,
     read_token_files,
     unpack,
@@ -97,3 +98,15 @@ def test_the_query_equals_the_tokenizer(spark, sample_dir, empty_corpus_dir):
     expected = [(*place, zlib.crc32(ids)) for *place, ids in encoded(WORD_BPE, rows, 2)]
     assert sorted_rows(queries.packed_token_ids(spark, sample_dir)) == expected
     assert queries.packed_token_ids(spark, empty_corpus_dir).isEmpty()
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+@pytest.mark.parametrize("text", ["the same row", "text {:04d}"])
+def test_the_rows_of_one_id_fill_several_files(spark, tmp_path, doc_id, text):
+    rows = [(doc_id, text.format(number)) for number in range(900)]
+    docs = documents(spark, rows[::-1]).repartition(9)
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_BPE), 2, text_bytes_per_file=20_000)
+
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [tuple(row) for row in found] == list(encoded(WORD_BPE, rows, 2))
+    assert max(file.documents for file in list_token_files(spark, str(tmp_path)).collect()) <= 400
