@@ -216,7 +216,9 @@ def _use_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _lexicon(counts: DataFrame, totals: dict[str, int | None], left_out: int) -> Lexicon:
+def _lexicon(
+    counts: DataFrame, totals: dict[str, int | None], left_out: int, max_words: int
+) -> Lexicon:
     names = f"toxic_{left_out}", f"clean_{left_out}"
     toxic_uses, clean_uses = (totals[name] for name in names)
     if not (toxic_uses and clean_uses):
@@ -238,7 +240,7 @@ def _lexicon(counts: DataFrame, totals: dict[str, int | None], left_out: int) ->
         counts.where(toxic + clean > 0)
         .select("word", evidence.alias("evidence"), log_odds.alias("log_odds"))
         .orderBy(F.desc("evidence"), "word")
-        .limit(MAX_WORDS)
+        .limit(max_words)
         .select("word", (F.col("log_odds") / (1 + F.exp(-F.col("evidence")))).alias("shrunk"))
         .where(F.abs("shrunk") >= _MIN_LOG_ODDS)
         .toArrow()
@@ -282,19 +284,22 @@ def _calibrate(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[float, float
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS
+    docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, max_words: int = MAX_WORDS
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
     At most ``per_class`` labels of each class are used, chosen by hash. Null labels and ids teach
     nothing, repeated rows count once, and a document with both labels is toxic. Without examples
-    of both classes the model knows no word and scores every text 0.
+    of both classes the model knows no word and scores every text 0. Of all words and stems, it
+    keeps the ``max_words`` with the strongest evidence.
     """
     with temporary_table(_labelled_sample(docs, labels, per_class), "toxicity-sample") as sample:
         with temporary_table(_use_counts(sample), "word-uses") as counts:
             sums = counts.agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
             totals = sums.first().asDict()
-            *partial, whole = (_lexicon(counts, totals, each) for each in range(_FOLDS + 1))
+            *partial, whole = (
+                _lexicon(counts, totals, left_out, max_words) for left_out in range(_FOLDS + 1)
+            )
         return ToxicityModel(whole, *_calibrate(sample, partial))
 
 

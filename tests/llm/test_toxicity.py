@@ -90,6 +90,11 @@ def test_a_model_of_one_class_scores_everything_zero(spark, training):
     assert scored(spark, model, ["snarf snarf"])[0].score == 0
 
 
+def test_a_small_model_keeps_the_most_telling_words(training):
+    kept = fit_toxicity_model(*training, max_words=2).lexicon.words.to_pylist()
+    assert len(kept) == 2 and {word[:5] for word in kept} <= {word[:5] for word in INSULTS}
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, large_dir, empty_corpus_dir):
     actual = {row["doc_id"]: row["toxic"] for row in read_rows(large_dir, "labels")}
     rows = queries.document_toxicity(spark, large_dir).collect()
