@@ -6,7 +6,8 @@ distance to every vector. The best of those are reranked by exact inner product
 Savino, "MI-File: using inverted files for scalable approximate similarity search", 2014).
 
 The index is cut into shards and the queries into blocks, both of bounded size. One task searches
-one shard for one block and keeps ``k`` rows a query, and a window merges the shards.
+one shard for one block and keeps ``k`` rows a query, and a window merges the shards. A shard is
+shuffled once for each block, so blocks are as large as memory allows while every core has work.
 
 Pivots order directions, so a vector's footrule closeness is weighted by its length. How deep the
 ranking must be reranked depends on the data, and is measured against brute force.
@@ -28,13 +29,17 @@ from pyspark.sql import functions as F
 
 from askmill.llm.batches import offsets_of, to_lists
 from askmill.llm.frames import arrow_schema
-from askmill.sources.scratch import materialize
+from askmill.sources.scratch import materialize, temporary_table
 
 PIVOTS = 512
 PIVOT_SAMPLE = 4_096
 PROBE_QUERIES = 256
-SHARD_ROWS = 8_192
-BLOCK_QUERIES = 1_024
+SHARD_ROWS = 32_768
+BLOCK_QUERIES = 32_768
+
+# Shards and blocks of long vectors have fewer rows, so that neither takes more memory than this.
+MAX_MATRIX_BYTES = 32 << 20
+_MIN_BLOCK_QUERIES = 256
 
 _MATCH = "query_id bigint, vec_id bigint, score double, depth bigint"
 
@@ -51,6 +56,11 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.hypot.reduce(vectors, axis=1, initial=0.0)
 
 
+def _parts(rows: int, width: int, rows_per_part: int) -> int:
+    """Into how many matrices ``rows`` vectors must be cut."""
+    return max(math.ceil(rows / rows_per_part), math.ceil(rows * width * 8 / MAX_MATRIX_BYTES), 1)
+
+
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` directions of the sample, each the farthest from those before it."""
     directions = sample / _lengths(sample)[:, None]
@@ -121,7 +131,11 @@ def build_index(
     """Index every ``(vec_id, embedding)``. The pivots are chosen from ``pivot_sample`` of them."""
     if not 0 < pivots <= np.iinfo(np.int16).max:
         raise ValueError(f"Cannot index with {pivots} pivots")
-    vectors = _usable(vectors)
+    with temporary_table(_usable(vectors), "usable-vectors") as usable:
+        return _index(usable, pivots, pivot_sample, shard_rows)
+
+
+def _index(vectors: DataFrame, pivots: int, pivot_sample: int, shard_rows: int) -> PermutationIndex:
     rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
     chosen = _spread_out(_matrix(sample["embedding"], width or 1), pivots)
@@ -135,7 +149,13 @@ def build_index(
 
     schema = f"{vectors.schema.toDDL()}, permutation array<smallint>"
     entries = materialize(vectors.mapInArrow(post, schema), "permutation-index")
-    return PermutationIndex(chosen, entries, max(math.ceil(rows / shard_rows), 1))
+    return PermutationIndex(chosen, entries, _parts(rows, width or 1, shard_rows))
+
+
+def _blocks(index: PermutationIndex, queries: int, cores: int) -> int:
+    """The fewest blocks that fit in memory and, if there are queries enough, occupy all cores."""
+    to_occupy_cores = min(math.ceil(2 * cores / index.shards), queries // _MIN_BLOCK_QUERIES)
+    return max(_parts(queries, index.pivots.shape[1], BLOCK_QUERIES), to_occupy_cores)
 
 
 def search(index: PermutationIndex, queries: DataFrame, k: int, depth: int | None) -> DataFrame:
@@ -170,7 +190,8 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, depth: int | Non
         return pa.table([np.concatenate(each) for each in zip(*found, strict=True)], fields)
 
     queries = materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"), "queries")
-    blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = _blocks(index, queries.count(), cores)
 
     def cells(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
         part = F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int")

@@ -84,3 +84,23 @@ def test_the_query_finds_most_true_neighbours(spark, large_dir, empty_corpus_dir
     matrix = np.array([row["embedding"] for row in rows])
     assert_recall(queries.nearest_embeddings(spark, large_dir), matrix)
     assert queries.nearest_embeddings(spark, empty_corpus_dir).isEmpty()
+
+
+def test_blocks_are_few_for_a_large_index_and_smaller_for_long_vectors():
+    def blocks(queries, width, shards):
+        index = permutation_index.PermutationIndex(np.ones((1, width)), None, shards)
+        return permutation_index._blocks(index, queries, cores=100)
+
+    assert blocks(0, 64, shards=1) == 1
+    assert blocks(30_000, 64, shards=4) == 50
+    assert blocks(30_000, 64, shards=4_000) == 1
+    assert blocks(30_000, 4_096, shards=4_000) == 30
+
+
+def test_the_size_of_blocks_does_not_change_the_result(spark, monkeypatch):
+    matrix = np.random.default_rng(3).normal(size=(900, 16))
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    index, asked = build_index(vectors, shard_rows=400), vectors.where("vec_id % 20 = 0")
+    in_one_block = sorted_rows(search(index, asked, 5, depth=30))
+    monkeypatch.setattr(permutation_index, "BLOCK_QUERIES", 7)
+    assert sorted_rows(search(index, asked, 5, depth=30)) == in_one_block
