@@ -2,13 +2,13 @@
 
 A passage of ``m`` characters that occurs with at most ``k`` edits keeps at least
 ``m + 1 - q * (k + 1)`` of its q-grams, all on ``k + 1`` neighbouring diagonals. So shared q-grams
-are counted in overlapping bands of diagonals, and only bands that reach that bound are aligned
-(Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given
-length", 2006). The filter loses no match.
+are counted in a window that slides along overlapping bands of diagonals, and only the starts at
+which it reaches that bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-gram filters for
+finding all epsilon-matches over a given length", 2006). The filter loses no match.
 
-Items are cut into overlapping windows, which finds partial leaks too. The windows' index goes to
-the tasks and the corpus is scanned where it lies: no text is shuffled. A benchmark too large for
-one index is searched in several scans.
+Items are indexed whole, and a passage may start at any of their characters. The index goes to the
+tasks and the corpus is scanned where it lies: no text is shuffled. A benchmark too large for one
+index is searched in several scans.
 
 Texts are compared as lower-case letters and digits with single spaces between words.
 """
@@ -23,30 +23,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.batches import Folded, cuts, fold, offsets_of, ranges, tally, text_slices
+from askmill.llm.batches import cuts, fold, offsets_of, ranges, text_slices
 from askmill.llm.frames import identified_texts, without_ids
 from askmill.sources.scratch import materialize, temporary_table
 
-# The most benchmark characters in one index, which takes some 40 bytes for each.
+# The benchmark characters in one index, which takes some 50 bytes for each. No item is split.
 INDEX_CHARACTERS = 2_000_000
 
 _HITS_AT_ONCE = 1 << 20
-_REGIONS_AT_ONCE = 2_048
+_STARTS_AT_ONCE = 2_048
+_STARTS_PER_PROBE = 16
+_LETTER_CLASSES = 32
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
-# A cell of the alignment is its edits times this, plus the column at which its path began.
-_EDIT = 1 << 24
+# What lies between texts and between items. Folding leaves neither, so they match nothing.
+_TEXT_GAP, _ITEM_GAP = 0, 1
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """A leak is ``window`` characters of an item, with edits to at most ``error_rate`` of them.
+    """A leak is ``window`` or more characters of an item, with edits to at most ``error_rate``.
 
-    A window starts every half window. An item shorter than a window must occur whole, and one
-    shorter than ``min_length`` is not searched for, since clean texts would hold it by chance.
+    It may start anywhere in the item. The default window is as long as 13 short words. An item
+    shorter than a window must occur whole, and one shorter than ``min_length`` is not searched for,
+    since clean texts would hold it by chance.
     """
 
-    window: int = 100
+    window: int = 60
     error_rate: float = 0.1
     min_length: int = 30
     q: int = 8
@@ -55,17 +58,16 @@ class MatchRule:
         if not (0 < self.q <= self.min_length <= self.window and 0 <= self.error_rate * self.q < 1):
             raise ValueError(f"Need q <= min_length <= window and error_rate < 1 / q: {self}")
 
+    @property
+    def longest(self) -> int:
+        """The longest passage to align: a longer one has a half with no higher rate of edits."""
+        return 2 * self.window - 1
+
     def edit_budget(self, length: np.ndarray | int) -> np.ndarray:
-        """The edits allowed in a window; in very short ones, no more than spare one q-gram."""
+        """The edits allowed in a passage; in very short ones, no more than spare one q-gram."""
         wanted = np.floor(length * self.error_rate + 1e-9).astype(np.int64)
         return np.minimum(wanted, length // self.q - 1)
 
-    def windows(self, item: str) -> list[str]:
-        """The stretches of a folded item that are searched for."""
-        last = max(len(item) - self.window, 0)
-        starts = [*range(0, last, max(self.window // 2, 1)), last]
-        return [item[s : s + self.window] for s in starts] if len(item) >= self.min_length else []
-
 
 def _gram_hashes(points: np.ndarray, q: int, bits: int) -> np.ndarray:
     hashes = np.zeros(max(len(points) - q + 1, 0), np.uint32)
@@ -75,120 +77,227 @@ def _gram_hashes(points: np.ndarray, q: int, bits: int) -> np.ndarray:
     return hashes >> (32 - bits)
 
 
-class _WindowIndex:
-    """The q-grams of benchmark windows, by hash. A collision can only let more regions pass."""
+def _covered(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers that lie in any of the ranges, once each. ``stops`` must be in order."""
+    starts = np.minimum.accumulate(starts[::-1])[::-1]
+    starts[1:] = np.maximum(starts[1:], stops[:-1])
+    return ranges(starts, stops - starts)
+
+
+class _ItemIndex:
+    """The q-grams of benchmark items, by hash. A collision can only let more starts pass.
+
+    The items lie one after the other in ``letters``. A key names a bin of diagonals and a place in
+    ``letters``, as ``bin * len(letters) + place``, so sorted keys run along each bin in turn.
+    """
 
-    def __init__(self, windows: pa.Table, rule: MatchRule) -> None:
+    def __init__(self, items: pa.Table, rule: MatchRule) -> None:
         self.rule = rule
-        self.item_ids = windows["item_id"].combine_chunks()
-        self.numbers = windows["number"].to_numpy()
-        texts = np.array(windows["text"].to_pylist(), f"<U{rule.window}")
-        self.letters = texts.view("<u4").reshape(len(texts), rule.window)
-        self.lengths = np.count_nonzero(self.letters, axis=1)
-        self.budgets = rule.edit_budget(self.lengths)
-        self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
+        self.item_ids = items["item_id"].combine_chunks()
+        texts, gap = items["text"].to_pylist(), chr(_ITEM_GAP) * _STARTS_PER_PROBE
+        self.letters = np.frombuffer(gap.join(["", *texts, ""]).encode("utf-32-le"), "<u4")
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        self.ends = np.cumsum(self.lengths + len(gap))
+        self.begins = self.ends - self.lengths
+
+        sizes = np.arange(rule.longest + 1)
+        self.budgets = rule.edit_budget(sizes)
+        self.needed = sizes + 1 - rule.q * (self.budgets + 1)
+        self.least_needed = int(self.needed[self.lengths.min(initial=rule.window) :].min())
+        # A leak begins with a leak of the shortest size that has the same budget.
+        self.sizes = rule.window + np.unique(self.budgets[rule.window :], return_index=True)[1]
 
         # A band is two bins of diagonals, and a match spans no more diagonals than one bin has.
-        self.slack = int(rule.edit_budget(rule.window))
+        self.slack = int(self.budgets[-1])
         self.bin_bits = self.slack.bit_length()
-        self.gap = rule.window + (2 << self.bin_bits)
-
-        self.bits = max(self.letters.size.bit_length() + 2, 16)
-        owners, places = np.nonzero(np.arange(rule.window) + rule.q <= self.lengths[:, None])
-        hashes = _gram_hashes(self.letters.ravel(), rule.q, self.bits)
-        hashes = hashes[owners * rule.window + places]
-        order = np.argsort(hashes)
-        self.owners, self.places = owners[order].astype(np.int32), places[order].astype(np.int32)
+        self.width = (2 << self.bin_bits) + 2 * self.slack
+
+        self.bits = max(len(self.letters).bit_length() + 2, 20)
+        places = ranges(self.begins, self.lengths - rule.q + 1)
+        hashes = _gram_hashes(self.letters, rule.q, self.bits)[places]
+        self.places = places[np.argsort(hashes)].astype(np.uint32)
         self.starts = offsets_of(np.bincount(hashes, minlength=1 << self.bits)).astype(np.int32)
 
-    def _regions(self, texts: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, the window and the lowest diagonal of each band that meets the bound."""
-        hashes = _gram_hashes(texts.points, self.rule.q, self.bits).astype(np.intp)
+        # Where each class of letters stands in each probe. Sharing a class only lets more pass.
+        probes = np.arange(0, len(self.letters), _STARTS_PER_PROBE)
+        self.masks = np.zeros((len(probes), _LETTER_CLASSES), np.uint64)
+        for bit in range(64):
+            classes = self.letters.take(probes + bit, mode="clip") % _LETTER_CLASSES
+            self.masks[np.arange(len(probes)), classes] |= np.uint64(1 << bit)
+
+    def _hits(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Sorted keys of shared q-grams, in parts that overlap by the length of any match."""
+        hashes = _gram_hashes(text, self.rule.q, self.bits).astype(np.intp)
         firsts = self.starts.take(hashes)
         counts = self.starts[1:].take(hashes) - firsts
-        points = np.flatnonzero(counts)
+        points = np.flatnonzero(counts > 0)
         firsts, counts = firsts[points], counts[points]
 
-        # Texts are set apart, so that no band holds hits of two of them.
-        shifts = np.arange(1, len(texts.offsets)) * self.gap
-        per_text = np.diff(points.searchsorted(texts.offsets[1:]), prepend=0)
-        spaced = points + np.repeat(shifts, per_text)
-        bins = ((len(texts.points) + int(shifts[-1])) >> self.bin_bits) + 2
-        key_type = np.uint32 if bins * len(self.lengths) < 1 << 32 else np.uint64
-
-        passed = [np.empty(0, np.int64)]
+        size = len(self.letters)
+        bins = ((len(text) + size) >> self.bin_bits) + 1
+        points = (points + size).astype(np.uint32 if bins * size < 1 << 32 else np.uint64)
         for start, stop in cuts(counts, _HITS_AT_ONCE):
-            part = slice(start, stop + self.gap)
-            entries = ranges(firsts[part], counts[part])
-            diagonals = np.repeat(spaced[part], counts[part]) - self.places.take(entries)
-            keys = self.owners.take(entries).astype(key_type) * key_type(bins)
-            keys, hits = tally(keys + (diagonals >> self.bin_bits).astype(key_type))
-            hits[:-1] += hits[1:] * (np.diff(keys) == 1)
-            likely = hits >= self.needed.min()
-            keys, hits = keys[likely].astype(np.int64), hits[likely]
-            passed.append(keys[hits >= self.needed[keys // bins]])
-
-        windows, bands = np.divmod(np.unique(np.concatenate(passed)), bins)
-        lowest = bands << self.bin_bits
-        owners = (texts.offsets[1:] + shifts).searchsorted(lowest, "right")
-        return owners, windows, lowest - shifts[owners]
-
-    def _align(
-        self, texts: Folded, owners: np.ndarray, windows: np.ndarray, lowest: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The edits, start and end of each window's best alignment inside its band."""
-        width = (2 << self.bin_bits) + 2 * self.slack
-        left = lowest - self.slack
-        begin, end = texts.offsets[owners], texts.offsets[owners + 1] - 1
-        places = left[:, None] + np.arange(self.rule.window + width)
-        inside = (places >= begin[:, None]) & (places < end[:, None])
-        around = np.where(inside, texts.points.take(places, mode="clip"), 0)
-
-        letters, lengths = self.letters[windows], self.lengths[windows]
-        insertions = np.arange(width) * _EDIT
-        row = np.tile(np.arange(width), (len(windows), 1))
-        last_row = row.copy()
-        for place in range(lengths.max()):
-            below = row + _EDIT * (around[:, place : place + width] != letters[:, place, None])
-            below[:, :-1] = np.minimum(below[:, :-1], row[:, 1:] + _EDIT)
-            row = np.minimum.accumulate(below - insertions, axis=1) + insertions
-            last_row[lengths == place + 1] = row[lengths == place + 1]
-        edits, first_column = np.divmod(last_row.min(axis=1), _EDIT)
-        stop = left + lengths + last_row.argmin(axis=1)
-        return edits, np.clip(left + first_column, begin, end), np.clip(stop, begin, end)
+            part = slice(start, stop + self.rule.longest + self.slack)
+            places = self.places.take(ranges(firsts[part], counts[part]))
+            diagonals = np.repeat(points[part], counts[part]) - places
+            yield np.sort((diagonals >> self.bin_bits) * size + places).astype(np.int64)
+
+    def _crowded(self, hits: np.ndarray) -> np.ndarray:
+        """The hits around stretches of a bin with half the bound, which every match has."""
+        span, more = self.rule.longest - self.rule.q, (self.least_needed - 1) // 2
+        lasts = hits[more:]
+        seeds = lasts[lasts - hits[: len(lasts)] <= span]
+        size = len(self.letters)
+        seeds = np.sort(np.concatenate([seeds - size, seeds, seeds + size]), kind="stable")
+        return hits[_covered(hits.searchsorted(seeds - span), hits.searchsorted(seeds + span + 1))]
+
+    def _candidates(self, hits: np.ndarray) -> np.ndarray:
+        """Keys of the starts from which a band, named by its lower bin, meets the bound."""
+        hits = np.sort(np.concatenate([hits - len(self.letters), hits]), kind="stable")
+        places = hits % len(self.letters)
+        items = self.ends.searchsorted(places)
+        item_begins, lengths = hits - places + self.begins[items], self.lengths[items]
+        padded = np.append(hits, 1 << 62)
+        earliest = hits + 1
+        for size in self.sizes:
+            sizes = np.minimum(size, lengths)
+            lasts = padded.take(np.arange(len(hits)) + self.needed[sizes] - 1, mode="clip")
+            earliest = np.minimum(earliest, lasts + self.rule.q - sizes)
+        earliest = np.maximum(earliest, item_begins)
+        latest = np.minimum(hits, item_begins + np.maximum(lengths - self.rule.window, 0))
+        met = earliest <= latest
+        return _covered(earliest[met], latest[met] + 1)
+
+    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place in ``letters``, and the first place in the text that may face it."""
+        bands, places = np.divmod(keys, len(self.letters))
+        return places, (bands << self.bin_bits) - len(self.letters) + places - self.slack
+
+    def _promising(self, text: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Rule out neighbouring starts together, by a probe that the leaks from all would hold.
+
+        A probe's fewest edits are counted with bit vectors (Myers, 1999).
+        """
+        places, left = self._locate(keys)
+        leads = -places % _STARTS_PER_PROBE
+        _, firsts, counts = np.unique(keys + leads, return_index=True, return_counts=True)
+        places, left, leads = places[firsts], left[firsts] + leads[firsts], leads[firsts]
+        lengths = self.lengths[self.ends.searchsorted(places)]
+        sizes = np.clip(np.minimum(lengths, self.rule.window) - leads, 1, 64).astype(np.uint64)
+        probes = (places + leads) // _STARTS_PER_PROBE * _LETTER_CLASSES
+        classes = (text % _LETTER_CLASSES).astype(np.uint8)
+
+        last, edits, fewest = sizes - 1, sizes.copy(), sizes.copy()
+        rises, falls = ~np.zeros_like(sizes), np.zeros_like(sizes)
+        for column in range(self.width + int(sizes.max(initial=0))):
+            equal = self.masks.take(probes + classes.take(left + column, mode="clip"))
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            gains, losses = falls | ~(level | rises), rises & level
+            edits += (gains >> last & 1) - (losses >> last & 1)
+            np.minimum(fewest, edits, out=fewest)
+            gains <<= 1
+            rises, falls = losses << 1 | ~(level | gains), gains & level
+        return keys[np.repeat(fewest <= self.budgets.take(lengths, mode="clip"), counts)]
+
+    def _align(self, text: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The place, fewest edits, and start and stop in ``text`` of the keys that start a leak.
+
+        For 0, 1, 2, ... edits, each diagonal of the band is followed as far as it gets (Ukkonen,
+        1985), which tries passages of all lengths at once.
+        """
+        places, left = self._locate(keys)
+        items = self.ends.searchsorted(places)
+        shortest = np.minimum(self.lengths[items], self.rule.window)
+        longest = np.minimum(self.ends[items] - places, self.rule.longest)
+        columns, bits = np.arange(self.width), self.width.bit_length()
+
+        # A cell is the letters that its path has passed, above the column at which it began.
+        letter, rows, found = 1 << bits, np.arange(len(keys)), []
+        cells = np.tile(columns, (len(keys), 1))
+        for edits in range(self.slack + 1):
+            in_item = (places[rows, None] + (cells >> bits)).ravel()
+            in_text = (left[rows, None] + columns + (cells >> bits)).ravel()
+            room = (longest[rows, None] - (cells >> bits)).ravel()
+            cells += self._equal_run(text, in_item, in_text, room).reshape(cells.shape) << bits
+
+            length, began = np.divmod(cells.max(axis=1), letter)
+            leak = (length >= shortest[rows]) & (edits <= self.budgets[length])
+            stop = left[rows] + cells.argmax(axis=1) + length
+            results = [places[rows], np.full(len(rows), edits), left[rows] + began, stop]
+            found.append(np.stack(results)[:, leak])
+
+            rows, before = rows[~leak], cells[~leak]
+            cells = before + letter * (before >> bits < longest[rows, None])
+            cells[:, :-1] = np.maximum(cells[:, :-1], cells[:, 1:])
+            cells[:, 1:] = np.maximum(cells[:, 1:], before[:, :-1])
+        return np.hstack(found)
+
+    def _equal_run(
+        self, text: np.ndarray, in_item: np.ndarray, in_text: np.ndarray, room: np.ndarray
+    ) -> np.ndarray:
+        """How many characters, up to ``room``, are equal from each pair of places on."""
+        runs = np.zeros(len(room), np.int64)
+        going = np.flatnonzero(self.letters.take(in_item) == text.take(in_text, mode="clip"))
+        run = 0
+        while len(going := going[room[going] > run]):
+            runs[going] = run = run + 1
+            following = text.take(in_text[going] + run, mode="clip")
+            going = going[self.letters.take(in_item[going] + run) == following]
+        return runs
+
+    def _leaks(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The alignments of all leaks in ``text``, some at a time."""
+        for hits in self._hits(text):
+            keys = self._promising(text, self._candidates(self._crowded(hits)))
+            for first in range(0, len(keys), _STARTS_AT_ONCE):
+                yield self._align(text, keys[first : first + _STARTS_AT_ONCE])
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified matches in batches of documents."""
         for batch in text_slices(batches, 1 << 18):
             texts = fold(batch["text"])
-            regions = self._regions(texts)
-            for first in range(0, len(regions[0]), _REGIONS_AT_ONCE):
-                owners, windows, lowest = (r[first : first + _REGIONS_AT_ONCE] for r in regions)
-                edits, start, stop = self._align(texts, owners, windows, lowest)
-                yield pa.record_batch(
+
+            # Texts are set so far apart that no budget of edits bridges two of them.
+            gap = self.slack + 1
+            shifts = np.arange(1, len(texts.offsets) + 1) * gap
+            spaced = np.insert(texts.points, np.repeat(texts.offsets - 1, gap), _TEXT_GAP)
+            spaced[texts.offsets - 1 + shifts] = _TEXT_GAP
+            begins, ends = texts.offsets[:-1], texts.offsets[1:] - 1
+
+            for places, edits, start, stop in self._leaks(spaced):
+                items = self.ends.searchsorted(places)
+                owners = (ends + shifts[:-1]).searchsorted(start, "right")
+                start = np.maximum(start - shifts[owners], begins[owners])
+                stop = np.minimum(stop - shifts[owners], ends[owners])
+                matches = pa.table(
                     {
                         "doc_id": batch["doc_id"].take(owners),
-                        "item_id": self.item_ids.take(windows),
-                        "number": self.numbers[windows],
+                        "item_id": self.item_ids.take(items),
+                        "number": (places - self.begins[items]) // self.rule.window,
                         "edits": edits,
                         "start": texts.origin(owners, start),
                         "end": texts.origin(owners, stop - 1) + 1,
                     }
-                ).filter(edits <= self.budgets[windows])
+                )
+                yield from (
+                    matches.group_by(["doc_id", "item_id", "number"], use_threads=False)
+                    .aggregate([("edits", "min"), ("start", "min"), ("end", "max")])
+                    .rename_columns(matches.column_names)
+                    .to_batches()
+                )
 
 
-def _windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _folded_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    def folded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             items = fold(batch["text"])
-            texts = map(items.string, items.offsets[:-1], items.offsets[1:] - 1)
-            windows = pa.array([rule.windows(text) for text in texts], pa.list_(pa.string()))
-            yield pa.record_batch({"item_id": batch["item_id"], "windows": windows})
+            texts = list(map(items.string, items.offsets[:-1], items.offsets[1:] - 1))
+            yield pa.record_batch({"item_id": batch["item_id"], "text": texts})
 
     return (
         benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
-        .mapInArrow(cut, "item_id bigint, windows array<string>")
-        .select("item_id", F.posexplode("windows").alias("number", "text"))
+        .mapInArrow(folded, "item_id bigint, text string")
+        .where(F.length("text") >= rule.min_length)
         .distinct()
     )
 
@@ -202,23 +311,24 @@ def find_leaks(
     """One row for each document and each benchmark item that it holds, whole or in part.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
-    are ignored. Beside the two ids, a row has the number of the item's ``windows`` that were
-    found, the fewest ``edits`` of any, and the characters ``start`` (from 0) to ``end`` (exclusive)
-    that enclose them all.
+    are ignored. Beside the two ids, a row describes the leaks shorter than two windows, one of
+    which lies in every longer leak. It has the number of the item's ``windows``, laid end to end,
+    in which one starts, the fewest ``edits`` of any, and the characters ``start`` (from 0) to
+    ``end`` (exclusive) that enclose the closest match from each start. These may lie a little
+    outside an excerpt, since a leak can spend its edits on the text around it.
 
     Null and empty texts match nothing, and texts of any length are searched whole. Repeated rows
     give one result, a null id is reported as null, and items with equal texts are all reported.
     """
     docs = identified_texts(docs)
+    fields = "doc_id bigint, item_id bigint, number bigint, edits bigint, start bigint, end bigint"
     matches = []
-    with temporary_table(_windows(benchmark, rule), "benchmark-windows") as windows:
-        scans = max(math.ceil(windows.count() * rule.window / index_characters), 1)
+    with temporary_table(_folded_items(benchmark, rule), "benchmark-items") as items:
+        characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+        scans = max(math.ceil(characters / index_characters), 1)
         for scan in range(scans):
-            share = windows.where(F.pmod(F.xxhash64(*windows.columns), F.lit(scans)) == scan)
-            found = docs.mapInArrow(
-                _WindowIndex(share.toArrow(), rule).search,
-                "doc_id bigint, item_id bigint, number int, edits bigint, start bigint, end bigint",
-            )
+            share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(scans)) == scan)
+            found = docs.mapInArrow(_ItemIndex(share.toArrow(), rule).search, fields)
             matches.append(materialize(found, "benchmark-matches"))
     return (
         reduce(DataFrame.union, matches)

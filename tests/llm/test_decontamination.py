@@ -21,14 +21,25 @@ def folded(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(pattern, text):
-    """The edit distance from ``pattern`` to the nearest substring of ``text``."""
-    letters, steps = np.array(list(text)), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for letter in pattern:
-        below = np.append(row[0] + 1, np.minimum(row[:-1] + (letters != letter), row[1:] + 1))
-        row = np.minimum.accumulate(below - steps) + steps
-    return row.min()
+def all_leaks(item, text, rule):
+    """The offset, length and edits of each passage of ``item``, however long, in ``text``."""
+    letters, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1, dtype=np.int16)
+    points, offsets = np.array([*map(ord, item)]), np.arange(len(item))
+    budgets = rule.edit_budget(np.arange(len(item) + 1))
+    rows, leaks = np.zeros((len(item), len(text) + 1), np.int16), []
+    for length in range(1, len(item) + 1):
+        below, differs = rows + 1, letters != points[offsets + length - 1, None]
+        below[:, 1:] = np.minimum(below[:, 1:], rows[:, :-1] + differs)
+        rows = np.minimum.accumulate(below - steps, axis=1) + steps
+        edits = rows.min(axis=1)
+        if length >= max(min(len(item), rule.window), rule.min_length):
+            within = np.flatnonzero(edits <= budgets[length])
+            leaks += [(offsets[row], length, edits[row]) for row in within]
+        has_hope = (offsets + length < len(item)) & (edits <= budgets[len(item) - offsets])
+        if not has_hope.any():
+            break
+        rows, offsets = rows[has_hope], offsets[has_hope]
+    return leaks
 
 
 def damaged(rng, text, edits):
@@ -58,9 +69,9 @@ def test_matches_equal_brute_force(spark, monkeypatch, rule, index_characters):
     expected = []
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            edits = [(fewest_edits(w, folded(text)), len(w)) for w in rule.windows(item)]
-            if found := [n for n, length in edits if n <= rule.edit_budget(length)]:
-                expected.append((doc_id, item_id, len(found), min(found)))
+            if found := all_leaks(item, folded(text), rule):
+                windows = {at // rule.window for at, length, _ in found if length < 2 * rule.window}
+                expected.append((doc_id, item_id, len(windows), min(n for *_, n in found)))
     assert 30 < len(expected) < 140
 
     docs, tasks = documents(spark, list(enumerate(texts))), benchmark(spark, enumerate(items))
@@ -68,6 +79,25 @@ def test_matches_equal_brute_force(spark, monkeypatch, rule, index_characters):
     assert sorted_rows(leaks.drop("start", "end")) == expected
 
 
+def test_excerpts_are_found_wherever_they_start(spark):
+    rng = random.Random(3)
+    item = prose(rng, 45, "bb")
+    words = item.split()
+    excerpts = [item[at : at + size] for size in (60, 100, 110) for at in range(len(item) - size)]
+    excerpts += [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    texts = [f"{prose(rng, 20)} {excerpt} {prose(rng, 20)}" for excerpt in [*excerpts, item[9:49]]]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, item)]))
+    assert sorted_rows(leaks.select("doc_id")) == [(doc_id,) for doc_id in range(len(excerpts))]
+
+
+def test_a_longer_passage_may_have_all_its_edits_in_one_place(spark):
+    item = prose(random.Random(4), 45, "bb").replace(" ", "")
+    # Made-up damage in the middle of 100 characters: 10 edits, and one too many.
+    texts = [item[20:65] + "x" * edits + item[65 + edits : 120] for edits in (10, 11)]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, item)]))
+    assert sorted_rows(leaks) == [(0, 1, 1, 10, 0, 100)]
+
+
 def test_odd_rows_and_the_places_of_leaks(spark):
     rng = random.Random(2)
     item, filler = prose(rng, 14, "cc")[:70].strip(), prose(rng, 200_000)
