@@ -40,12 +40,13 @@ from askmill.llm.files import (
 from askmill.llm.frames import arrow_schema
 from askmill.operators.partitioning import ROWS_PER_SALT, salted_join
 from askmill.sources.scratch import temporary_table
+from askmill.sources.tables import small_table
 
 DICTIONARY_BYTES = 112_640
 
-# The dictionary is built from this many records, with this many characters of each payload.
+# The dictionary is built from this many whole records, with this many bytes of payload in all.
 DICTIONARY_RECORDS = 1_000
-_DICTIONARY_CHARACTERS = 16_384
+DICTIONARY_SAMPLE_BYTES = 64 << 20
 
 _DICTIONARY_FRAME = 0x184D2A5D
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -151,18 +152,26 @@ def _with_payloads(pages: DataFrame) -> DataFrame:
     )
 
 
-def _build_dictionary(pages: DataFrame, date: str, records: int, level: int) -> bytes:
-    sample = (
-        pages.select("page_id", "url", F.left("html", F.lit(_DICTIONARY_CHARACTERS)).alias("html"))
-        .where(F.pmod(F.xxhash64("page_id", "url"), F.lit(max(pages.count(), 1))) < 2 * records)
-        .orderBy(F.xxhash64("page_id", "url"), "html")
-        .limit(records)
-    )
-    examples = [page.asDict() for page in _with_payloads(sample).collect()]
+def _sample_pages(pages: DataFrame, records: int, budget: int) -> list[dict]:
+    """Whole pages in the order of a hash, chosen by their sizes before any payload is fetched."""
+    draw = F.xxhash64("page_id", "url")
+    drawn = pages.where(F.pmod(draw, F.lit(max(pages.count(), 1))) < 2 * records)
+    with temporary_table(_with_payloads(drawn), "dictionary-sample") as sample:
+        chosen = []
+        for page in sample.drop("payload").orderBy(draw, "digest").limit(records).collect():
+            if page.size <= budget:
+                chosen.append(page.asDict())
+                budget -= page.size
+        digests = small_table(pages.sparkSession, [(p["digest"],) for p in chosen], "digest binary")
+        fetched = sample.join(F.broadcast(digests), "digest", "semi").dropDuplicates(["digest"])
+        payloads = {bytes(page.digest): page.payload for page in fetched.collect()}
+    return [page | {"payload": payloads[bytes(page["digest"])]} for page in chosen]
+
 
+def _build_dictionary(sample: list[dict], date: str, level: int) -> bytes:
     # Training needs a few examples, however small the archive is.
     blank = {"url": None, "digest": hashlib.sha1().digest(), "size": 0, "payload": b""}
-    examples += [blank | {"page_id": number} for number in range(len(examples), 32)]
+    examples = sample + [blank | {"page_id": number} for number in range(len(sample), 32)]
     formatted = [_format_record(page, date) for page in examples]
     return zstandard.train_dictionary(
         DICTIONARY_BYTES, formatted, k=512, d=8, level=level
@@ -208,19 +217,24 @@ def write_warc(
     min_revisit_bytes: int = 0,
     dictionary_records: int = DICTIONARY_RECORDS,
     level: int = 3,
+    dictionary_sample_bytes: int = DICTIONARY_SAMPLE_BYTES,
 ) -> DataFrame:
     """Archive every row of ``(page_id, url, html)`` in ``folder``, which must be new or empty.
 
     Returns the index: each record's ``page_id``, ``file``, ``offset`` and ``length``. Payloads
     under ``min_revisit_bytes`` are always stored. Records are dated ``captured_at``, or now.
 
+    The dictionary is trained on up to ``dictionary_records`` whole pages, whose payloads take at
+    most ``dictionary_sample_bytes`` together; training passes over a page that would exceed that.
+
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``; characters that a
     URI cannot hold are percent-encoded. Repeated rows get a record each. Rows without a
     ``page_id`` rank after all others. An empty table gives no files. Other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     uri = create_folder(pages.sparkSession, folder)
-    dictionary = _build_dictionary(pages, date, dictionary_records, level)
+    sample = _sample_pages(pages, dictionary_records, dictionary_sample_bytes)
+    dictionary = _build_dictionary(sample, date, level)
     index_fields = arrow_schema(_INDEX)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

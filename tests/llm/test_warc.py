@@ -78,6 +78,20 @@ def test_each_record_is_one_frame_that_the_dictionary_shrinks(spark, tmp_path):
         assert alone["payload"] == rows[page_id][2].encode()
 
 
+def test_the_dictionary_learns_the_footer_of_long_pages(spark, tmp_path):
+    footer = random.Random(3).randbytes(2_000).hex()
+    rows = [(id, f"http://a.example/{id}", f"{id}{'<br>' * 5_000}{footer}") for id in range(100)]
+    index = write_warc(pages(spark, rows), str(tmp_path))
+    assert max(row.length for row in index.collect()) < len(zstandard.compress(footer.encode())) / 2
+
+
+def test_the_sample_holds_whole_pages_within_its_budget(spark):
+    rows = [(id, None, f"{id:02d}" * (10_000 if id % 2 else 60_000)) for id in range(40)]
+    sample = warc._sample_pages(pages(spark, rows), records=40, budget=110_000)
+    assert [page["size"] for page in sample] == [20_000] * 5
+    assert all(page["payload"] == rows[page["page_id"]][2].encode() for page in sample)
+
+
 def test_the_order_in_which_rows_arrive_changes_no_byte(spark, tmp_path):
     rows = [(id, f"http://a.example/{id}", "x" * (id % 7)) for id in range(200)]
 
