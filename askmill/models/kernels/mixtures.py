@@ -3,6 +3,7 @@
 ``topics`` is a matrix of terms by topics. Batches have a ``vector`` column of term counts.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,11 +14,14 @@ from askmill.models.kernels.sparse import list_array, padded_groups, sparse_rows
 # A document's variational parameters are settled once they move less than this on average.
 _SETTLED = 1e-3
 
+# In a very long document, moves below this share of the parameters are rounding noise.
+_NOISE = 1e-5
+
 # Leaps save most of the work, but only plain steps are sure to converge, so the leaps are limited.
 _MAX_LEAPS = 100
 _MAX_REACH = 12
 
-# The series below is applied to x + 6, where it is good to about ten digits.
+# The series below are applied to x + 6, where they are good to about ten digits.
 _SHIFT = 6
 
 
@@ -29,11 +33,44 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + step) for step in range(_SHIFT))
 
 
+def trigamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`digamma`."""
+    y = x + _SHIFT
+    w = 1 / (y * y)
+    series = w / 2 + (1 + w * (1 / 6 - w * (1 / 30 - w * (1 / 42 - w / 30)))) / y
+    return series + sum(1 / (x + step) ** 2 for step in range(_SHIFT))
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """The gamma function's logarithm, for positive ``x``."""
+    y = x + _SHIFT
+    w = 1 / (y * y)
+    series = (1 / 12 - w * (1 / 360 - w * (1 / 1260 - w / 1680))) / y
+    steps = math.prod(x + step for step in range(_SHIFT))
+    return (y - 0.5) * np.log(y) - y + math.log(math.tau) / 2 + series - np.log(steps)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` to five digits, with a third of the arithmetic."""
+    y = x + 2.5
+    return (y + 1 / (24 * y + 3.7 / y)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
 def expected_log(dirichlet: np.ndarray) -> np.ndarray:
     """The expected log shares of Dirichlet distributions, one per line."""
     return digamma(dirichlet) - digamma(dirichlet.sum(axis=-1, keepdims=True))
 
 
+def divergence(dirichlet: np.ndarray, prior: np.ndarray) -> float:
+    """The summed Kullback-Leibler divergence of Dirichlet distributions from their ``prior``."""
+
+    def log_beta(parameters: np.ndarray) -> np.ndarray:
+        return log_gamma(parameters).sum(axis=-1) - log_gamma(parameters.sum(axis=-1))
+
+    gained = ((dirichlet - prior) * expected_log(dirichlet)).sum(axis=-1)
+    return float((gained + log_beta(prior) - log_beta(dirichlet)).sum())
+
+
 def _mix(term_topics: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Per document and term: the share-weighted sum of the term's values in the topics."""
     return (term_topics @ shares[:, :, None])[:, :, 0] + 1e-100
@@ -48,41 +85,63 @@ def _extrapolate(start: np.ndarray, first: np.ndarray, second: np.ndarray) -> np
     """Leap ahead along two steps of a slow iteration (Varadhan and Roland, "SQUAREM", 2008)."""
     step = np.log(first / start)
     bend = np.log(second / first) - step
-    ratio = (first * step**2).sum(axis=1) / ((first * bend**2).sum(axis=1) + 1e-100)
-    reach = np.sqrt(ratio).clip(1, _MAX_REACH)[:, None]
+    ratio = (first * step**2).sum(axis=0) / ((first * bend**2).sum(axis=0) + 1e-20)
+    reach = np.sqrt(ratio).clip(1, _MAX_REACH)
     beyond_second = 2 * (reach - 1) * step + (reach**2 - 1) * bend
     # A leap that did more than halve or double a weight could drop a topic for good.
-    return second * np.exp(beyond_second.clip(-np.log(2), np.log(2)))
+    return second * np.exp(beyond_second.clip(-math.log(2), math.log(2)))
 
 
-def _posteriors(term_topics: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Each document's Dirichlet posterior: the E step of Hoffman, Blei and Bach (2010)."""
+def _posteriors(topic_terms: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Each document's Dirichlet posterior: the E step of Hoffman, Blei and Bach (2010).
 
-    def improve(guess: np.ndarray) -> np.ndarray:
-        return prior + _credit(term_topics, counts, np.exp(digamma(guess)))
+    ``topic_terms`` has a matrix of topics by terms per document. The search is in single precision,
+    with a column per document; the few documents that outlast the leaps go on in double precision.
+    """
 
-    posteriors = np.ones((len(counts), len(prior)))
-    active, guess, leaps = np.arange(len(counts)), posteriors.copy(), 0
+    def improve(guess: np.ndarray) -> np.ndarray:
+        shares = _exp_digamma(guess)
+        mixed = (shares.T.copy()[:, None, :] @ topic_terms)[:, 0] + 1e-25
+        return prior + shares * (topic_terms @ (counts / mixed)[:, :, None])[:, :, 0].T
+
+    posteriors = np.empty((len(counts), len(prior)))
+    counts, prior = counts.astype(np.float32), prior.astype(np.float32)[:, None]
+    tolerance = np.maximum(_SETTLED * len(prior), _NOISE * counts.sum(axis=1))
+    guess = np.ones((len(prior), len(counts)), dtype=np.float32)
+    active, moving, leaps = np.arange(len(counts)), np.ones(len(counts), dtype=bool), 0
     while len(active):
         start = improve(guess)
         first = improve(start)
-        second = posteriors[active] = improve(first)
-        guess = _extrapolate(start, first, second) if leaps < _MAX_LEAPS else second
+        second = improve(first)
+        guess = _extrapolate(start, first, second) if leaps < _MAX_LEAPS else second.astype(float)
         leaps += 1
-        moving = np.abs(second - first).mean(axis=1) > _SETTLED
-        if moving.mean() < 0.75:  # dropping settled documents copies the rest, so it is done rarely
-            active, guess = active[moving], guess[moving]
-            term_topics, counts = term_topics[moving], counts[moving]
+        settled = moving & ~(np.abs(second - first).sum(axis=0) > tolerance[active])
+        posteriors[active[settled]] = second.T[settled]
+        moving &= ~settled
+        # Dropping settled documents copies the rest, so it is done rarely.
+        if np.count_nonzero(moving) < 0.75 * len(moving):
+            active, guess = active[moving], guess.compress(moving, axis=1)
+            topic_terms, counts, moving = topic_terms[moving], counts[moving], moving[moving]
     return posteriors
 
 
+def _fitted_groups(
+    topics: np.ndarray, prior: np.ndarray, vectors: pa.StructArray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(members, terms, counts, posteriors)`` for groups of documents of similar length."""
+    # Scaling a term's values changes no posterior, and keeps them within single precision.
+    scaled = (topics / (topics.max(axis=1, keepdims=True) + 1e-300)).astype(np.float32)
+    for members, terms, counts in padded_groups(sparse_rows(vectors)):
+        topic_terms = scaled.take(terms, axis=0).mT.copy()
+        yield members, terms, counts, _posteriors(topic_terms, counts, prior)
+
+
 def posterior_shares(
     topics: np.ndarray, prior: np.ndarray, vectors: pa.StructArray
 ) -> pa.ListArray:
     """Per document: its expected shares of ``topics``; the prior's if it has no terms."""
     shares = np.empty((len(vectors), len(prior)))
-    for members, terms, counts in padded_groups(sparse_rows(vectors)):
-        posteriors = _posteriors(topics[terms], counts, prior)
+    for members, _, _, posteriors in _fitted_groups(topics, prior, vectors):
         shares[members] = posteriors / posteriors.sum(axis=1, keepdims=True)
     return list_array(shares)
 
@@ -90,18 +149,38 @@ def posterior_shares(
 def expected_counts(
     topics: np.ndarray, prior: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """``(term_index, topic_0, ...)``: the occurrences of each term that each topic accounts for."""
-    totals = np.zeros_like(topics)
+    """``(line, topic_0, ...)``: the occurrences of each term that each topic accounts for.
+
+    Two lines follow those of the terms: the summed expected log shares of the documents that have
+    terms, and the number of these documents.
+    """
+    totals, log_shares, documents = np.zeros_like(topics), np.zeros_like(prior), 0
     for batch in batches:
-        for _, terms, counts in padded_groups(sparse_rows(batch["vector"])):
-            term_topics = topics[terms]
-            shares = np.exp(expected_log(_posteriors(term_topics, counts, prior)))
-            scaled = counts / _mix(term_topics, shares)
+        for _, terms, counts, posteriors in _fitted_groups(topics, prior, batch["vector"]):
+            logs, has_terms = expected_log(posteriors), counts.any(axis=1)
+            log_shares += logs[has_terms].sum(axis=0)
+            documents += has_terms.sum()
+            shares = np.exp(logs)
+            scaled = counts / _mix(topics.take(terms, axis=0), shares)
+            flat_terms = terms.ravel().astype(np.intp)
             for topic, share in enumerate(shares.T):
                 weights = (scaled * share[:, None]).ravel()
-                totals[:, topic] += np.bincount(terms.ravel(), weights, minlength=len(topics))
-    columns = {f"topic_{number}": column for number, column in enumerate((totals * topics).T)}
-    yield pa.record_batch({"term_index": np.arange(len(topics)), **columns})
+                totals[:, topic] += np.bincount(flat_terms, weights, minlength=len(topics))
+    lines = np.vstack([totals * topics, log_shares, np.full_like(prior, documents)])
+    columns = {f"topic_{number}": column for number, column in enumerate(lines.T)}
+    yield pa.record_batch({"line": np.arange(len(lines)), **columns})
+
+
+def likelihood_bound(
+    topics: np.ndarray, prior: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """``bound``: the documents' part of the variational lower bound on their log likelihood."""
+    bound = 0.0
+    for batch in batches:
+        for _, terms, counts, posteriors in _fitted_groups(topics, prior, batch["vector"]):
+            mixed = _mix(topics.take(terms, axis=0), np.exp(expected_log(posteriors)))
+            bound += (counts * np.log(mixed)).sum() - divergence(posteriors, prior)
+    yield pa.record_batch({"bound": [bound]})
 
 
 def _newton_shares(term_topics: np.ndarray, counts: np.ndarray, tolerance: float) -> np.ndarray:

@@ -1,6 +1,6 @@
 """A batch of sparse vectors as flat arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +16,10 @@ class SparseRows(NamedTuple):
 
 
 def sparse_rows(vectors: pa.StructArray) -> SparseRows:
-    """View an Arrow column of ``struct<indices, values>``."""
+    """View an Arrow column of ``struct<indices, values>``, plain or :func:`packed_counts`."""
     indices, values = vectors.field("indices"), vectors.field("values")
+    if indices.type in (pa.binary(), pa.large_binary()):
+        return SparseRows(*unpack(indices, np.int32), unpack(values, np.int32)[1])
     return SparseRows(
         indices.value_lengths().to_numpy(),
         indices.flatten().to_numpy(),
@@ -25,25 +27,49 @@ def sparse_rows(vectors: pa.StructArray) -> SparseRows:
     )
 
 
+def pack(lengths: np.ndarray, flat: np.ndarray) -> pa.BinaryArray:
+    """Rows of numbers as bytes, which Spark moves in one piece and not number by number."""
+    offsets = pa.array(np.append(0, np.cumsum(lengths)) * flat.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(flat.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack(rows: pa.BinaryArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and the numbers that :func:`pack` was given."""
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    offsets = np.frombuffer(offsets, np.int64, rows.offset + len(rows) + 1)[rows.offset :]
+    flat = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return np.diff(offsets) // flat.itemsize, flat
+
+
+def packed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`pack` the ``vector`` column, whose values are whole numbers."""
+    for batch in batches:
+        lengths, *parts = sparse_rows(batch["vector"])
+        fields = [pack(lengths, part.astype(np.int32)) for part in parts]
+        yield pa.record_batch({"vector": pa.StructArray.from_arrays(fields, ["indices", "values"])})
+
+
 def list_array(matrix: np.ndarray) -> pa.ListArray:
     """The lines of a matrix as an Arrow column of arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
 def padded_groups(
-    rows: SparseRows, cells: int = 1 << 16
+    rows: SparseRows, cells: int = 1 << 17
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield ``(members, indices, values)`` for groups of rows of similar length.
 
-    ``indices`` and ``values`` are matrices of about ``cells`` entries with a line per member.
-    Short lines are padded with zeros.
+    ``indices`` and ``values`` are matrices of up to about ``cells`` entries with a line per member.
+    A line is padded with zeros to a width that only its own length decides.
     """
     starts = np.cumsum(rows.lengths) - rows.lengths
-    by_length = np.argsort(rows.lengths, kind="stable")
-    sizes = rows.lengths[by_length] + 1
-    group = np.cumsum(sizes) // cells + np.log2(sizes).astype(int)
-    for members in np.split(by_length, np.flatnonzero(np.diff(group)) + 1):
-        place = np.arange(rows.lengths[members].max(initial=0))
-        filled = place < rows.lengths[members, None]
-        entry = np.where(filled, starts[members, None] + place, 0)
-        yield members, rows.indices[entry] * filled, rows.values[entry] * filled
+    half_doublings = np.ceil(2 * np.log2(np.maximum(rows.lengths, 16)))
+    widths = np.ceil(2 ** (half_doublings / 2)).astype(int) * (rows.lengths > 0)
+    for width in np.unique(widths):
+        alike, place = np.flatnonzero(widths == width), np.arange(width)
+        for members in np.array_split(alike, min(len(alike), len(alike) * width // cells + 1)):
+            filled = place < rows.lengths[members, None]
+            entry = np.where(filled, starts[members, None] + place, 0)
+            yield members, rows.indices[entry] * filled, rows.values[entry] * filled

@@ -1,7 +1,8 @@
 """Latent Dirichlet allocation: fitting, choosing the number of topics, and applying topics.
 
-MLlib fits, scores and applies the models. The last three functions work with given topics, which
-MLlib cannot take.
+Learning is online variational Bayes (Hoffman, Blei and Bach, 2010) with MLlib's settings, and gives
+an MLlib model. An iteration is one Spark aggregate over all documents. Its tasks fit the mixtures
+of thousands of documents at a time, which costs a fraction of MLlib's loop over single ones.
 """
 
 import math
@@ -12,22 +13,26 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.vectors import vector_parts, vector_sum
 from askmill.models.features import Vocabulary, count_vectors
 from askmill.models.kernels import mixtures
+from askmill.models.kernels.sparse import packed_counts
 from askmill.operators.topics import best_k, topic_labels
 from askmill.settings import SEED, TOPIC_COUNTS, TOPIC_VOCABULARY, VocabularyLimits
 from askmill.sources.scratch import materialize
 from askmill.sources.tables import small_table
 
-DOCUMENTS_PER_PARTITION = 50_000
+DOCUMENTS_PER_PARTITION = 18_000
 MIN_PARTITIONS = 8
 
+# Random first guesses are gamma distributed around 1, with this shape.
+_GAMMA_SHAPE = 100.0
+
 SELECTION_SCHEMA = (
     "k int, log_perplexity double, log_likelihood double, training_time_seconds double"
 )
@@ -57,25 +62,91 @@ def topic_corpus(
 
 @contextmanager
 def _in_fixed_layout(documents: DataFrame) -> Iterator[DataFrame]:
-    """The documents' counts, cached in partitions and in an order that only their ids decide.
+    """The documents' packed counts, cached in partitions and in an order that their ids decide.
 
-    MLlib seeds its random numbers by partition and place, so any other layout would make the
-    topics depend on the cluster.
+    In any other layout the rounding of sums, and with it the topics, would depend on the cluster.
     """
     partitions = max(math.ceil(documents.count() / DOCUMENTS_PER_PARTITION), MIN_PARTITIONS)
-    laid_out = documents.repartition(partitions, "id").sortWithinPartitions("id")
-    cached = laid_out.select("counts").persist()
+    laid_out = _vectors(documents.repartition(partitions, "id").sortWithinPartitions("id"))
+    packed = laid_out.mapInArrow(packed_counts, "vector struct<indices: binary, values: binary>")
+    cached = packed.persist()
     try:
         yield cached
     finally:
         cached.unpersist()
 
 
+def _vectors(documents: DataFrame) -> DataFrame:
+    return documents.select(vector_parts(F.col("counts")).alias("vector"))
+
+
 def _learner(k: int, max_iter: int = 5, seed: int = SEED) -> LDA:
     settings = {"optimizer": "online", "subsamplingRate": 1.0, "featuresCol": "counts"}
     return LDA(k=k, maxIter=max_iter, seed=seed, **settings)
 
 
+def _term_probabilities(term_weights: np.ndarray) -> np.ndarray:
+    """From Dirichlet parameters, terms by topics, to an E step's term probabilities."""
+    return np.exp(mixtures.expected_log(term_weights.T)).T.copy()
+
+
+def _expectations(
+    vectors: DataFrame, probabilities: np.ndarray, prior: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the expected occurrences, terms by topics, and the topics' mean log shares."""
+    topics = [f"topic_{number}" for number in range(len(prior))]
+    schema = ", ".join(["line bigint", *(f"{name} double" for name in topics)])
+    parts = vectors.mapInArrow(partial(mixtures.expected_counts, probabilities, prior), schema)
+    sums = parts.groupBy("line").sum(*topics).toArrow().sort_by("line")
+    lines = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
+    if not len(lines):
+        return np.zeros_like(probabilities), np.zeros_like(prior)
+    return lines[:-2], lines[-2] / np.maximum(lines[-1], 1)
+
+
+def _next_prior(prior: np.ndarray, mean_log_shares: np.ndarray, rate: float) -> np.ndarray:
+    """A damped Newton step towards the likeliest prior of the mixtures, if that stays positive."""
+    gradient = mean_log_shares - mixtures.expected_log(prior)
+    curvature = -mixtures.trigamma(prior)
+    shift = (gradient / curvature).sum() / (1 / mixtures.trigamma(prior.sum()) + sum(1 / curvature))
+    stepped = prior - rate * (gradient - shift) / curvature
+    return stepped if (stepped > 0).all() else prior
+
+
+def _as_model(
+    spark: SparkSession, learner: LDA, term_weights: np.ndarray, prior: np.ndarray
+) -> LDAModel:
+    """MLlib's model with these parameters. PySpark has no constructor for it, but the JVM has."""
+    api = spark._jvm.org.apache.spark
+    linalg = api.mllib.linalg
+    entries = linalg.Vectors.parse(str(term_weights.T.ravel().tolist())).toArray()
+    topics = linalg.Matrices.dense(*term_weights.shape, entries)
+    concentration = linalg.Vectors.parse(str(prior.tolist()))
+    fitted = api.mllib.clustering.LocalLDAModel(topics, concentration, 1 / len(prior), _GAMMA_SHAPE)
+    stage = api.ml.clustering.LocalLDAModel(
+        learner.uid, len(term_weights), fitted, spark._jsparkSession
+    )
+    return LocalLDAModel(stage).copy(learner.extractParamMap())
+
+
+def _parameters(model: LDAModel) -> tuple[np.ndarray, np.ndarray]:
+    """A model's Dirichlet parameters, terms by topics, and its prior of the mixtures."""
+    return model.topicsMatrix().toArray(), model.estimatedDocConcentration().toArray()
+
+
+def _fit(learner: LDA, vectors: DataFrame, n_terms: int) -> LDAModel:
+    """Learn by the settings of ``learner``. Every iteration takes every document once."""
+    k, random = learner.getK(), np.random.default_rng(learner.getSeed() % 2**64)
+    term_weights = random.gamma(_GAMMA_SHAPE, 1 / _GAMMA_SHAPE, (n_terms, k))
+    prior = np.full(k, 1 / k)
+    for iteration in range(1, learner.getMaxIter() + 1):
+        counts, mean_log_shares = _expectations(vectors, _term_probabilities(term_weights), prior)
+        rate = (learner.getLearningOffset() + iteration) ** -learner.getLearningDecay()
+        term_weights = (1 - rate) * term_weights + rate * (counts + 1 / k)
+        prior = _next_prior(prior, mean_log_shares, rate)
+    return _as_model(vectors.sparkSession, learner, term_weights, prior)
+
+
 def fit_topic_model(corpus: TopicCorpus, k: int, max_iter: int = 5, seed: int = SEED) -> LDAModel:
     """Fit ``k`` topics by online variational Bayes, with batches as large as the corpus."""
     if not corpus.vocabulary.terms:
@@ -83,12 +154,17 @@ def fit_topic_model(corpus: TopicCorpus, k: int, max_iter: int = 5, seed: int =
         blank = small_table(corpus.documents.sparkSession, [("",)], "text string")
         return _learner(k, max_iter, seed).fit(count_vectors(blank, corpus.vocabulary))
     with _in_fixed_layout(corpus.documents) as counts:
-        return _learner(k, max_iter, seed).fit(counts)
+        return _fit(_learner(k, max_iter, seed), counts, len(corpus.vocabulary.terms))
 
 
 def topic_model_scores(model: LDAModel, counts: DataFrame, token_count: int) -> tuple[float, float]:
     """The log perplexity and the variational bound on the log likelihood, from one pass."""
-    bound = model.logLikelihood(counts)
+    term_weights, prior = _parameters(model)
+    vectors = _vectors(counts) if "counts" in counts.columns else counts
+    score = partial(mixtures.likelihood_bound, _term_probabilities(term_weights), prior)
+    ((of_documents,),) = vectors.mapInArrow(score, "bound double").agg(F.sum("bound")).collect()
+    of_topics = mixtures.divergence(term_weights.T, np.full(len(term_weights), 1 / len(prior)))
+    bound = (of_documents or 0.0) - of_topics
     return -bound / token_count, bound
 
 
@@ -102,7 +178,7 @@ def lda_k_selection(corpus: TopicCorpus, ks: Sequence[int] = TOPIC_COUNTS) -> Se
     with _in_fixed_layout(corpus.documents) as counts:
         for k in ks:
             started = time.monotonic()
-            models[k] = _learner(k).fit(counts)
+            models[k] = _fit(_learner(k), counts, len(corpus.vocabulary.terms))
             fit = topic_model_scores(models[k], counts, corpus.vocabulary.token_count)
             rows.append((k, *fit, round(time.monotonic() - started, 2)))
     scores = small_table(spark, rows, SELECTION_SCHEMA)
@@ -141,7 +217,7 @@ def _with_mixture(documents: DataFrame, solve: Callable) -> DataFrame:
 def _fixed_topics(term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From Dirichlet parameters, terms by topics, to an E step's term probabilities and prior."""
     k = term_weights.shape[1]
-    return np.exp(mixtures.expected_log(term_weights.T)).T.copy(), np.full(k, 1 / k)
+    return _term_probabilities(term_weights), np.full(k, 1 / k)
 
 
 def infer_topic_mixtures(
@@ -168,12 +244,4 @@ def expected_term_counts(documents: DataFrame, term_weights: np.ndarray) -> np.n
     ``term_weights`` holds the topics' Dirichlet parameters, and the result has its shape: terms by
     topics. Adding the result to a prior is one step of variational learning.
     """
-    topics = [f"topic_{number}" for number in range(term_weights.shape[1])]
-    credit = partial(mixtures.expected_counts, *_fixed_topics(term_weights))
-    schema = ", ".join(["term_index bigint", *(f"{name} double" for name in topics)])
-    vectors = documents.select(vector_parts(F.col("counts")).alias("vector"))
-    parts = vectors.mapInArrow(credit, schema)
-    index, *sums = parts.groupBy("term_index").sum(*topics).toArrow().columns
-    counts = np.zeros_like(term_weights)
-    counts[index.to_numpy()] = np.column_stack(sums)
-    return counts
+    return _expectations(_vectors(documents), *_fixed_topics(term_weights))[0]

@@ -42,6 +42,24 @@ def test_digamma_matches_the_standard_library():
     np.testing.assert_allclose(mixtures.digamma(x), slope, rtol=1e-6)
 
 
+def test_log_gamma_and_trigamma_match_the_standard_library():
+    x = np.geomspace(1e-3, 1e9, 60)
+    np.testing.assert_allclose(mixtures.log_gamma(x), np.vectorize(math.lgamma)(x), atol=1e-9)
+    slope = (mixtures.digamma(x * (1 + 1e-5)) - mixtures.digamma(x * (1 - 1e-5))) / (2e-5 * x)
+    np.testing.assert_allclose(mixtures.trigamma(x), slope, rtol=1e-6)
+
+
+def test_an_iteration_learns_every_occurrence_exactly_once(two_subjects):
+    first, second = (
+        topic_model.fit_topic_model(two_subjects, k=2, max_iter=n).topicsMatrix().toArray()
+        for n in (1, 2)
+    )
+    rate = (1024 + 2) ** -0.51
+    learnt = ((second - (1 - rate) * first) / rate - 1 / 2).sum(axis=1)
+    vocabulary = two_subjects.vocabulary.table.orderBy("term_index").collect()
+    np.testing.assert_allclose(learnt, [row.total_count for row in vocabulary], rtol=1e-9)
+
+
 def test_scores_ignore_partitioning_and_equal_mllib(two_subjects):
     def scores(corpus):
         return topic_model.lda_k_selection(corpus, ks=[3]).scores.first()[:3]
