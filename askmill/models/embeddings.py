@@ -3,16 +3,24 @@
 A word is described by its positive pointwise mutual information (PPMI) with the words around it,
 which is what skip-gram models factorise (Levy and Goldberg, 2014). Each context word has a random
 signature of plus and minus ones, taken from its hash, and a word's vector is the PPMI-weighted sum
-of its contexts' signatures. Such a projection keeps cosines, and it is one aggregate: no one
-process ever holds the vocabulary, so there is no limit to its size.
+of its contexts' signatures. Such a projection keeps cosines, and it is a sum, so it can be taken in
+parts.
+
+Nearly all pairs are of common words. These travel as packed numbers, through a single shuffle. The
+other pairs are counted and weighed by joins, to the same result, so no one process needs to hold
+the vocabulary and there is no limit to its size.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.text import remove_stop_words, tokenize
+from askmill.models.kernels import neighbours
 from askmill.operators.partitioning import salted_join
 from askmill.settings import SEED
 from askmill.sources.scratch import materialize
@@ -20,26 +28,56 @@ from askmill.sources.scratch import materialize
 # A trace of its own signature gives a direction even to a word without a telling context.
 _OWN_WEIGHT = 1e-3
 
+_PAIRS_PER_BUCKET = 2_000_000
+_SALTS_PER_BUCKET = 8
+_PACKED_PAIRS = "bucket bigint, words binary, contexts binary, together binary"
+
+
+def _hash(word: str, part: int, seed: int) -> Column:
+    """The bits of a word's signature for 64 dimensions."""
+    return F.xxhash64(word, F.lit(seed), F.lit(part))
+
 
-def _neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
-    """``(word, context, together)`` for words at most ``window`` apart, in both directions."""
-    terms = F.col("terms")
-    shifted = [F.slice(terms, 1 + gap, F.size(terms)) for gap in range(window + 1)]
-    later = [f"after_{gap}" for gap in range(1, window + 1)]
+def _signature(word: str, dimension: int, seed: int) -> Column:
+    """Plus or minus one: a bit of the word's hash."""
+    return F.bit_get(_hash(word, dimension // 64, seed), F.lit(dimension % 64)) * 2 - 1
+
+
+def _common_sums(
+    sentences: DataFrame, common: Broadcast, tokens: int, window: int, dimensions: int
+) -> DataFrame:
+    """``(word, sums)`` over the pairs of two common words. A frequent word has several rows."""
+    cores = sentences.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(tokens * 2 * window / _PAIRS_PER_BUCKET), cores)
+    per_salt = math.ceil(tokens / buckets / _SALTS_PER_BUCKET)
+    count = partial(neighbours.numbered_pairs, common, window, buckets, per_salt)
+    weigh = partial(neighbours.signature_sums, common, window, tokens, dimensions)
+    return (
+        sentences.mapInArrow(count, _PACKED_PAIRS)
+        .repartition(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: weigh(bucket), "word string, sums array<double>")
+    )
+
+
+def _other_weights(
+    sentences: DataFrame, common: Broadcast, counts: DataFrame, tokens: int, window: int
+) -> DataFrame:
+    """The pairs that hold a word that is not common, with their PPMI as ``weight``."""
+    find = partial(neighbours.other_pairs, common, window)
     pairs = (
-        sentences.select(F.inline(F.arrays_zip(*shifted)).alias("word", *later))
-        .select("word", F.explode(F.array(later)).alias("context"))
-        .dropna()
+        sentences.mapInArrow(find, "word string, context string")
         .groupBy(F.least("word", "context").alias("a"), F.greatest("word", "context").alias("b"))
         .agg(F.count("*").alias("together"))
+        .selectExpr("stack(2, a, b, b, a) AS (word, context)", "together")
     )
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (word, context)", "together")
-
-
-def _signature(dimension: int, seed: int) -> Column:
-    """Plus or minus one: a bit of the context word's hash."""
-    bits = F.xxhash64("context", F.lit(seed), F.lit(dimension // 64))
-    return F.bit_get(bits, F.lit(dimension % 64)) * 2 - 1
+    for side, other in (("context", "word"), ("word", "context")):
+        sizes = counts.withColumnRenamed("word", side)
+        lookup = sizes.withColumnRenamed("count", f"{side}_count")
+        pairs = salted_join(pairs, lookup, side, spread_by=other, key_sizes=sizes)
+    by_chance = F.col("word_count") / tokens * F.col("context_count") * 2 * window
+    weighted = pairs.withColumn("weight", F.log(F.col("together") / by_chance))
+    return weighted.where(F.col("weight") > 0)
 
 
 def word_embeddings(
@@ -49,31 +87,41 @@ def word_embeddings(
     min_count: int = 5,
     window: int = 3,
     seed: int = SEED,
+    common_words: int = 1_000_000,
 ) -> DataFrame:
-    """``(word, vector)``: a unit vector for every word that occurs ``min_count`` times or more."""
+    """``(word, vector)``: a unit vector for every word that occurs ``min_count`` times or more.
+
+    The ``common_words`` most frequent words are broadcast. That steers the work but not the result.
+    """
     terms = remove_stop_words(tokenize(F.col("text"), drop_empty=True), stop_words)
     sentences = materialize(documents.select(terms.alias("terms")), "sentences")
     counts = sentences.select(F.explode("terms").alias("word")).groupBy("word").count()
     counts = materialize(counts.where(F.col("count") >= min_count), "word-counts")
     tokens = sentences.agg(F.sum(F.size("terms"))).first()[0] or 1
 
-    pairs = _neighbour_counts(sentences, window)
-    for side, other in (("context", "word"), ("word", "context")):
-        sizes = counts.withColumnRenamed("word", side)
-        lookup = sizes.withColumnRenamed("count", f"{side}_count")
-        pairs = salted_join(pairs, lookup, side, spread_by=other, key_sizes=sizes)
-    by_chance = F.col("word_count") / tokens * F.col("context_count") * 2 * window
-    weighted = pairs.select("word", "context", F.log(F.col("together") / by_chance).alias("weight"))
-    own = counts.select("word", F.col("word").alias("context"), F.lit(_OWN_WEIGHT).alias("weight"))
+    hashes = F.array([_hash("word", part, seed) for part in range(math.ceil(dimensions / 64))])
+    commonest = counts.orderBy(F.desc("count"), "word").limit(common_words)
+    context = documents.sparkSession.sparkContext
+    common = context.broadcast(commonest.withColumn("hashes", hashes).toArrow().combine_chunks())
+
+    own = F.array([_OWN_WEIGHT * _signature("word", each, seed) for each in range(dimensions)])
+    parts = _common_sums(sentences, common, tokens, window, dimensions)
+    parts = parts.union(counts.select("word", own))
+    if counts.count() > common_words:
+        sums = [F.sum(F.col("weight") * _signature("context", n, seed)) for n in range(dimensions)]
+        others = _other_weights(sentences, common, counts, tokens, window)
+        # Gathered first, as every task would otherwise send a whole vector for most of its pairs.
+        salt = F.pmod(F.xxhash64("context"), F.ceil(F.col("word_count") / _PAIRS_PER_BUCKET))
+        gathered = others.withColumn("salt", salt).repartition("word", "salt")
+        parts = parts.union(gathered.groupBy("word", "salt").agg(F.array(sums)).drop("salt"))
 
-    sums = [F.sum(F.col("weight") * _signature(each, seed)) for each in range(dimensions)]
+    totals = F.array([F.sum(F.col("sums")[each]) for each in range(dimensions)])
     length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("sums", lambda x: F.zeroifnull(F.try_divide(x, "length")).cast("float"))
+    shares = (F.try_divide(F.col("sums")[each], "length") for each in range(dimensions))
+    unit = F.array([F.zeroifnull(share).cast("float") for share in shares])
     return (
-        weighted.where(F.col("weight") > 0)
-        .union(own)
-        .groupBy("word")
-        .agg(F.array(sums).alias("sums"))
+        parts.groupBy("word")
+        .agg(totals.alias("sums"))
         .withColumn("length", length)
         .select("word", unit.alias("vector"))
     )

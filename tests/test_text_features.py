@@ -147,3 +147,30 @@ def test_word_vectors_cover_the_common_terms(spark, data_dir):
     rows = text.word_embeddings(spark, data_dir).collect()
     assert sorted(row.word for row in rows) == sorted(term for term in counts if counts[term] >= 5)
     assert all(len(row.vector) == 64 and np.isfinite(row.vector).all() for row in rows)
+
+
+@pytest.mark.parametrize("common_words", [7, 1_000])
+def test_word_vectors_equal_brute_force_however_many_words_are_common(spark, common_words):
+    rng = random.Random(2)
+    words, weights = [f"w{n}" for n in range(60)], [1 / (n + 1) for n in range(60)]
+    lines = [rng.choices(words, weights, k=rng.randrange(12)) for _ in range(200)] + [["w9"] * 30]
+    counts = Counter(word for line in lines for word in line)
+    kept = [word for word in counts if counts[word] >= 5]
+    hashes = [F.xxhash64("text", F.lit(42), F.lit(part)) for part in range(2)]
+    signs = {
+        word: np.array([(bits[n // 64] >> n % 64 & 1) * 2 - 1 for n in range(70)])
+        for word, *bits in texts(spark, *kept).select("text", *hashes).collect()
+    }
+    near = (pair for line in lines for gap in (1, 2, 3) for pair in zip(line, line[gap:]))
+    pairs = Counter(tuple(sorted(pair)) for pair in near if set(pair) <= set(kept))
+    sums = {word: 1e-3 * signs[word] for word in kept}
+    for (a, b), together in pairs.items():
+        weight = max(np.log(together * counts.total() / (counts[a] * counts[b] * 6)), 0)
+        sums[a] += weight * signs[b]
+        sums[b] += weight * signs[a]
+
+    documents = texts(spark, *map(" ".join, lines)).repartition(3)
+    rows = embeddings.word_embeddings(documents, [], 70, common_words=common_words).collect()
+    assert sorted(row.word for row in rows) == sorted(kept)
+    for word, vector in rows:
+        np.testing.assert_allclose(vector, sums[word] / np.linalg.norm(sums[word]), atol=1e-6)
