@@ -28,12 +28,14 @@ from askmill.models.kernels.trees import (
     UNREACHABLE_BIN,
     Trees,
     choose_splits,
+    prepared_rows,
     split_evidence,
     vote,
 )
 from askmill.settings import SEED
 from askmill.sources.scratch import temporary_table
 
+_PREPARED_SCHEMA = "label int, width int, features binary, bins binary, draws binary"
 _EVIDENCE_SCHEMA = "node int, feature int, bin int, label int, draws int"
 _SPLIT_SCHEMA = (
     "node int, feature int, bin int, gain double, total array<double>, right array<double>"
@@ -126,7 +128,8 @@ class SparseForest:
             vector_parts(F.col("features")).alias("vector"),
             vector_size(F.col("features")).alias("width"),
         )
-        with temporary_table(rows, "forest-rows") as stored:
+        prepare = partial(prepared_rows, self.n_trees, self.subsample)
+        with temporary_table(rows.mapInArrow(prepare, _PREPARED_SCHEMA), "forest-rows") as stored:
             nodes = self._grow(stored.drop("width"), *self._measure(stored))
         return SparseForestModel.of(self.n_trees, nodes)
 
@@ -146,7 +149,6 @@ class SparseForest:
                 subset_of_node,
                 subset_of_feature,
                 len(class_weights),
-                self.subsample,
             )
             splits = _best_splits(rows.mapInArrow(gather, _EVIDENCE_SCHEMA), class_weights)
             growing = self._apply(sorted(splits.collect()), nodes)

@@ -5,6 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+PACKED_COUNTS = "vector struct<indices: binary, values: binary>"
 
 
 class SparseRows(NamedTuple):
@@ -43,12 +46,32 @@ def unpack(rows: pa.BinaryArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(offsets) // flat.itemsize, flat
 
 
+def _packed(rows: SparseRows) -> pa.StructArray:
+    fields = [pack(rows.lengths, part.astype(np.int32)) for part in (rows.indices, rows.values)]
+    return pa.StructArray.from_arrays(fields, ["indices", "values"])
+
+
 def packed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """:func:`pack` the ``vector`` column, whose values are whole numbers."""
     for batch in batches:
-        lengths, *parts = sparse_rows(batch["vector"])
-        fields = [pack(lengths, part.astype(np.int32)) for part in parts]
-        yield pa.record_batch({"vector": pa.StructArray.from_arrays(fields, ["indices", "values"])})
+        yield pa.record_batch({"vector": _packed(sparse_rows(batch["vector"]))})
+
+
+def known_and_other_terms(
+    known: list[str], ignored: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From ``tokens`` to the packed counts of ``known`` terms, and the other ``words``."""
+    listed = pa.array([*known, *ignored], pa.string())
+    for batch in batches:
+        tokens, n_rows = batch["tokens"].flatten(), len(batch)
+        row = np.repeat(np.arange(n_rows), batch["tokens"].value_lengths().fill_null(0).to_numpy())
+        index = pc.index_in(tokens, listed).fill_null(len(listed)).to_numpy()
+        is_known, is_other = index < len(known), index == len(listed)
+        cells, counts = np.unique((row << 32 | index)[is_known], return_counts=True)
+        rows = SparseRows(np.bincount(cells >> 32, minlength=n_rows), cells % 2**32, counts)
+        starts = np.searchsorted(row[is_other], np.arange(n_rows + 1))
+        words = pa.ListArray.from_arrays(starts, tokens.filter(is_other))
+        yield pa.record_batch({"vector": _packed(rows), "words": words})
 
 
 def list_array(matrix: np.ndarray) -> pa.ListArray:

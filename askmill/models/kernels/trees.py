@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from askmill.models.kernels.sparse import SparseRows, list_array, sparse_rows
+from askmill.models.kernels.sparse import SparseRows, list_array, pack, sparse_rows, unpack
 
 BINS_PER_DOUBLING = 4
 NO_FEATURE = -1
@@ -46,8 +46,31 @@ def bootstrap_counts(keys: np.ndarray, n_trees: int, rate: float) -> np.ndarray:
     return np.searchsorted(cumulative, (x >> 11) / 2.0**53).astype(np.int32)
 
 
-def route(trees: Trees, rows: SparseRows) -> np.ndarray:
-    """The leaf that each row reaches in each tree, as a matrix of rows by trees."""
+def _binned(vectors: pa.StructArray) -> SparseRows:
+    rows = sparse_rows(vectors)
+    return rows._replace(values=bin_values(rows.values))
+
+
+def prepared_rows(
+    n_trees: int, subsample: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``key`` and ``vector`` by the packed ``features``, ``bins`` and ``draws`` of a row.
+
+    These are the same at every level of the trees.
+    """
+    for batch in batches:
+        rows = _binned(batch["vector"])
+        draws = bootstrap_counts(batch["key"].to_numpy(), n_trees, subsample)
+        packed = {
+            "features": pack(rows.lengths, rows.indices.astype(np.int32)),
+            "bins": pack(rows.lengths, rows.values),
+            "draws": pack(np.full(len(batch), n_trees), draws.astype(np.uint8)),
+        }
+        yield pa.record_batch({"label": batch["label"], "width": batch["width"], **packed})
+
+
+def route(trees: Trees, rows: SparseRows, row: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """The leaf that each given ``row`` reaches in its ``tree``. The rows' values are bins."""
     n_rows = len(rows.lengths)
     tested, column_of_node = np.unique(trees.feature, return_inverse=True)
     spare = len(tested)
@@ -56,13 +79,12 @@ def route(trees: Trees, rows: SparseRows) -> np.ndarray:
 
     bins = np.zeros((n_rows, spare + 1), dtype=np.uint8)
     row_of_entry = np.repeat(np.arange(n_rows), rows.lengths)
-    bins[row_of_entry, column_of_feature[rows.indices]] = bin_values(rows.values)
+    bins[row_of_entry, column_of_feature.take(rows.indices)] = rows.values
 
-    row_start = np.arange(n_rows)[:, None] * bins.shape[1]
-    node = np.tile(np.arange(trees.n_trees), (n_rows, 1))
+    row_start, node = row * bins.shape[1], tree
     while True:
-        goes_right = bins.take(row_start + column_of_node[node]) >= trees.min_bin[node]
-        previous, node = node, trees.left[node] + goes_right
+        goes_right = bins.take(row_start + column_of_node.take(node)) >= trees.min_bin.take(node)
+        previous, node = node, trees.left.take(node) + goes_right
         if np.array_equal(previous, node):
             return node
 
@@ -71,8 +93,9 @@ def vote(trees: Trees, class_shares: np.ndarray, vectors: pa.StructArray) -> pa.
     """Per row: the mean, over the trees, of the class shares in its leaf."""
     votes = np.zeros((len(vectors), class_shares.shape[1]))
     for start in range(0, len(vectors), _ROWS_PER_BLOCK):
-        leaves = route(trees, sparse_rows(vectors.slice(start, _ROWS_PER_BLOCK)))
-        votes[start : start + _ROWS_PER_BLOCK] = class_shares[leaves].mean(axis=1)
+        block = vectors.slice(start, _ROWS_PER_BLOCK)
+        leaves = route(trees, _binned(block), *np.indices((len(block), trees.n_trees)))
+        votes[start : start + _ROWS_PER_BLOCK] = class_shares.take(leaves, axis=0).mean(axis=1)
     return list_array(votes)
 
 
@@ -81,10 +104,9 @@ def split_evidence(
     subset_of_node: np.ndarray,
     subset_of_feature: np.ndarray,
     n_classes: int,
-    subsample: float,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """From ``(key, label, vector)`` rows to ``(node, feature, bin, label, draws)`` rows.
+    """From :func:`prepared_rows` to ``(node, feature, bin, label, draws)`` rows.
 
     A node may split on the features of its subset; nodes that are settled have subset -1. There is
     a row for each non-zero value of such a feature. Rows with ``NO_FEATURE`` give a node's totals.
@@ -94,25 +116,48 @@ def split_evidence(
         arrays = [column.astype(np.int32) for column in np.broadcast_arrays(*columns)]
         return pa.record_batch(arrays, names=["node", "feature", "bin", "label", "draws"])
 
+    n_subsets = int(max(subset_of_node.max(), subset_of_feature.max(initial=0))) + 1
     for batch in batches:
+        totals = np.zeros(len(subset_of_node) * n_classes)
         for start in range(0, len(batch), _ROWS_PER_BLOCK):
             block = batch.slice(start, _ROWS_PER_BLOCK)
-            rows, label = sparse_rows(block["vector"]), block["label"].to_numpy()
-            node = route(trees, rows)
-            draws = bootstrap_counts(block["key"].to_numpy(), trees.n_trees, subsample)
-            subset = np.where(draws > 0, subset_of_node[node], -1)
-
-            cell = node * n_classes + label[:, None]
-            totals = np.bincount(cell.ravel(), weights=(draws * (subset >= 0)).ravel())
-            seen = np.flatnonzero(totals)
-            yield evidence(seen // n_classes, NO_FEATURE, 0, seen % n_classes, totals[seen])
-
-            wanted = np.repeat(subset, rows.lengths, axis=0)
-            matches = np.flatnonzero(wanted == subset_of_feature[rows.indices, None])
-            entry, tree = np.divmod(matches, trees.n_trees)
-            row = np.repeat(np.arange(len(block)), rows.lengths)[entry]
-            bins = bin_values(rows.values[entry])
-            yield evidence(node[row, tree], rows.indices[entry], bins, label[row], draws[row, tree])
+            (_, bins), (_, draws) = (unpack(block[name], np.uint8) for name in ("bins", "draws"))
+            rows = SparseRows(*unpack(block["features"], np.int32), bins)
+
+            # A visit is a row in a tree that has drawn it, at a node that still grows.
+            drawn = np.flatnonzero(draws > 0)
+            row, tree = np.divmod(drawn, trees.n_trees)
+            node = route(trees, rows, row, tree)
+            grows = subset_of_node.take(node) >= 0
+            row, node, draws = row[grows], node[grows], draws.take(drawn[grows])
+            label = block["label"].to_numpy().take(row)
+            totals += np.bincount(node * n_classes + label, draws, minlength=len(totals))
+
+            first_cell = np.repeat(np.arange(len(block)) * n_subsets, rows.lengths)
+            visit, entry = _equal_cells(
+                row * n_subsets + subset_of_node.take(node),
+                first_cell + subset_of_feature.take(rows.indices),
+                len(block) * n_subsets,
+            )
+            feature = rows.indices[entry]
+            yield evidence(node[visit], feature, bins[entry], label[visit], draws[visit])
+        seen = np.flatnonzero(totals)
+        yield evidence(seen // n_classes, NO_FEATURE, 0, seen % n_classes, totals[seen])
+
+
+def _equal_cells(left: np.ndarray, right: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places at which ``left`` and ``right`` hold the same number below ``cells``."""
+    is_wanted = np.zeros(cells, dtype=bool)
+    is_wanted[left] = True
+    found = np.flatnonzero(is_wanted.take(right))
+    found = found[np.argsort(right[found], kind="stable")]
+    ordered = right[found]
+    is_wanted[ordered] = False
+    met = np.flatnonzero(~is_wanted.take(left))
+    first, end = (np.searchsorted(ordered, left[met], side) for side in ("left", "right"))
+    sizes = end - first
+    places = np.arange(sizes.sum()) + np.repeat(end - np.cumsum(sizes), sizes)
+    return np.repeat(met, sizes), found[places]
 
 
 def _purity(class_weights: np.ndarray) -> np.ndarray:

@@ -14,14 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.vectors import vector_parts, vector_sum
 from askmill.models.features import Vocabulary, count_vectors
 from askmill.models.kernels import mixtures
-from askmill.models.kernels.sparse import packed_counts
+from askmill.models.kernels.sparse import PACKED_COUNTS, packed_counts
 from askmill.operators.topics import best_k, topic_labels
 from askmill.settings import SEED, TOPIC_COUNTS, TOPIC_VOCABULARY, VocabularyLimits
 from askmill.sources.scratch import materialize
@@ -68,16 +67,20 @@ def _in_fixed_layout(documents: DataFrame) -> Iterator[DataFrame]:
     """
     partitions = max(math.ceil(documents.count() / DOCUMENTS_PER_PARTITION), MIN_PARTITIONS)
     laid_out = _vectors(documents.repartition(partitions, "id").sortWithinPartitions("id"))
-    packed = laid_out.mapInArrow(packed_counts, "vector struct<indices: binary, values: binary>")
-    cached = packed.persist()
+    cached = laid_out.mapInArrow(packed_counts, PACKED_COUNTS).persist()
     try:
         yield cached
     finally:
         cached.unpersist()
 
 
+def _vector(documents: DataFrame) -> Column:
+    """The term counts of documents, which have MLlib's ``counts`` or a packed ``vector``."""
+    return vector_parts(F.col("counts")) if "counts" in documents.columns else F.col("vector")
+
+
 def _vectors(documents: DataFrame) -> DataFrame:
-    return documents.select(vector_parts(F.col("counts")).alias("vector"))
+    return documents.select(_vector(documents).alias("vector"))
 
 
 def _learner(k: int, max_iter: int = 5, seed: int = SEED) -> LDA:
@@ -160,7 +163,7 @@ def fit_topic_model(corpus: TopicCorpus, k: int, max_iter: int = 5, seed: int =
 def topic_model_scores(model: LDAModel, counts: DataFrame, token_count: int) -> tuple[float, float]:
     """The log perplexity and the variational bound on the log likelihood, from one pass."""
     term_weights, prior = _parameters(model)
-    vectors = _vectors(counts) if "counts" in counts.columns else counts
+    vectors = _vectors(counts)
     score = partial(mixtures.likelihood_bound, _term_probabilities(term_weights), prior)
     ((of_documents,),) = vectors.mapInArrow(score, "bound double").agg(F.sum("bound")).collect()
     of_topics = mixtures.divergence(term_weights.T, np.full(len(term_weights), 1 / len(prior)))
@@ -204,14 +207,16 @@ def document_topics(model: LDAModel, documents: DataFrame) -> DataFrame:
     A document without vocabulary terms has a mixture of zeros.
     """
     sized = documents.withColumn("term_count", vector_sum(F.col("counts")).cast("bigint"))
-    mixture = model.getTopicDistributionCol()
-    assigned = model.transform(sized).withColumn("mixture", vector_to_array(F.col(mixture)))
-    return assigned.drop("counts", mixture)
+    term_weights, prior = _parameters(model)
+    solve = partial(mixtures.posterior_shares, _term_probabilities(term_weights), prior)
+    zeros = F.array_repeat(F.lit(0.0), len(prior))
+    mixture = F.when(F.col("term_count") > 0, F.col("mixture")).otherwise(zeros)
+    return _with_mixture(sized, solve).withColumn("mixture", mixture)
 
 
 def _with_mixture(documents: DataFrame, solve: Callable) -> DataFrame:
     shares = F.arrow_udf(lambda vectors: solve(vectors), "array<double>")
-    return documents.withColumn("mixture", shares(vector_parts(F.col("counts")))).drop("counts")
+    return documents.withColumn("mixture", shares(_vector(documents))).drop("counts")
 
 
 def _fixed_topics(term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

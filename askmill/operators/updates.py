@@ -58,10 +58,14 @@ def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags:
 
 
 def corpus_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """For each id in either corpus: its ``change``, and its score and length before and after."""
+    """For each id in either corpus: its ``change``, and its score and length before and after.
+
+    Bodies are compared by the SHA-256 digests of all their bytes, so they are not shuffled.
+    """
 
     def states(corpus: DataFrame, name: str) -> DataFrame:
-        return corpus.select("id", F.struct(*_STATE, "text_length").alias(name))
+        digested = corpus.withColumn("body", F.unhex(F.sha2("body", 256)))
+        return digested.select("id", F.struct(*_STATE, "text_length").alias(name))
 
     before, after = F.col("before"), F.col("after")
     change = (

@@ -14,7 +14,13 @@ from askmill.plans.export_orders import SMALL_EXPORTS
 from askmill.plans.forum import Forum
 from askmill.runtime import concurrently, log
 from askmill.sources import exports, folders
-from askmill.sources.corpus import CORPUS_COLUMNS, CORPUS_SCHEMA, corpus_table, read_corpus
+from askmill.sources.corpus import (
+    CORPUS_COLUMNS,
+    CORPUS_SCHEMA,
+    corpus_table,
+    read_corpus,
+    write_corpus,
+)
 from askmill.sources.key_ranges import store_by_key
 from askmill.sources.tables import small_table
 from askmill.streaming.feeds import replay
@@ -93,7 +99,7 @@ def publish_corpus(spark: SparkSession, corpus_path: str, folder: str) -> DataFr
     earlier = small_table(spark, [], CORPUS_SCHEMA)
     is_half_swapped = folders.is_complete(spark, upcoming) and not folders.exists(spark, folder)
     if not (is_half_swapped and folders.is_complete(spark, changes_path)):
-        folders.write_output(read_corpus(spark, corpus_path, CORPUS_COLUMNS), upcoming)
+        write_corpus(read_corpus(spark, corpus_path, CORPUS_COLUMNS), upcoming)
         if folders.exists(spark, folder):
             earlier = spark.read.parquet(folder)
         folders.write_output(corpus_changes(earlier, spark.read.parquet(upcoming)), changes_path)

@@ -17,6 +17,12 @@ CORPUS_SCHEMA = (
 )
 CORPUS_COLUMNS = [field.split()[0] for field in CORPUS_SCHEMA.split(",")]
 
+# A row holds its text in three forms, which Zstandard stores in far less room than Snappy.
+CORPUS_COMPRESSION = "zstd"
+
+# Up to so many ids of merged rows are broadcast, so that a reader shuffles no unchanged text.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def corpus_path(output_dir: str) -> str:
     """Where the corpus lies in an output folder."""
@@ -25,7 +31,7 @@ def corpus_path(output_dir: str) -> str:
 
 def write_corpus(corpus: DataFrame, path: str) -> None:
     """Store the corpus as Parquet, replacing any earlier one and the updates merged into it."""
-    folders.write_output(corpus, path)
+    folders.write_output(corpus, path, compression=CORPUS_COMPRESSION)
 
 
 def append_to_corpus(rows: DataFrame, path: str, batch: int) -> None:
@@ -35,7 +41,7 @@ def append_to_corpus(rows: DataFrame, path: str, batch: int) -> None:
     """
     spark, staging = rows.sparkSession, f"{path}/_batches/{batch:012d}"
     if not folders.is_complete(spark, staging):
-        folders.write_output(rows, staging)
+        write_corpus(rows, staging)
     folders.move_part_files(spark, staging, path)
     folders.mark_complete(spark, path)
 
@@ -50,7 +56,9 @@ def corpus_table(spark: SparkSession, path: str) -> VersionedTable:
     if not folders.is_complete(spark, path):
         raise FileNotFoundError(f"No complete corpus at {path}: run the {CORPUS_NAME} job first")
     schema = f"{CORPUS_SCHEMA}, update_id bigint, updated_at timestamp_ntz, removed boolean"
-    return VersionedTable(spark, f"{path}/_updates", schema, key=["id"], initial=path)
+    return VersionedTable(
+        spark, f"{path}/_updates", schema, ["id"], path, max_broadcast_keys=MAX_BROADCAST_IDS
+    )
 
 
 def read_corpus(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

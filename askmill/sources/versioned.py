@@ -31,6 +31,8 @@ class VersionedTable:
     number a natural version. There is one writer at a time.
 
     ``initial`` names a plain Parquet folder on which the changes lie. It may still grow.
+    While the changes have at most ``max_broadcast_keys`` rows, their keys are broadcast, and a read
+    shuffles none of the rows beneath them.
     """
 
     spark: SparkSession
@@ -39,6 +41,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     initial: str | None = None
     max_change_sets: int = 16
+    max_broadcast_keys: int = 0
 
     def latest_version(self) -> int | None:
         """The number of the last complete version."""
@@ -89,7 +92,7 @@ class VersionedTable:
         layers = self._layers(before)
         has_snapshot = bool(layers) and layers[-1][1] == _SNAPSHOT
         base = self._scan(self._folder(*layers.pop()) if has_snapshot else self.initial)
-        return self._overlay(base, self._newest_rows(layers)) if layers else base
+        return self._overlay(base, layers) if layers else base
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key occurs in ``keys``."""
@@ -122,8 +125,12 @@ class VersionedTable:
         ranked = reduce(DataFrame.unionByName, aged).withColumn("_place", place)
         return ranked.where(F.col("_place") == 1).drop("_age", "_place")
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._match(base, changes, "left_anti").unionByName(changes)
+    def _overlay(self, base: DataFrame, layers: list[tuple[int, str]]) -> DataFrame:
+        scans = (self._scan(self._folder(*layer)).select(*self.key) for layer in layers)
+        keys = reduce(DataFrame.unionByName, scans)
+        if self.max_broadcast_keys and keys.count() <= self.max_broadcast_keys:
+            keys = F.broadcast(keys)
+        return self._match(base, keys, "left_anti").unionByName(self._newest_rows(layers))
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select([F.col(name).alias(f"_{name}") for name in self.key])

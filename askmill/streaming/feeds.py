@@ -73,7 +73,7 @@ def replay(
     if not folders.exists(spark, staging):
         draft = f"{staging}-{uuid.uuid4().hex}"
         dealt = table.withColumn("delivery", F.floor(F.rand(SEED) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(draft)
+        dealt.write.partitionBy("delivery").parquet(draft, compression="zstd")
         folders.touch(spark, f"{inbox}/_OPEN")
         folders.move(spark, draft, staging)
 

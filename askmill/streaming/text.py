@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from askmill.functions.numeric import inverse_document_frequency
-from askmill.functions.text import remove_stop_words
-from askmill.models.features import Vocabulary, count_vectors
+from askmill.models.features import Vocabulary
+from askmill.models.kernels.sparse import PACKED_COUNTS, known_and_other_terms
 from askmill.models.topic_model import expected_mixtures, expected_term_counts
 from askmill.operators.cleaning import clean_questions
 from askmill.operators.partitioning import spread
@@ -109,9 +110,7 @@ class OnlineTopics:
         with temporary_table(tokenized(self.frequencies.documents(questions)), "tokens") as tokens:
             self.frequencies.add_documents(version, tokens)
             guides = self.frequencies.vocabulary(self.limits._replace(min_df=1))
-            terms = remove_stop_words(F.col("tokens"), self.frequencies.stop_words)
-            vectors = count_vectors(tokens.withColumn("words", terms), guides)
-            with temporary_table(vectors, "counts") as documents:
+            with temporary_table(self._vectors(tokens, guides), "counts") as documents:
                 with temporary_table(self._credit(version, documents, guides), "learnt") as added:
                     earlier = self._faded(self._counts.lookup(added, before=version), version)
                     totals = self._sum_by_word(added.unionByName(earlier))
@@ -125,6 +124,12 @@ class OnlineTopics:
     def read(self) -> DataFrame:
         return self._topics.read()
 
+    def _vectors(self, tokens: DataFrame, guides: Vocabulary) -> DataFrame:
+        """Per question: the packed counts of the guides as ``vector``, and its other ``words``."""
+        stop_words = sorted({word.lower() for word in self.frequencies.stop_words})
+        count = partial(known_and_other_terms, guides.terms, stop_words)
+        return tokens.select("tokens").mapInArrow(count, f"{PACKED_COUNTS}, words array<string>")
+
     def _credit(self, version: int, documents: DataFrame, guides: Vocabulary) -> DataFrame:
         """``(word, counts)``: each term's occurrences in the batch, shared among the topics."""
         if not guides.terms:  # no question so far has had any term
@@ -140,10 +145,8 @@ class OnlineTopics:
             added = expected_term_counts(documents, prior + added)
 
         rows = zip(guides.terms, added.tolist(), strict=True)
-        others = (
-            expected_mixtures(documents, prior + added)
-            .select(F.explode("words").alias("word"), F.col("mixture").alias("counts"))
-            .join(words, "word", "left_anti")
+        others = expected_mixtures(documents, prior + added).select(
+            F.explode("words").alias("word"), F.col("mixture").alias("counts")
         )
         return small_table(documents.sparkSession, rows, _WORD_COUNTS).unionByName(
             self._sum_by_word(others)

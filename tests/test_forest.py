@@ -1,12 +1,16 @@
 """The sparse forest: against a brute-force tree, against MLlib's forest, and when stored."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from askmill.models.forest import SparseForest, SparseForestModel
+from askmill.models.kernels import trees
 from askmill.models.kernels.trees import NO_FEATURE, bin_values, bootstrap_counts
 from askmill.sources.scratch import materialize
 
@@ -104,3 +108,24 @@ def test_the_forest_does_not_depend_on_partitions_and_survives_storage(examples,
 def test_a_single_row_without_terms_still_gives_a_prediction(spark):
     rows = as_examples(spark, np.zeros((1, 4)), [0])
     assert SparseForest().fit(rows).transform(rows).first().prediction == 0
+
+
+def test_rows_prepared_once_give_the_evidence_of_every_drawn_value(dense):
+    x, labels = dense
+    keys, subset_of_node, subset_of_feature = np.arange(len(x)), [3, -1, 3, 0], np.arange(60) % 7
+    vectors = [{"indices": np.flatnonzero(row), "values": row[row > 0]} for row in x]
+    columns = {"key": keys, "label": labels, "width": [60] * len(x), "vector": vectors}
+    prepared = trees.prepared_rows(4, 0.8, [pa.record_batch(columns)])
+    roots = trees.Trees(4, np.full(4, NO_FEATURE), np.full(4, trees.UNREACHABLE_BIN), np.arange(4))
+    found, expected = Counter(), Counter()
+    batches = trees.split_evidence(roots, np.array(subset_of_node), subset_of_feature, 3, prepared)
+    for *cell, draws in zip(*pa.Table.from_batches(batches).to_pydict().values(), strict=True):
+        found[tuple(cell)] += draws
+
+    draws, bins = bootstrap_counts(keys, 4, 0.8), bin_values(x)
+    for node in (0, 2, 3):
+        for row, label in enumerate(labels):
+            expected[node, NO_FEATURE, 0, label] += draws[row, node]
+            for feature in np.flatnonzero(x[row] * (subset_of_feature == subset_of_node[node])):
+                expected[node, feature, bins[row, feature], label] += draws[row, node]
+    assert found == expected

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from askmill.operators.summaries import question_metadata
+from askmill.operators.updates import corpus_changes, merge_into_corpus
 from askmill.plans import examples, exploration, ingest, tags, text, topics
 from askmill.plans.forum import Forum
 from askmill.sources import scratch
@@ -103,3 +104,13 @@ def test_filters_and_column_choices_reach_the_scans(spark, odd_dir, plan_of):
 @pytest.mark.parametrize("query", [text.distinctive_terms, tags.tag_growth])
 def test_per_group_leaders_are_cut_before_the_shuffle(spark, odd_dir, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, odd_dir)))
+
+
+def test_a_merged_corpus_is_read_and_compared_without_shuffling_bodies(spark, odd_dir, plan_of):
+    forum = Forum(spark, odd_dir).store_corpus()
+    earlier = forum.stored_corpus()
+    merge_into_corpus(spark, forum.corpus_path, forum.table("question_updates"), forum.tags)
+    plan_of(earlier)  # sets aside the plans of the steps above
+    later = forum.stored_corpus()
+    assert not shuffled_columns(plan_of(later)) & {"body", "body_clean", "text"}
+    assert not re.search(r"struct\(.*body, body#", plan_of(corpus_changes(earlier, later)))

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from askmill.operators.cleaning import questions_clean
-from askmill.operators.updates import merge_into_corpus
+from askmill.operators.updates import corpus_changes, merge_into_corpus
 from askmill.plans import exploration, publishing
 from askmill.sources import folders
 from askmill.sources.corpus import CORPUS_COLUMNS, write_corpus
@@ -64,3 +64,15 @@ def test_a_stop_during_the_swap_is_made_good(spark, tmp_path, monkeypatch, stop_
 
     assert publish() == ["unchanged", "changed", "removed", "added"]
     assert publish() == ["unchanged"] * 3
+
+
+def test_the_smallest_edit_of_a_body_is_a_change(spark):
+    tags = forum_table(spark, "question_tags", [(id, 1, "a") for id in range(3)])
+
+    def corpus(*bodies):
+        rows = [question(id, body=body) for id, body in enumerate(bodies)]
+        return questions_clean(forum_table(spark, "questions", rows), tags)
+
+    changes = corpus_changes(corpus("same", "<b>x", "café"), corpus("same", "<i>x", "cafÉ"))
+    expected = [(0, "unchanged"), (1, "changed"), (2, "changed")]
+    assert sorted_rows(changes.select("id", "change")) == expected

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.models import classifier
-from askmill.models.features import fit_vocabulary_features
+from askmill.models.features import Vocabulary, fit_vocabulary_features
 from askmill.models.forest import SparseForest
+from askmill.models.kernels.sparse import sparse_rows
 from askmill.operators import cleaning
 from askmill.operators.tag_statistics import tracked_tags
+from askmill.operators.terms import tokenized
 from askmill.operators.updates import ScoreTotals
 from askmill.plans import exploration, exploration_sql, streams, streams_sql
 from askmill.plans.forum import Forum
@@ -21,7 +23,14 @@ from askmill.streaming.feeds import catch_up, expire_versions, read_feed
 from askmill.streaming.posts import CleanQuestions, TagLists, TagPredictions
 from askmill.streaming.text import OnlineTopics, TermFrequencies
 from tests import forums
-from tests.support import assert_same_table, forum_table, run_sql, sorted_rows, stop_after_write
+from tests.support import (
+    assert_same_table,
+    forum_table,
+    run_sql,
+    sorted_rows,
+    stop_after_write,
+    texts,
+)
 
 
 class Inbox:
@@ -134,6 +143,17 @@ def test_online_topics_learn_every_occurrence_however_batched(spark, tmp_path):
     assert {row.word for row in job.read().collect()} == {"old", "kept"}
 
 
+def test_online_topics_keep_as_text_only_the_words_that_they_do_not_count(spark, tmp_path):
+    frequencies = TermFrequencies(str(tmp_path), spark.range(3), ["The"])
+    job = OnlineTopics(frequencies, limits=VocabularyLimits(size=2, min_df=1))
+    tokens = tokenized(texts(spark, "b a the rare a", "", "odd a b odd a b")).coalesce(1)
+    guides = Vocabulary.fit(tokens, frequencies.stop_words, job.limits)
+    stored = job._vectors(tokens, guides).toArrow()
+    assert stored["words"].to_pylist() == [["rare"], [], ["odd", "odd"]]
+    counted = sparse_rows(stored["vector"].combine_chunks())
+    assert [part.tolist() for part in counted] == [[2, 0, 2], [0, 1, 0, 1], [2, 1, 2, 2]]
+
+
 def test_online_topics_take_up_a_new_subject_and_keep_the_old_ones(spark, tmp_path):
     rng = random.Random(1)
 

@@ -78,6 +78,19 @@ def test_mixtures_equal_mllib(two_subjects):
     np.testing.assert_allclose([row.mixture for row in ours], expected, atol=0.005)
 
 
+def test_mixtures_are_fitted_in_batches_but_do_not_depend_on_them(two_subjects, capsys):
+    model = topic_model.fit_topic_model(two_subjects, k=3)
+    together, apart = (
+        topic_model.document_topics(model, two_subjects.documents.repartition(n)).orderBy("id")
+        for n in (1, 7)
+    )
+    together.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+    expected = [row.mixture for row in together.collect()]
+    assert expected[0] == [0.0] * 3
+    np.testing.assert_allclose([row.mixture for row in apart.collect()], expected, atol=1e-4)
+
+
 def test_two_vocabularies_become_two_topics(two_subjects):
     model = topic_model.fit_topic_model(two_subjects, k=2, max_iter=30)
     words = topics.describe_topics(topic_model.lda_topics(model, two_subjects.vocabulary)).collect()
