@@ -34,6 +34,17 @@ def lower_case(text: Column) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
+def token_line(text: Column) -> Column:
+    """The tokens of :func:`tokenize` with a space between each two; null if there are none."""
+    spaced = F.rtrim(F.regexp_replace(lower_case(text), _CONTROL_WHITE_SPACE, " "))
+    return F.when(text.rlike(r"\S"), spaced)
+
+
+def split_line(line: Column) -> Column:
+    """The tokens of a :func:`token_line`."""
+    return F.coalesce(F.split(line, " "), F.array())
+
+
 def tokenize(text: Column, drop_empty: bool = False) -> Column:
     """Lower-case ``text`` and split it at each ASCII white-space character.
 
@@ -41,8 +52,7 @@ def tokenize(text: Column, drop_empty: bool = False) -> Column:
     indented code a post has, so only those at the end are dropped unless ``drop_empty`` is set.
     Blank and null texts have no tokens.
     """
-    spaced = F.rtrim(F.regexp_replace(lower_case(text), _CONTROL_WHITE_SPACE, " "))
-    tokens = F.when(text.rlike(r"\S"), F.split(spaced, " ")).otherwise(F.array())
+    tokens = split_line(token_line(text))
     return F.array_remove(tokens, "") if drop_empty else tokens
 
 

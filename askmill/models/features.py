@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -13,16 +14,18 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSizeHint,
 )
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from askmill.functions.text import remove_stop_words
 from askmill.functions.vectors import vector_entries
+from askmill.models.kernels.sparse import counted_terms
 from askmill.operators.sampling import training_rows
-from askmill.operators.terms import build_vocabulary, tokens_of
+from askmill.operators.terms import build_vocabulary, in_token_lines, tokens_of
 from askmill.settings import CLASSIFIER_VOCABULARY, REGRESSION_BUCKETS, VocabularyLimits
 from askmill.sources.scratch import materialize
 
@@ -106,6 +109,14 @@ def count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.drop("text", "tokens", "terms")
 
 
+def store_count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store the :func:`count_vectors` of a corpus. Tasks count thousands of documents at a time."""
+    lines = in_token_lines(documents)
+    schema = StructType([*lines.drop("token_line").schema, StructField("counts", VectorUDT())])
+    count = partial(counted_terms, vocabulary.terms or [_NO_TERM])
+    return materialize(lines.mapInArrow(count, schema), "counts")
+
+
 def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`count_vectors` in long form: ``id``, ``count`` and the vocabulary's columns."""
     entries = vector_entries(F.col("counts")).alias("term_index", "count")
@@ -150,7 +161,8 @@ def _learning_rows(examples: DataFrame) -> DataFrame:
 def _stored_counts(stages: list[Transformer], examples: DataFrame) -> Fitted:
     """Apply ``stages`` and store the result, with ``counts`` in place of the text."""
     model = PipelineModel(stages)
-    rows = model.transform(examples).select(*examples.drop("text", "tokens").columns, "counts")
+    kept = examples.drop("text", "tokens", "token_line").columns
+    rows = model.transform(examples).select(*kept, "counts")
     # An assembled vector's metadata names every feature, and would travel with every later task.
     return Fitted(model, materialize(rows.withMetadata("counts", {}), "counts"))
 
@@ -167,7 +179,8 @@ def fit_vocabulary_features(
 ) -> Fitted:
     """TF-IDF ``features`` over a vocabulary. Held-out rows play no part in the fit."""
     vocabulary = Vocabulary.fit(_learning_rows(examples), stop_words, limits)
-    counted = _stored_counts(vocabulary.counting_stages(), examples)
+    counter = PipelineModel(vocabulary.counting_stages())
+    counted = Fitted(counter, store_count_vectors(examples, vocabulary))
     return counted.then(_weighting(vocabulary.idf or [0.0]))
 
 

@@ -9,6 +9,14 @@ import pyarrow.compute as pc
 
 PACKED_COUNTS = "vector struct<indices: binary, values: binary>"
 
+# How MLlib's vectors lie in a table. Sparse ones have type 0.
+_VECTOR_FIELDS = [
+    pa.field("type", pa.int8(), nullable=False),
+    pa.field("size", pa.int32()),
+    pa.field("indices", pa.list_(pa.field("element", pa.int32(), nullable=False))),
+    pa.field("values", pa.list_(pa.field("element", pa.float64(), nullable=False))),
+]
+
 
 class SparseRows(NamedTuple):
     """``indices`` and ``values`` hold the rows one after another; ``lengths`` says how long."""
@@ -57,6 +65,37 @@ def packed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"vector": _packed(sparse_rows(batch["vector"]))})
 
 
+def _look_up(lines: pa.Array, listed: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tokens of all lines, and for each its row and its place in ``listed``, or the end."""
+    split = pc.split_pattern(lines, " ")
+    tokens = split.flatten()
+    row = np.repeat(np.arange(len(lines)), split.value_lengths().fill_null(0).to_numpy())
+    return tokens, row, pc.index_in(tokens, listed).fill_null(len(listed)).to_numpy()
+
+
+def _tally(row: np.ndarray, index: np.ndarray, n_rows: int, size: int) -> SparseRows:
+    """How often each index below ``size`` occurs in each row."""
+    cells, counts = np.unique((row << 32 | index).compress(index < size), return_counts=True)
+    return SparseRows(np.bincount(cells >> 32, minlength=n_rows), cells.astype(np.int32), counts)
+
+
+def counted_terms(known: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``token_line`` by ``counts``: the occurrences of ``known`` terms, as a vector."""
+    listed = pa.array(known, pa.string())
+    for batch in batches:
+        _, row, index = _look_up(batch["token_line"], listed)
+        rows = _tally(row, index, len(batch), len(known))
+        starts = np.append(0, np.cumsum(rows.lengths))
+        parts = [
+            np.zeros(len(batch), np.int8),
+            np.full(len(batch), len(known), np.int32),
+            pa.ListArray.from_arrays(starts, rows.indices, _VECTOR_FIELDS[2].type),
+            pa.ListArray.from_arrays(starts, rows.values.astype(float), _VECTOR_FIELDS[3].type),
+        ]
+        counts = pa.StructArray.from_arrays(parts, fields=_VECTOR_FIELDS)
+        yield batch.append_column("counts", counts).drop_columns("token_line")
+
+
 def known_and_other_terms(
     known: list[str], ignored: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.functions.numeric import inverse_document_frequency, varies
-from askmill.functions.text import is_stop_word, remove_stop_words, tokenize
+from askmill.functions.text import is_stop_word, remove_stop_words, split_line, token_line, tokenize
 from askmill.operators.ranking import number_first, top_k_per_group
 from askmill.operators.selection import filter_classes
 from askmill.settings import CLASSES, CLASSIFIER_VOCABULARY, VocabularyLimits
@@ -33,9 +33,22 @@ def store_tokens(documents: DataFrame) -> DataFrame:
     return materialize(tokenized(documents), "tokens")
 
 
+def in_token_lines(documents: DataFrame) -> DataFrame:
+    """Replace ``text`` or ``tokens`` by a ``token_line``, which Spark moves in one piece."""
+    if "text" in documents.columns:
+        line = token_line(F.col("text"))
+    elif "tokens" in documents.columns:
+        line = F.when(F.size("tokens") > 0, F.concat_ws(" ", "tokens"))
+    else:
+        return documents
+    return documents.withColumn("token_line", line).drop("text", "tokens")
+
+
 def tokens_of(documents: DataFrame) -> Column:
-    """The tokens of documents, whether they are :func:`tokenized` or still have their text."""
-    return tokenize(F.col("text")) if "text" in documents.columns else F.col("tokens")
+    """The tokens of documents, whether they have their ``text``, ``tokens`` or a ``token_line``."""
+    if "text" in documents.columns:
+        return tokenize(F.col("text"))
+    return F.col("tokens") if "tokens" in documents.columns else split_line(F.col("token_line"))
 
 
 def token_rows(documents: DataFrame) -> DataFrame:

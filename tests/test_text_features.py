@@ -174,3 +174,14 @@ def test_word_vectors_equal_brute_force_however_many_words_are_common(spark, com
     assert sorted(row.word for row in rows) == sorted(kept)
     for word, vector in rows:
         np.testing.assert_allclose(vector, sums[word] / np.linalg.norm(sums[word]), atol=1e-6)
+
+
+@pytest.mark.parametrize("min_df", [1, 1_000])
+def test_counts_taken_in_batches_equal_those_of_mllib(spark, min_df):
+    rng = random.Random(1)
+    contents = ["".join(rng.choices("aBİ,😀  \t\n\u00a0", k=rng.randrange(40))) for _ in range(300)]
+    documents = texts(spark, None, "", " \n", " a  a ", *contents)
+    vocabulary = features.Vocabulary.fit(documents, ["b"], VocabularyLimits(20, min_df))
+    expected = sorted(features.count_vectors(documents, vocabulary).collect())
+    for form in (documents, terms.tokenized(documents), terms.in_token_lines(documents)):
+        assert sorted(features.store_count_vectors(form, vocabulary).collect()) == expected
