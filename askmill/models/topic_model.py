@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.vectors import vector_parts, vector_sum
-from askmill.models.features import Vocabulary, count_vectors
+from askmill.models.features import Vocabulary, count_vectors, store_count_vectors
 from askmill.models.kernels import mixtures
 from askmill.models.kernels.sparse import PACKED_COUNTS, packed_counts
 from askmill.operators.topics import best_k, topic_labels
 from askmill.settings import SEED, TOPIC_COUNTS, TOPIC_VOCABULARY, VocabularyLimits
-from askmill.sources.scratch import materialize
 from askmill.sources.tables import small_table
 
 DOCUMENTS_PER_PARTITION = 18_000
@@ -56,7 +55,7 @@ def topic_corpus(
 ) -> TopicCorpus:
     """Vectorize ``documents`` once, for all the models that will be fitted to them."""
     vocabulary = Vocabulary.fit(documents, stop_words, limits)
-    return TopicCorpus(vocabulary, materialize(count_vectors(documents, vocabulary), "counts"))
+    return TopicCorpus(vocabulary, store_count_vectors(documents, vocabulary))
 
 
 @contextmanager

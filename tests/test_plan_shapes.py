@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from askmill.models import topic_model
 from askmill.operators.summaries import question_metadata
 from askmill.operators.updates import corpus_changes, merge_into_corpus
 from askmill.plans import examples, exploration, ingest, tags, text, topics
@@ -114,3 +115,9 @@ def test_a_merged_corpus_is_read_and_compared_without_shuffling_bodies(spark, od
     later = forum.stored_corpus()
     assert not shuffled_columns(plan_of(later)) & {"body", "body_clean", "text"}
     assert not re.search(r"struct\(.*body, body#", plan_of(corpus_changes(earlier, later)))
+
+
+def test_a_topic_corpus_is_counted_in_batches(spark, odd_dir, plan_of):
+    stored = Forum(spark, odd_dir).store_corpus().stored_corpus().select("id", "text")
+    plan = plan_of(topic_model.topic_corpus(stored, []).documents)
+    assert "MapInArrow" in plan and "UDF(" not in plan
