@@ -1,5 +1,6 @@
 """From ``text`` to sparse feature vectors, by vocabulary or by hashing."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from askmill.functions.text import remove_stop_words
-from askmill.functions.vectors import vector_entries
+from askmill.functions.vectors import vector_entries, vector_parts
 from askmill.models.kernels.sparse import counted_terms
 from askmill.operators.sampling import training_rows
 from askmill.operators.terms import build_vocabulary, in_token_lines, tokens_of
@@ -117,6 +118,14 @@ def store_count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFra
     return materialize(lines.mapInArrow(count, schema), "counts")
 
 
+def distinct_terms(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``counts`` by ``tokens``: each of the document's vocabulary terms, once."""
+    # One string reaches the JVM at once; a list would be sent term by term.
+    names = F.from_json(F.lit(json.dumps(vocabulary.terms)), "array<string>")
+    tokens = F.transform(vector_parts(F.col("counts"))["indices"], lambda index: names[index])
+    return counted.withColumn("tokens", tokens).drop("counts")
+
+
 def term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`count_vectors` in long form: ``id``, ``count`` and the vocabulary's columns."""
     entries = vector_entries(F.col("counts")).alias("term_index", "count")

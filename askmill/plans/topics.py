@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.models import topic_model
+from askmill.models.features import distinct_terms
 from askmill.models.topic_model import SELECTION_SCHEMA, TopicCorpus, fit_topic_model
 from askmill.operators import topics
 from askmill.operators.summaries import with_year
@@ -118,8 +119,8 @@ def lda_topic_coherence(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP
     Perplexity rates a model as a whole; this tells which of its topics are worth showing.
     """
     forum = Forum(spark, data_dir)
-    tokens = forum.tokenized_corpus()
-    corpus = _vectorized(forum, tokens)
+    corpus = _vectorized(forum, forum.tokenized_corpus())
     terms = topic_model.lda_topics(fit_topic_model(corpus, k), corpus.vocabulary)
     described = topics.describe_topics(terms).drop("words")
-    return described.join(topics.topic_coherence(tokens, terms), "topic_number")
+    documents = distinct_terms(corpus.documents, corpus.vocabulary)
+    return described.join(topics.topic_coherence(documents, terms), "topic_number")

@@ -9,13 +9,15 @@ import numpy as np
 import pytest
 
 from askmill.models import topic_model
+from askmill.models.features import distinct_terms
 from askmill.models.kernels import mixtures
 from askmill.operators import topics
 from askmill.plans import topics as plans
 from askmill.plans.text_sql import TOPIC_CORPUS_SQL
+from askmill.settings import VocabularyLimits
 from askmill.sources.tables import small_table
 from tests import brute_force, forums
-from tests.support import read_csv_export, run_sql, sorted_rows, texts
+from tests.support import assert_same_table, read_csv_export, run_sql, sorted_rows, texts
 
 
 @pytest.fixture(scope="module")
@@ -135,6 +137,13 @@ def test_top_words_assign_documents_and_measure_coherence(spark, terms):
     assert topics.topic_coherence(documents, terms).collect() == [(0, 3, pytest.approx(coherence))]
 
 
+def test_term_counts_give_the_same_coherence_as_the_text(spark, terms):
+    documents = texts(spark, "Cat cat {", "cat  dog", "{ rare", "dog  {", "cat", "")
+    vocabulary, counted = topic_model.topic_corpus(documents, [], VocabularyLimits(10, 2))
+    from_counts = topics.topic_coherence(distinct_terms(counted, vocabulary), terms)
+    assert_same_table(from_counts, topics.topic_coherence(documents, terms))
+
+
 def test_the_headline_breaks_ties_towards_the_smaller_number(spark):
     scores = [(10, 3.0, -30.0, 1.0), (8, 3.0, -30.0, 1.0), (5, 4.0, -40.0, 1.0)]
     sizes = [(4, "late", 7), (2, "early", 7), (0, "small", 1)]
