@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from askmill.functions.numeric import rounded_ratio
 from askmill.functions.posts import closed_status
-from askmill.operators.cleaning import missing_column, questions_clean
+from askmill.operators.cleaning import collect_tags, corpus_to_store, missing_column
 from askmill.sources.corpus import corpus_table
 from askmill.sources.key_ranges import key_ranges
 from askmill.sources.scratch import temporary_table
 from askmill.sources.versioned import VersionedTable
 
 _RECENCY = ("updated_at", "update_id")
-_STATE = ("owneruserid", "creationdate", "closeddate", "score", "title", "body")
+_METADATA = ("owneruserid", "creationdate", "closeddate", "score")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags:
     with temporary_table(unapplied_updates(updates, applied).drop("stored"), "updates") as fresh:
         if fresh.isEmpty():
             return
-        kept = questions_clean(fresh, tags.where(nearby).join(fresh, "id", "left_semi"))
+        tag_lists = collect_tags(tags.where(nearby).join(fresh, "id", "left_semi"))
+        kept = corpus_to_store(fresh, tag_lists)
         removed = fresh.select("id", *_RECENCY).join(kept, "id", "left_anti")
         changes = kept.withColumn("removed", F.lit(False)).unionByName(
             removed.withColumn("removed", F.lit(True)), allowMissingColumns=True
@@ -60,12 +61,13 @@ def merge_into_corpus(spark: SparkSession, path: str, updates: DataFrame, tags:
 def corpus_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """For each id in either corpus: its ``change``, and its score and length before and after.
 
-    Bodies are compared by the SHA-256 digests of all their bytes, so they are not shuffled.
+    Title and body are compared by a SHA-256 digest of all their bytes, so they are not shuffled.
     """
+    parts = (F.ifnull(F.sha2(name, 256), F.lit("null")) for name in ("title", "body"))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", *parts), 256)).alias("digest")
 
     def states(corpus: DataFrame, name: str) -> DataFrame:
-        digested = corpus.withColumn("body", F.unhex(F.sha2("body", 256)))
-        return digested.select("id", F.struct(*_STATE, "text_length").alias(name))
+        return corpus.select("id", F.struct(*_METADATA, digest, "text_length").alias(name))
 
     before, after = F.col("before"), F.col("after")
     change = (

@@ -95,6 +95,9 @@ def publish_corpus(spark: SparkSession, corpus_path: str, folder: str) -> DataFr
     in ``<folder>.changes``. Superseded data is removed if this application wrote it, and logged
     otherwise.
     """
+    table = corpus_table(spark, corpus_path)
+    table.compact()  # first, so that the copy reads the merged changes without a shuffle
+
     upcoming, changes_path = f"{folder}.next", f"{folder}.changes"
     earlier = small_table(spark, [], CORPUS_SCHEMA)
     is_half_swapped = folders.is_complete(spark, upcoming) and not folders.exists(spark, folder)
@@ -110,8 +113,6 @@ def publish_corpus(spark: SparkSession, corpus_path: str, folder: str) -> DataFr
         folders.move(spark, folder, superseded[0])
     folders.move(spark, upcoming, folder)
 
-    table = corpus_table(spark, corpus_path)
-    table.compact()
     for path in folders.discard_own(spark, superseded) + table.expire(keep_previous=False):
         log.info("%s is superseded and may be removed", path)
     return spark.read.parquet(changes_path)

@@ -56,9 +56,8 @@ def corpus_table(spark: SparkSession, path: str) -> VersionedTable:
     if not folders.is_complete(spark, path):
         raise FileNotFoundError(f"No complete corpus at {path}: run the {CORPUS_NAME} job first")
     schema = f"{CORPUS_SCHEMA}, update_id bigint, updated_at timestamp_ntz, removed boolean"
-    return VersionedTable(
-        spark, f"{path}/_updates", schema, ["id"], path, max_broadcast_keys=MAX_BROADCAST_IDS
-    )
+    settings = {"max_broadcast_keys": MAX_BROADCAST_IDS, "compression": CORPUS_COMPRESSION}
+    return VersionedTable(spark, f"{path}/_updates", schema, ["id"], path, **settings)
 
 
 def read_corpus(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ class VersionedTable:
 
     ``initial`` names a plain Parquet folder on which the changes lie. It may still grow.
     While the changes have at most ``max_broadcast_keys`` rows, their keys are broadcast, and a read
-    shuffles none of the rows beneath them.
+    shuffles none of the rows beneath them. ``compression`` overrides the session's Parquet codec.
     """
 
     spark: SparkSession
@@ -42,6 +42,7 @@ class VersionedTable:
     initial: str | None = None
     max_change_sets: int = 16
     max_broadcast_keys: int = 0
+    compression: str | None = None
 
     def latest_version(self) -> int | None:
         """The number of the last complete version."""
@@ -72,7 +73,7 @@ class VersionedTable:
         if self.initial is None and 3 * sum(sizes[: len(changes)]) >= sum(sizes):
             self.publish(version, self.read())
         else:
-            self._write(version, _MERGED, self._newest_rows(changes).orderBy(*self.key))
+            self._write(version, _MERGED, self._newest_rows(changes, in_order=True))
 
     def expire(self, keep_previous: bool = True) -> list[str]:
         """Remove the superseded versions that this application wrote; return the other ones.
@@ -116,14 +117,17 @@ class VersionedTable:
                     break
         return layers
 
-    def _newest_rows(self, layers: list[tuple[int, str]]) -> DataFrame:
+    def _newest_rows(self, layers: list[tuple[int, str]], in_order: bool = False) -> DataFrame:
         scans = [self._scan(self._folder(*layer)) for layer in layers]
         if len(scans) == 1:
             return scans[0]
         aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)]
+        rows = reduce(DataFrame.unionByName, aged)
+        if in_order:  # one shuffle then serves both the window and the order
+            rows = rows.repartitionByRange(*self.key)
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        ranked = reduce(DataFrame.unionByName, aged).withColumn("_place", place)
-        return ranked.where(F.col("_place") == 1).drop("_age", "_place")
+        newest = rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
+        return newest.sortWithinPartitions(*self.key) if in_order else newest
 
     def _overlay(self, base: DataFrame, layers: list[tuple[int, str]]) -> DataFrame:
         scans = (self._scan(self._folder(*layer)).select(*self.key) for layer in layers)
@@ -148,4 +152,5 @@ class VersionedTable:
         return rows.to(StructType.fromDDL(self.schema))
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        folders.write_output(self._conform(rows), self._folder(version, kind))
+        options = {"compression": self.compression} if self.compression else {}
+        folders.write_output(self._conform(rows), self._folder(version, kind), **options)

@@ -76,3 +76,18 @@ def test_the_smallest_edit_of_a_body_is_a_change(spark):
     changes = corpus_changes(corpus("same", "<b>x", "café"), corpus("same", "<i>x", "cafÉ"))
     expected = [(0, "unchanged"), (1, "changed"), (2, "changed")]
     assert sorted_rows(changes.select("id", "change")) == expected
+
+
+def test_changes_are_merged_once_in_order_and_compressed_like_the_corpus(spark, tmp_path):
+    corpus = str(tmp_path / "corpus")
+    tags = forum_table(spark, "question_tags", [(id, 1, "a") for id in range(1, 4)])
+    write_corpus(questions_clean(forum_table(spark, "questions", [question(1)]), tags), corpus)
+    batches = [[update(1, 1, 3, score=3), update(2, 1, 2, score=2)], [update(3, 2, 2, score=9)]]
+    for edits in batches:
+        merge_into_corpus(spark, corpus, forum_table(spark, "question_updates", edits), tags)
+    publishing.publish_corpus(spark, corpus, str(tmp_path / "published"))
+
+    parts = [pq.ParquetFile(part) for part in sorted(tmp_path.glob("corpus/_updates/*/part-*"))]
+    rows = [(row["id"], row["score"]) for part in parts for row in part.read().to_pylist()]
+    assert rows == [(2, 9), (3, 3)]
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
