@@ -44,6 +44,11 @@ def in_token_lines(documents: DataFrame) -> DataFrame:
     return documents.withColumn("token_line", line).drop("text", "tokens")
 
 
+def store_token_lines(documents: DataFrame) -> DataFrame:
+    """:func:`store_tokens` for models. A line costs far less to write and read than an array."""
+    return materialize(in_token_lines(documents), "tokens")
+
+
 def tokens_of(documents: DataFrame) -> Column:
     """The tokens of documents, whether they have their ``text``, ``tokens`` or a ``token_line``."""
     if "text" in documents.columns:

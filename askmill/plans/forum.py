@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmill.operators import cleaning
 from askmill.operators.partitioning import spread
-from askmill.operators.terms import store_tokens
+from askmill.operators.terms import store_token_lines, store_tokens
 from askmill.plans.export_orders import SMALL_EXPORTS
 from askmill.sources import csv_files, folders
 from askmill.sources.corpus import corpus_path, read_corpus, write_corpus
@@ -83,6 +83,10 @@ class Forum:
         """The corpus's ``id``, ``tokens`` and ``columns``, stored for several passes over them."""
         return store_tokens(self.text_corpus.select("id", "text", *columns))
 
+    def token_lines(self, *columns: str) -> DataFrame:
+        """:meth:`tokenized_corpus` with a ``token_line`` in place of the array, for models."""
+        return store_token_lines(self.text_corpus.select("id", "text", *columns))
+
     @property
     def corpus_path(self) -> str:
         return corpus_path(self.output_dir)

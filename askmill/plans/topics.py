@@ -74,7 +74,7 @@ def topic_headline(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lda_k_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, score and export models with 5, 8, 10 and 12 topics, and mark the best."""
     forum = Forum(spark, data_dir, output_dir)
-    corpus = _vectorized(forum, forum.tokenized_corpus())
+    corpus = _vectorized(forum, forum.token_lines())
     scores, best = topic_model.lda_k_selection(corpus)
     return forum.export("lda_k_selection", scores).select(
         "k",
@@ -90,7 +90,7 @@ def lda_topics(
 ) -> DataFrame:
     """Fit ``k`` topics and export each one's ten heaviest words, with weights and a label."""
     forum = Forum(spark, data_dir, output_dir)
-    corpus = _vectorized(forum, forum.tokenized_corpus())
+    corpus = _vectorized(forum, forum.token_lines())
     terms = topic_model.lda_topics(fit_topic_model(corpus, k), corpus.vocabulary)
     return forum.export("lda_topics", terms)
 
@@ -98,7 +98,7 @@ def lda_topics(
 def document_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Every question's mixture of ``k`` learnt topics, with its dominant topic marked."""
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, forum.tokenized_corpus())
+    corpus = _vectorized(forum, forum.token_lines())
     mixtures = topic_model.document_topics(fit_topic_model(corpus, k), corpus.documents)
     rows = topics.mixture_rows(mixtures)
     return rows.select("id", "topic_number", "term_count", "weight", "is_dominant")
@@ -107,7 +107,7 @@ def document_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS)
 def topic_trends(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Each learnt topic's share of the questions of each year, under one model for all years."""
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, with_year(forum.tokenized_corpus("creationdate")))
+    corpus = _vectorized(forum, with_year(forum.token_lines("creationdate")))
     model = fit_topic_model(corpus, k)
     terms = topic_model.lda_topics(model, corpus.vocabulary)
     return topics.topic_trends(_assignments(model, corpus), terms, k)
@@ -119,7 +119,7 @@ def lda_topic_coherence(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP
     Perplexity rates a model as a whole; this tells which of its topics are worth showing.
     """
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, forum.tokenized_corpus())
+    corpus = _vectorized(forum, forum.token_lines())
     terms = topic_model.lda_topics(fit_topic_model(corpus, k), corpus.vocabulary)
     described = topics.describe_topics(terms).drop("words")
     documents = distinct_terms(corpus.documents, corpus.vocabulary)

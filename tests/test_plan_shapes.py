@@ -121,3 +121,8 @@ def test_a_topic_corpus_is_counted_in_batches(spark, odd_dir, plan_of):
     stored = Forum(spark, odd_dir).store_corpus().stored_corpus().select("id", "text")
     plan = plan_of(topic_model.topic_corpus(stored, []).documents)
     assert "MapInArrow" in plan and "UDF(" not in plan
+
+
+def test_topic_models_store_no_arrays_of_tokens(spark, odd_dir, plan_of):
+    plan = plan_of(topics.lda_topics(spark, odd_dir))
+    assert "token_line:string" in plan and not re.search("ReadSchema: .*array<string>", plan)
