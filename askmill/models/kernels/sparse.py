@@ -99,16 +99,12 @@ def counted_terms(known: list[str], batches: Iterable[pa.RecordBatch]) -> Iterat
 def known_and_other_terms(
     known: list[str], ignored: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From ``tokens`` to the packed counts of ``known`` terms, and the other ``words``."""
+    """From ``token_line`` to the packed counts of ``known`` terms, and the other ``words``."""
     listed = pa.array([*known, *ignored], pa.string())
     for batch in batches:
-        tokens, n_rows = batch["tokens"].flatten(), len(batch)
-        row = np.repeat(np.arange(n_rows), batch["tokens"].value_lengths().fill_null(0).to_numpy())
-        index = pc.index_in(tokens, listed).fill_null(len(listed)).to_numpy()
-        is_known, is_other = index < len(known), index == len(listed)
-        cells, counts = np.unique((row << 32 | index)[is_known], return_counts=True)
-        rows = SparseRows(np.bincount(cells >> 32, minlength=n_rows), cells % 2**32, counts)
-        starts = np.searchsorted(row[is_other], np.arange(n_rows + 1))
+        tokens, row, index = _look_up(batch["token_line"], listed)
+        rows, is_other = _tally(row, index, len(batch), len(known)), index == len(listed)
+        starts = np.searchsorted(row[is_other], np.arange(len(batch) + 1))
         words = pa.ListArray.from_arrays(starts, tokens.filter(is_other))
         yield pa.record_batch({"vector": _packed(rows), "words": words})
 

@@ -73,7 +73,8 @@ class VersionedTable:
         if self.initial is None and 3 * sum(sizes[: len(changes)]) >= sum(sizes):
             self.publish(version, self.read())
         else:
-            self._write(version, _MERGED, self._newest_rows(changes, in_order=True))
+            scans = [self._scan(self._folder(*layer)) for layer in changes]
+            self._write(version, _MERGED, self._newest_rows(scans, in_order=True))
 
     def expire(self, keep_previous: bool = True) -> list[str]:
         """Remove the superseded versions that this application wrote; return the other ones.
@@ -90,16 +91,25 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version."""
-        layers = self._layers(before)
-        has_snapshot = bool(layers) and layers[-1][1] == _SNAPSHOT
-        base = self._scan(self._folder(*layers.pop()) if has_snapshot else self.initial)
-        return self._overlay(base, layers) if layers else base
+        return self._overlay(*self._scans(before))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of :meth:`read` whose key occurs in ``keys``."""
         nearby = self.read(before).where(key_ranges(keys, self.key[0]))
         return self._match(nearby, keys, "left_semi")
 
+    def lookup_few(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """:meth:`lookup` for keys that can be broadcast. No other key's rows are shuffled."""
+        found = (self._match(scan, F.broadcast(keys), "left_semi") for scan in self._scans(before))
+        return self._overlay(*found)
+
+    def _scans(self, before: int | None) -> list[DataFrame]:
+        """The rows beneath all changes, followed by the sets of changes, newest first."""
+        layers = self._layers(before)
+        has_snapshot = bool(layers) and layers[-1][1] == _SNAPSHOT
+        base = self._scan(self._folder(*layers.pop()) if has_snapshot else self.initial)
+        return [base, *(self._scan(self._folder(*layer)) for layer in layers)]
+
     def _versions(self, before: int | None) -> list[tuple[int, str]]:
         """The number and kind of every version's folder, newest first."""
         names = (name.partition("-") for name in folders.list_names(self.spark, self.path))
@@ -117,8 +127,7 @@ class VersionedTable:
                     break
         return layers
 
-    def _newest_rows(self, layers: list[tuple[int, str]], in_order: bool = False) -> DataFrame:
-        scans = [self._scan(self._folder(*layer)) for layer in layers]
+    def _newest_rows(self, scans: Sequence[DataFrame], in_order: bool = False) -> DataFrame:
         if len(scans) == 1:
             return scans[0]
         aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans)]
@@ -129,12 +138,13 @@ class VersionedTable:
         newest = rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
         return newest.sortWithinPartitions(*self.key) if in_order else newest
 
-    def _overlay(self, base: DataFrame, layers: list[tuple[int, str]]) -> DataFrame:
-        scans = (self._scan(self._folder(*layer)).select(*self.key) for layer in layers)
-        keys = reduce(DataFrame.unionByName, scans)
+    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
+        if not changes:
+            return base
+        keys = reduce(DataFrame.unionByName, (rows.select(*self.key) for rows in changes))
         if self.max_broadcast_keys and keys.count() <= self.max_broadcast_keys:
             keys = F.broadcast(keys)
-        return self._match(base, keys, "left_anti").unionByName(self._newest_rows(layers))
+        return self._match(base, keys, "left_anti").unionByName(self._newest_rows(changes))
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.select([F.col(name).alias(f"_{name}") for name in self.key])

@@ -16,7 +16,7 @@ from askmill.models.topic_model import expected_mixtures, expected_term_counts
 from askmill.operators.cleaning import clean_questions
 from askmill.operators.partitioning import spread
 from askmill.operators.ranking import rank_terms
-from askmill.operators.terms import select_vocabulary, term_frequencies, tokenized
+from askmill.operators.terms import in_token_lines, select_vocabulary, term_frequencies
 from askmill.operators.topics import topic_labels
 from askmill.settings import CLASSIFIER_VOCABULARY, SEED, TOPIC_VOCABULARY, VocabularyLimits
 from askmill.sources.key_ranges import key_ranges
@@ -107,7 +107,8 @@ class OnlineTopics:
 
     def learn(self, version: int, questions: DataFrame) -> None:
         """Store the model that results from the one before ``version`` and these questions."""
-        with temporary_table(tokenized(self.frequencies.documents(questions)), "tokens") as tokens:
+        lines = in_token_lines(self.frequencies.documents(questions))
+        with temporary_table(lines, "tokens") as tokens:
             self.frequencies.add_documents(version, tokens)
             guides = self.frequencies.vocabulary(self.limits._replace(min_df=1))
             with temporary_table(self._vectors(tokens, guides), "counts") as documents:
@@ -128,14 +129,15 @@ class OnlineTopics:
         """Per question: the packed counts of the guides as ``vector``, and its other ``words``."""
         stop_words = sorted({word.lower() for word in self.frequencies.stop_words})
         count = partial(known_and_other_terms, guides.terms, stop_words)
-        return tokens.select("tokens").mapInArrow(count, f"{PACKED_COUNTS}, words array<string>")
+        lines = in_token_lines(tokens).select("token_line")
+        return lines.mapInArrow(count, f"{PACKED_COUNTS}, words array<string>")
 
     def _credit(self, version: int, documents: DataFrame, guides: Vocabulary) -> DataFrame:
         """``(word, counts)``: each term's occurrences in the batch, shared among the topics."""
         if not guides.terms:  # no question so far has had any term
             return small_table(documents.sparkSession, [], _WORD_COUNTS)
         words = guides.table.select(F.col("term").alias("word"))
-        stored = self._counts.read(before=version).join(words, "word", "left_semi")
+        stored = self._counts.lookup_few(words, before=version)
         earlier = dict(self._faded(stored, version).collect())
         prior = self._prior + np.array([earlier.get(term, [0.0] * self.k) for term in guides.terms])
 
@@ -157,8 +159,7 @@ class OnlineTopics:
         words = self.frequencies.vocabulary(self.limits).table.select(F.col("term").alias("word"))
         mass = F.col("count") + self._prior
         weights = (
-            self.learnt_counts()
-            .join(words, "word", "left_semi")
+            self._faded(self._counts.lookup_few(words), self._counts.latest_version() or 0)
             .select("word", F.posexplode("counts").alias("topic_number", "count"))
             .withColumn("weight", mass / F.sum(mass).over(Window.partitionBy("topic_number")))
         )

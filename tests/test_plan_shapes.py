@@ -10,7 +10,8 @@ from askmill.operators.updates import corpus_changes, merge_into_corpus
 from askmill.plans import examples, exploration, ingest, tags, text, topics
 from askmill.plans.forum import Forum
 from askmill.sources import scratch
-from tests.support import session_settings
+from askmill.sources.versioned import VersionedTable
+from tests.support import session_settings, sorted_rows, texts
 
 
 @pytest.fixture
@@ -126,3 +127,15 @@ def test_a_topic_corpus_is_counted_in_batches(spark, odd_dir, plan_of):
 def test_topic_models_store_no_arrays_of_tokens(spark, odd_dir, plan_of):
     plan = plan_of(topics.lda_topics(spark, odd_dir))
     assert "token_line:string" in plan and not re.search("ReadSchema: .*array<string>", plan)
+
+
+def test_a_few_keys_are_picked_from_each_version_before_the_shuffle(spark, tmp_path, plan_of):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, text string", ["id"])
+    table.publish(0, texts(spark, "a", "b", "c", "d"))
+    table.upsert(1, texts(spark, "e", "f"))
+    table.upsert(2, texts(spark, "g"))
+    keys = spark.range(3)
+    tree = plan_of(table.lookup_few(keys)).split("== Physical Plan ==")[-1].split("\n\n")[0]
+    assert tree.rpartition("- Exchange")[2].count("BroadcastHashJoin LeftSemi") == 2
+    assert sorted_rows(table.lookup_few(keys)) == [(0, "g"), (1, "f"), (2, "c")]
+    assert sorted_rows(table.lookup_few(keys, before=2)) == [(0, "e"), (1, "f"), (2, "c")]
