@@ -15,7 +15,7 @@ from askmill.operators import cleaning, evaluation
 from askmill.operators.partitioning import spread
 from askmill.operators.sampling import held_out_rows
 from askmill.operators.selection import drop_incomplete
-from askmill.operators.terms import store_tokens
+from askmill.operators.terms import store_token_lines
 from askmill.plans.forum import Forum
 from askmill.runtime import concurrently, report
 from askmill.settings import CLASSIFIER_VOCABULARY
@@ -34,7 +34,7 @@ _EXAMPLE_COLUMNS = ("id", "primary_tag", "split")
 
 def _features(forum: Forum) -> Fitted:
     """Features straight from the raw tables, which are joined and tokenized once."""
-    examples = store_tokens(class_examples(forum.text_corpus))
+    examples = store_token_lines(class_examples(forum.text_corpus))
     return fit_vocabulary_features(examples, forum.stop_words.for_classifier)
 
 
@@ -92,7 +92,7 @@ def compare_tag_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """On one split: the vocabulary forest, a forest on hashed terms and logistic regression."""
     forum = Forum(spark, data_dir)
     stop_words = forum.stop_words.for_classifier
-    examples = store_tokens(class_examples(forum.text_corpus))
+    examples = store_token_lines(class_examples(forum.text_corpus))
     by_vocabulary, by_hash = concurrently(
         spark,
         [

@@ -7,7 +7,7 @@ import pytest
 from askmill.models import topic_model
 from askmill.operators.summaries import question_metadata
 from askmill.operators.updates import corpus_changes, merge_into_corpus
-from askmill.plans import examples, exploration, ingest, tags, text, topics
+from askmill.plans import classification, examples, exploration, ingest, tags, text, topics
 from askmill.plans.forum import Forum
 from askmill.sources import scratch
 from askmill.sources.versioned import VersionedTable
@@ -139,3 +139,8 @@ def test_a_few_keys_are_picked_from_each_version_before_the_shuffle(spark, tmp_p
     assert tree.rpartition("- Exchange")[2].count("BroadcastHashJoin LeftSemi") == 2
     assert sorted_rows(table.lookup_few(keys)) == [(0, "g"), (1, "f"), (2, "c")]
     assert sorted_rows(table.lookup_few(keys, before=2)) == [(0, "e"), (1, "f"), (2, "c")]
+
+
+def test_classifiers_store_no_arrays_of_tokens(spark, empty_dir, plan_of):
+    plan = plan_of(classification.compare_tag_classifiers(spark, empty_dir))
+    assert "token_line:string" in plan and not re.search("ReadSchema: .*array<string>", plan)
