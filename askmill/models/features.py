@@ -24,15 +24,23 @@ from pyspark.sql.types import StructField, StructType
 
 from askmill.functions.text import remove_stop_words
 from askmill.functions.vectors import vector_entries, vector_parts
-from askmill.models.kernels.sparse import counted_terms
+from askmill.models.kernels.sparse import counted_terms, term_tallies
 from askmill.operators.sampling import training_rows
-from askmill.operators.terms import build_vocabulary, in_token_lines, tokens_of
+from askmill.operators.terms import (
+    build_vocabulary,
+    in_token_lines,
+    select_vocabulary,
+    summed_frequencies,
+    tokens_of,
+)
 from askmill.settings import CLASSIFIER_VOCABULARY, REGRESSION_BUCKETS, VocabularyLimits
 from askmill.sources.scratch import materialize
 
 # Equals no token. It stands in for an empty vocabulary, since MLlib needs at least one feature.
 _NO_TERM = " "
 
+_TALLY_SCHEMA = "term string, total_count bigint, doc_count bigint"
+
 
 class Fitted(NamedTuple):
     """A fitted pipeline, and its output for the examples that it was given.
@@ -89,6 +97,15 @@ class Vocabulary:
         """Learn the vocabulary of ``documents``."""
         return cls.of(build_vocabulary(documents, stop_words, limits))
 
+    @classmethod
+    def fit_in_batches(
+        cls, documents: DataFrame, stop_words: Sequence[str], limits: VocabularyLimits
+    ) -> "Vocabulary":
+        """:meth:`fit` without a row per token: tasks tally thousands of documents at a time."""
+        lines = in_token_lines(documents).select("token_line")
+        tallies = lines.mapInArrow(term_tallies, _TALLY_SCHEMA)
+        return cls.of(select_vocabulary(summed_frequencies(tallies, stop_words), limits))
+
     def counting_stages(self) -> list[Transformer]:
         """The stages that add ``counts``. They ignore stop words, as they do all unknown terms."""
         # CountVectorizerModel.from_vocabulary sends terms one by one, which takes seconds.
@@ -187,7 +204,7 @@ def fit_vocabulary_features(
     limits: VocabularyLimits = CLASSIFIER_VOCABULARY,
 ) -> Fitted:
     """TF-IDF ``features`` over a vocabulary. Held-out rows play no part in the fit."""
-    vocabulary = Vocabulary.fit(_learning_rows(examples), stop_words, limits)
+    vocabulary = Vocabulary.fit_in_batches(_learning_rows(examples), stop_words, limits)
     counter = PipelineModel(vocabulary.counting_stages())
     counted = Fitted(counter, store_count_vectors(examples, vocabulary))
     return counted.then(_weighting(vocabulary.idf or [0.0]))

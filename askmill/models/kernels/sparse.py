@@ -65,11 +65,16 @@ def packed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"vector": _packed(sparse_rows(batch["vector"]))})
 
 
-def _look_up(lines: pa.Array, listed: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The tokens of all lines, and for each its row and its place in ``listed``, or the end."""
+def _split(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all lines, and the row of each."""
     split = pc.split_pattern(lines, " ")
-    tokens = split.flatten()
     row = np.repeat(np.arange(len(lines)), split.value_lengths().fill_null(0).to_numpy())
+    return split.flatten(), row
+
+
+def _look_up(lines: pa.Array, listed: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tokens of all lines, and for each its row and its place in ``listed``, or the end."""
+    tokens, row = _split(lines)
     return tokens, row, pc.index_in(tokens, listed).fill_null(len(listed)).to_numpy()
 
 
@@ -79,6 +84,24 @@ def _tally(row: np.ndarray, index: np.ndarray, n_rows: int, size: int) -> Sparse
     return SparseRows(np.bincount(cells >> 32, minlength=n_rows), cells.astype(np.int32), counts)
 
 
+def term_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``token_line`` to each batch's ``(term, total_count, doc_count)``.
+
+    Every document counts as holding the null term once.
+    """
+    for batch in batches:
+        tokens, row = _split(batch["token_line"])
+        coded = tokens.dictionary_encode()
+        rows = _tally(row, coded.indices.to_numpy(), len(batch), len(coded.dictionary))
+        totals = np.bincount(rows.indices, rows.values).astype(np.int64)
+        tallies = {
+            "term": pa.concat_arrays([coded.dictionary, pa.nulls(1, coded.dictionary.type)]),
+            "total_count": np.append(totals, len(batch)),
+            "doc_count": np.append(np.bincount(rows.indices), len(batch)),
+        }
+        yield pa.record_batch(tallies)
+
+
 def counted_terms(known: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``token_line`` by ``counts``: the occurrences of ``known`` terms, as a vector."""
     listed = pa.array(known, pa.string())

@@ -116,6 +116,12 @@ def term_frequencies(
     )
 
 
+def summed_frequencies(tallies: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """The :func:`term_frequencies` of a corpus, from those of all tokens in each of its parts."""
+    sums = (F.sum(name).alias(name) for name in ("total_count", "doc_count"))
+    return _without_stop_words(tallies, stop_words).groupBy("term").agg(*sums)
+
+
 def select_vocabulary(frequencies: DataFrame, limits: VocabularyLimits) -> DataFrame:
     """Choose a vocabulary from :func:`term_frequencies`, adding ``term_index`` and ``idf``.
 

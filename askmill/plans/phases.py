@@ -1,6 +1,8 @@
 """Running the five jobs in order into one output folder, and resuming after a stop."""
 
 from collections.abc import Callable, Collection
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from askmill.plans import classification, exploration, ingest, regression, topics
 from askmill.plans.forum import Forum
-from askmill.runtime import log
+from askmill.runtime import concurrently, log
 from askmill.settings import CLASSES
 from askmill.sources import folders
 from askmill.sources.corpus import CORPUS_NAME
@@ -35,6 +37,10 @@ JOBS = {
     "run_topics": Job(lambda forum, _: topics.discover_topics(forum), topics.EXPORTS),
 }
 
+# These only read the corpus, and their many short passes leave cores idle. The topic job is not
+# among them, since it exports how long its models take to train.
+OVERLAPPING_JOBS = ("run_exploration", "run_classification", "run_regression")
+
 _BEGUN = "begun"
 _FINISHED = "finished"
 
@@ -80,25 +86,40 @@ class Progress:
 
 
 def run_jobs(
-    forum: Forum, jobs: Collection[str] = tuple(JOBS), sample: int | None = None, redo: bool = False
+    forum: Forum,
+    jobs: Collection[str] = tuple(JOBS),
+    sample: int | None = None,
+    redo: bool = False,
+    overlap: bool = False,
 ) -> None:
     """One start: run ``jobs`` in their order, skipping those that are done unless ``redo`` is set.
 
     The first job that fails ends the start with its error. Later jobs need a complete corpus.
+    With ``overlap``, the :data:`OVERLAPPING_JOBS` run side by side, and if one of them fails the
+    others still finish.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"Unknown jobs: {', '.join(sorted(unknown))}")
     progress = Progress(forum)
     start = progress.begin_start()
-    for name in (name for name in JOBS if name in jobs):
+
+    def run(name: str) -> None:
         if progress.is_done(name) and not redo:
             log.info("job %s: kept from start %d", name, progress.finished_by(name))
-            continue
+            return
         log.info("job %s: running", name)
         progress.record(start, name, _BEGUN)
         JOBS[name].run(forum, sample)
         progress.record(start, name, _FINISHED)
 
+    chosen = (name for name in JOBS if name in jobs)
+    for side_by_side, names in groupby(chosen, lambda name: overlap and name in OVERLAPPING_JOBS):
+        if side_by_side:
+            concurrently(forum.spark, [partial(run, name) for name in names])
+        else:
+            for name in names:
+                run(name)
+
 
 def output_manifest(forum: Forum) -> DataFrame:
     """For each output of every job: whether it is there, which start wrote it, and its rows."""

@@ -75,5 +75,5 @@ def export_report(forum: Forum) -> DataFrame:
 def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run those of the five jobs that are not done yet, then :func:`export_report`."""
     forum = Forum(spark, data_dir, output_dir)
-    run_jobs(forum)
+    run_jobs(forum, overlap=True)
     return export_report(forum)

@@ -1,6 +1,8 @@
 """Running all jobs in order, resuming, and the command line."""
 
 import logging
+import threading
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -129,3 +131,19 @@ def test_the_command_line_runs_from_two_csv_files_on_a_sample(spark, tmp_path, c
         ("regression_predictions", train_test_split(score_examples(corpus))),
     ):
         assert len(read_csv_export(output, name)) == held_out_rows(examples).count()
+
+
+def test_a_report_overlaps_the_jobs_between_corpus_and_topics(spark, tmp_path, monkeypatch):
+    meeting, finished = threading.Barrier(3, timeout=20), []
+    first, *middle, last = phases.JOBS
+
+    def run(name, forum, sample):
+        if name in middle:
+            meeting.wait()
+        finished.append(name)
+
+    for name in phases.JOBS:
+        monkeypatch.setitem(phases.JOBS, name, phases.Job(partial(run, name), ()))
+    monkeypatch.setattr(reporting, "export_report", lambda forum: None)
+    reporting.run_report(spark, str(tmp_path), str(tmp_path / "output"))
+    assert (finished[0], sorted(finished[1:-1]), finished[-1]) == (first, sorted(middle), last)

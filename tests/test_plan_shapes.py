@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from askmill.models import topic_model
+from askmill.models import features, topic_model
 from askmill.operators.summaries import question_metadata
 from askmill.operators.updates import corpus_changes, merge_into_corpus
 from askmill.plans import classification, examples, exploration, ingest, tags, text, topics
@@ -144,3 +144,8 @@ def test_a_few_keys_are_picked_from_each_version_before_the_shuffle(spark, tmp_p
 def test_classifiers_store_no_arrays_of_tokens(spark, empty_dir, plan_of):
     plan = plan_of(classification.compare_tag_classifiers(spark, empty_dir))
     assert "token_line:string" in plan and not re.search("ReadSchema: .*array<string>", plan)
+
+
+def test_a_classifier_learns_its_vocabulary_without_a_row_per_token(spark, plan_of):
+    plan = plan_of(features.fit_vocabulary_features(texts(spark, "a b a", "b"), []).rows)
+    assert "Generate" not in plan and "term" in shuffled_columns(plan)

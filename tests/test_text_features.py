@@ -185,3 +185,15 @@ def test_counts_taken_in_batches_equal_those_of_mllib(spark, min_df):
     expected = sorted(features.count_vectors(documents, vocabulary).collect())
     for form in (documents, terms.tokenized(documents), terms.in_token_lines(documents)):
         assert sorted(features.store_count_vectors(form, vocabulary).collect()) == expected
+
+
+@pytest.mark.parametrize("size", [0, 4, 300])
+def test_a_vocabulary_tallied_in_batches_equals_the_plain_one(spark, size):
+    rng = random.Random(2)
+    contents = ["".join(rng.choices("aBİ,😀  \t\n\u00a0", k=rng.randrange(40))) for _ in range(300)]
+    documents = texts(spark, None, "", " \n", " a  a ", *contents).where(f"id < {size}")
+    limits = VocabularyLimits(40, 1)
+    expected = sorted(terms.build_vocabulary(documents, ["B"], limits).collect())
+    for form in (documents, terms.tokenized(documents), terms.in_token_lines(documents)):
+        vocabulary = features.Vocabulary.fit_in_batches(form, ["B"], limits)
+        assert sorted(vocabulary.table.collect()) == expected
