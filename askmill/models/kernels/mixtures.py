@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from askmill.models.kernels.sparse import list_array, padded_groups, sparse_rows
+from askmill.models.kernels.sparse import joined_vectors, list_array, padded_groups, sparse_rows
 
 # A document's variational parameters are settled once they move less than this on average.
 _SETTLED = 1e-3
@@ -21,6 +21,12 @@ _NOISE = 1e-5
 _MAX_LEAPS = 100
 _MAX_REACH = 12
 
+# So many values of terms in topics stay in the processor's cache from one step to the next.
+_CELLS_AT_WORK = 400_000
+
+# So many terms wait their turn together. Each such line ends with a few slow documents alone.
+_CELLS_IN_LINE = 1 << 20
+
 # The series below are applied to x + 6, where they are good to about ten digits.
 _SHIFT = 6
 
@@ -92,48 +98,70 @@ def _extrapolate(start: np.ndarray, first: np.ndarray, second: np.ndarray) -> np
     return second * np.exp(beyond_second.clip(-math.log(2), math.log(2)))
 
 
-def _posteriors(topic_terms: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Each document's Dirichlet posterior: the E step of Hoffman, Blei and Bach (2010).
+def _improve(
+    topic_terms: np.ndarray, counts: np.ndarray, prior: np.ndarray, guess: np.ndarray
+) -> np.ndarray:
+    """One step. A document has a matrix of topics by terms, a line of counts and a column."""
+    shares = _exp_digamma(guess)
+    mixed = (shares.T.copy()[:, None, :] @ topic_terms)[:, 0]
+    mixed += 1e-25
+    shares *= (topic_terms @ np.divide(counts, mixed, out=mixed)[:, :, None])[:, :, 0].T
+    shares += prior
+    return shares
 
-    ``topic_terms`` has a matrix of topics by terms per document. The search is in single precision,
-    with a column per document; the few documents that outlast the leaps go on in double precision.
-    """
 
-    def improve(guess: np.ndarray) -> np.ndarray:
-        shares = _exp_digamma(guess)
-        mixed = (shares.T.copy()[:, None, :] @ topic_terms)[:, 0] + 1e-25
-        return prior + shares * (topic_terms @ (counts / mixed)[:, :, None])[:, :, 0].T
+def _posteriors(
+    topics: np.ndarray, terms: np.ndarray, counts: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
+    """Each document's Dirichlet posterior: the E step of Hoffman, Blei and Bach (2010).
 
-    posteriors = np.empty((len(counts), len(prior)))
+    Only as many documents are at work as fit the processor's cache, and one that settles hands its
+    seat to the next. The search is in single precision; the few documents that outlast the leaps
+    go on in double precision.
+    """
     counts, prior = counts.astype(np.float32), prior.astype(np.float32)[:, None]
     tolerance = np.maximum(_SETTLED * len(prior), _NOISE * counts.sum(axis=1))
-    guess = np.ones((len(prior), len(counts)), dtype=np.float32)
-    active, moving, leaps = np.arange(len(counts)), np.ones(len(counts), dtype=bool), 0
-    while len(active):
-        start = improve(guess)
-        first = improve(start)
-        second = improve(first)
-        guess = _extrapolate(start, first, second) if leaps < _MAX_LEAPS else second.astype(float)
-        leaps += 1
-        settled = moving & ~(np.abs(second - first).sum(axis=0) > tolerance[active])
-        posteriors[active[settled]] = second.T[settled]
-        moving &= ~settled
-        # Dropping settled documents copies the rest, so it is done rarely.
-        if np.count_nonzero(moving) < 0.75 * len(moving):
-            active, guess = active[moving], guess.compress(moving, axis=1)
-            topic_terms, counts, moving = topic_terms[moving], counts[moving], moving[moving]
+    posteriors = np.ones((len(counts), len(prior)))
+    unsettled = np.ones(len(counts), dtype=bool)
+    seats = _CELLS_AT_WORK // (len(prior) * terms.shape[1] + 1) + 1
+
+    for precision in (np.float32, np.float64):
+        active, waiting = np.split(np.flatnonzero(unsettled), [seats])
+        topic_terms, their_counts = topics.take(terms[active], axis=0).mT.copy(), counts[active]
+        guess, leaps = posteriors[active].T.astype(precision, order="C"), np.zeros_like(active)
+        while len(active):
+            start = _improve(topic_terms, their_counts, prior, guess)
+            first = _improve(topic_terms, their_counts, prior, start)
+            guess = second = _improve(topic_terms, their_counts, prior, first)
+            if precision is np.float32:
+                guess, leaps = _extrapolate(start, first, second), leaps + 1
+            moving = np.abs(second - first).sum(axis=0) > tolerance[active]
+            stays = moving & (leaps <= _MAX_LEAPS)
+            free = np.flatnonzero(~stays)
+            posteriors[active[free]], unsettled[active[free]] = second.T[free], moving[free]
+
+            new, waiting = waiting[: len(free)], waiting[len(free) :]
+            if len(new):
+                taken = free[: len(new)]
+                topic_terms[taken] = topics.take(terms[new], axis=0).mT
+                active[taken], their_counts[taken] = new, counts[new]
+                guess[:, taken], leaps[taken], stays[taken] = posteriors[new].T, 0, True
+            if len(new) < len(free):
+                active, leaps, guess = active[stays], leaps[stays], guess.compress(stays, axis=1)
+                topic_terms, their_counts = topic_terms[stays], their_counts[stays]
     return posteriors
 
 
 def _fitted_groups(
     topics: np.ndarray, prior: np.ndarray, vectors: pa.StructArray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """``(members, terms, counts, posteriors)`` for groups of documents of similar length."""
+    """``(members, terms, counts, posteriors)`` for small groups of documents of similar length."""
     # Scaling a term's values changes no posterior, and keeps them within single precision.
     scaled = (topics / (topics.max(axis=1, keepdims=True) + 1e-300)).astype(np.float32)
-    for members, terms, counts in padded_groups(sparse_rows(vectors)):
-        topic_terms = scaled.take(terms, axis=0).mT.copy()
-        yield members, terms, counts, _posteriors(topic_terms, counts, prior)
+    for members, terms, counts in padded_groups(sparse_rows(vectors), _CELLS_IN_LINE):
+        fitted = members, terms, counts, _posteriors(scaled, terms, counts, prior)
+        parts = terms.size * len(prior) // _CELLS_AT_WORK + 1
+        yield from zip(*(np.array_split(each, parts) for each in fitted), strict=True)
 
 
 def posterior_shares(
@@ -155,8 +183,8 @@ def expected_counts(
     terms, and the number of these documents.
     """
     totals, log_shares, documents = np.zeros_like(topics), np.zeros_like(prior), 0
-    for batch in batches:
-        for _, terms, counts, posteriors in _fitted_groups(topics, prior, batch["vector"]):
+    for vectors in joined_vectors(batches):
+        for _, terms, counts, posteriors in _fitted_groups(topics, prior, vectors):
             logs, has_terms = expected_log(posteriors), counts.any(axis=1)
             log_shares += logs[has_terms].sum(axis=0)
             documents += has_terms.sum()
@@ -176,8 +204,8 @@ def likelihood_bound(
 ) -> Iterator[pa.RecordBatch]:
     """``bound``: the documents' part of the variational lower bound on their log likelihood."""
     bound = 0.0
-    for batch in batches:
-        for _, terms, counts, posteriors in _fitted_groups(topics, prior, batch["vector"]):
+    for vectors in joined_vectors(batches):
+        for _, terms, counts, posteriors in _fitted_groups(topics, prior, vectors):
             mixed = _mix(topics.take(terms, axis=0), np.exp(expected_log(posteriors)))
             bound += (counts * np.log(mixed)).sum() - divergence(posteriors, prior)
     yield pa.record_batch({"bound": [bound]})

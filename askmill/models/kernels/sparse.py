@@ -65,6 +65,21 @@ def packed_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"vector": _packed(sparse_rows(batch["vector"]))})
 
 
+def joined_vectors(
+    batches: Iterable[pa.RecordBatch], size: int = 32 << 20
+) -> Iterator[pa.StructArray]:
+    """The ``vector`` column of all batches, in pieces of about ``size`` bytes."""
+    held, held_size = [], 0
+    for batch in batches:
+        held.append(batch["vector"])
+        held_size += held[-1].nbytes
+        if held_size >= size:
+            yield pa.concat_arrays(held)
+            held, held_size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def _split(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all lines, and the row of each."""
     split = pc.split_pattern(lines, " ")

@@ -6,11 +6,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from askmill.models import topic_model
 from askmill.models.features import distinct_terms
-from askmill.models.kernels import mixtures
+from askmill.models.kernels import mixtures, sparse
 from askmill.operators import topics
 from askmill.plans import topics as plans
 from askmill.plans.text_sql import TOPIC_CORPUS_SQL
@@ -242,3 +243,43 @@ def test_a_corpus_without_vocabulary_has_no_topics(spark, tmp_path):
         (1, 0, 0, 0.0, True),
         (1, 1, 0, 0.0, False),
     ]
+
+
+@pytest.fixture
+def mixed_documents():
+    """Four similar topics, their prior, and a batch of 400 documents of twelve terms."""
+    rng = np.random.default_rng(3)
+    vectors = [
+        {"indices": np.sort(rng.permutation(50)[:12]), "values": rng.integers(1, 5, 12)}
+        for _ in range(400)
+    ]
+    return rng.gamma(5, 0.004, (50, 4)), np.full(4, 0.25), pa.record_batch({"vector": vectors})
+
+
+@pytest.mark.parametrize("max_leaps", [1, 100])
+def test_documents_that_wait_their_turn_get_the_same_mixture(
+    mixed_documents, monkeypatch, max_leaps
+):
+    weights, prior, batch = mixed_documents
+    monkeypatch.setattr(mixtures, "_MAX_LEAPS", max_leaps)
+    at_once = mixtures.posterior_shares(weights, prior, batch["vector"]).to_pylist()
+    monkeypatch.setattr(mixtures, "_CELLS_AT_WORK", 1_000)
+    in_turn = mixtures.posterior_shares(weights, prior, batch["vector"]).to_pylist()
+    np.testing.assert_allclose(in_turn, at_once, atol=1e-6)
+
+
+@pytest.mark.parametrize("summarize", [mixtures.expected_counts, mixtures.likelihood_bound])
+def test_small_batches_take_no_more_steps_than_a_large_one(mixed_documents, monkeypatch, summarize):
+    weights, prior, batch = mixed_documents
+    steps, step = [], mixtures._exp_digamma
+    monkeypatch.setattr(mixtures, "_exp_digamma", lambda x: steps.append(x.shape) or step(x))
+    whole, whole_steps = list(summarize(weights, prior, [batch])), len(steps)
+    pieces = [batch.slice(start, 20) for start in range(0, len(batch), 20)]
+    assert list(summarize(weights, prior, pieces)) == whole
+    assert len(steps) == 2 * whole_steps
+
+
+def test_joined_vectors_are_bounded_and_complete(mixed_documents):
+    *_, batch = mixed_documents
+    joined = sparse.joined_vectors([batch] * 5, size=2 * batch.nbytes)
+    assert [len(vectors) for vectors in joined] == [800, 800, 400]
