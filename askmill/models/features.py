@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 
 from askmill.functions.text import remove_stop_words
 from askmill.functions.vectors import vector_entries, vector_parts
-from askmill.models.kernels.sparse import counted_terms, term_tallies
+from askmill.models.kernels.sparse import PACKED_COUNTS, counted_terms, packed_terms, term_tallies
 from askmill.operators.sampling import training_rows
 from askmill.operators.terms import (
     build_vocabulary,
@@ -135,6 +135,14 @@ def store_count_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFra
     return materialize(lines.mapInArrow(count, schema), "counts")
 
 
+def store_packed_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`store_count_vectors` as a packed ``vector``, with its sum as ``term_count``."""
+    lines = in_token_lines(documents)
+    added = StructType.fromDDL(f"{PACKED_COUNTS}, term_count bigint")
+    schema = StructType([*lines.drop("token_line").schema, *added])
+    return materialize(lines.mapInArrow(partial(packed_terms, vocabulary.terms), schema), "counts")
+
+
 def distinct_terms(counted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``counts`` by ``tokens``: each of the document's vocabulary terms, once."""
     # One string reaches the JVM at once; a list would be sent term by term.

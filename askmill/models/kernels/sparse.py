@@ -134,6 +134,17 @@ def counted_terms(known: list[str], batches: Iterable[pa.RecordBatch]) -> Iterat
         yield batch.append_column("counts", counts).drop_columns("token_line")
 
 
+def packed_terms(known: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``token_line`` by a packed ``vector`` of ``known`` terms and their ``term_count``."""
+    listed = pa.array(known, pa.string())
+    for batch in batches:
+        _, row, index = _look_up(batch["token_line"], listed)
+        vector = _packed(_tally(row, index, len(batch), len(known)))
+        term_count = pa.array(np.bincount(row.compress(index < len(known)), minlength=len(batch)))
+        counted = batch.append_column("vector", vector).append_column("term_count", term_count)
+        yield counted.drop_columns("token_line")
+
+
 def known_and_other_terms(
     known: list[str], ignored: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.vectors import vector_parts, vector_sum
-from askmill.models.features import Vocabulary, count_vectors, store_count_vectors
+from askmill.models.features import (
+    Vocabulary,
+    count_vectors,
+    store_count_vectors,
+    store_packed_counts,
+)
 from askmill.models.kernels import mixtures
 from askmill.models.kernels.sparse import PACKED_COUNTS, packed_counts
 from askmill.operators.topics import best_k, topic_labels
@@ -37,7 +42,7 @@ SELECTION_SCHEMA = (
 
 
 class TopicCorpus(NamedTuple):
-    """A vocabulary, and stored documents with ``counts`` vectors over it in place of their text."""
+    """A vocabulary, and stored documents with their counts of its terms in place of their text."""
 
     vocabulary: Vocabulary
     documents: DataFrame
@@ -51,9 +56,19 @@ class Selection(NamedTuple):
 
 
 def topic_corpus(
-    documents: DataFrame, stop_words: Sequence[str], limits: VocabularyLimits = TOPIC_VOCABULARY
+    documents: DataFrame,
+    stop_words: Sequence[str],
+    limits: VocabularyLimits = TOPIC_VOCABULARY,
+    packed: bool = False,
 ) -> TopicCorpus:
-    """Vectorize ``documents`` once, for all the models that will be fitted to them."""
+    """Vectorize ``documents`` once, for all the models that will be fitted to them.
+
+    They get ``counts`` vectors, which MLlib can read too. A ``packed`` corpus has the same counts
+    for this module alone, and Spark never handles its tokens or counts one by one.
+    """
+    if packed:
+        vocabulary = Vocabulary.fit_in_batches(documents, stop_words, limits)
+        return TopicCorpus(vocabulary, store_packed_counts(documents, vocabulary))
     vocabulary = Vocabulary.fit(documents, stop_words, limits)
     return TopicCorpus(vocabulary, store_count_vectors(documents, vocabulary))
 
@@ -66,7 +81,9 @@ def _in_fixed_layout(documents: DataFrame) -> Iterator[DataFrame]:
     """
     partitions = max(math.ceil(documents.count() / DOCUMENTS_PER_PARTITION), MIN_PARTITIONS)
     laid_out = _vectors(documents.repartition(partitions, "id").sortWithinPartitions("id"))
-    cached = laid_out.mapInArrow(packed_counts, PACKED_COUNTS).persist()
+    if "counts" in documents.columns:
+        laid_out = laid_out.mapInArrow(packed_counts, PACKED_COUNTS)
+    cached = laid_out.persist()
     try:
         yield cached
     finally:
@@ -201,16 +218,19 @@ def lda_topics(model: LDAModel, vocabulary: Vocabulary, n: int = 10) -> DataFram
 
 
 def document_topics(model: LDAModel, documents: DataFrame) -> DataFrame:
-    """Replace ``counts`` by their sum, ``term_count``, and the ``mixture`` of topics as an array.
+    """Replace the counts by their sum, ``term_count``, and the ``mixture`` of topics as an array.
 
     A document without vocabulary terms has a mixture of zeros.
     """
-    sized = documents.withColumn("term_count", vector_sum(F.col("counts")).cast("bigint"))
+    is_packed = "counts" not in documents.columns
+    if not is_packed:
+        documents = documents.withColumn("term_count", vector_sum(F.col("counts")).cast("bigint"))
     term_weights, prior = _parameters(model)
     solve = partial(mixtures.posterior_shares, _term_probabilities(term_weights), prior)
     zeros = F.array_repeat(F.lit(0.0), len(prior))
     mixture = F.when(F.col("term_count") > 0, F.col("mixture")).otherwise(zeros)
-    return _with_mixture(sized, solve).withColumn("mixture", mixture)
+    mixed = _with_mixture(documents, solve).withColumn("mixture", mixture)
+    return mixed.drop("vector") if is_packed else mixed
 
 
 def _with_mixture(documents: DataFrame, solve: Callable) -> DataFrame:

@@ -19,8 +19,8 @@ DEFAULT_TOPICS = 10
 DISTRIBUTION_SCHEMA = "dominant_topic int, topic_label string, count bigint"
 
 
-def _vectorized(forum: Forum, corpus: DataFrame) -> TopicCorpus:
-    return topic_model.topic_corpus(corpus, forum.stop_words.for_topics)
+def _vectorized(forum: Forum, corpus: DataFrame, packed: bool = False) -> TopicCorpus:
+    return topic_model.topic_corpus(corpus, forum.stop_words.for_topics, packed=packed)
 
 
 def _assignments(model: LDAModel, corpus: TopicCorpus) -> DataFrame:
@@ -29,7 +29,7 @@ def _assignments(model: LDAModel, corpus: TopicCorpus) -> DataFrame:
 
 def discover_topics(forum: Forum) -> dict[str, DataFrame]:
     """The topic job: model the stored corpus, assign every question, export three results."""
-    corpus = _vectorized(forum, forum.stored_corpus().select("id", "text"))
+    corpus = _vectorized(forum, forum.stored_corpus().select("id", "text"), packed=True)
     scores, model = topic_model.lda_k_selection(corpus)
     terms = topic_model.lda_topics(model, corpus.vocabulary)
     distribution = topics.topic_distribution(_assignments(model, corpus), terms)
@@ -74,7 +74,7 @@ def topic_headline(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lda_k_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, score and export models with 5, 8, 10 and 12 topics, and mark the best."""
     forum = Forum(spark, data_dir, output_dir)
-    corpus = _vectorized(forum, forum.token_lines())
+    corpus = _vectorized(forum, forum.token_lines(), packed=True)
     scores, best = topic_model.lda_k_selection(corpus)
     return forum.export("lda_k_selection", scores).select(
         "k",
@@ -98,7 +98,7 @@ def lda_topics(
 def document_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Every question's mixture of ``k`` learnt topics, with its dominant topic marked."""
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, forum.token_lines())
+    corpus = _vectorized(forum, forum.token_lines(), packed=True)
     mixtures = topic_model.document_topics(fit_topic_model(corpus, k), corpus.documents)
     rows = topics.mixture_rows(mixtures)
     return rows.select("id", "topic_number", "term_count", "weight", "is_dominant")
@@ -107,7 +107,7 @@ def document_topics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS)
 def topic_trends(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS) -> DataFrame:
     """Each learnt topic's share of the questions of each year, under one model for all years."""
     forum = Forum(spark, data_dir)
-    corpus = _vectorized(forum, with_year(forum.token_lines("creationdate")))
+    corpus = _vectorized(forum, with_year(forum.token_lines("creationdate")), packed=True)
     model = fit_topic_model(corpus, k)
     terms = topic_model.lda_topics(model, corpus.vocabulary)
     return topics.topic_trends(_assignments(model, corpus), terms, k)

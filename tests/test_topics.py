@@ -283,3 +283,18 @@ def test_joined_vectors_are_bounded_and_complete(mixed_documents):
     *_, batch = mixed_documents
     joined = sparse.joined_vectors([batch] * 5, size=2 * batch.nbytes)
     assert [len(vectors) for vectors in joined] == [800, 800, 400]
+
+
+@pytest.mark.parametrize("min_df", [1, 1_000])
+def test_a_packed_corpus_gives_the_same_terms_and_mixtures(spark, min_df):
+    rng = random.Random(4)
+    contents = ["".join(rng.choices("aBİ,😀  \t\n\u00a0", k=rng.randrange(60))) for _ in range(100)]
+    documents = texts(spark, None, "", " \n", *contents)
+
+    def learnt(packed):
+        corpus = topic_model.topic_corpus(documents, ["b"], VocabularyLimits(20, min_df), packed)
+        model = topic_model.fit_topic_model(corpus, k=3, max_iter=1)
+        rows = topic_model.document_topics(model, corpus.documents)
+        return corpus.vocabulary.terms, rows.dtypes, sorted(rows.collect())
+
+    assert learnt(packed=True) == learnt(packed=False)
