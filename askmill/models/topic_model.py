@@ -30,9 +30,13 @@ from askmill.operators.topics import best_k, topic_labels
 from askmill.settings import SEED, TOPIC_COUNTS, TOPIC_VOCABULARY, VocabularyLimits
 from askmill.sources.tables import small_table
 
-DOCUMENTS_PER_PARTITION = 18_000
+# In every pass a task is sent the topics and returns a line per term, however few its documents.
+DOCUMENTS_PER_PARTITION = 50_000
 MIN_PARTITIONS = 8
 
+# More partitions come in multiples of this, which the usual numbers of cores share evenly.
+PARTITION_STEP = 24
+
 # Random first guesses are gamma distributed around 1, with this shape.
 _GAMMA_SHAPE = 100.0
 
@@ -73,13 +77,20 @@ def topic_corpus(
     return TopicCorpus(vocabulary, store_count_vectors(documents, vocabulary))
 
 
+def _partition_count(documents: int) -> int:
+    needed = math.ceil(documents / DOCUMENTS_PER_PARTITION)
+    if needed <= MIN_PARTITIONS:
+        return MIN_PARTITIONS
+    return math.ceil(needed / PARTITION_STEP) * PARTITION_STEP
+
+
 @contextmanager
 def _in_fixed_layout(documents: DataFrame) -> Iterator[DataFrame]:
     """The documents' packed counts, cached in partitions and in an order that their ids decide.
 
     In any other layout the rounding of sums, and with it the topics, would depend on the cluster.
     """
-    partitions = max(math.ceil(documents.count() / DOCUMENTS_PER_PARTITION), MIN_PARTITIONS)
+    partitions = _partition_count(documents.count())
     laid_out = _vectors(documents.repartition(partitions, "id").sortWithinPartitions("id"))
     if "counts" in documents.columns:
         laid_out = laid_out.mapInArrow(packed_counts, PACKED_COUNTS)

@@ -298,3 +298,10 @@ def test_a_packed_corpus_gives_the_same_terms_and_mixtures(spark, min_df):
         return corpus.vocabulary.terms, rows.dtypes, sorted(rows.collect())
 
     assert learnt(packed=True) == learnt(packed=False)
+
+
+@pytest.mark.parametrize(("size", "partitions"), [(200_000, 8), (500_000, 24)])
+def test_a_pass_has_few_tasks_that_cores_share_evenly(spark, size, partitions):
+    vector = "named_struct('indices', X'', 'values', X'') AS vector"
+    with topic_model._in_fixed_layout(spark.range(size).selectExpr("id", vector)) as counts:
+        assert (counts.count(), counts.rdd.getNumPartitions()) == (size, partitions)
